@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapledger.functions.times import millisecond_text
+from snapledger.functions.times import millisecond_text, moment
 
 
 class _Part(NamedTuple):
@@ -82,8 +82,8 @@ class TimePattern:
         pattern = self.pattern
         if not any(token[0] in "VzOXxZ" for token in self._tokens):
             text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
-        instant = F.try_to_timestamp(text, F.lit(pattern))
-        return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+        since_epoch = F.unix_micros(F.try_to_timestamp(text, F.lit(pattern)))
+        return moment("1970-01-01") + since_epoch * F.expr("INTERVAL 1 MICROSECOND")
 
     def render(self, at: Column) -> Column:
         """The time in this pattern, so that `parse` gives it back."""

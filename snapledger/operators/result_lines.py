@@ -10,7 +10,7 @@ from snapledger.functions.columns import holds
 from snapledger.functions.fields import leading_fields
 from snapledger.functions.patterns import TimePattern
 from snapledger.functions.times import OPEN_END, audit_text, open_end
-from snapledger.operators.changelog import OPS
+from snapledger.operators.changelog import DELETE, OPS
 from snapledger.operators.validation import field_text, with_fields
 
 _AUDIT_TIME = TimePattern("yyyy-MM-dd_HH:mm:ss")
@@ -25,7 +25,8 @@ def result_line(payload: Column) -> Column:
 def with_audit_columns(lines: DataFrame, contract: Contract, quoted: bool = False) -> DataFrame:
     """Split result lines into `fields` and read `valid_from`, `valid_to` and `op` off their end.
 
-    `whole` is true when a line has all its fields and the last three are well formed.
+    `whole` is true when a line has all its fields and the last three are well formed, and `live`
+    when it is also open and no deletion.
     """
     start, end, op = (F.try_element_at("fields", F.lit(place)) for place in (-3, -2, -1))
     audit = {
@@ -39,7 +40,9 @@ def with_audit_columns(lines: DataFrame, contract: Contract, quoted: bool = Fals
         & F.col("valid_from").isNotNull()
         & F.col("valid_to").isNotNull()
     )
-    return with_fields(lines, quoted).withColumns(audit).withColumn("whole", holds(whole))
+    live = holds((end == OPEN_END) & (op != DELETE)) & F.col("whole")
+    split = with_fields(lines, quoted).withColumns(audit)
+    return split.withColumn("whole", holds(whole)).withColumn("live", live)
 
 
 def payload(contract: Contract) -> Column:

@@ -238,7 +238,7 @@ class LoadRun:
     def _sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         job, contract = self.job, self.job.contract
         readable = F.col("whole") if job.live_only else F.size("fields") >= contract.width
-        wanted = lines.where(changelog.is_live()) if job.live_only else lines
+        wanted = lines.where("live") if job.live_only else lines
         if not job.is_typed:
             payload = result_lines.payload(contract)
             rows = result_lines.keyed_lines(wanted.where(readable), contract, payload)

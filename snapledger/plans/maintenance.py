@@ -95,13 +95,15 @@ def repair(damaged: DataFrame, keys: Sequence[str], site: Folder) -> DataFrame:
     return repaired
 
 
-def roll_back(table: KeyedTable, cutoff: datetime, removed: Folder, label: str) -> None:
-    """Undo everything after the cutoff, keeping the versions that go in `removed`."""
-    if table.has_applied(label):
-        return
+def roll_back(table: KeyedTable, cutoff: datetime, removed: Folder, label: str) -> DataFrame:
+    """Undo everything after the cutoff, keeping the versions that go in `removed`.
+
+    Returns the remaining versions, with `reopened` marking those whose end this call took away.
+    """
     restored, undone = history.rolled_back(table.read(), cutoff)
     publish_table(undone, removed / label)
-    table.replace(restored, label)
+    table.replace(restored.drop("reopened"), label)
+    return restored
 
 
 def archive(

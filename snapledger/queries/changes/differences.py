@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from snapledger.functions.times import open_end
 from snapledger.operators import snapshots
 from snapledger.operators.calendar import DATE, Calendar
-from snapledger.operators.changelog import is_live
 from snapledger.operators.dedup import first_per_key
 from snapledger.operators.deliveries import is_late
 from snapledger.operators.field_changes import changed_fields
@@ -68,7 +67,7 @@ def history_from_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover real intervals from old run outputs, in which every run overwrote the start times."""
     runs = Calendar.of(finished_runs(read_table(spark, data_dir, "run_folders")), "folder")
     lines = read_table(spark, data_dir, "run_lines").where(F.col("folder").isin(*runs.dates))
-    live = with_audit_columns(lines, PRODUCT_LINE).where(F.col("whole") & is_live())
+    live = with_audit_columns(lines, PRODUCT_LINE).where("live")
     products = live.select(
         "folder",
         "line_id",

@@ -80,8 +80,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all loads since 1 February 2025 are undone."""
     table, removed = _stored(read_table(spark, data_dir, "product_history"))
-    maintenance.roll_back(table, ROLLBACK_CUTOFF, removed, "rollback")
-    return times_as_text(table.read())
+    return times_as_text(maintenance.roll_back(table, ROLLBACK_CUTOFF, removed, "rollback"))
 
 
 def archive_closed_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from snapledger.contract import Contract
 from snapledger.functions.columns import constant
 from snapledger.functions.times import audit_text, midnight
 from snapledger.operators.calendar import DATE, Calendar
-from snapledger.operators.changelog import AUDIT_COLUMNS, is_live
+from snapledger.operators.changelog import AUDIT_COLUMNS
 from snapledger.operators.result_lines import as_written, with_audit_columns
 from snapledger.operators.validation import field_text
 from snapledger.plans.backfill import backfill
@@ -189,8 +189,5 @@ def read_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = with_audit_columns(newest_run_lines(spark, data_dir), PRODUCT_LINE)
     publish_text(lines.where("NOT whole"), scratch_folder(spark, "latest-run") / "damaged")
     product = [field_text(field).alias(field.name) for field in PRODUCT_LINE.fields]
-    return times_as_text(
-        lines.where("whole").select(
-            "line_id", "folder", *product, *AUDIT_COLUMNS, is_live().alias("live")
-        )
-    )
+    whole = lines.where("whole").select("line_id", "folder", *product, *AUDIT_COLUMNS, "live")
+    return times_as_text(whole)

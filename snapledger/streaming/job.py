@@ -72,6 +72,19 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> Data
     return rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number:010d}"))
 
 
+def upserting(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A sink that merges the groups that a streaming aggregation updates into a table."""
+
+    def apply(updated: DataFrame, label: str) -> None:
+        if table.has_applied(label):
+            # A replayed batch must still be computed, because that is what advances the state.
+            updated.write.format("noop").mode("append").save()
+        else:
+            table.merge(updated, label)
+
+    return each_batch(aggregated, apply).outputMode("update")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a batch. Their lineage stays, so lost blocks are recomputed."""

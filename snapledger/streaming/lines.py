@@ -16,7 +16,7 @@ from snapledger.operators.dedup import first_per_key
 from snapledger.operators.validation import check_lines, is_good, valid_rows, with_typed_columns
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.streaming.job import StreamJob, each_batch, revise
+from snapledger.streaming.job import StreamJob, each_batch, revise, upserting
 
 
 def _invalid_lines(arrivals: DataFrame, contract: Contract) -> DataFrame:
@@ -52,7 +52,7 @@ class RejectRates(StreamJob):
             .agg(F.count("*").alias("n_lines"), F.count("reasons").alias("n_rejected"))
             .withColumn("alert", F.col("n_rejected") * 100 > F.col("n_lines") * self._alert_percent)
         )
-        return {"hours": each_batch(counts, self._hours.merge).outputMode("update")}
+        return {"hours": upserting(counts, self._hours)}
 
     def result(self) -> DataFrame:
         return self._hours.read()

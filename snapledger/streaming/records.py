@@ -15,7 +15,7 @@ from snapledger.operators.dedup import last_per_key
 from snapledger.operators.history import is_deleted
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.streaming.job import OnceLog, StreamJob, each_batch, revise
+from snapledger.streaming.job import OnceLog, StreamJob, each_batch, revise, upserting
 
 
 class _RecordJob(StreamJob):
@@ -60,7 +60,7 @@ class CurrentTable(_RecordJob):
 
     def _main_sink(self, arrivals: DataFrame) -> DataStreamWriter:
         winners = last_per_key(usable(arrivals, self.contract), self.contract.keys, CHANGE_ORDER)
-        return each_batch(winners, self._table.merge).outputMode("update")
+        return upserting(winners, self._table)
 
     def result(self) -> DataFrame:
         return self._table.read().where(~is_deleted()).drop("op")
