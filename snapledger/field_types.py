@@ -129,7 +129,7 @@ class _Time(FieldType):
     patterns: tuple[TimePattern, ...]
 
     def accepts(self, text: Column) -> Column:
-        return all_of(pattern.parse(text).isNotNull() for pattern in self.patterns)
+        return all_of(pattern.matches(text) for pattern in self.patterns)
 
     def parse(self, text: Column) -> Column:
         return self.patterns[0].parse(text).cast(self.spark_type)

@@ -40,17 +40,6 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array of known length are <= value, by binary search."""
-    strides = [1 << power for power in reversed(range(length.bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
-
-    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
-
-
 def multiset_digest(*columns: Column | str) -> Column:
     """Aggregate: 32 hex digits that identify a group's rows, whatever their order.
 

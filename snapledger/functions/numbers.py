@@ -1,4 +1,4 @@
-"""Checks on the spelling of numbers.
+"""Numbers, and above all their spelling.
 
 A cast is not a check: Spark's casts trim spaces, read `3d` and `NaN` as doubles, and round
 surplus decimals away. These expressions judge the text itself.
@@ -94,3 +94,12 @@ def _plus_one(digits: Column) -> Column:
 def is_finite(number: Column) -> Column:
     """Neither null, NaN nor infinite; never null itself."""
     return number.isNotNull() & (F.abs(number) < float("inf"))
+
+
+def grid_percentile(logarithm: Column, level: float, grid: float = 0.01) -> Column:
+    """Aggregate: a percentile of logarithms, after moving each to the nearest point of a grid.
+
+    The grid has few points, so memory is bounded, and unlike an approximate percentile the result
+    does not depend on the order of the rows.
+    """
+    return F.percentile(F.round(logarithm / grid), level) * grid

@@ -63,20 +63,41 @@ class TimePattern:
         """Whether the pattern says more than the day."""
         return any(token[0] in "HhKkmsSX" for token in self._tokens)
 
+    def matches(self, text: Column) -> Column:
+        """Whether the whole text fits the pattern and names a real day and time."""
+        if not self.is_fixed_width:
+            return self._parse_with_spark(text).isNotNull()
+        return self._fits(text) & self._joined(text, "-", "yyyy MM dd").try_cast("date").isNotNull()
+
     def parse(self, text: Column) -> Column:
-        """The time, moved to UTC if it has an offset; null unless the whole text fits and is real."""
+        """The time, moved to UTC if it has an offset; null unless the text `matches`."""
         if not self.is_fixed_width:
             return self._parse_with_spark(text)
-        regex = r"\A" + "".join(map(_token_regex, self._tokens)) + r"\z"
-        groups = {
-            part: f"${self._parts.index(part) + 1}" if part in self._parts else "0" * len(part)
-            for part in _PARTS
-        }
-        at = F.regexp_replace(text, regex, _ISO_LAYOUT.format(**groups)).try_cast("timestamp_ntz")
+        clock = F.concat_ws(".", self._joined(text, ":", "HH mm ss"), self._part(text, "SSS"))
+        iso = F.concat_ws(" ", self._joined(text, "-", "yyyy MM dd"), clock)
+        at = iso.try_cast("timestamp_ntz")
         if _OFFSET in self._parts:
-            offset = F.regexp_extract(text, regex, self._parts.index(_OFFSET) + 1)
-            at -= F.replace(offset, F.lit("Z"), F.lit("0:0")).try_cast("interval hour to minute")
-        return F.when(text.rlike(regex), at)
+            sign = F.when(self._part(text, _OFFSET, 0, 1) == "-", -1).otherwise(1)
+            hours, minutes = (self._part(text, _OFFSET, skip, 2).try_cast("int") for skip in (1, 4))
+            shift = F.make_dt_interval(mins=sign * (hours * 60 + minutes))
+            at = F.when(self._part(text, _OFFSET, 0, 1) == "Z", at).otherwise(at - shift)
+        return F.when(self._fits(text), at)
+
+    def _fits(self, text: Column) -> Column:
+        return text.rlike(r"\A" + "".join(map(_token_regex, self._tokens)) + r"\z")
+
+    def _joined(self, text: Column, separator: str, parts: str) -> Column:
+        return F.concat_ws(separator, *(self._part(text, part) for part in parts.split()))
+
+    def _part(self, text: Column, part: str, skip: int = 0, width: int | None = None) -> Column:
+        """A part of fitting text, or zero if the pattern lacks it."""
+        if part not in self._parts:
+            return F.lit("0")
+        index = self._tokens.index(part)
+        widths = [len(_literal_text(token)) for token in self._tokens]
+        # An offset has two possible widths, so what follows it is counted from the end.
+        start = -sum(widths[index:]) if _OFFSET in self._tokens[:index] else sum(widths[:index]) + 1
+        return text.substr(start + skip, width or len(part))
 
     def _parse_with_spark(self, text: Column) -> Column:
         pattern = self.pattern
@@ -103,8 +124,8 @@ def _literal_text(token: str) -> str:
 
 def _token_regex(token: str) -> str:
     if token in _PARTS:
-        return f"({_PARTS[token].regex})"
-    return f"({_OFFSET_REGEX})" if token == _OFFSET else re.escape(_literal_text(token))
+        return f"(?:{_PARTS[token].regex})"
+    return f"(?:{_OFFSET_REGEX})" if token == _OFFSET else re.escape(_literal_text(token))
 
 
 def _token_text(token: str, iso: Column) -> Column:

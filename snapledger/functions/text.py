@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def distinct_words(text: Column) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case."""
-    # Other characters go first, because a few of them turn into ASCII when lower-cased.
-    spaced = F.regexp_replace(text, "[^A-Za-z0-9]++", " ")
-    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
+    # `lower` would also turn a few other characters, such as the Kelvin sign, into ASCII letters.
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit("([a-z0-9]+)")))
 
 
 def shape(text: Column) -> Column:

@@ -1,5 +1,5 @@
 """Models that catch what type checks let through.
 
-They are fitted by aggregation and kept as tables, so their size is not bound by one machine, and
-the same input always gives the same model.
+All are fitted by aggregation, without iterations or sampling, so the same input always gives the
+same model.
 """

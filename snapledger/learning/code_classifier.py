@@ -1,82 +1,106 @@
-"""Suggesting a row's code from its description and price, by naive Bayes."""
+"""Suggesting a row's code from its description and price.
+
+This is naive Bayes with two changes that matter when examples are few. Any word may have nothing
+to do with the code, so one stray word cannot rule a code out. And a code's log price follows a
+heavy-tailed Student distribution, so one wrong price cannot either.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.numbers import is_finite
+from snapledger.functions.columns import constant
+from snapledger.functions.numbers import grid_percentile, is_finite
 from snapledger.functions.text import distinct_words
-from snapledger.operators.skew import lookup
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
+from snapledger.sources.small import fetch_small
 
-_SMOOTHING = 0.1
-_PRICE_BANDS_PER_DOUBLING = 2
-# Every training row has this feature, which no word can equal. Its counts are the class sizes.
-_ANY_ROW = "#row"
+_UNRELATED_WORD_SHARE = 0.6
+_DEGREES_OF_FREEDOM = 4
+_MIN_SPREAD = 0.1
+_MAX_WEIGHTS = 2**22
 
 
 @dataclass(frozen=True)
 class CodeClassifier:
-    """A stored model of how often each word and price band occurs under each code.
+    """A model that is stored under `folder` as the tables `codes` and `words`.
 
-    It is sparse and stays a table, so neither the vocabulary nor the number of codes is limited.
+    Words are hashed into so few buckets that there are never more than `_MAX_WEIGHTS` weights.
+    The model can therefore travel to the rows, and suggesting needs no shuffle.
     """
 
     folder: Folder
     text: str
     measure: str
 
-    def fit(self, examples: DataFrame, label: str) -> CodeClassifier:
-        """Count the examples' features by label, and store the counts under `folder`."""
-        features = F.explode(F.array_append(self._features(), _ANY_ROW)).alias("feature")
-        counted = examples.select(F.col(label).alias("label"), features).groupBy("label", "feature")
-        counts = publish_table(counted.count(), self.folder / "counts")
-        vocabulary = counts.agg(F.count_distinct("feature")).scalar()
-        labels = counts.groupBy("label").agg(
-            F.max("count").alias("n_rows"), (F.sum("count") - F.max("count")).alias("n_features")
+    def fit(self, examples: DataFrame, code: str) -> CodeClassifier:
+        """Learn to predict the column `code`, and store what was learned."""
+        low, middle, high = (grid_percentile(self._size(), level) for level in (0.25, 0.5, 0.75))
+        per_code = examples.groupBy(F.col(code).alias("code")).agg(
+            F.count("*").alias("n_rows"), middle.alias("centre"), (high - low).alias("spread")
         )
-        unseen = F.log(_SMOOTHING / (F.col("n_features") + _SMOOTHING * vocabulary))
-        publish_table(labels.withColumn("unseen_weight", unseen), self.folder / "labels")
+        codes = sorted(fetch_small(publish_table(per_code, self.folder / "codes"), "codes"))
+        number = F.array_position(constant([c.code for c in codes], "array<string>"), F.col(code))
+        uses = examples.select((number - 1).alias("code_no"), F.explode(self._buckets(len(codes))))
+        publish_table(uses.groupBy("code_no", F.col("col").alias("bucket")).count(), self.folder / "words")
         return self
 
-    def suggest(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add `suggested` to rows with unique keys; it is null only if there was no example.
-
-        The candidates are the codes that share a feature with the row. Without any, the
-        commonest code is suggested.
-        """
-        keys, labels = list(keys), self._read("labels")
-        # Decimal weights add up to the same score in any order.
-        gain = F.log1p(F.col("count") / _SMOOTHING).cast("decimal(8,4)").alias("gain")
-        evidence = (
-            lookup(self._read("counts"), labels, ["label"], "inner")
-            .groupBy("feature")
-            .agg(F.collect_list(F.struct("label", "n_rows", "unseen_weight", gain)).alias("votes"))
-        )
-        features = rows.select(*keys, F.explode(self._features()).alias("feature"))
-        known = lookup(features, evidence, ["feature"], "inner")
-        n_known = known.groupBy(*keys).agg(F.count("*").alias("n_known"))
-        score = F.log("n_rows") + F.col("n_known") * F.col("unseen_weight") + F.col("gain")
-        best = (
-            known.select(*keys, F.inline("votes"))
-            .groupBy(*keys, "label", "n_rows", "unseen_weight")
-            .agg(F.sum("gain").alias("gain"))
-            .join(n_known, keys)
-            .groupBy(*keys)
-            .agg(F.max(F.struct(score, "label"))["label"].alias("suggested"))
-        )
-        commonest = labels.agg(F.max(F.struct("n_rows", "label"))["label"]).scalar()
-        return rows.join(best, keys, "left").withColumn("suggested", F.coalesce("suggested", commonest))
+    def suggest(self, rows: DataFrame) -> DataFrame:
+        """Add `suggested`, which is null only if there was nothing to learn from."""
+        codes = sorted(fetch_small(self._read("codes"), "codes"))
+        if not codes:
+            return rows.withColumn("suggested", F.lit(None).cast("string"))
+        names, *numbers = zip(*codes)
+        n_rows, centres, spreads = np.nan_to_num(np.array(numbers, dtype=float))
+        priors = n_rows / n_rows.sum()
+        spread = max(_MIN_SPREAD, 0.75 * priors @ spreads)
+        weights = rows.sparkSession.sparkContext.broadcast(self._word_weights(priors))
+
+        @F.arrow_udf("int")
+        def best_code(buckets: pa.Array, sizes: pa.Array) -> pa.Array:
+            owners, words = buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy()
+            size = sizes.to_numpy(zero_copy_only=False)
+            best, best_score = np.zeros(len(size), np.int32), np.full(len(size), -np.inf)
+            for code_no, word_weights in enumerate(weights.value):
+                distance = np.nan_to_num((size - centres[code_no]) / spread)
+                score = (
+                    np.log(priors[code_no])
+                    + np.bincount(owners, word_weights[words], len(size))
+                    - (_DEGREES_OF_FREEDOM + 1) / 2 * np.log1p(distance**2 / _DEGREES_OF_FREEDOM)
+                )
+                best[score > best_score] = code_no
+                best_score = np.maximum(score, best_score)
+            return pa.array(best)
+
+        code_no = best_code(self._buckets(len(codes)), self._size())
+        return rows.withColumn("suggested", constant(names, "array<string>")[code_no])
 
-    def _features(self) -> Column:
-        value = F.col(self.measure)
-        band = F.when(is_finite(value), F.floor(F.log2(value) * _PRICE_BANDS_PER_DOUBLING))
-        return F.array_append(distinct_words(F.col(self.text)), F.concat_ws("", F.lit("#"), band))
+    def _word_weights(self, priors: np.ndarray) -> np.ndarray:
+        """For each code and bucket, the log of how much likelier the word makes the code."""
+        code_no, bucket, count = (c.to_numpy() for c in self._read("words").toArrow().columns)
+        share = count / np.bincount(bucket, count)[bucket]
+        related_odds = (1 - _UNRELATED_WORD_SHARE) / _UNRELATED_WORD_SHARE
+        weights = np.zeros((len(priors), _n_buckets(len(priors))), np.float32)
+        weights[code_no, bucket] = np.log1p(related_odds * share / priors[code_no])
+        return weights
+
+    def _buckets(self, n_codes: int) -> Column:
+        n_buckets = F.lit(_n_buckets(n_codes))
+        return F.transform(distinct_words(F.col(self.text)), lambda w: F.pmod(F.hash(w), n_buckets))
+
+    def _size(self) -> Column:
+        """The logarithm of the measure; null unless that is positive and finite."""
+        return F.when(is_finite(F.col(self.measure)), F.log(self.measure))
 
     def _read(self, name: str) -> DataFrame:
         return self.folder.spark.read.parquet((self.folder / name).path)
+
+
+def _n_buckets(n_codes: int) -> int:
+    return _MAX_WEIGHTS // max(n_codes, 1)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.numbers import is_finite
+from snapledger.functions.numbers import grid_percentile, is_finite
 from snapledger.operators.skew import lookup
 from snapledger.operators.snapshots import Snapshots
 from snapledger.session import run_together
@@ -17,8 +17,6 @@ from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.scratch import materialize
 
-# Logarithms are rounded to this grid, so exact percentiles need memory for few distinct values.
-_GRID = 0.01
 _COVERAGE = 0.98
 _SAFETY_MARGIN = 2.0
 # A range reaches from centre / factor to centre * factor. Below the least factor ordinary changes
@@ -48,7 +46,7 @@ class PlausibleRanges:
             ),
             self.folder / "by_key",
         )
-        key_reach = _reach(_percentile(F.abs(F.col("latest") - F.col("centre")), _COVERAGE))
+        key_reach = _reach(grid_percentile(F.abs(F.col("latest") - F.col("centre")), _COVERAGE))
         by_group = by_key.groupBy(self.group).agg(_spread_of_centres().alias("of_group"))
         overall = by_key.agg(_spread_of_centres().alias("of_all"), key_reach.alias("key_reach"))
         run_together(
@@ -83,15 +81,11 @@ class PlausibleRanges:
         return self.folder.spark.read.parquet((self.folder / name).path)
 
 
-def _percentile(logarithm: Column, level: float) -> Column:
-    return F.percentile(F.round(logarithm / _GRID), level) * _GRID
-
-
 def _reach(usual_deviation: Column) -> Column:
     least, greatest = F.lit(math.log(_LEAST_FACTOR)), F.lit(math.log(_GREATEST_FACTOR))
     return F.least(F.greatest(usual_deviation * _SAFETY_MARGIN, least), greatest)
 
 
 def _spread_of_centres() -> Column:
-    low, middle, high = (_percentile(F.col("centre"), q) for q in (1 - _COVERAGE, 0.5, _COVERAGE))
+    low, middle, high = (grid_percentile(F.col("centre"), q) for q in (1 - _COVERAGE, 0.5, _COVERAGE))
     return F.struct(middle.alias("centre"), _reach((high - low) / 2).alias("reach"))

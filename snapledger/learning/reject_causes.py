@@ -1,8 +1,8 @@
 """Grouping rejected lines by likely root cause, without labels.
 
 Each column's usual shapes are learned from the values that pass. A failing value is described by
-the smallest edit that separates its shape from the nearest usual one, such as `" " added at the
-end`. The edit names neither feed nor column, so one habit of a source forms one group wherever it
+the edit that separates its shape from a near and common one, such as `" " added at the end`.
+The edit names neither feed nor column, so one habit of a source forms one group wherever it
 shows. Lines that cannot be matched with columns are described by what is wrong with their layout.
 """
 
@@ -23,13 +23,14 @@ from snapledger.session import run_together
 from snapledger.sources.scratch import materialize
 
 _LINE = ("feed", "line_id")
+_HEADER = "header line"
 
 
 def assign_causes(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     """One row per rejected line of (feed, line_id, line), with the `cause` of its group.
 
-    A line with several symptoms joins the most widespread. `sole_cause` tells whether fixing the
-    cause alone clears the line, and `evidence` is the text that shows it.
+    A line with several symptoms joins the most widespread, unless it is a header. `sole_cause`
+    tells whether fixing the cause alone clears the line, and `evidence` is the text that shows it.
     """
     layout, values = run_together(
         lines.sparkSession,
@@ -40,11 +41,12 @@ def assign_causes(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     )
     symptoms = layout.unionByName(values, allowMissingColumns=True)
     spread = symptoms.groupBy("cause").agg(F.count("*").alias("n_symptoms"))
+    precedence = [F.col("cause") == _HEADER, F.col("n_symptoms")]
     return (
         lookup(symptoms, spread, ["cause"])
         .groupBy(*_LINE)
         .agg(
-            F.max(F.struct("n_symptoms", "cause", "col_name", "evidence")).alias("main"),
+            F.max(F.struct(*precedence, "cause", "col_name", "evidence")).alias("main"),
             (F.min("cause") == F.max("cause")).alias("sole_cause"),
         )
         .select(*_LINE, "main.cause", "main.col_name", "main.evidence", "sole_cause")
@@ -85,18 +87,30 @@ def _value_symptoms(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     text = F.col("field")
     cells = catalog.cells(lines, checked_field).drop("line").withColumn("shape", shape(text))
     passes = catalog.passes(F.col("col_type"), text)
-    # A type accepts only a few dozen shapes, so these sets are small whatever the data.
-    usual = cells.where(passes).groupBy("feed", "col_name").agg(F.collect_set("shape").alias("usual"))
-    by_distance = F.transform("usual", lambda one: F.struct(F.levenshtein(one, "shape"), one.alias("is")))
+    # A type accepts only a few dozen shapes, so these lists are short whatever the data.
+    usual = (
+        cells.where(passes)
+        .groupBy("feed", "col_name", "shape")
+        .count()
+        .groupBy("feed", "col_name")
+        .agg(F.collect_list(F.struct("shape", "count")).alias("usual"))
+    )
+
+    def explanation(known: Column) -> Column:
+        cost = F.levenshtein(known["shape"], "shape") - F.log10(known["count"])
+        return F.struct(cost.alias("cost"), known["shape"].alias("shape"))
+
+    nearest = F.coalesce(F.array_min(F.transform("usual", explanation))["shape"], F.lit(""))
     cause = (
-        F.when(text == F.col("col_name"), "header line")
+        F.when(text == F.col("col_name"), _HEADER)
         .when(text == "", "empty field")
         .when(F.col("shape") == F.col("nearest"), _impossible_value(F.col("col_type")))
+        .when(F.col("nearest").contains("9") & ~F.col("shape").contains("9"), "placeholder text")
         .otherwise(_edit(F.col("nearest"), F.col("shape")))
     )
     return (
         lookup(materialize(cells.where(~passes)), usual, ["feed", "col_name"])
-        .withColumn("nearest", F.coalesce(F.array_min(by_distance)["is"], F.lit("")))
+        .withColumn("nearest", nearest)
         .select(*_LINE, cause.alias("cause"), "col_name", text.alias("evidence"))
     )
 
@@ -126,5 +140,6 @@ def _edit(usual: Column, found: Column) -> Column:
     return (
         F.when(expected == "", F.format_string('"%s" added %s', seen, place))
         .when(seen == "", F.format_string('"%s" missing %s', expected, place))
+        .when(F.instr(seen, expected) > 0, F.format_string('wrapped as %s', F.replace(seen, expected, F.lit("..."))))
         .otherwise(F.format_string('"%s" in place of "%s"', seen, expected))
     )

@@ -1,7 +1,7 @@
 """Keeping one row per key.
 
 The winner is picked by an aggregate, so every task reduces its own rows before the shuffle and a
-key that floods the input costs no more than any other.
+key that floods the input costs no more than any other. An order of one column must never be null.
 """
 
 from __future__ import annotations
@@ -34,8 +34,12 @@ def _one_per_key(
     totals: dict[str, Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys and name not in totals]
-    winner = pick(F.struct(*others), F.struct(*order)).alias("_winner")
     aggregates = [total.alias(name) for name, total in totals.items()]
+    if len(order) == 1 and others:
+        # Plain columns, unlike structs, let Spark aggregate by hashing when all are of fixed width.
+        picked = [pick(F.col(name), order[0]).alias(name) for name in others]
+        return rows.groupBy(*keys).agg(*picked, *aggregates)
+    winner = pick(F.struct(*others), F.struct(*order)).alias("_winner")
     return rows.groupBy(*keys).agg(winner, *aggregates).select(*keys, "_winner.*", *totals)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import evaluated_once
 from snapledger.functions.text import distinct_words
 from snapledger.operators.changelog import DELETE, INSERT, UPDATE
 from snapledger.operators.components import connected_components
@@ -51,7 +52,7 @@ def similar_rekeys(
     """
     (key,) = snapshots.keys
     block = [snapshots.calendar.column, group]
-    words = F.sort_array(distinct_words(F.col(text)))
+    words = evaluated_once(F.sort_array(distinct_words(F.col(text))))
     rows = materialize(
         _arrivals_and_departures(snapshots)
         .select(*block, "op", key, words.alias("words"))

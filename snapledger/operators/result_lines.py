@@ -10,7 +10,7 @@ from snapledger.functions.columns import holds
 from snapledger.functions.fields import leading_fields
 from snapledger.functions.patterns import TimePattern
 from snapledger.functions.times import OPEN_END, audit_text, open_end
-from snapledger.operators.changelog import DELETE, OPS
+from snapledger.operators.changelog import INSERT, OPS, UPDATE
 from snapledger.operators.validation import field_text, with_fields
 
 _AUDIT_TIME = TimePattern("yyyy-MM-dd_HH:mm:ss")
@@ -34,15 +34,14 @@ def with_audit_columns(lines: DataFrame, contract: Contract, quoted: bool = Fals
         "valid_to": F.when(end == OPEN_END, open_end()).otherwise(_AUDIT_TIME.parse(end)),
         "op": op,
     }
-    whole = (
-        (F.size("fields") >= contract.width + len(audit))
-        & F.col("op").isin(*OPS)
-        & F.col("valid_from").isNotNull()
-        & F.col("valid_to").isNotNull()
-    )
-    live = holds((end == OPEN_END) & (op != DELETE)) & F.col("whole")
-    split = with_fields(lines, quoted).withColumns(audit)
-    return split.withColumn("whole", holds(whole)).withColumn("live", live)
+    is_complete = (F.size("fields") >= contract.width + len(audit)) & _AUDIT_TIME.matches(start)
+    marks = {
+        "whole": holds(op.isin(*OPS) & is_complete & ((end == OPEN_END) | _AUDIT_TIME.matches(end))),
+        # The first test is implied by the others, but lets a filter skip closed lines unsplit.
+        "live": F.col("line").contains(OPEN_END)
+        & holds(op.isin(INSERT, UPDATE) & (end == OPEN_END) & is_complete),
+    }
+    return with_fields(lines, quoted).withColumns(audit | marks)
 
 
 def payload(contract: Contract) -> Column:

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from snapledger.functions.columns import all_of, count_at_most
+from snapledger.functions.columns import all_of, evaluated_once
 
 MIN_HOT_ROWS_SETTING = "spark.snapledger.minHotRows"
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 4_096
 
-_DEFAULT_MIN_HOT_ROWS = 20_000
+_DEFAULT_MIN_HOT_ROWS = 100_000
 _SAMPLES_PER_SLICE = 40
 _SLICES_PER_PARTITION = 4
 _SEED = 7
@@ -104,11 +104,18 @@ class Cuts:
     points: Column
     n_points: int
 
-    def slice_of(self, *place: str) -> Column:
-        """The slice for the place in the order that these columns hold; 0 unless the key is hot."""
-        named = [F.col(column).alias(name) for column, name in zip(place, self.order)]
-        found = count_at_most(self.points, self.n_points, F.struct(*self.keys, *named))
-        return F.when(self.hot.matches, found).otherwise(0)
+    def assign(self, rows: DataFrame, name: str, *place: str) -> DataFrame:
+        """Add the slice for the place in the order that the given columns hold.
+
+        It is the number of points up to that place, found by binary search; 0 for other keys.
+        """
+        named = [F.col(column).alias(part) for column, part in zip(place, self.order)]
+        searching = rows.withColumns({"_hot": self.hot.matches, name: F.lit(0)})
+        for power in reversed(range(self.n_points.bit_length())):
+            further = F.col(name) + (1 << power)
+            is_reached = F.col("_hot") & (self.start_of(further) <= F.struct(*self.keys, *named))
+            searching = searching.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+        return searching.withColumn(name, evaluated_once(F.col(name))).drop("_hot")
 
     def start_of(self, slice_no: Column) -> Column:
         """The point at which a slice begins and the slice before it ends."""

@@ -48,7 +48,7 @@ def _cut_into_slices(versions: DataFrame, keys: Sequence[str], hot: HotKeys) ->
     """
     times = versions.select(*keys, F.explode(F.array("since", "until")).alias("at"))
     cuts = find_cuts(times, keys, ["at"], hot)
-    placed = versions.withColumns({"first": cuts.slice_of("since"), "last": cuts.slice_of("until")})
+    placed = cuts.assign(cuts.assign(versions, "first", "since"), "last", "until")
     at_ends = placed.withColumn("slice", F.explode(F.array_distinct(F.array("first", "last"))))
     slice_start, slice_end = _slice_bounds(cuts)
     end_pieces = at_ends.select(

@@ -132,7 +132,7 @@ class Timeline:
         if hot is not None and skewed_like is not None:
             return cls.of(materialize(rows), keys, order)
         if hot is not None:
-            rows = rows.withColumn(_SLICE, find_cuts(rows, keys, order, hot).slice_of(*order))
+            rows = find_cuts(rows, keys, order, hot).assign(rows, _SLICE, *order)
         return cls(rows, keys, order, hot)
 
     @property

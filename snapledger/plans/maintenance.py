@@ -19,6 +19,7 @@ from snapledger.operators.changelog import INSERT
 from snapledger.operators.dedup import first_per_key
 from snapledger.operators.skew import lookup
 from snapledger.operators.validation import check_rows, is_good
+from snapledger.session import run_together
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
@@ -43,11 +44,16 @@ def merge_extract(
     if table.has_applied(label):
         return
     checked = check_rows(extract, contract)
-    publish_table(checked.where(~is_good()), quarantine / label)
     stored, keys = table.read(), contract.keys
     incoming = first_per_key(checked.where(is_good()).select(*contract.names, order), keys, [order])
     new_versions = history.versions_for_extract(stored, incoming, contract, at)
-    opened = materialize(history.with_version_ids(new_versions, keys, stored))
+    opened, _ = run_together(
+        extract.sparkSession,
+        [
+            lambda: materialize(history.with_version_ids(new_versions, keys, stored)),
+            lambda: publish_table(checked.where(~is_good()), quarantine / label),
+        ],
+    )
     closed = history.closed_for(stored, opened, keys, at)
     table.merge(closed.unionByName(opened, allowMissingColumns=True), label)
 

@@ -43,9 +43,8 @@ def suggest_prod_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = rows.where(is_earliest & (F.col("prod") != ""))
     model = CodeClassifier(scratch_folder(spark, "codes"), "descr", "price").fit(examples, "prod")
     seen = examples.select("descr").distinct().withColumn("seen", F.lit(True))
-    latest = rows.where(is_latest)
-    novelty = lookup(latest, seen, ["descr"]).select("id", F.isnull("seen").alias("unseen"))
-    return model.suggest(latest, ["id"]).select("id", "prod", "suggested").join(novelty, "id")
+    latest = lookup(rows.where(is_latest), seen, ["descr"])
+    return model.suggest(latest).select("id", "prod", "suggested", F.isnull("seen").alias("unseen"))
 
 
 def cluster_reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:

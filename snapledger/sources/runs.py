@@ -41,4 +41,4 @@ def run_time_of(name: Column) -> Column:
 
 def finished_runs(listing: DataFrame) -> DataFrame:
     """The runs in a table that lists folders as (folder, finished)."""
-    return listing.where(F.col("finished") & run_time_of(F.col("folder")).isNotNull())
+    return listing.where(F.col("finished") & _NAME_PATTERN.matches(F.col("folder")))

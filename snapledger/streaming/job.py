@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
 
+AS_STORED = "_as_stored"
+
 
 def arriving_files(inbox: Folder, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream."""
@@ -85,38 +87,37 @@ def upserting(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return each_batch(aggregated, apply).outputMode("update")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a batch. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
+@dataclass(frozen=True)
+class GroupRevision:
+    """Keeps up a table whose rows depend on their neighbours within a group.
 
-def revise(
-    table: KeyedTable,
-    fresh: DataFrame,
-    group: Sequence[str],
-    rebuild: Callable[[DataFrame], DataFrame],
-    label: str,
-) -> None:
-    """Rebuild the groups that a batch touches from their stored and fresh rows.
+    The groups that a batch touches are rebuilt from their stored and fresh rows, and only rows
+    that come out different are written. So a late row also corrects the rows around it, while the
+    rest of the table stays as it is.
 
-    Only rows that come out different are written, so a late row also corrects its neighbours
-    while the rest of the table stays as it is.
+    Attributes:
+        rebuild: gives a group's rows, each with the column `AS_STORED` of the row it came from.
+        derived: the columns that `rebuild` may change on a stored row.
+        unbounded: whether a group can grow too large for one task.
     """
-    if table.has_applied(label):
-        return
-    if not table.is_started():
-        table.replace(rebuild(fresh), label)
-        return
-    with cached(fresh):
-        touched = fresh.select(*group).distinct()
-        with cached(lookup(table.read(), touched, group, "left_semi")) as stored:
-            rebuilt = rebuild(stored.select(*fresh.columns).unionByName(fresh))
-            table.merge(rebuilt.exceptAll(stored.select(*rebuilt.columns)), label)
+
+    table: KeyedTable
+    group: Sequence[str]
+    rebuild: Callable[[DataFrame], DataFrame]
+    derived: Sequence[str]
+    unbounded: bool = False
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        if self.table.has_applied(label):
+            return
+        rows, state = batch.withColumn(AS_STORED, F.lit(None)), F.struct(*self.derived)
+        if self.table.is_started():
+            join = lookup if self.unbounded else DataFrame.join
+            touched = batch.select(*self.group).distinct()
+            stored = join(self.table.read(), touched, list(self.group), "left_semi")
+            rows = stored.select(*batch.columns, state.alias(AS_STORED)).unionByName(rows)
+        revised = self.rebuild(rows).where(~state.eqNullSafe(F.col(AS_STORED)))
+        self.table.merge(revised.drop(AS_STORED), label)
 
 
 class OnceLog:

@@ -16,7 +16,7 @@ from snapledger.operators.dedup import first_per_key
 from snapledger.operators.validation import check_lines, is_good, valid_rows, with_typed_columns
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.streaming.job import StreamJob, each_batch, revise, upserting
+from snapledger.streaming.job import AS_STORED, GroupRevision, StreamJob, each_batch, upserting
 
 
 def _invalid_lines(arrivals: DataFrame, contract: Contract) -> DataFrame:
@@ -71,14 +71,12 @@ class ChangeCapture(StreamJob):
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         valid = valid_rows(arrivals, self.contract).select(*self.contract.names, DATE, "line_id")
+        revision = GroupRevision(self._sightings, self.contract.keys, self._compared, ["old", "op"])
         return {
-            "sightings": each_batch(valid, self._merge),
+            "sightings": each_batch(valid, revision.apply),
             "quarantine": self._appending(_invalid_lines(arrivals, self.contract), "quarantine"),
         }
 
-    def _merge(self, batch: DataFrame, label: str) -> None:
-        revise(self._sightings, batch, self.contract.keys, self._compared, label)
-
     def _compared(self, lines: DataFrame) -> DataFrame:
         life = Window.partitionBy(*self.contract.keys).orderBy(DATE)
         old, values = F.col("old"), F.struct(*self.contract.value_names)
@@ -86,6 +84,7 @@ class ChangeCapture(StreamJob):
             first_per_key(lines, self._sightings.keys, ["line_id"])
             .withColumn("old", F.lag(values).over(life))
             .withColumn("op", F.when(old.isNull(), INSERT).when(old != values, UPDATE))
+            .withColumn("old", F.when(old != values, old))
         )
 
     def result(self) -> DataFrame:
@@ -118,7 +117,8 @@ class StaleKeys(StreamJob):
         return {"silences": each_batch(seen, self._merge)}
 
     def _merge(self, batch: DataFrame, label: str) -> None:
-        revise(self._activity, batch, ["key"], self._linked, label)
+        times = ["first_seen_at", "last_seen_at", "back_at"]
+        GroupRevision(self._activity, ["key"], self._linked, times).apply(batch, label)
         activity = self._activity.read()
         now = activity.agg(F.max("last_seen_at")).scalar()
         silent_for = seconds_between(F.col("last_seen_at"), F.coalesce("back_at", now))
@@ -133,6 +133,7 @@ class StaleKeys(StreamJob):
             .agg(
                 F.min("first_seen_at").alias("first_seen_at"),
                 F.max("last_seen_at").alias("last_seen_at"),
+                F.max(AS_STORED).alias(AS_STORED),
             )
             .withColumn("back_at", F.lead("first_seen_at").over(life))
         )

@@ -15,7 +15,7 @@ from snapledger.operators.dedup import last_per_key
 from snapledger.operators.history import is_deleted
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.streaming.job import OnceLog, StreamJob, each_batch, revise, upserting
+from snapledger.streaming.job import GroupRevision, OnceLog, StreamJob, each_batch, upserting
 
 
 class _RecordJob(StreamJob):
@@ -78,11 +78,9 @@ class History(_RecordJob):
         self._table = KeyedTable(site / "history", [*contract.keys, "effective_at"])
 
     def _main_sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        return each_batch(usable(arrivals, self.contract), self._merge)
-
-    def _merge(self, batch: DataFrame, label: str) -> None:
         rebuild = partial(with_version_ends, contract=self.contract)
-        revise(self._table, batch, self.contract.keys, rebuild, label)
+        revision = GroupRevision(self._table, self.contract.keys, rebuild, ["valid_to"], unbounded=True)
+        return each_batch(usable(arrivals, self.contract), revision.apply)
 
     def result(self) -> DataFrame:
         versions = self._table.read().where(F.col("valid_to").isNotNull())

@@ -23,18 +23,18 @@ def skewed_rows(spark, count):
 
 
 def test_only_the_flooding_key_is_hot(spark):
-    rows = skewed_rows(spark, 300_000)
+    rows = skewed_rows(spark, 900_000)
     hot = find_hot_keys(rows, ["key"])
     assert rows.where(hot.matches).select("key").distinct().collect() == [(-1,)]
-    assert hot.n_rows == pytest.approx(100_000, rel=0.3)
+    assert hot.n_rows == pytest.approx(300_000, rel=0.3)
     assert find_hot_keys(rows, ["id"]) is None
 
 
 def test_slices_are_even_although_times_tie(spark):
-    rows = skewed_rows(spark, 300_000)
+    rows = skewed_rows(spark, 900_000)
     cuts = find_cuts(rows, ["key"], ["at", "id"], find_hot_keys(rows, ["key"]))
-    slices = rows.groupBy("key", cuts.slice_of("at", "id")).count()
-    assert slices.agg(F.max("count")).first()[0] < 100_000 / 16
+    slices = cuts.assign(rows, "slice", "at", "id").groupBy("key", "slice").count()
+    assert slices.agg(F.max("count")).first()[0] < 300_000 / 16
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
