@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from snapledger.contract import Contract
-from snapledger.plans.load import CHANGE_TYPES, CSV, FORMATS, NEWEST_RUN, LoadJob
+from snapledger.plans.load import CHANGE_TYPES, NEWEST_RUN, LoadJob
 from snapledger.queries import all_queries
 from snapledger.session import start_session
+from snapledger.sources.files import CSV, FORMATS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -23,6 +23,7 @@ class Field:
     name: str
     declared: str
     type: FieldType
+    is_key: bool
 
     def reason(self, wording: str = TYPE_REASON) -> str:
         """What a reject says when this field is at fault."""
@@ -70,7 +71,7 @@ class Contract:
     @property
     def fields(self) -> list[Field]:
         return [
-            Field(position, name, declared, field_type(declared, self.rules))
+            Field(position, name, declared, field_type(declared, self.rules), name in self.keys)
             for position, (name, declared) in enumerate(self.columns)
         ]
 

@@ -97,7 +97,8 @@ class _Number(FieldType):
     def mend(self, text: Column) -> Column:
         bare = super().mend(text)
         too_precise = numbers.is_decimal_literal(bare) & ~self.accepts(bare)
-        return F.when(too_precise, numbers.round_literal(bare, self.rules.max_scale)).otherwise(bare)
+        shortened = numbers.round_literal(bare, self.rules.max_scale)
+        return F.when(too_precise, shortened).otherwise(bare)
 
 
 @dataclass(frozen=True)
@@ -138,14 +139,9 @@ class _Time(FieldType):
         return self.patterns[0].render(value)
 
 
-def is_time_type(declared: str) -> bool:
-    """Whether a type name has the form `date<pattern>` or `timestamp<pattern>`."""
-    return re.fullmatch(r"(date|timestamp)<.+>", declared) is not None
-
-
 def field_type(declared: str, rules: Rules = Rules()) -> FieldType:
     """The type of a declared name. Names are case-sensitive, and unknown ones mean free text."""
-    if is_time_type(declared):
+    if re.fullmatch(r"(date|timestamp)<.+>", declared):
         patterns = tuple(map(TimePattern, re.findall("<([^>]*)>", declared)))
         day_only = declared.startswith("date") and not patterns[0].has_time
         return _Time("date", "date" if day_only else "timestamp_ntz", patterns)

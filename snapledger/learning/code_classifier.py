@@ -47,8 +47,9 @@ class CodeClassifier:
         )
         codes = sorted(fetch_small(publish_table(per_code, self.folder / "codes"), "codes"))
         number = F.array_position(constant([c.code for c in codes], "array<string>"), F.col(code))
-        uses = examples.select((number - 1).alias("code_no"), F.explode(self._buckets(len(codes))))
-        publish_table(uses.groupBy("code_no", F.col("col").alias("bucket")).count(), self.folder / "words")
+        bucket = F.explode(self._buckets(len(codes))).alias("bucket")
+        uses = examples.select((number - 1).alias("code_no"), bucket)
+        publish_table(uses.groupBy("code_no", "bucket").count(), self.folder / "words")
         return self
 
     def suggest(self, rows: DataFrame) -> DataFrame:

@@ -87,5 +87,6 @@ def _reach(usual_deviation: Column) -> Column:
 
 
 def _spread_of_centres() -> Column:
-    low, middle, high = (grid_percentile(F.col("centre"), q) for q in (1 - _COVERAGE, 0.5, _COVERAGE))
+    levels = (1 - _COVERAGE, 0.5, _COVERAGE)
+    low, middle, high = (grid_percentile(F.col("centre"), level) for level in levels)
     return F.struct(middle.alias("centre"), _reach((high - low) / 2).alias("reach"))

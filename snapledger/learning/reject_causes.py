@@ -137,9 +137,10 @@ def _edit(usual: Column, found: Column) -> Column:
     tail = shared(F.right, shorter - head)
     expected, seen = (s.substr(head + 1, F.length(s) - head - tail) for s in (usual, found))
     place = F.when(tail == 0, "at the end").when(head == 0, "at the start").otherwise("inside")
+    wrapping = F.replace(seen, expected, F.lit("..."))
     return (
         F.when(expected == "", F.format_string('"%s" added %s', seen, place))
         .when(seen == "", F.format_string('"%s" missing %s', expected, place))
-        .when(F.instr(seen, expected) > 0, F.format_string('wrapped as %s', F.replace(seen, expected, F.lit("..."))))
+        .when(seen.contains(expected), F.format_string("wrapped as %s", wrapping))
         .otherwise(F.format_string('"%s" in place of "%s"', seen, expected))
     )

@@ -55,32 +55,29 @@ def control_totals(checked: DataFrame, contract: Contract, calendar: Calendar) -
     """Per extract: lines rejected, dropped and kept, and keys inserted, changed and deleted."""
     days = key_days(checked, contract, *contract.value_names)
     kept, before, after = F.col("kept"), F.col("day_before.kept"), F.col("day_after.kept")
-    totals = (
-        _with_adjacent_days(days, contract, calendar)
-        .groupBy(DATE)
-        .agg(
-            F.sum(F.col("n_valid") + F.col("n_invalid")).alias("n_lines"),
-            F.sum("n_invalid").alias("n_rejected"),
-            (F.sum("n_valid") - F.count(kept)).alias("n_dropped"),
-            F.count(kept).alias("n_kept"),
-            F.count_if(kept.isNotNull() & before.isNull()).alias("n_inserted"),
-            F.count_if(kept != before).alias("n_changed"),
-            F.count_if(kept == before).alias("n_unchanged"),
-            F.count_if(kept.isNotNull() & after.isNull()).alias("n_leaving"),
-        )
+    own_counts = F.struct(
+        F.sum(F.col("n_valid") + F.col("n_invalid")).alias("n_lines"),
+        F.sum("n_invalid").alias("n_rejected"),
+        (F.sum("n_valid") - F.count(kept)).alias("n_dropped"),
+        F.count(kept).alias("n_kept"),
+        F.count_if(kept.isNotNull() & before.isNull()).alias("n_inserted"),
+        F.count_if(kept != before).alias("n_changed"),
+        F.count_if(kept == before).alias("n_unchanged"),
     )
-    # The keys that leave after one date are the deletes of the next.
-    own = F.struct(DATE, F.lit(True).alias("own"))
-    handed_on = F.struct(calendar.date_at(calendar.place() + 1).alias(DATE), F.lit(False).alias("own"))
-    counts = totals.columns[1:-1]
+    n_leaving = F.count_if(kept.isNotNull() & after.isNull())
+    # The keys that leave after one date are the deletes of the next, so each row serves both.
     return (
-        totals.select(*counts, "n_leaving", F.inline(F.array(own, handed_on)))
-        .where(F.col(DATE).isNotNull())
-        .groupBy(DATE)
+        _with_adjacent_days(days, contract, calendar)
+        .groupBy("place")
+        .agg(own_counts.alias("counts"), n_leaving.alias("n_leaving"))
+        .withColumn("days_on", F.explode(F.lit([0, 1])))
+        .groupBy(calendar.date_at(F.col("place") + F.col("days_on")).alias(DATE))
         .agg(
-            *(F.max_by(name, "own").alias(name) for name in counts),
-            F.sum(F.when(F.col("own"), 0).otherwise(F.col("n_leaving"))).alias("n_deleted"),
+            F.min_by("counts", "days_on").alias("counts"),
+            F.sum(F.col("n_leaving") * F.col("days_on")).alias("n_deleted"),
         )
+        .where(F.col(DATE).isNotNull())
+        .select(DATE, "counts.*", "n_deleted")
     )
 
 
@@ -98,7 +95,8 @@ def delete_causes(checked: DataFrame, contract: Contract, calendar: Calendar) ->
             "day_after.reject_line_id",
         )
     )
-    senders = checked.where(is_good()).groupBy("sender").agg(F.collect_set(DATE).alias("good_dates"))
+    good_dates = F.collect_set(DATE).alias("good_dates")
+    senders = checked.where(is_good()).groupBy("sender").agg(good_dates)
     cause = (
         F.when(F.col("reject_line_id").isNotNull(), "rejected")
         .when(holds(F.array_contains("good_dates", F.col(DATE))), "removed")

@@ -17,11 +17,10 @@ from snapledger.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links given as two columns: each `node`, its component's `smallest` node, and its `size`."""
+    """For links in two columns: each `node`, and its component's `smallest` node and `size`."""
     edges = _both_ways(links.toDF("node", "other"))
-    n_edges = edges.count()
     # A small graph cannot have a hot node, so the search for one is saved.
-    join = lookup if n_edges >= min_hot_rows(links.sparkSession) else DataFrame.join
+    join = lookup if edges.count() >= min_hot_rows(links.sparkSession) else DataFrame.join
 
     def moved(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
         joined = join(rows, merges.toDF(column, "target"), [column], "left")
@@ -31,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         merges = _lowest_neighbours(edges, seed)
         passes.append(merges)
-        edges = _both_ways(moved(moved(edges.where("node < other"), "node", merges), "other", merges))
+        one_end_moved = moved(edges.where("node < other"), "node", merges)
+        edges = _both_ways(moved(one_end_moved, "other", merges))
         if edges.isEmpty():
             break
     labels = passes.pop()

@@ -51,7 +51,7 @@ def nulls_last(*names: str) -> list[Column]:
 def first_with_conflicts(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: str
 ) -> DataFrame:
-    """Each key's first row, with `n_lines` behind it and the `n_variants` of `values` among them."""
+    """Each key's first row, with the `n_lines` behind it and their `n_variants` of `values`."""
     variants = rows.groupBy(*keys, *values).agg(
         F.min(order).alias(order), F.count("*").alias("n_lines")
     )

@@ -20,27 +20,36 @@ from snapledger.functions.columns import constant, evaluated_once
 from snapledger.operators.validation import with_fields
 from snapledger.sources.small import fetch_small
 
-_LAYOUTS = "map<string, array<struct<position:int, col_name:string, col_type:string, reason:string>>>"
+_COLUMN = "struct<position:int, col_name:string, col_type:string, reason:string>"
 
-FieldFilter = Callable[[Contract, Field], bool]
+FieldFilter = Callable[[Field], bool]
 
 
-def every_field(contract: Contract, field: Field) -> bool:
+def every_field(field: Field) -> bool:
     return True
 
 
-def key_field(contract: Contract, field: Field) -> bool:
-    return field.name in contract.keys
+def key_field(field: Field) -> bool:
+    return field.is_key
 
 
-def value_field(contract: Contract, field: Field) -> bool:
-    return field.name not in contract.keys
+def value_field(field: Field) -> bool:
+    return not field.is_key
 
 
-def checked_field(contract: Contract, field: Field) -> bool:
+def checked_field(field: Field) -> bool:
     return not field.type.is_text
 
 
+def _described(field: Field) -> dict[str, int | str]:
+    return {
+        "position": field.position,
+        "col_name": field.name,
+        "col_type": field.declared,
+        "reason": field.reason(),
+    }
+
+
 @dataclass(frozen=True)
 class FeedCatalog:
     """Contracts by feed name, for tables with the columns `feed` and `line`."""
@@ -69,24 +78,20 @@ class FeedCatalog:
     def layout(self, wanted: FieldFilter = every_field) -> Column:
         """The row's feed's wanted columns: an array of (position, col_name, col_type, reason)."""
         layouts = {
-            feed: [
-                {"position": f.position, "col_name": f.name, "col_type": f.declared, "reason": f.reason()}
-                for f in contract.fields
-                if wanted(contract, f)
-            ]
+            feed: [_described(field) for field in contract.fields if wanted(field)]
             for feed, contract in self.contracts.items()
         }
-        return constant(layouts, _LAYOUTS)[F.col("feed")]
+        return constant(layouts, f"map<string, array<{_COLUMN}>>")[F.col("feed")]
 
     def by_type(
         self, col_type: Column, build: Callable[[FieldType], Column], wanted: FieldFilter
     ) -> Column:
-        """What `build` gives for the type that `col_type` names; null unless a wanted field has it."""
+        """What `build` gives for the type that `col_type` names, if a wanted field has it."""
         types = {
             field.declared: field.type
             for contract in self.contracts.values()
             for field in contract.fields
-            if wanted(contract, field)
+            if wanted(field)
         }
         chosen = F.when(F.lit(False), None)
         for declared, field_type in types.items():
@@ -95,7 +100,8 @@ class FeedCatalog:
 
     def passes(self, col_type: Column, text: Column) -> Column:
         """Whether the text passes the type that `col_type` names."""
-        return self.by_type(col_type, lambda kind: kind.accepts(text), checked_field).otherwise(True)
+        verdict = self.by_type(col_type, lambda kind: kind.accepts(text), checked_field)
+        return verdict.otherwise(True)
 
     def check(self, lines: DataFrame) -> DataFrame:
         """The declared feeds' lines with `fields`, the array `errors`, and those as `reasons`."""

@@ -24,7 +24,7 @@ def _preceding_date(lines: DataFrame) -> Column:
 
 
 def changed_fields(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
-    """Each field whose text differs from its feed's preceding extract, for keys that are in both."""
+    """Each field whose text differs from its feed's preceding extract, for keys in both."""
     keyed = catalog.with_keys()
     valid = keyed.valid_lines(lines).select(
         "feed", DATE, keyed.key_text().alias("key_text"), "line_id", "line"

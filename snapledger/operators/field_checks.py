@@ -6,23 +6,18 @@ matched with columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.contract import Contract, Field
-from snapledger.field_types import Rules, field_type, is_time_type
+from snapledger.field_types import FieldType, Rules, field_type
 from snapledger.functions import numbers
 from snapledger.functions.times import millisecond_text
-from snapledger.operators.feeds import FeedCatalog, FieldFilter
+from snapledger.operators.feeds import FeedCatalog, FieldFilter, checked_field
 
 
 def declared_as(*types: str) -> FieldFilter:
-    """Selects the fields that have exactly one of these declared types."""
-    return lambda _, field: field.declared in types
-
-
-def _time_field(contract: Contract, field: Field) -> bool:
-    return is_time_type(field.declared)
+    """Selects the fields declared with one of these types, whatever a time type's pattern."""
+    return lambda field: checked_field(field) and field.declared.partition("<")[0] in types
 
 
 def failure_counts(lines: DataFrame, catalog: FeedCatalog, wanted: FieldFilter) -> DataFrame:
@@ -92,10 +87,13 @@ def boolean_spellings(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
 
 def time_verdicts(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     """Each date and timestamp field, read with its column's pattern and brought to one form."""
-    at = catalog.by_type(
-        F.col("col_type"), lambda kind: kind.parse(F.col("field")).cast("timestamp_ntz"), _time_field
-    )
-    cells = catalog.cells(lines, _time_field)
+
+    def as_time(kind: FieldType) -> Column:
+        return kind.parse(F.col("field")).cast("timestamp_ntz")
+
+    wanted = declared_as("date", "timestamp")
+    at = catalog.by_type(F.col("col_type"), as_time, wanted)
+    cells = catalog.cells(lines, wanted)
     return cells.withColumn("at", at).select(
         *cells.columns,
         F.col("at").isNotNull().alias("ok"),

@@ -49,8 +49,9 @@ def faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     timeline = Timeline.of(intervals.where(start < end), keys, VERSION_ORDER).add(
         covered_until=greatest_before(end), next_start=following(start)
     )
+    covered_until = F.col("covered_until")
     found = F.array(
-        F.when(start < F.col("covered_until"), "overlap").when(start > F.col("covered_until"), "gap"),
+        F.when(start < covered_until, "overlap").when(start > covered_until, "gap"),
         F.when(is_open() & F.col("next_start").isNotNull(), "extra_open"),
     )
     misplaced = timeline.rows.select("version_id", F.explode(found).alias("fault"), *keys)
@@ -135,7 +136,9 @@ def versions_for_extract(
     )
 
 
-def closed_for(history: DataFrame, opened: DataFrame, keys: Sequence[str], at: datetime) -> DataFrame:
+def closed_for(
+    history: DataFrame, opened: DataFrame, keys: Sequence[str], at: datetime
+) -> DataFrame:
     """All open versions of the keys that get a new one, now ending at its start."""
     replaced = lookup(history.where(is_open()), opened.select(*keys), keys, "left_semi")
     return replaced.withColumn("valid_to", moment(at))

@@ -33,7 +33,10 @@ def current_view(history: DataFrame, contract: Contract, tracked: str) -> DataFr
     version = F.struct(*VERSION_ORDER, "op", *contract.value_names)
     current = (
         history.groupBy(*keys)
-        .agg(F.max(F.when(is_open(), version)).alias("now"), F.min("valid_from").alias("first_listed"))
+        .agg(
+            F.max(F.when(is_open(), version)).alias("now"),
+            F.min("valid_from").alias("first_listed"),
+        )
         .where(F.col("now.op") != DELETE)
     )
     is_candidate = (
@@ -97,7 +100,7 @@ def net_changes(
 def _listed_by_month(spans: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The spans of listed keys, clipped to a range of days and cut at the starts of months."""
     start, end = moment(first_day), moment(last_day + timedelta(days=1))
-    clipped = spans.withColumns({"since": F.greatest("since", start), "until": F.least("until", end)})
+    within_range = {"since": F.greatest("since", start), "until": F.least("until", end)}
     first_month, last_month = (F.trunc(F.col(c).cast("date"), "month") for c in ("since", "until"))
     months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
     month_start = F.col("month_start")
@@ -106,7 +109,8 @@ def _listed_by_month(spans: DataFrame, first_day: date, last_day: date) -> DataF
         "until": F.least("until", F.add_months(month_start, 1).cast("timestamp_ntz")),
     }
     return (
-        clipped.where((F.col("since") < F.col("until")) & (F.col("version.op") != DELETE))
+        spans.withColumns(within_range)
+        .where((F.col("since") < F.col("until")) & (F.col("version.op") != DELETE))
         .withColumn("month_start", F.explode(months))
         .withColumns(within_month)
         .where("since < until")
@@ -122,7 +126,10 @@ def monthly_weighted_means(
     return (
         _listed_by_month(spans, first_day, last_day)
         .groupBy(*keys, "month_start")
-        .agg(F.sum(seconds).alias("n_seconds"), (F.sum(value * seconds) / F.sum(seconds)).alias("mean"))
+        .agg(
+            F.sum(seconds).alias("n_seconds"),
+            (F.sum(value * seconds) / F.sum(seconds)).alias("mean"),
+        )
     )
 
 
@@ -156,7 +163,10 @@ def daily_totals(
         .where("first_day <= last_day")
         .withColumn("as_of", F.explode(F.sequence("first_day", "last_day")))
         .groupBy("as_of", group)
-        .agg(F.sum("n").alias("n_keys"), F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"))
+        .agg(
+            F.sum("n").alias("n_keys"),
+            F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean"),
+        )
     )
 
 

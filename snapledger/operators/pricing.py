@@ -63,7 +63,8 @@ def priced_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 def revenue_by_old_and_new_code(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly sales under the product's code at order time and under its latest code."""
-    latest = history.groupBy(*_KEYS).agg(F.max_by("prod", F.struct(*VERSION_ORDER)).alias("prod_now"))
+    latest_code = F.max_by("prod", F.struct(*VERSION_ORDER)).alias("prod_now")
+    latest = history.groupBy(*_KEYS).agg(latest_code)
     sales = orders.where(is_sale() & F.col("id").isNotNull())
     product = _listed_product()
     return (
@@ -85,9 +86,10 @@ def daily_sales(sales: DataFrame, spans: DataFrame) -> DataFrame:
     """Orders, priced orders and revenue per day and product code, given stored `price_spans`."""
     product = _listed_product()
     amount = F.when(is_finite(product["price"]), F.col("quantity") * product["price"])
+    order_date = F.col("ordered_at").cast("date").alias("order_date")
     return (
         _at_order_time(sales, [spans], [spans])
-        .groupBy(F.col("ordered_at").cast("date").alias("order_date"), product["prod"].alias("prod"))
+        .groupBy(order_date, product["prod"].alias("prod"))
         .agg(
             F.count("*").alias("n_orders"),
             F.count(amount).alias("n_priced"),
@@ -101,7 +103,8 @@ def restated_orders(orders: DataFrame, history: DataFrame, records: DataFrame) -
 
     A record holds until the product's next record or the start of its next stored version.
     """
-    correction = F.struct("change_id", "since", F.when(~is_deleted(), F.col("price")).alias("price"))
+    new_price = F.when(~is_deleted(), F.col("price")).alias("price")
+    correction = F.struct("change_id", "since", new_price)
     corrections = (
         records.withColumnRenamed("effective_at", "since")
         .groupBy(*_KEYS, "since")

@@ -65,13 +65,13 @@ def infer_types(
     Every width is tallied in the same pass, so the lines are read once.
     """
     text, n_filled = F.col("field"), F.col("n_filled")
-    cells = with_fields(lines).select(
-        "feed", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("place", "field")
-    )
+    numbered = F.posexplode_outer("fields").alias("place", "field")
+    cells = with_fields(lines).select("feed", F.size("fields").alias("width"), numbered)
+    passed = [F.count_if(field_type(name).accepts(text)) for name in candidates]
     tallies = cells.groupBy("feed", "width", "place").agg(
         F.count("*").alias("n_lines"),
         F.count_if(text != "").alias("n_filled"),
-        F.array(*(F.count_if(field_type(name).accepts(text)) for name in candidates)).alias("passed"),
+        F.array(*passed).alias("passed"),
     )
 
     def proposal(name: str, n_passed: Column) -> Column:

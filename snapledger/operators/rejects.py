@@ -37,7 +37,7 @@ def reason_counts(checked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def fault_name(contract: Contract) -> Column:
-    """A short name for a line's reasons: `field_count`, or the failing columns joined by `_and_`."""
+    """A line's reasons in short: `field_count`, or the failing columns joined by `_and_`."""
     failing = [
         F.when(F.array_contains(reason_list(), field.reason()), field.name)
         for field in contract.fields

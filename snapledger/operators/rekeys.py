@@ -15,6 +15,10 @@ from snapledger.operators.skew import lookup
 from snapledger.operators.snapshots import Snapshots
 from snapledger.sources.scratch import materialize
 
+_OPS = {"old": DELETE, "new": INSERT}
+# Keeps the error of floating-point products on the side of comparing too much.
+_SLACK = 1e-9
+
 
 def _arrivals_and_departures(snapshots: Snapshots) -> DataFrame:
     after_first = snapshots.calendar.is_among(slice(1, None))
@@ -61,12 +65,9 @@ def similar_rekeys(
     # Rows with the same words are compared once, under their lowest key.
     word_sets = rows.groupBy(*block, "op", "words").agg(F.min(key).alias("set_id"))
     matches = _similar_word_sets(word_sets, block, threshold)
-    for side, op in (("old", DELETE), ("new", INSERT)):
-        members = rows.where(F.col("op") == op).select(
-            *block, F.col("words").alias(f"{side}_words"), F.col(key).alias(f"{side}_key")
-        )
-        matches = matches.join(members, [*block, f"{side}_words"])
-    return matches.select(block[0], "old_key", "new_key", "similarity")
+    for side in _OPS:
+        matches = matches.join(_side(rows, side, block, "words", key), [*block, f"{side}_words"])
+    return matches.select(snapshots.calendar.column, f"old_{key}", f"new_{key}", "similarity")
 
 
 def _similar_word_sets(word_sets: DataFrame, block: list[str], threshold: float) -> DataFrame:
@@ -80,26 +81,31 @@ def _similar_word_sets(word_sets: DataFrame, block: list[str], threshold: float)
     n_old, n_new = (F.count_if(F.col("op") == op) for op in (DELETE, INSERT))
     costs = uses.groupBy(*word_key).agg((n_old.cast("double") * n_new).alias("n_pairs"))
     own_words = Window.partitionBy(*block, "set_id")
-    n_words = F.count("*").over(own_words)
-    n_probes = n_words - F.ceil(n_words * threshold - 1e-9) + 1
-    is_probe = F.row_number().over(own_words.orderBy("n_pairs", "word")) <= n_probes
+    n_probes = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1
     probes = materialize(
-        lookup(uses, costs, word_key).withColumn("probe", is_probe).where("probe AND n_pairs > 0")
+        lookup(uses, costs, word_key)
+        .withColumn("size", F.count("*").over(own_words))
+        .withColumn("rarity", F.row_number().over(own_words.orderBy("n_pairs", "word")))
+        .where((F.col("rarity") <= n_probes) & (F.col("n_pairs") > 0))
     )
-
-    def side(rows: DataFrame, name: str, op: str, *shared: str) -> DataFrame:
-        own = [F.col(c).alias(f"{name}_{c}") for c in ("set_id", "words") if c in rows.columns]
-        return rows.where(F.col("op") == op).select(*block, *shared, *own)
-
-    n_shared = F.size(F.array_intersect("old_words", "new_words"))
-    similarity = n_shared / F.size(F.array_union("old_words", "new_words"))
-    return (
-        side(probes, "old", DELETE, "word")
-        .join(side(probes, "new", INSERT, "word"), word_key)
-        .drop("word")
+    sizes = ("old_size", "new_size")
+    candidates = (
+        _side(probes, "old", word_key, "set_id", "size")
+        .join(_side(probes, "new", word_key, "set_id", "size"), word_key)
+        .where(F.least(*sizes) >= F.greatest(*sizes) * threshold - _SLACK)
+        .select(*block, "old_set_id", "new_set_id")
         .distinct()
-        .join(side(word_sets, "old", DELETE), [*block, "old_set_id"])
-        .join(side(word_sets, "new", INSERT), [*block, "new_set_id"])
-        .select(*block, "old_words", "new_words", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
     )
+    for side in _OPS:
+        words = _side(word_sets, side, block, "set_id", "words")
+        candidates = candidates.join(words, [*block, f"{side}_set_id"])
+    both = ("old_words", "new_words")
+    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
+    compared = candidates.select(*block, *both, similarity.alias("similarity"))
+    return compared.where(F.col("similarity") >= threshold)
+
+
+def _side(rows: DataFrame, side: str, shared: Sequence[str], *own: str) -> DataFrame:
+    """The `old` (deleted) or `new` (inserted) rows, with their own columns named for the side."""
+    renamed = [F.col(name).alias(f"{side}_{name}") for name in own]
+    return rows.where(F.col("op") == _OPS[side]).select(*shared, *renamed)

@@ -35,8 +35,9 @@ def with_audit_columns(lines: DataFrame, contract: Contract, quoted: bool = Fals
         "op": op,
     }
     is_complete = (F.size("fields") >= contract.width + len(audit)) & _AUDIT_TIME.matches(start)
+    has_end = (end == OPEN_END) | _AUDIT_TIME.matches(end)
     marks = {
-        "whole": holds(op.isin(*OPS) & is_complete & ((end == OPEN_END) | _AUDIT_TIME.matches(end))),
+        "whole": holds(op.isin(*OPS) & is_complete & has_end),
         # The first test is implied by the others, but lets a filter skip closed lines unsplit.
         "live": F.col("line").contains(OPEN_END)
         & holds(op.isin(INSERT, UPDATE) & (end == OPEN_END) & is_complete),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from snapledger.functions.columns import all_of, evaluated_once
+from snapledger.session import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.snapledger.minHotRows"
 MAX_HOT_KEYS = 1_000
@@ -31,10 +32,6 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """At most `MAX_HOT_KEYS` keys: a predicate for their rows, and about how many those are."""
@@ -58,7 +55,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not found:
         return None
     everything, *largest = found
-    threshold = everything.n_rows / (2 * _shuffle_partitions(spark))
+    threshold = everything.n_rows / (2 * shuffle_partitions(spark))
     hot = [key for key in largest if key.n_rows >= threshold]
     if not hot:
         return None
@@ -110,12 +107,13 @@ class Cuts:
         It is the number of points up to that place, found by binary search; 0 for other keys.
         """
         named = [F.col(column).alias(part) for column, part in zip(place, self.order)]
+        target, found = F.struct(*self.keys, *named), F.col(name)
         searching = rows.withColumns({"_hot": self.hot.matches, name: F.lit(0)})
         for power in reversed(range(self.n_points.bit_length())):
-            further = F.col(name) + (1 << power)
-            is_reached = F.col("_hot") & (self.start_of(further) <= F.struct(*self.keys, *named))
-            searching = searching.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-        return searching.withColumn(name, evaluated_once(F.col(name))).drop("_hot")
+            further = found + (1 << power)
+            is_reached = F.col("_hot") & (self.start_of(further) <= target)
+            searching = searching.withColumn(name, F.when(is_reached, further).otherwise(found))
+        return searching.withColumn(name, evaluated_once(found)).drop("_hot")
 
     def start_of(self, slice_no: Column) -> Column:
         """The point at which a slice begins and the slice before it ends."""
@@ -125,7 +123,7 @@ class Cuts:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> Cuts:
     """Cuts for about `MAX_SLICES` slices at most, read off a sample of the hot keys' rows."""
     spark = rows.sparkSession
-    n_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * _shuffle_partitions(spark))
+    n_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
     fraction = min(1.0, n_slices * _SAMPLES_PER_SLICE / hot.n_rows)
     sample = rows.where(hot.matches).select(*keys, *order).sample(fraction, _SEED)
     ascending = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))

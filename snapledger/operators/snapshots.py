@@ -41,12 +41,9 @@ class Snapshots:
 
     def only(self, places: slice) -> Snapshots:
         """The series as if the other dates did not exist."""
+        rows = self.rows.where(self.calendar.is_among(places))
         calendar = replace(self.calendar, dates=self.calendar.dates[places])
-        return replace(self, rows=self.rows.where(self.calendar.is_among(places)), calendar=calendar)
-
-    def latest(self) -> DataFrame:
-        """The keys and values of the last snapshot."""
-        return self.rows.where(self.calendar.is_latest()).select(*self.keys, *self.values)
+        return replace(self, rows=rows, calendar=calendar)
 
     def appearances(self) -> DataFrame:
         """The rows, each with what surrounds it in its key's life.
@@ -94,6 +91,14 @@ class Snapshots:
         )
 
 
+def latest_snapshot(
+    valid: DataFrame, contract: Contract, calendar: Calendar, order: str = "line_id"
+) -> DataFrame:
+    """The last date's snapshot alone. It is grouped by key, so a join on the key reuses that."""
+    rows = valid.where(calendar.is_latest()).select(*contract.names, order)
+    return first_per_key(rows, contract.keys, [order]).select(*contract.names)
+
+
 def as_history(snapshots: Snapshots) -> DataFrame:
     """A type 2 history with tombstones: one version per change, valid until the key's next."""
     date = snapshots.calendar.column
@@ -149,7 +154,7 @@ def lifecycles(snapshots: Snapshots) -> DataFrame:
 
 
 def reverted_updates(snapshots: Snapshots) -> DataFrame:
-    """Updates that the very next snapshot undid, with the `old` values and the `changed` columns."""
+    """Updates that the next snapshot undid, with the `old` values and the `changed` columns."""
     life = Window.partitionBy(*snapshots.keys).orderBy("place")
     changed = [
         F.when(~F.col(name).eqNullSafe(F.col("old")[name]), name) for name in snapshots.values

@@ -160,7 +160,8 @@ class Timeline:
         slices = self._rows.where(self._hot.matches).groupBy(*self._keys, _SLICE)
         summaries = slices.agg(*(m.summary(place).alias(name) for name, m in measures.items()))
         window = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        return summaries.select(
-            F.struct(*self._keys, _SLICE).alias(_GROUP),
-            *(m.across(F.col(name), window).alias(f"_carried_{name}") for name, m in measures.items()),
-        )
+        carried = [
+            measure.across(F.col(name), window).alias(f"_carried_{name}")
+            for name, measure in measures.items()
+        ]
+        return summaries.select(F.struct(*self._keys, _SLICE).alias(_GROUP), *carried)

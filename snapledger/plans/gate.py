@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
 from snapledger.functions.columns import constant
 from snapledger.operators.accounting import key_days
-from snapledger.operators.calendar import DATE
+from snapledger.operators.calendar import DATE, Calendar
 from snapledger.operators.validation import check_lines
 from snapledger.session import run_together
 from snapledger.sources.files import publish_table, publish_text
@@ -28,19 +29,20 @@ _VERDICTS = (
 )
 
 
-class _Verdict(NamedTuple):
-    extract_date: date
-    baseline_date: date | None
+class _Extract(NamedTuple):
+    place: int
+    day: date | None
     n_lines: int
     n_rejected: int
-    n_baseline: int
-    n_deleted: int
-    decision: str
+    n_keys: int
+
+
+_NO_BASELINE = _Extract(-1, None, 0, 0, 0)
 
 
 @dataclass(frozen=True)
 class Gate:
-    """Limits on an extract's rejected lines, and on the keys it drops from the last accepted one."""
+    """Limits on an extract's rejected lines, and on the keys it loses from the last accepted."""
 
     max_reject_percent: int = 10
     max_delete_percent: int = 20
@@ -51,70 +53,86 @@ class Gate:
         Under `site`, `published` gets the snapshots of accepted extracts, `held` the lines of the
         others as delivered, and `decisions` the returned table.
         """
+        spark = lines.sparkSession
         days = materialize(key_days(check_lines(lines, contract), contract, *contract.value_names))
         snapshots = days.where("n_valid > 0").select(DATE, *contract.keys, "kept.*")
-        presence = snapshots.groupBy(*contract.keys).agg(
-            F.sort_array(F.collect_list(DATE)).alias("dates")
-        )
-        sizes = days.groupBy(DATE).agg(
-            F.sum(F.col("n_valid") + F.col("n_invalid")).alias("n_lines"),
-            F.sum("n_invalid").alias("n_rejected"),
-            F.count_if(F.col("n_valid") > 0).alias("n_keys"),
-        )
-        spark = lines.sparkSession
-        extracts, patterns = run_together(
+        extracts = _extract_sizes(days)
+        verdicts = self._judge(extracts, _presence_patterns(snapshots, contract, extracts))
+        accepted = F.col(DATE).isin([v[DATE] for v in verdicts if v["decision"] == ACCEPTED])
+        decisions = spark.tvf.inline(constant(verdicts, _VERDICTS))
+        run_together(
             spark,
             [
-                lambda: sorted(fetch_small(sizes, "extracts")),
-                lambda: materialize(presence.groupBy("dates").count()),
+                lambda: publish_table(snapshots.where(accepted), site / "published", by=[DATE]),
+                lambda: publish_text(lines.where(~accepted), site / "held", by=[DATE]),
             ],
         )
-        verdicts = self._judge(extracts, patterns)
-        accepted = F.col(DATE).isin([v.extract_date for v in verdicts if v.decision == ACCEPTED])
-        decisions = spark.tvf.inline(constant([v._asdict() for v in verdicts], _VERDICTS))
-        writes = [
-            lambda: publish_table(snapshots.where(accepted), site / "published", by=[DATE]),
-            lambda: publish_text(lines.where(~accepted), site / "held", by=[DATE]),
-            lambda: publish_table(decisions, site / "decisions"),
-        ]
-        return run_together(spark, writes)[-1]
-
-    def _has_too_many_rejects(self, extract: Row) -> bool:
-        return extract.n_rejected * 100 > extract.n_lines * self.max_reject_percent
-
-    def _judge(self, extracts: list[Row], patterns: DataFrame) -> list[_Verdict]:
+        return publish_table(decisions, site / "decisions")
+
+    def _decision(self, extract: _Extract, baseline: _Extract, n_deleted: int) -> str:
+        if extract.n_rejected * 100 > extract.n_lines * self.max_reject_percent:
+            return HELD_REJECTS
+        if n_deleted * 100 > baseline.n_keys * self.max_delete_percent:
+            return HELD_DELETES
+        return ACCEPTED
+
+    def _judge(self, extracts: list[_Extract], patterns: DataFrame) -> list[dict]:
         """Decide date by date, since each baseline depends on the decisions before it."""
-        verdicts, baseline, n_deleted = [], None, None
-        for place, extract in enumerate(extracts):
-            if n_deleted is None:
-                n_deleted = self._count_deletes(extracts[place:], baseline, patterns)
-            day, n_baseline = extract[DATE], baseline.n_keys if baseline else 0
-            counts = (extract.n_lines, extract.n_rejected, n_baseline, n_deleted.get(day, 0))
-            verdict = _Verdict(day, baseline[DATE] if baseline else None, *counts, ACCEPTED)
-            if self._has_too_many_rejects(extract):
-                verdict = verdict._replace(decision=HELD_REJECTS)
-            elif verdict.n_deleted * 100 > n_baseline * self.max_delete_percent:
-                verdict, n_deleted = verdict._replace(decision=HELD_DELETES), None
-            else:
+        verdicts, baseline, deletes = [], _NO_BASELINE, None
+        for extract in extracts:
+            if deletes is None:
+                deletes = self._count_deletes(extracts[extract.place :], baseline, patterns)
+            decision = self._decision(extract, baseline, deletes[extract.place])
+            verdicts.append(
+                {
+                    DATE: extract.day,
+                    "baseline_date": baseline.day,
+                    "n_lines": extract.n_lines,
+                    "n_rejected": extract.n_rejected,
+                    "n_baseline": baseline.n_keys,
+                    "n_deleted": deletes[extract.place],
+                    "decision": decision,
+                }
+            )
+            if decision == ACCEPTED:
                 baseline = extract
-            verdicts.append(verdict)
+            elif decision == HELD_DELETES:
+                deletes = None
         return verdicts
 
     def _count_deletes(
-        self, extracts: list[Row], baseline: Row | None, patterns: DataFrame
-    ) -> dict[date, int]:
-        """Every extract's deletes in one job. They stand until an extract is held for its deletes.
+        self, remaining: list[_Extract], baseline: _Extract, patterns: DataFrame
+    ) -> Counter[int]:
+        """All remaining extracts' deletes by place, supposing that none is held for its deletes.
 
-        `patterns` counts the keys by the set of dates on which they are present.
+        So one job serves for all dates, and another is needed only after such a hold.
         """
-        comparisons = []
-        for extract in extracts:
-            if baseline:
-                comparisons.append({"day": extract[DATE], "baseline": baseline[DATE]})
-            if not self._has_too_many_rejects(extract):
+        judged_against: list[list[int]] = [[] for _ in range(remaining[-1].place + 1)]
+        for extract in remaining:
+            if baseline is not _NO_BASELINE:
+                judged_against[baseline.place].append(extract.place)
+            if self._decision(extract, baseline, n_deleted=0) == ACCEPTED:
                 baseline = extract
-        compared = F.inline(constant(comparisons, "array<struct<day:date, baseline:date>>"))
-        deleted = patterns.select("*", compared).where(
-            "array_contains(dates, baseline) AND NOT array_contains(dates, day)"
-        )
-        return dict(fetch_small(deleted.groupBy("day").sum("count"), "extracts"))
+        followers = constant(judged_against, "array<array<int>>")
+        expected = F.flatten(F.transform("places", lambda place: followers[place]))
+        missed = patterns.withColumn("place", F.explode(F.array_except(expected, "places")))
+        return Counter(dict(fetch_small(missed.groupBy("place").sum("count"), "extracts")))
+
+
+def _extract_sizes(days: DataFrame) -> list[_Extract]:
+    sizes = days.groupBy(DATE).agg(
+        F.sum(F.col("n_valid") + F.col("n_invalid")),
+        F.sum("n_invalid"),
+        F.count_if(F.col("n_valid") > 0),
+    )
+    in_order = sorted(fetch_small(sizes, "extracts"))
+    return [_Extract(place, *size) for place, size in enumerate(in_order)]
+
+
+def _presence_patterns(
+    snapshots: DataFrame, contract: Contract, extracts: list[_Extract]
+) -> DataFrame:
+    """The keys counted by the `places` of the extracts that hold them; few patterns are common."""
+    place = Calendar(tuple(extract.day for extract in extracts)).place()
+    places = F.sort_array(F.collect_list(place)).alias("places")
+    return materialize(snapshots.groupBy(*contract.keys).agg(places).groupBy("places").count())

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from snapledger.operators.validation import is_good, rejects
+from snapledger.contract import Contract
+from snapledger.operators.calendar import DATE
+from snapledger.operators.validation import check_lines, is_good, rejects
 from snapledger.session import run_together
-from snapledger.sources.files import publish_table, publish_text
+from snapledger.sources.files import publish_table, publish_text, read_lines
 from snapledger.sources.folders import Folder
 
 
@@ -30,6 +32,12 @@ def stage_unchanged(checked: DataFrame, site: Folder, by: Sequence[str]) -> None
     )
 
 
+def validate_inbox(inbox: Folder, contract: Contract, site: Folder) -> None:
+    """Stage or quarantine the headerless text files in an inbox's `extract_date=...` folders."""
+    if inbox.matching(f"{DATE}=*"):
+        stage_unchanged(check_lines(read_lines(inbox.spark, inbox.path), contract), site, [DATE])
+
+
 def stage_typed(
     checked: DataFrame,
     columns: Sequence[Column | str],

@@ -14,7 +14,6 @@ steps that did not complete.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -26,12 +25,13 @@ from snapledger.contract import Contract
 from snapledger.functions.fields import json_record
 from snapledger.operators import changelog, result_lines, validation
 from snapledger.operators.dedup import first_per_key
+from snapledger.plans.results import PreviousSide, ResultFiles
 from snapledger.session import run_together
 from snapledger.sources import files, staging
+from snapledger.sources.files import CSV, FORMATS, PARQUET, QUOTED_CSV
 from snapledger.sources.folders import Folder
 from snapledger.sources.runs import newest_run, run_name
 
-CSV, QUOTED_CSV, PARQUET = FORMATS = ("csv", "quoted_csv", "parquet")
 CHANGE_TYPES = ("scdtype2",)
 
 _RESERVED_NAMES = {"line", "fields", "reasons", "whole", "old", "new", *changelog.AUDIT_COLUMNS}
@@ -77,13 +77,13 @@ class LoadJob:
 
     def __post_init__(self) -> None:
         if unknown := self._formats - set(FORMATS):
-            raise ValueError(f"unknown formats {sorted(unknown)}; choose from {FORMATS}")
+            raise ValueError(f"formats {sorted(unknown)} are not among {FORMATS}")
         if self.change_type not in CHANGE_TYPES:
-            raise ValueError(f"unknown change type {self.change_type!r}; choose from {CHANGE_TYPES}")
+            raise ValueError(f"change type {self.change_type!r} is not one of {CHANGE_TYPES}")
         if not self.contract.keys:
             raise ValueError("change capture needs a contract with key columns")
-        roots = {root.rstrip("/") for root in (self.staging_root, self.reject_root, self.result_root)}
-        if len(roots) < 3:
+        roots = (self.staging_root, self.reject_root, self.result_root)
+        if len({root.rstrip("/") for root in roots}) < len(roots):
             raise ValueError("staging, rejects and results each need a root of their own")
         for name in self.contract.names if self.is_typed else ():
             if name.lower() in _RESERVED_NAMES or not re.fullmatch(r"[^\W_]\w*", name):
@@ -99,6 +99,18 @@ class LoadJob:
         """Whether rows are compared as typed columns rather than kept as lines."""
         return self.always_typed or self._formats != {CSV}
 
+    @property
+    def result_files(self) -> ResultFiles:
+        return ResultFiles(self.contract, self.result_format, self.is_typed)
+
+    @property
+    def previous_files(self) -> ResultFiles:
+        contract = self.contract
+        if self.input_format == PARQUET:
+            # Values that arrived typed were never held to the rules for spelling them.
+            contract = contract.with_rules(limit_digits=False, true_only=False)
+        return ResultFiles(contract, self.previous_format or self.result_format, self.is_typed)
+
     def run(
         self, spark: SparkSession, input_path: str, run_time: datetime, previous: Previous = None
     ) -> LoadRun:
@@ -120,10 +132,7 @@ class LoadJob:
 
     def read_results(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Results of this job as the contract's typed columns and the audit columns."""
-        if self.result_format == PARQUET:
-            return _read_parquet_results(spark, self.contract, paths)
-        lines = _read_result_lines(spark, self.contract, paths, self.result_format)
-        return lines.select(*validation.typed_columns(self.contract), *changelog.AUDIT_COLUMNS)
+        return self.result_files.read(spark, *paths)
 
 
 class LoadRun:
@@ -161,15 +170,8 @@ class LoadRun:
         staged = self.read_staging()
         if previous is None:
             self._write(changelog.first_load(staged.drop(staging.INPUT_ORDER), self.run_time))
-            return
-        contract = self.job.contract
-        keys = contract.keys if self.job.is_typed else result_lines.text_keys(contract)
-        incoming = first_per_key(staged, keys, [staging.INPUT_ORDER]).drop(staging.INPUT_ORDER)
-        earlier, unreadable = self._read_previous(previous, like=incoming)
-        writes = [lambda: self._write(changelog.changelog(earlier, incoming, keys, self.run_time))]
-        if unreadable is not None:
-            writes.append(lambda: files.publish_text(unreadable, self.unreadable_previous))
-        run_together(self.spark, writes)
+        else:
+            self._compare(staged, previous)
 
     def read_staging(self) -> DataFrame:
         """The staged rows, typed or as keyed lines, with `staging.INPUT_ORDER`."""
@@ -192,22 +194,27 @@ class LoadRun:
 
     def _check(self, input_path: str) -> DataFrame:
         """The input with `reasons`, the `line` that rejects show and, if needed, typed columns."""
-        job, contract = self.job, self.job.contract
-        if job.input_format == PARQUET:
-            rows = files.read_declared_parquet(self.spark, input_path, contract.schema)
-            checked = validation.check_rows(staging.with_origin(rows), contract)
-            checked = checked.withColumn("line", json_record(*contract.names))
-        else:
-            lines = staging.with_origin(files.read_lines(self.spark, input_path))
-            quoted = job.input_format == QUOTED_CSV
-            checked = validation.check_lines(lines, contract, quoted=quoted, for_typing=job.is_typed)
-            if not job.is_typed:
-                return checked
-            checked = validation.with_typed_columns(checked, contract)
-        rendered_as = {job.staging_format, job.result_format} - {PARQUET, job.input_format}
-        if not rendered_as:
-            return checked
-        return validation.check_writable(checked, contract, ",\r\n" if CSV in rendered_as else "\r\n")
+        job = self.job
+        check = self._check_parquet if job.input_format == PARQUET else self._check_text
+        checked = check(input_path)
+        if rendered_as := {job.staging_format, job.result_format} - {PARQUET, job.input_format}:
+            delimiters = ",\r\n" if CSV in rendered_as else "\r\n"
+            checked = validation.check_writable(checked, job.contract, delimiters)
+        return checked
+
+    def _check_parquet(self, input_path: str) -> DataFrame:
+        contract = self.job.contract
+        rows = files.read_declared_parquet(self.spark, input_path, contract.schema)
+        checked = validation.check_rows(staging.with_origin(rows), contract)
+        return checked.withColumn("line", json_record(*contract.names))
+
+    def _check_text(self, input_path: str) -> DataFrame:
+        job = self.job
+        lines = staging.with_origin(files.read_lines(self.spark, input_path))
+        checked = validation.check_lines(
+            lines, job.contract, quoted=job.input_format == QUOTED_CSV, for_typing=job.is_typed
+        )
+        return validation.with_typed_columns(checked, job.contract) if job.is_typed else checked
 
     def _write_staging(self, good: DataFrame) -> None:
         job = self.job
@@ -219,56 +226,26 @@ class LoadRun:
             line = validation.rendered_line(job.contract, job.staging_format == QUOTED_CSV)
             staging.stage_lines(good, line, self.staging)
 
-    def _read_previous(
-        self, previous: str | Search, like: DataFrame
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The previous rows in the shape of `like`, and the lines that could not be read."""
-        if previous is NEWEST_RUN:
-            found = newest_run(Folder(self.spark, self.job.result_root), other_than=self.name)
-            if found is None:
-                return like.limit(0), None
-            previous = found.path
-        contract, file_format = self.job.contract, self.job.previous_format or self.job.result_format
-        if file_format != PARQUET:
-            return self._sort_out(_read_result_lines(self.spark, contract, [previous], file_format))
-        rows = _read_parquet_results(self.spark, contract, [previous])
-        wanted = rows.where(changelog.is_live()) if self.job.live_only else rows
-        return changelog.without_audit(wanted), None
-
-    def _sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        job, contract = self.job, self.job.contract
-        readable = F.col("whole") if job.live_only else F.size("fields") >= contract.width
-        wanted = lines.where("live") if job.live_only else lines
-        if not job.is_typed:
-            payload = result_lines.payload(contract)
-            rows = result_lines.keyed_lines(wanted.where(readable), contract, payload)
-            return rows, lines.where(~readable)
-        if job.input_format == PARQUET:
-            # Numbers that arrived typed were never held to the digit limits.
-            contract = contract.with_rules(limit_digits=False, true_only=False)
-        readable &= validation.type_reasons(contract, for_typing=True).isNull()
-        rows = wanted.where(readable).select(*validation.typed_columns(contract))
-        return rows, lines.where(~readable)
-
-    def _write(self, versions: DataFrame) -> None:
+    def _compare(self, staged: DataFrame, previous: str | Search) -> None:
         job = self.job
-        if job.single_file:
-            versions = versions.repartition(1)
-        if job.result_format == PARQUET:
-            files.write_parquet(versions, self.result)
-            return
-        quoted = job.result_format == QUOTED_CSV
-        payload = validation.rendered_line(job.contract, quoted) if job.is_typed else F.col("line")
-        files.write_csv(versions.select(result_lines.result_line(payload).alias("line")), self.result)
-
-
-def _read_result_lines(
-    spark: SparkSession, contract: Contract, paths: Sequence[str], file_format: str
-) -> DataFrame:
-    lines = files.read_lines(spark, *paths)
-    return result_lines.with_audit_columns(lines, contract, quoted=file_format == QUOTED_CSV)
+        keys = job.contract.keys if job.is_typed else result_lines.text_keys(job.contract)
+        incoming = first_per_key(staged, keys, [staging.INPUT_ORDER]).drop(staging.INPUT_ORDER)
+        if path := self._locate(previous):
+            earlier, unreadable = job.previous_files.read_previous(self.spark, path, job.live_only)
+        else:
+            earlier, unreadable = PreviousSide(incoming.limit(0))
+        writes = [lambda: self._write(changelog.changelog(earlier, incoming, keys, self.run_time))]
+        if unreadable is not None:
+            writes.append(lambda: files.publish_text(unreadable, self.unreadable_previous))
+        run_together(self.spark, writes)
 
+    def _locate(self, previous: str | Search) -> str | None:
+        if previous is not NEWEST_RUN:
+            return previous
+        newest = newest_run(Folder(self.spark, self.job.result_root), other_than=self.name)
+        return newest.path if newest else None
 
-def _read_parquet_results(spark: SparkSession, contract: Contract, paths: Sequence[str]) -> DataFrame:
-    rows = spark.read.schema(f"{contract.schema}, {changelog.AUDIT_SCHEMA}").parquet(*paths)
-    return rows.select(*contract.names, *changelog.AUDIT_COLUMNS)
+    def _write(self, versions: DataFrame) -> None:
+        if self.job.single_file:
+            versions = versions.repartition(1)
+        self.job.result_files.write(versions, self.result)

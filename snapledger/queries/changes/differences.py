@@ -54,7 +54,7 @@ def _publish_with_rejects(
 def changed_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """True differential records, written per date: inserts, deletes and real updates."""
     changes = product_snapshots(spark, data_dir).changes()
-    return _publish_with_rejects(spark, data_dir, changes.hint("rebalance", DATE), "changes", [DATE])
+    return _publish_with_rejects(spark, data_dir, changes, "changes", [DATE])
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,19 +120,16 @@ def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty largest relative price changes."""
-    prices = product_snapshots(spark, data_dir, "price")
-    return snapshots.largest_moves(prices, "price", MOVES_PER_DATE)
+    return snapshots.largest_moves(product_snapshots(spark, data_dir), "price", MOVES_PER_DATE)
 
 
 def rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """A durable id for products that were given new ids, however many times."""
-    identity = ["prod", "descr"]
-    chains = durable_keys(product_snapshots(spark, data_dir, *identity), identity)
+    chains = durable_keys(product_snapshots(spark, data_dir), identity=["prod", "descr"])
     return chains.toDF("id", "durable_id", "n_ids")
 
 
 def near_match_rekeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted and inserted products with the same code and nearly the same description."""
-    described = product_snapshots(spark, data_dir, "prod", "descr")
-    pairs = similar_rekeys(described, "prod", "descr", NEAR_MATCH_SIMILARITY, NEAR_MATCH_MIN_WORDS)
-    return pairs.toDF(DATE, "old_id", "new_id", "similarity")
+    products = product_snapshots(spark, data_dir)
+    return similar_rekeys(products, "prod", "descr", NEAR_MATCH_SIMILARITY, NEAR_MATCH_MIN_WORDS)

@@ -11,17 +11,17 @@ from snapledger.operators import validation
 from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import pair_rows
 from snapledger.operators.dedup import first_per_key, first_with_conflicts, nulls_last
-from snapledger.plans.intake import stage_typed, stage_unchanged
+from snapledger.plans.intake import stage_typed, validate_inbox
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     PRODUCT_ROW,
-    checked_product_lines,
     declared_product_rows,
+    past_and_latest_products,
     product_calendar,
-    product_snapshots,
     read_table,
     valid_product_lines,
 )
+from snapledger.sources.files import publish_text
 from snapledger.sources.scratch import scratch_folder
 
 PREVIEW_ROWS = 20
@@ -29,8 +29,11 @@ PREVIEW_ROWS = 20
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage or reject every delivered product line, and show the text that was written for it."""
-    checked = checked_product_lines(spark, data_dir)
-    stage_unchanged(checked, scratch_folder(spark, "extracts"), by=[DATE])
+    site, lines = scratch_folder(spark, "extracts"), read_table(spark, data_dir, "product_lines")
+    publish_text(lines, site / "inbox", by=[DATE])
+    validate_inbox(site / "inbox", PRODUCT_LINE, site)
+    # Files hold no line ids, so the report applies the same check to the archive, without a join.
+    checked = validation.check_lines(lines, PRODUCT_LINE)
     good = validation.is_good()
     written = F.when(good, F.col("line")).otherwise(validation.reject_line())
     return checked.select("line_id", DATE, good.alias("good"), written.alias("written"))
@@ -49,9 +52,10 @@ def validate_quoted_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the product lines as quoted CSV, giving each its first fault or its typed values."""
     lines = read_table(spark, data_dir, "product_lines")
     checked = validation.check_lines(lines, PRODUCT_LINE, quoted=True)
-    verdict = F.when(validation.is_good(), "ok").when(checked.reasons == FIELD_COUNT_REASON, "malformed")
+    reasons = F.col("reasons")
+    verdict = F.when(reasons.isNull(), "ok").when(reasons == FIELD_COUNT_REASON, "malformed")
     for field in PRODUCT_LINE.fields:
-        verdict = verdict.when(checked.reasons.startswith(field.reason()), f"bad_{field.name}")
+        verdict = verdict.when(reasons.startswith(field.reason()), f"bad_{field.name}")
     typed = validation.with_typed_columns(checked, PRODUCT_LINE)
     return typed.select("line_id", verdict.alias("verdict"), *PRODUCT_LINE.names)
 
@@ -63,7 +67,7 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extract's first valid line per id, with the lines and conflicting values it stood for."""
+    """Each extract's first valid line per id, with the lines and conflicts behind it."""
     valid = valid_product_lines(spark, data_dir)
     return first_with_conflicts(valid, [DATE, "id"], PRODUCT_LINE.value_names, "line_id")
 
@@ -92,4 +96,5 @@ def pair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of up to twenty arbitrary rows of the latest snapshot."""
-    return product_snapshots(spark, data_dir).latest().limit(PREVIEW_ROWS)
+    _, latest = past_and_latest_products(spark, data_dir)
+    return latest.limit(PREVIEW_ROWS)

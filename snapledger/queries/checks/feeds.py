@@ -46,7 +46,7 @@ def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `details` feed, which uses every type, as typed Parquet; overflowing lines are rejected."""
+    """The `details` feed, which uses every type, as typed Parquet; overflow is rejected."""
     lines = read_table(spark, data_dir, "feed_lines").where(F.col("feed") == "details")
     checked = check_lines(lines, DETAILS, for_typing=True)
     columns = ["line_id", *typed_columns(DETAILS)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.operators import sketches
 from snapledger.operators.calendar import DATE
+from snapledger.operators.snapshots import latest_snapshot
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     product_calendar,
@@ -27,7 +28,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, median and high prices per extract and product code."""
-    rows = product_snapshots(spark, data_dir, "prod", "price").rows
+    rows = product_snapshots(spark, data_dir).rows
     estimates = sketches.quantiles(rows, [DATE, "prod"], "price", PRICE_QUANTILES)
     return estimates.withColumnRenamed("n_rows", "n_products")
 
@@ -46,7 +47,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest extract's first-time products, found with a stored bitmap of all earlier ids."""
-    snapshots = product_snapshots(spark, data_dir)
-    earlier = valid_product_lines(spark, data_dir).where(snapshots.calendar.is_before_latest())
-    seen = publish_table(sketches.key_bitmap(earlier, "id"), scratch_folder(spark, "keys") / "seen")
-    return sketches.absent_from_bitmap(snapshots.latest(), "id", seen)
+    valid, calendar = valid_product_lines(spark, data_dir), product_calendar(spark, data_dir)
+    bitmap = sketches.key_bitmap(valid.where(calendar.is_before_latest()), "id")
+    seen = publish_table(bitmap, scratch_folder(spark, "keys") / "seen")
+    return sketches.absent_from_bitmap(latest_snapshot(valid, PRODUCT_LINE, calendar), "id", seen)

@@ -46,7 +46,8 @@ def merge_extract_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed product, after the change records are merged into the current versions."""
-    state = change_records.current_state(read_table(spark, data_dir, "product_history"), PRODUCT_ROW)
+    versions = read_table(spark, data_dir, "product_history")
+    state = change_records.current_state(versions, PRODUCT_ROW)
     table, quarantine = _stored(state, PRODUCT_ROW.keys)
     changes = read_table(spark, data_dir, "product_changes")
     maintenance.upsert_changes(table, changes, PRODUCT_ROW, quarantine, "changes")

@@ -11,7 +11,7 @@ from snapledger.contract import Contract
 from snapledger.functions.times import midnight
 from snapledger.operators.calendar import Calendar
 from snapledger.operators.feeds import FeedCatalog
-from snapledger.operators.snapshots import Snapshots
+from snapledger.operators.snapshots import Snapshots, latest_snapshot
 from snapledger.operators.validation import check_lines, valid_rows
 from snapledger.sources.files import read_declared_parquet
 
@@ -54,7 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def declared_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet extracts, refused if one of their files lacks a column."""
-    return read_declared_parquet(spark, table_path(data_dir, "product_rows"), SCHEMAS["product_rows"])
+    name = "product_rows"
+    return read_declared_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def checked_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +78,17 @@ def latest_run_time(calendar: Calendar) -> datetime:
     return midnight(max(calendar.dates, default=date.today()))
 
 
-def product_snapshots(spark: SparkSession, data_dir: str, *values: str) -> Snapshots:
-    """Each extract's first valid line per id. Name `values` to shuffle only those columns."""
-    wanted = {*PRODUCT_LINE.keys, *(values or PRODUCT_LINE.names)}
-    columns = {name: declared for name, declared in PRODUCT_LINE.columns if name in wanted}
-    return Snapshots.of(
-        valid_product_lines(spark, data_dir),
-        Contract.of(columns, PRODUCT_LINE.keys),
-        product_calendar(spark, data_dir),
-    )
+def product_snapshots(spark: SparkSession, data_dir: str) -> Snapshots:
+    """Each product extract's first valid line per id."""
+    valid, calendar = valid_product_lines(spark, data_dir), product_calendar(spark, data_dir)
+    return Snapshots.of(valid, PRODUCT_LINE, calendar)
+
+
+def past_and_latest_products(spark: SparkSession, data_dir: str) -> tuple[Snapshots, DataFrame]:
+    """The snapshots before the latest product extract, and the snapshot of that extract."""
+    valid, calendar = valid_product_lines(spark, data_dir), product_calendar(spark, data_dir)
+    past = Snapshots.of(valid, PRODUCT_LINE, calendar).only(slice(-1))
+    return past, latest_snapshot(valid, PRODUCT_LINE, calendar)
 
 
 def declared_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeedCatalog]:

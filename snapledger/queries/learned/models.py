@@ -11,7 +11,13 @@ from snapledger.learning.plausible_ranges import PlausibleRanges
 from snapledger.learning.reject_causes import assign_causes, rank_causes
 from snapledger.operators.feeds import FeedCatalog
 from snapledger.operators.skew import lookup
-from snapledger.queries.inputs import PRODUCT_LINE, declared_feeds, product_snapshots, read_table
+from snapledger.queries.inputs import (
+    PRODUCT_LINE,
+    declared_feeds,
+    past_and_latest_products,
+    product_snapshots,
+    read_table,
+)
 from snapledger.sources.files import publish_table
 from snapledger.sources.scratch import materialize, scratch_folder
 
@@ -19,18 +25,18 @@ from snapledger.sources.scratch import materialize, scratch_folder
 def learn_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the latest extract's well-formed but implausible prices, and file them for review."""
     site = scratch_folder(spark, "price-bounds")
-    snapshots = product_snapshots(spark, data_dir, "prod", "price")
-    model = PlausibleRanges(site / "model", ["id"], "prod", "price").fit(snapshots.only(slice(-1)))
-    judged = model.judge(snapshots.latest())
+    past, latest = past_and_latest_products(spark, data_dir)
+    model = PlausibleRanges(site / "model", ["id"], "prod", "price").fit(past)
+    judged = model.judge(latest.drop("descr"))
     publish_table(judged.where("suspect"), site / "review")
     return judged.drop("prod")
 
 
 def predict_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's chance of a new price in the latest extract, beside what then happened."""
-    snapshots = product_snapshots(spark, data_dir, "prod", "price")
-    chances = change_chances(snapshots.only(slice(-1)), "prod", "price")
-    outcomes = snapshots.latest().select("id", F.col("price").alias("next_price"))
+    past, latest = past_and_latest_products(spark, data_dir)
+    chances = change_chances(past, "prod", "price")
+    outcomes = latest.select("id", F.col("price").alias("next_price"))
     changed = (F.col("next_price") != F.col("price")).alias("changed")
     return chances.join(outcomes, "id", "left").select(*chances.columns, changed)
 
@@ -50,8 +56,9 @@ def suggest_prod_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected product and feed line, assigned to a likely root cause."""
     feed_lines, declared = declared_feeds(spark, data_dir)
-    products = read_table(spark, data_dir, "product_lines").withColumn("feed", F.lit("product_lines"))
-    catalog = FeedCatalog({**declared.contracts, "product_lines": PRODUCT_LINE})
+    name = "product_lines"
+    products = read_table(spark, data_dir, name).withColumn("feed", F.lit(name))
+    catalog = FeedCatalog({**declared.contracts, name: PRODUCT_LINE})
     return assign_causes(feed_lines.unionByName(products.select(*feed_lines.columns)), catalog)
 
 

@@ -12,15 +12,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.contract import Contract
 from snapledger.functions.columns import constant
 from snapledger.functions.times import audit_text, midnight
-from snapledger.operators.calendar import DATE, Calendar
+from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import AUDIT_COLUMNS
 from snapledger.operators.result_lines import as_written, with_audit_columns
 from snapledger.operators.validation import field_text
 from snapledger.plans.backfill import backfill
-from snapledger.plans.load import CSV, NEWEST_RUN, PARQUET, LoadJob, LoadRun
+from snapledger.plans.load import NEWEST_RUN, LoadRun
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     PRODUCT_ROW,
@@ -28,44 +27,26 @@ from snapledger.queries.inputs import (
     read_table,
     times_as_text,
 )
+from snapledger.queries.sites import (
+    daily_paths,
+    deliver_first_extract,
+    earliest_extract,
+    job_in,
+    load_parquet_extracts,
+    restore_results,
+)
 from snapledger.session import run_together
-from snapledger.sources.files import publish_text, read_lines
+from snapledger.sources.files import CSV, PARQUET, publish_text, read_lines
 from snapledger.sources.folders import Folder
-from snapledger.sources.landing import land_lines, land_rows, land_runs
+from snapledger.sources.landing import land_lines, land_rows
 from snapledger.sources.runs import finished_runs, newest_run
 from snapledger.sources.scratch import scratch_folder
 from snapledger.sources.small import fetch_small
 
 
-def job_in(site: Folder, contract: Contract, **options: str | bool) -> LoadJob:
-    """A job that keeps its staging, rejects and results under one folder."""
-    roots = (site / name for name in ("staging", "rejects", "results"))
-    return LoadJob(contract, *(root.path for root in roots), **options)
-
-
-def _earliest_extract(table: DataFrame) -> tuple[DataFrame, datetime]:
-    """The rows of the earliest date and their run time. An empty table is today's empty extract."""
-    day = table.agg(F.min(DATE)).first()[0] or date.today()
-    return table.where(F.col(DATE) == day).drop(DATE), midnight(day)
-
-
-def deliver_first_extract(spark: SparkSession, data_dir: str, site: Folder) -> tuple[str, datetime]:
-    """Restore the earliest product extract as text files; give their path and the run time."""
-    lines, run_time = _earliest_extract(read_table(spark, data_dir, "product_lines"))
-    return land_lines(lines, "line_id", site / "inbox").path, run_time
-
-
-def restore_results(spark: SparkSession, data_dir: str, site: Folder) -> Folder:
-    """Restore the result root of the earlier runs, with its stray and unfinished folders."""
-    listing, lines = (read_table(spark, data_dir, name) for name in ("run_folders", "run_lines"))
-    return land_runs(listing, lines, site / "results")
-
-
-def _deliver_to_running_site(
-    spark: SparkSession, data_dir: str, site: Folder
-) -> tuple[str, datetime]:
+def _deliver_to_running_site(site: Folder, data_dir: str) -> tuple[str, datetime]:
     steps = (deliver_first_extract, restore_results)
-    return run_together(spark, [partial(step, spark, data_dir, site) for step in steps])[0]
+    return run_together(site.spark, [partial(step, site, data_dir) for step in steps])[0]
 
 
 def _written_lines(spark: SparkSession, *runs: LoadRun) -> DataFrame:
@@ -75,14 +56,14 @@ def _written_lines(spark: SparkSession, *runs: LoadRun) -> DataFrame:
 def first_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day: every valid line of the earliest extract, written as an open insert."""
     site = scratch_folder(spark, "first-load")
-    run = job_in(site, PRODUCT_LINE).run(spark, *deliver_first_extract(spark, data_dir, site))
+    run = job_in(site, PRODUCT_LINE).run(spark, *deliver_first_extract(site, data_dir))
     return read_lines(spark, run.result.path).select(F.lit(run.name).alias("run_name"), "line")
 
 
 def daily_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later day: the earliest extract against every row of the newest run, closed ones too."""
     site = scratch_folder(spark, "daily-load")
-    inbox, run_time = _deliver_to_running_site(spark, data_dir, site)
+    inbox, run_time = _deliver_to_running_site(site, data_dir)
     newest = newest_run(site / "results")
     previous = f"{newest.path}/*" if newest else NEWEST_RUN
     job = job_in(site, PRODUCT_LINE, live_only=False)
@@ -92,7 +73,7 @@ def daily_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move a feed from CSV results to typed Parquet, comparing with the newest run's live rows."""
     site = scratch_folder(spark, "csv-to-parquet")
-    inbox, run_time = _deliver_to_running_site(spark, data_dir, site)
+    inbox, run_time = _deliver_to_running_site(site, data_dir)
     job = job_in(
         site, PRODUCT_LINE, staging_format=PARQUET, result_format=PARQUET, previous_format=CSV
     )
@@ -102,7 +83,7 @@ def load_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_parquet_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first load from Parquet into unquoted CSV, read back to show that no value was altered."""
     site = scratch_folder(spark, "parquet-to-csv")
-    rows, run_time = _earliest_extract(read_table(spark, data_dir, "product_rows"))
+    rows, run_time = earliest_extract(read_table(spark, data_dir, "product_rows"))
     inbox = land_rows(rows, "row_id", site / "inbox")
     run = job_in(site, PRODUCT_ROW, input_format=PARQUET).run(spark, inbox.path, run_time)
     times = {name: audit_text(F.col(name)) for name in ("valid_from", "valid_to")}
@@ -112,7 +93,7 @@ def load_parquet_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load before its result is marked finished, then start it again."""
     site = scratch_folder(spark, "resumed-load")
-    inbox, run_time = _deliver_to_running_site(spark, data_dir, site)
+    inbox, run_time = _deliver_to_running_site(site, data_dir)
     job = job_in(site, PRODUCT_LINE)
     stopped = LoadRun(spark, job, run_time)
     stopped.stage(inbox)
@@ -122,29 +103,15 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_lines(spark, job.run(spark, inbox, run_time, NEWEST_RUN))
 
 
-def _daily_paths(inbox: Folder, table: DataFrame) -> dict[datetime, str]:
-    return {midnight(day): inbox.partition(DATE, day).path for day in Calendar.of(table).dates}
-
-
 def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every CSV extract in date order and return the rows of all runs."""
     site = scratch_folder(spark, "backfill")
     lines = read_table(spark, data_dir, "product_lines")
     inbox = land_lines(lines, "line_id", site / "inbox", by=[DATE])
-    runs = backfill(spark, job_in(site, PRODUCT_LINE), _daily_paths(inbox, lines))
+    runs = backfill(spark, job_in(site, PRODUCT_LINE), daily_paths(inbox, lines))
     return _written_lines(spark, *runs)
 
 
-def load_parquet_extracts(spark: SparkSession, data_dir: str, **formats: str) -> DataFrame:
-    """Load every Parquet extract in date order with these formats; return the rows of all runs."""
-    site = scratch_folder(spark, "parquet-loads")
-    rows = read_table(spark, data_dir, "product_rows")
-    inbox = land_rows(rows, "row_id", site / "inbox", by=[DATE])
-    job = job_in(site, PRODUCT_ROW, input_format=PARQUET, **formats)
-    runs = backfill(spark, job, _daily_paths(inbox, rows))
-    return times_as_text(job.read_results(spark, *(run.result.path for run in runs)))
-
-
 def daily_load_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first load and then each later day, with Parquet as input, staging and result."""
     return load_parquet_extracts(spark, data_dir, staging_format=PARQUET, result_format=PARQUET)
@@ -185,7 +152,7 @@ def newest_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest run's whole lines as product text and audit columns; damaged ones are set aside."""
+    """The newest run's lines as product text and audit columns; damaged ones are set aside."""
     lines = with_audit_columns(newest_run_lines(spark, data_dir), PRODUCT_LINE)
     publish_text(lines.where("NOT whole"), scratch_folder(spark, "latest-run") / "damaged")
     product = [field_text(field).alias(field.name) for field in PRODUCT_LINE.fields]

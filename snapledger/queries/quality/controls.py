@@ -52,8 +52,7 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product code's price distribution moved since the extract before."""
-    snapshots = product_snapshots(spark, data_dir, "prod", "price")
-    return drift.distribution_drift(snapshots, "prod", "price")
+    return drift.distribution_drift(product_snapshots(spark, data_dir), "prod", "price")
 
 
 def snapshot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

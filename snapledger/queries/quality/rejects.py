@@ -48,7 +48,7 @@ def repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products kept out of three or more extracts in a row because all their lines were rejected."""
+    """Products kept out of three or more extracts in a row because their lines were rejected."""
     checked, calendar = checked_product_lines(spark, data_dir), product_calendar(spark, data_dir)
     return blocked_streaks(checked, PRODUCT_LINE, calendar, MIN_STREAK_DATES)
 
@@ -60,10 +60,10 @@ def reject_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty rejected lines per extract and kind of fault."""
-    rejected = (
+    rejected = materialize(
         checked_product_lines(spark, data_dir)
         .where(~is_good())
         .select("line_id", DATE, rejects.fault_name(PRODUCT_LINE).alias("fault"), "line")
     )
-    drawn = rejects.sample_per_stratum(materialize(rejected), [DATE, "fault"], "line_id", SAMPLE_SIZE)
+    drawn = rejects.sample_per_stratum(rejected, [DATE, "fault"], "line_id", SAMPLE_SIZE)
     return drawn.select(*rejected.columns, F.col("stratum_size").alias("n_rejects"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from snapledger.operators import changelog
 from snapledger.operators.calendar import Calendar
-from snapledger.operators.snapshots import Snapshots
+from snapledger.operators.snapshots import latest_snapshot
 from snapledger.operators.validation import check_rows, is_good
-from snapledger.plans.load import PARQUET, QUOTED_CSV
 from snapledger.queries.inputs import PRODUCT_ROW, latest_run_time, read_table, times_as_text
-from snapledger.queries.loads.jobs import load_parquet_extracts
+from snapledger.queries.sites import load_parquet_extracts
+from snapledger.sources.files import PARQUET, QUOTED_CSV
 
 
 class _Comparison(NamedTuple):
@@ -38,7 +38,7 @@ def _comparison(spark: SparkSession, data_dir: str) -> _Comparison:
     valid, calendar = _valid_rows(spark, data_dir)
     return _Comparison(
         valid.where(calendar.is_before_latest()).select(*PRODUCT_ROW.names),
-        Snapshots.of(valid, PRODUCT_ROW, calendar, order="row_id").latest(),
+        latest_snapshot(valid, PRODUCT_ROW, calendar, order="row_id"),
         PRODUCT_ROW.keys,
         latest_run_time(calendar),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapledger.contract import Contract
 from snapledger.operators import result_lines, validation
 from snapledger.operators.calendar import DATE
-from snapledger.operators.field_checks import failure_counts
+from snapledger.operators.field_checks import declared_as, failure_counts
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     checked_product_lines,
@@ -55,7 +55,8 @@ def key_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line of a keyed feed beside its key fields, which are never glued together."""
     lines, catalog = declared_feeds(spark, data_dir)
     keyed = catalog.with_keys()
-    return keyed.valid_lines(lines).select("line_id", "feed", keyed.key().alias("key_fields"), "line")
+    key = keyed.key().alias("key_fields")
+    return keyed.valid_lines(lines).select("line_id", "feed", key, "line")
 
 
 def dq_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,7 @@ def dq_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failures_of_type(spark: SparkSession, data_dir: str, type_name: str) -> DataFrame:
-    lines, catalog = declared_feeds(spark, data_dir)
-    return failure_counts(lines, catalog, lambda _, field: field.declared.split("<")[0] == type_name)
+    return failure_counts(*declared_feeds(spark, data_dir), declared_as(type_name))
 
 
 def dq_int(spark: SparkSession, data_dir: str) -> DataFrame:

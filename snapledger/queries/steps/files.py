@@ -10,7 +10,7 @@ from snapledger.operators.changelog import first_load
 from snapledger.operators.result_lines import result_line
 from snapledger.operators.validation import is_good
 from snapledger.plans.intake import quarantine
-from snapledger.plans.load import PARQUET, LoadRun
+from snapledger.plans.load import LoadRun
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     checked_product_lines,
@@ -21,7 +21,7 @@ from snapledger.queries.inputs import (
     times_as_text,
     valid_product_lines,
 )
-from snapledger.queries.loads.jobs import job_in, restore_results
+from snapledger.queries.sites import job_in, restore_results
 from snapledger.queries.steps.capture import product_row_changelog
 from snapledger.sources import files
 from snapledger.sources.folders import Folder
@@ -48,9 +48,9 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows that a run finds in its staging folder after validating all delivered files."""
+    """The typed rows that a run finds in its staging folder after validating all deliveries."""
     site = scratch_folder(spark, "staged")
-    job = job_in(site, PRODUCT_LINE, staging_format=PARQUET)
+    job = job_in(site, PRODUCT_LINE, staging_format=files.PARQUET)
     run = LoadRun(spark, job, latest_run_time(product_calendar(spark, data_dir)))
     run.stage(_deliver_all_extracts(spark, data_dir, site).path)
     return run.read_staging().select(*PRODUCT_LINE.names)
@@ -58,13 +58,13 @@ def scan_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_existing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier output read by glob, unvalidated: all folders named like a run, finished or not."""
-    root = restore_results(spark, data_dir, scratch_folder(spark, "existing"))
+    root = restore_results(scratch_folder(spark, "existing"), data_dir)
     return files.read_lines(spark, *(folder.path for folder in root.matching(_ANY_RUN_GLOB)))
 
 
 def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest finished run, found by listing the result root."""
-    run = newest_run(restore_results(spark, data_dir, scratch_folder(spark, "latest")))
+    run = newest_run(restore_results(scratch_folder(spark, "latest"), data_dir))
     name, paths = (run.name, [run.path]) if run else ("", [])
     return files.read_lines(spark, *paths).select(F.lit(name).alias("run_name"), "line")
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from snapledger.functions.columns import any_of
 from snapledger.sources.folders import Folder
 
+CSV, QUOTED_CSV, PARQUET = FORMATS = ("csv", "quoted_csv", "parquet")
+
 # Lines hold no carriage return, so with it in every special role the CSV writer alters nothing.
 _VERBATIM_CSV = {
     "sep": "\r",
@@ -47,12 +49,17 @@ def read_declared_parquet(spark: SparkSession, path: str, schema: str) -> DataFr
     suspects = files.agg(has_blank_column.alias("suspect")).where("suspect")
     as_path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
     for (file,) in suspects.select(as_path).toLocalIterator():
-        present = {name.lower() for name in spark.read.parquet(file).columns}
-        if missing := [name for name in names if name.lower() not in present]:
-            raise ValueError(f"{file} lacks the declared columns {missing}")
+        require_columns(spark, file, names)
     return rows.select(*names)
 
 
+def require_columns(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Raise `ValueError` unless the Parquet data at the path has these columns."""
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := [name for name in names if name.lower() not in present]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+
+
 def _writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     return rows.write.options(**unmarked, maxRecordsPerFile=0).partitionBy(*by)

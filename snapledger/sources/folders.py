@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can write to.
 
-A folder counts only once it holds a `_SUCCESS` marker. Nothing is overwritten or deleted: what a
+A folder counts only once it holds a `_SUCCESS` marker. Output is never overwritten: what a
 stopped job left behind is kept under a hidden name, where no reader looks.
 """
 
@@ -51,13 +51,6 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def create_temporary(self, prefix: str) -> Folder:
-        """A new subfolder with a unique name, which goes away when the application ends."""
-        made = self / f"{prefix}-{uuid4().hex}"
-        made.create()
-        made._file_system.deleteOnExit(made._location)
-        return made
-
     def names(self) -> list[str]:
         """The names directly inside, sorted; none if the folder does not exist."""
         if not self.exists():
@@ -91,3 +84,20 @@ class Folder:
             self.set_aside()
             write(self)
             self.mark_finished()
+
+
+class TemporaryFolder:
+    """A new, uniquely named subfolder: the only kind of path that the library ever removes.
+
+    It goes away when the application ends, or earlier if it is discarded.
+    """
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        self.folder = parent / f"{prefix}-{uuid4().hex}"
+        self.folder.create()
+        self.folder._file_system.deleteOnExit(self.folder._location)
+
+    def discard(self) -> None:
+        file_system, location = self.folder._file_system, self.folder._location
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

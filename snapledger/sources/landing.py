@@ -9,20 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import constant
+from snapledger.session import shuffle_partitions
 from snapledger.sources.files import write_parquet, write_text
 from snapledger.sources.folders import Folder
 from snapledger.sources.small import fetch_small
 
+# Part files carry five digits, so the names of more than this many no longer sort in order.
+_MAX_PARTS = 100_000
+
+
+def _sorted(rows: DataFrame, *order: str) -> DataFrame:
+    if shuffle_partitions(rows.sparkSession) <= _MAX_PARTS:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(_MAX_PARTS, *order).sortWithinPartitions(*order)
+
 
 def land_lines(lines: DataFrame, order: str, folder: Folder, by: Sequence[str] = ()) -> Folder:
     """Write the column `line` as text files that, read in name order, follow `order`."""
-    write_text(lines.orderBy(*by, order), folder, by)
+    write_text(_sorted(lines, *by, order), folder, by)
     return folder
 
 
 def land_rows(rows: DataFrame, order: str, folder: Folder, by: Sequence[str] = ()) -> Folder:
     """Write the other columns as Parquet files that, read in name order, follow `order`."""
-    write_parquet(rows.orderBy(*by, order).drop(order), folder, by)
+    write_parquet(_sorted(rows, *by, order).drop(order), folder, by)
     return folder
 
 

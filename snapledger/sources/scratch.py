@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.sources.files import publish_table
-from snapledger.sources.folders import Folder
+from snapledger.sources.folders import Folder, TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,7 +33,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
     Only a local session may do without that setting; it then gets a temporary folder.
     """
-    return Folder(spark, _shared_root(spark)).create_temporary(purpose)
+    made = TemporaryFolder(Folder(spark, _shared_root(spark)), purpose)
+    _made_in_scope.get([]).append(made)
+    return made.folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give up the scratch folders made inside the block when it ends, as endless jobs must."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

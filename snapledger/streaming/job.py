@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their life cycle, and the ways they write each row exactly once."""
+"""What the streaming jobs share: their life cycle, and ways to write each row exactly once."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from snapledger.operators.skew import lookup
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
+from snapledger.sources.scratch import scratch_scope
 
 AS_STORED = "_as_stored"
 
@@ -71,7 +72,12 @@ class StreamJob(ABC):
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A sink that calls `apply` with each batch and a label that is the same if it is replayed."""
-    return rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number:010d}"))
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, f"batch-{number:010d}")
+
+    return rows.writeStream.foreachBatch(process)
 
 
 def upserting(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:

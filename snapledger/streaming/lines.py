@@ -122,8 +122,12 @@ class StaleKeys(StreamJob):
         activity = self._activity.read()
         now = activity.agg(F.max("last_seen_at")).scalar()
         silent_for = seconds_between(F.col("last_seen_at"), F.coalesce("back_at", now))
-        silences = activity.where(silent_for > self._seconds).select("key.*", "last_seen_at", "back_at")
-        self._silences.replace(silences.dropna(subset=self.contract.keys), label)
+        silences = (
+            activity.where(silent_for > self._seconds)
+            .select("key.*", "last_seen_at", "back_at")
+            .dropna(subset=self.contract.keys)
+        )
+        self._silences.replace(silences, label)
 
     @staticmethod
     def _linked(seen: DataFrame) -> DataFrame:

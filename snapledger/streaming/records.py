@@ -79,7 +79,9 @@ class History(_RecordJob):
 
     def _main_sink(self, arrivals: DataFrame) -> DataStreamWriter:
         rebuild = partial(with_version_ends, contract=self.contract)
-        revision = GroupRevision(self._table, self.contract.keys, rebuild, ["valid_to"], unbounded=True)
+        revision = GroupRevision(
+            self._table, self.contract.keys, rebuild, derived=["valid_to"], unbounded=True
+        )
         return each_batch(usable(arrivals, self.contract), revision.apply)
 
     def result(self) -> DataFrame:

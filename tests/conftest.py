@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -49,12 +48,12 @@ def either_spark(
 
 
 @pytest.fixture
-def tiny_blocks(spark: SparkSession) -> Iterator[SparkSession]:
+def tiny_blocks(spark: SparkSession) -> SparkSession:
     """A session that splits even small files into many blocks and tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    yield session
+    return session
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Small product tables that are far dirtier than real ones. All values are made up for the tests."""
+"""Small product tables, far dirtier than real ones. All values are made up for the tests."""
 
 from __future__ import annotations
 
@@ -64,8 +64,16 @@ SPELLINGS = {
         ["20240310 at 24:00:00", "20240310 at 23:59:60", "20240310"],
     ),
     "timestamp<yyyy-MM-dd'T'HH:mm:ss.SSSXXX>": (
-        ["2024-03-10T02:30:00.250Z", "2024-03-10T02:00:00.001-00:30", "2024-01-01T00:00:00.000+18:00"],
-        ["2024-01-01T00:00:00.000+18:01", "2024-01-01T00:00:00.25Z", "2024-01-01T00:00:00.000+0200"],
+        [
+            "2024-03-10T02:30:00.250Z",
+            "2024-03-10T02:00:00.001-00:30",
+            "2024-01-01T00:00:00.000+18:00",
+        ],
+        [
+            "2024-01-01T00:00:00.000+18:01",
+            "2024-01-01T00:00:00.25Z",
+            "2024-01-01T00:00:00.000+0200",
+        ],
     ),
 }
 PRICES = [1.5, 1.5, 2.25, 12.3456789, 1e7, 0.0, -0.0, -4.0, None, math.nan, math.inf, -math.inf]
@@ -154,7 +162,8 @@ def _product_lines(random: Random) -> list[tuple]:
 
 def _runs(random: Random) -> dict[str, list[tuple]]:
     finished = [f"2025_02_{day}_02_30_00" for day in range(20, 26)]
-    strays = ["2025_02_30_00_00_00", "2025_3_1_0_0_0", ".2025_03_02_00_00_00", "a/b c", "2025_03_01"]
+    strays = ["2025_02_30_00_00_00", "2025_3_1_0_0_0", ".2025_03_02_00_00_00"]
+    strays += ["a/b c", "2025_03_01"]
     folders = [(name, True) for name in finished + strays] + [("2025_03_02_09_00_00", False)]
     lines = []
     for name in [*finished[:2], *finished[3:], *strays, folders[-1][0], "2025_03_02_10_00_00"]:
@@ -163,7 +172,8 @@ def _runs(random: Random) -> dict[str, list[tuple]]:
         for product in products:
             start = random.choice(["2025-02-20_02:30:00"] * 12 + ["2025-02-30_00:00:00", OPEN_END])
             end = random.choice([OPEN_END] * 9 + ["2025-02-21_02:30:00", "9999-12-31_23:59:59", ""])
-            lines.append((name, _damaged(random, f"{product},{start},{end},{random.choice('IIUUUDu')}")))
+            op = random.choice("IIUUUDu")
+            lines.append((name, _damaged(random, f"{product},{start},{end},{op}")))
     return {"run_folders": folders, "run_lines": _numbered(random, lines)}
 
 
@@ -186,7 +196,8 @@ def _feeds(random: Random) -> dict[str, list[tuple]]:
     for feed, layout in {**layouts, "scrap": layouts["details"][5:], "": []}.items():
         days = DATES[:1] if feed == "one day" else random.sample(DATES, 3)
         for _ in range(150 if feed == "details" else 50):
-            line = ",".join(_spelling(random, declared, 0.08) for _, declared, _ in layout) if layout else ","
+            fields = [_spelling(random, declared, 0.08) for _, declared, _ in layout]
+            line = ",".join(fields) if fields else ","
             lines.append((feed, random.choice(days), _damaged(random, line)))
     layouts["silent"] = [("id", "int", True)]
     columns = [
@@ -229,13 +240,15 @@ def history(random: Random) -> list[tuple]:
             rows.append((key, *_values(random), start, end, random.choice("IUUUD")))
     for _ in range(220):
         end = OPEN if random.random() < 0.15 else _time(random)
-        rows.append((_product_id(random), *_values(random), _time(random), end, random.choice("IUUD")))
+        key, values = _product_id(random), _values(random)
+        rows.append((key, *values, _time(random), end, random.choice("IUUD")))
     return _numbered(random, rows + rows[:10])
 
 
 def _product_rows(random: Random) -> list[tuple]:
     days = [random.choice(DATES[:3]) for _ in range(300)]
-    return _numbered(random, [(day, _maybe(random, _product_id(random)), *_values(random)) for day in days])
+    rows = [(day, _maybe(random, _product_id(random)), *_values(random)) for day in days]
+    return _numbered(random, rows)
 
 
 def _arrival(random: Random) -> datetime:

@@ -142,10 +142,11 @@ def test_reject_sample_fills_every_stratum(spark, data_dir):
         "price-double DataTypeError": "price",
         "id-int DataTypeError|price-double DataTypeError": "id_and_price",
     }
-    rejects = select(data_dir, "extract_date, reasons, line_id, line", "checked_lines WHERE reasons > ''")
+    columns = "extract_date, reasons, line_id, line"
+    rejects = select(data_dir, columns, "checked_lines WHERE reasons IS NOT NULL")
     strata = grouped([(day, faults[reasons], *rest) for day, reasons, *rest in rejects], 2)
     sample = quality.sample_rejects(spark, data_dir)
-    drawn = grouped(sample.select("extract_date", "fault", "line_id", "line", "n_rejects").collect(), 2)
+    drawn = grouped([(day, fault, n, *rest) for n, day, fault, *rest in sample.collect()], 2)
     assert set(drawn) == set(strata)
     for stratum, members in strata.items():
         assert len(drawn[stratum]) == len(set(drawn[stratum])) == min(20, len(members))

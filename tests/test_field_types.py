@@ -80,7 +80,8 @@ def test_values_survive_rendering(strained_spark, declared, text, value):
 
 
 def test_every_pattern_of_a_type_must_fit(spark):
-    assert evaluate(spark, field_type("date<yyyy-MM-dd><yyyy-dd-MM>").accepts, ["2024-03-25"]) == [False]
+    twofold = field_type("date<yyyy-MM-dd><yyyy-dd-MM>")
+    assert evaluate(spark, twofold.accepts, ["2024-03-25"]) == [False]
 
 
 def random_literals(count):
@@ -92,7 +93,8 @@ def random_literals(count):
     def exponent():
         return random.choice(["", "", f"e{random.randrange(-50, 8)}", "E+02"])
 
-    return [f"{random.choice('+- ').strip()}{digits()}.{digits()}4{exponent()}" for _ in range(count)]
+    signs = random.choices(["+", "-", ""], k=count)
+    return [f"{sign}{digits()}.{digits()}4{exponent()}" for sign in signs]
 
 
 def test_precision_and_scale_agree_with_exact_decimals(spark):
@@ -106,7 +108,8 @@ def test_literals_of_any_length_are_rounded_exactly(spark):
     literals = [text for text in random_literals(900) if Decimal(text).as_tuple().exponent < -2]
     exact = Context(prec=200, rounding=ROUND_HALF_UP)
     found = evaluate(spark, lambda t: numbers.round_literal(t, 2), literals)
-    assert list(map(Decimal, found)) == [exact.quantize(Decimal(t), Decimal("0.01")) for t in literals]
+    expected = [exact.quantize(Decimal(text), Decimal("0.01")) for text in literals]
+    assert list(map(Decimal, found)) == expected
 
 
 def test_plain_lines_split_at_every_comma(spark):

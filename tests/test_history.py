@@ -41,7 +41,8 @@ def merged_one_by_one(data_dir):
     table = [[row[0], row[1], row[2:5], *row[5:]] for row in ordered]
     rows = sql_rows(data_dir, "FROM product_rows ORDER BY row_id DESC")
     for day in sorted({row[1] for row in rows}):
-        incoming = {r[2]: r[3:] for r in rows if r[1] == day and None not in r and math.isfinite(r[5])}
+        complete = [row for row in rows if row[1] == day and None not in row]
+        incoming = {row[2]: row[3:] for row in complete if math.isfinite(row[5])}
         open_versions = {key: [] for key in incoming}
         for version in table:
             if version[4] == OPEN:
@@ -56,7 +57,9 @@ def merged_one_by_one(data_dir):
     return [(n, key, *values, str(start), str(end), op) for n, key, values, start, end, op in table]
 
 
-@pytest.mark.parametrize(("session", "tables"), [("spark", "sample_dir"), ("strained_spark", "awkward_dir")])
+@pytest.mark.parametrize(
+    ("session", "tables"), [("spark", "sample_dir"), ("strained_spark", "awkward_dir")]
+)
 def test_merging_extracts_equals_merging_row_by_row(request, session, tables):
     data_dir = request.getfixturevalue(tables)
     merged = merge_extract_into_history(request.getfixturevalue(session), data_dir).collect()
@@ -114,7 +117,7 @@ def test_rollback_keeps_what_it_removes(spark, site, versions):
         assert (restored.where("reopened").count() > 0) == (label == "first")
         assert_same_rows(table.read().collect(), restored.drop("reopened").collect())
     removed = spark.read.parquet(f"{site.path}/removed/*")
-    assert_same_rows(removed.collect(), [row for row in versions.collect() if row.valid_from > cutoff])
+    assert_same_rows(removed.collect(), [v for v in versions.collect() if v.valid_from > cutoff])
     assert table.read().count() + removed.count() == versions.count()
 
 

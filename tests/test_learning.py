@@ -16,6 +16,18 @@ from tests import tables
 from tests.compare import assert_same_rows, sql_rows
 
 MODELS = [learned.learn_price_bounds, learned.predict_price_changes, learned.suggest_prod_codes]
+LEARNED_FROM_THE_PAST = {
+    learned.learn_price_bounds: ["low", "high"],
+    learned.predict_price_changes: ["chance"],
+}
+
+
+def from_snapshots(data_dir, sql):
+    return sql_rows(data_dir, sql, uses="snapshots")
+
+
+def delivered(line_id, day, line):
+    return line_id, date(2025, 3, day), "sender", "file", datetime(2025, 3, day), line
 
 
 def test_price_bounds_pass_real_prices_and_catch_slipped_ones(spark, sample_dir):
@@ -40,9 +52,10 @@ def test_codes_are_suggested_for_descriptions_never_seen(spark, sample_dir):
 
 def test_every_awkward_row_gets_bounds(spark, awkward_dir):
     rows = learned.learn_price_bounds(spark, awkward_dir).collect()
-    latest = sql_rows(awkward_dir, "SELECT id, price FROM snapshots WHERE date_after IS NULL", "snapshots")
+    latest = from_snapshots(awkward_dir, "SELECT id, price FROM snapshots WHERE date_after IS NULL")
     assert_same_rows([row[:2] for row in rows], latest)
-    assert all(row.low <= row.high and row.suspect != (row.low <= row.price <= row.high) for row in rows)
+    assert all(row.low <= row.high for row in rows)
+    assert all(row.suspect != (row.low <= row.price <= row.high) for row in rows)
 
 
 def test_every_awkward_row_gets_a_chance(spark, awkward_dir):
@@ -51,29 +64,34 @@ def test_every_awkward_row_gets_a_chance(spark, awkward_dir):
         FROM snapshots old LEFT JOIN (FROM snapshots WHERE date_after IS NULL) new USING (id)
         WHERE old.date_after = (SELECT max(extract_date) FROM product_lines)"""
     rows = learned.predict_price_changes(spark, awkward_dir).collect()
-    assert_same_rows([(r.id, r.price, r.changed) for r in rows], sql_rows(awkward_dir, outcomes, "snapshots"))
+    expected = from_snapshots(awkward_dir, outcomes)
+    assert_same_rows([(row.id, row.price, row.changed) for row in rows], expected)
     assert all(0 <= row.chance <= 1 for row in rows)
 
 
 def test_every_awkward_row_gets_a_known_code(spark, awkward_dir):
     examples = "FROM snapshots WHERE date_no = 1 AND prod <> ''"
-    latest = f"SELECT id, prod, descr NOT IN (SELECT descr {examples}) FROM snapshots WHERE date_after IS NULL"
+    latest = f"""
+        SELECT id, prod, descr NOT IN (SELECT descr {examples})
+        FROM snapshots WHERE date_after IS NULL"""
     rows = learned.suggest_prod_codes(spark, awkward_dir).collect()
-    assert_same_rows([(r.id, r.prod, r.unseen) for r in rows], sql_rows(awkward_dir, latest, "snapshots"))
-    assert {(r.suggested,) for r in rows} <= set(sql_rows(awkward_dir, f"SELECT prod {examples}", "snapshots"))
+    assert_same_rows([(r.id, r.prod, r.unseen) for r in rows], from_snapshots(awkward_dir, latest))
+    known_codes = from_snapshots(awkward_dir, f"SELECT prod {examples}")
+    assert all((row.suggested,) in known_codes for row in rows)
 
 
 @pytest.mark.parametrize("query", MODELS)
 def test_models_do_not_depend_on_how_work_is_divided(spark, strained_spark, awkward_dir, query):
-    assert sorted(query(spark, awkward_dir).collect()) == sorted(query(strained_spark, awkward_dir).collect())
+    plain, strained = (query(session, awkward_dir).collect() for session in (spark, strained_spark))
+    assert sorted(plain) == sorted(strained)
 
 
-@pytest.mark.parametrize(("query", "learned_columns"), list(zip(MODELS, [["low", "high"], ["chance"]])))
-def test_the_latest_prices_do_not_leak_into_a_model(spark, tmp_path_factory, query, learned_columns):
+@pytest.mark.parametrize(("query", "learned_columns"), LEARNED_FROM_THE_PAST.items())
+def test_latest_prices_do_not_leak_into_a_model(spark, tmp_path_factory, query, learned_columns):
     def run(latest_price):
         prices = {3: "{}", 4: "{}", 5: "2", 6: latest_price}
         lines = [
-            (day * 10 + key, date(2025, 3, day), "s", "f", datetime(2025, 3, day), f"{key},A,x,{price.format(key)}")
+            delivered(day * 10 + key, day, f"{key},A,x,{price.format(key)}")
             for day, price in prices.items()
             for key in range(1, 6)
         ]
@@ -90,7 +108,7 @@ def test_every_rejected_line_is_given_one_cause(strained_spark, awkward_dir):
         WHERE line_id NOT IN (SELECT line_id FROM checked_feeds WHERE len(errors) = 0)"""
     expected = sql_rows(awkward_dir, rejected, uses="checked_lines checked_feeds")
     assigned = learned.cluster_reject_causes(strained_spark, awkward_dir)
-    assert_same_rows(assigned.where("cause IS NOT NULL").select("feed", "line_id").collect(), expected)
+    assert_same_rows([row[:2] for row in assigned.collect() if row.cause], expected)
     assert sum(cause.n_lines for cause in rank_causes(assigned).collect()) == len(expected)
 
 
@@ -111,10 +129,14 @@ def test_one_habit_forms_one_group_across_feeds_and_columns(spark):
         ("unknown", "1"): "feed has no contract",
     }
     catalog = FeedCatalog(
-        {"sales": Contract.of({"id": "int", "price": "double"}), "days": Contract.of({"on": "date<yyyy-MM-dd>"})}
+        {
+            "sales": Contract.of({"id": "int", "price": "double"}),
+            "days": Contract.of({"on": "date<yyyy-MM-dd>"}),
+        }
     )
     numbered = [(number, *line) for number, line in enumerate(causes)]
-    assigned = assign_causes(tables.frame(spark, "line_id bigint, feed string, line string", numbered), catalog)
+    lines = tables.frame(spark, "line_id bigint, feed string, line string", numbered)
+    assigned = assign_causes(lines, catalog)
     found = {row.line_id: row.cause for row in assigned.collect()}
     assert [found.get(number) for number in range(len(causes))] == list(causes.values())
     assert rank_causes(assigned).first()[:4] == ('" " added at the end', 4, 3, 2)

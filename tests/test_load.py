@@ -59,10 +59,12 @@ def test_two_days(spark, job, deliver):
         "14,T,awl,1.005,error,price-double DataTypeError",
         "1x,T,rasp,2,error,id-int DataTypeError",
     ]
-    assert lines_in(first.result) == [f"{x},2025-06-02_08:30:00,9999-12-31 23:59:59,I" for x in good]
+    inserted = "2025-06-02_08:30:00,9999-12-31 23:59:59,I"
+    assert lines_in(first.result) == [f"{line},{inserted}" for line in good]
 
     second = job.run(spark, deliver("2.csv", SECOND_EXTRACT), TUESDAY, f"{first.result.path}/*.csv")
-    opened, closed = "2025-06-03_08:30:00,9999-12-31 23:59:59", "2025-06-03_08:30:00,2025-06-03_08:30:00"
+    opened = "2025-06-03_08:30:00,9999-12-31 23:59:59"
+    closed = "2025-06-03_08:30:00,2025-06-03_08:30:00"
     assert lines_in(second.rejects) == ["17,T,error,NO_COLUMN-column count doesnt match"]
     assert lines_in(second.result) == [
         f'11,T,"saw",8.50,{closed},U',
@@ -92,7 +94,8 @@ def test_all_formats_give_the_same_rows_for_all_types(spark, tmp_path, deliver):
         roots = (str(tmp_path / "-".join(formats) / root) for root in "abc")
         return LoadJob(DETAILS, *roots, *formats)
 
-    typed = {at: job_for("csv", "parquet", "parquet", "csv").run(spark, text[at], at) for at in days}
+    converter = job_for("csv", "parquet", "parquet", "csv")
+    typed = {at: converter.run(spark, text[at], at) for at in days}
     parquet = {at: run.result.path for at, run in typed.items()}
 
     def second_day(formats):
@@ -204,6 +207,14 @@ def test_parquet_file_without_a_declared_column_is_refused(spark, job, tmp_path)
     ]
 
 
+def test_previous_parquet_without_audit_columns_is_refused(spark, job, deliver):
+    job = replace(job, staging_format="parquet", result_format="parquet")
+    extract = deliver("1.csv", FIRST_EXTRACT)
+    not_a_result = job.run(spark, extract, MONDAY).staging.path
+    with pytest.raises(ValueError, match="valid_from"):
+        job.run(spark, extract, TUESDAY, not_a_result)
+
+
 @pytest.mark.parametrize(
     "settings",
     [
@@ -221,12 +232,13 @@ def test_unusable_settings_are_refused_before_any_work(job, settings):
 
 
 def test_only_whole_real_times_name_a_run():
-    strays = ["2025_02_30_00_00_00", "2025_2_3_0_0_0", ".2025_02_03_00_00_00", "2025_02_03_00_00_61"]
+    strays = ["2025_02_30_00_00_00", "2025_2_3_0_0_0", ".2025_02_03_00_00_00"]
+    strays += ["2025_02_03_00_00_61", "2025_02_03_00_00_00 copy"]
     assert is_run_name("2024_02_29_23_59_59") and not any(map(is_run_name, strays))
 
 
 def test_command_line_runs_two_days(spark, deliver, tmp_path, capsys):
-    contract = deliver("tools.properties", ["id=int", "prod=string", "desc=string", "price=decimal"])
+    contract = deliver("tools.txt", ["id=int", "prod=string", "desc=string", "price=decimal"])
     roots = [f"--{root}-root={tmp_path / root}" for root in ("staging", "reject", "result")]
     common = ["load", "--contract", contract, "--key", "id", "--result-format=parquet", *roots]
     cli.main([*common, "--input", deliver("1.csv", FIRST_EXTRACT), "--run-time", str(MONDAY)])

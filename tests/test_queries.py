@@ -36,11 +36,12 @@ def checks(request, spark, strained_spark, sample_dir, awkward_dir, empty_dir) -
         "awkward": (strained_spark, awkward_dir),
         "empty": (spark, empty_dir),
     }
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [(case["tables"], case["name"]) for case in cases]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["tables"], case["name"]): pool.submit(check, QUERIES[case["name"]], *settings[case["tables"]])
-        for case in selected
+        (tables, name): pool.submit(check, QUERIES[name], *settings[tables])
+        for tables, name in selected
     }
     pool.shutdown(cancel_futures=True)
 

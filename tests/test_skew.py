@@ -40,7 +40,8 @@ def test_slices_are_even_although_times_tie(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(strained_spark, how):
     keys = [("matched", 1)] * 20 + [("alone", 1)] * 20 + [(None, 1)] * 20 + [("a", 1), ("a", 2)]
-    many = tables.frame(strained_spark, "k string, n int, i int", [(*k, i) for i, k in enumerate(keys)])
+    numbered = [(*key, number) for number, key in enumerate(keys)]
+    many = tables.frame(strained_spark, "k string, n int, i int", numbered)
     partners = [("matched", 1, "m"), (None, 1, "null"), ("a", 1, "a"), ("unused", 1, "u")]
     one = tables.frame(strained_spark, "k string, n int, value string", partners)
     assert find_hot_keys(many, ["k", "n"]).n_rows == 60
@@ -77,17 +78,19 @@ def test_timeline_measures_equal_a_walk_through_each_key(either_spark):
 def nested_versions():
     middle = datetime(2024, 6, 1)
     reaches = [timedelta(days=n) for n in range(1, 150)]
-    return [(n, 1, "A", "", 1.0, middle - reach, middle + reach, "U") for n, reach in enumerate(reaches)]
+    intervals = [(middle - reach, middle + reach) for reach in reaches]
+    return [(n, 1, "A", "", 1.0, *interval, "U") for n, interval in enumerate(intervals)]
 
 
-@pytest.mark.parametrize("versions", [tables.history(Random(8)), nested_versions()], ids=["mixed", "nested"])
+@pytest.mark.parametrize("versions", [tables.history(Random(8)), nested_versions()])
 def test_spans_hold_exactly_the_version_in_force(either_spark, versions):
     session = either_spark.newSession()
     for name, value in either_spark.conf.getAll.items():
         if name.startswith("spark.snapledger"):
             session.conf.set(name, value)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    spans = in_force_spans(tables.frame(session, SCHEMAS["product_history"], versions), ["id"]).collect()
+    history = tables.frame(session, SCHEMAS["product_history"], versions)
+    spans = in_force_spans(history, ["id"]).collect()
     assert all(span.since < span.until for span in spans)
     for key, at in {(version[1], at) for version in versions for at in version[5:7]}:
         covering = [(v[5], v[0]) for v in versions if v[1] == key and v[5] <= at < v[6]]

@@ -6,11 +6,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from snapledger.sources import small
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.sources.scratch import materialize, scratch_folder
+from snapledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.tables import frame
 
 
@@ -38,7 +37,7 @@ def test_a_label_is_applied_once(spark, site):
 def test_a_failed_merge_is_invisible_and_can_be_repeated(spark, site):
     table = KeyedTable(site, ["key"])
     table.merge(rows(spark, a=1), "one")
-    failing = spark.range(1).select(F.lit("a").alias("key"), F.raise_error("lost").cast("int").alias("value"))
+    failing = spark.range(1).selectExpr("'a' AS key", "int(raise_error('lost')) AS value")
     with pytest.raises(Exception, match="lost"):
         table.merge(failing, "two")
     assert table.read().collect() == [("a", 1)] and not table.has_applied("two")
@@ -67,6 +66,14 @@ def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    earlier = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+        assert inside.exists()
+    assert earlier.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

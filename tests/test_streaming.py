@@ -43,7 +43,7 @@ def stopped_sinks(monkeypatch):
 
 
 def replay_out_of_order(job, archive):
-    """Deal the rows into three files regardless of time, so that copies land in different batches."""
+    """Deal the rows into three files regardless of time, so that copies land in several batches."""
     table, inbox = archive.toArrow(), job.site / "inbox"
     inbox.create()
     for number in range(3):
@@ -57,7 +57,7 @@ def replay_out_of_order(job, archive):
     return job.result()
 
 
-def test_results_survive_disorder_and_a_replayed_batch(spark, awkward_dir, monkeypatch, stopped_sinks):
+def test_results_survive_disorder_and_replay(spark, awkward_dir, monkeypatch, stopped_sinks):
     monkeypatch.setattr(replays, "replay", replay_out_of_order)
 
     def check(query):
