@@ -72,8 +72,10 @@ class FieldType:
 
 @dataclass(frozen=True)
 class _Integer(FieldType):
+    bits: int
+
     def accepts(self, text: Column) -> Column:
-        return numbers.parse_integer(text, self.spark_type).isNotNull()
+        return numbers.is_integer_within(text, self.bits)
 
 
 @dataclass(frozen=True)
@@ -147,9 +149,9 @@ def field_type(declared: str, rules: Rules = Rules()) -> FieldType:
         return _Time("date", "date" if day_only else "timestamp_ntz", patterns)
     match declared:
         case "int":
-            return _Integer(declared, "int")
+            return _Integer(declared, "int", 32)
         case "long":
-            return _Integer(declared, "bigint")
+            return _Integer(declared, "bigint", 64)
         case "float" | "double":
             return _Floating(declared, declared, rules)
         case "decimal":

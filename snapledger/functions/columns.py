@@ -40,6 +40,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, for an expression too long to be fused with the rest of its stage.
+
+    Whole-stage code generation puts a projection into one Java method, and the JVM never compiles
+    a method of over 8,000 bytes. A lambda keeps just this step out of it, and Spark then generates
+    it as many small methods, which is several times faster for a wide contract.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), value)
+
+
 def multiset_digest(*columns: Column | str) -> Column:
     """Aggregate: 32 hex digits that identify a group's rows, whatever their order.
 

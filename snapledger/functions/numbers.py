@@ -18,9 +18,24 @@ def is_integer(text: Column) -> Column:
     return text.rlike(_INTEGER)
 
 
-def parse_integer(text: Column, spark_type: str) -> Column:
-    """The value as `int` or `bigint`; null if it is misspelled or does not fit."""
-    return F.when(is_integer(text), text.try_cast(spark_type))
+def is_integer_within(text: Column, bits: int) -> Column:
+    """An integer that fits a signed type of that many bits.
+
+    The range is part of the pattern, because a cast that fails costs an exception per row.
+    """
+    limit = 2 ** (bits - 1)
+    return text.rlike(rf"\A(?:\+?0*{_digits_up_to(limit - 1)}|-0*{_digits_up_to(limit)})\z")
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for numbers shorter than the limit, equal to it, or lower at some digit."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "(?:" + "|".join([f"[0-9]{{1,{len(digits) - 1}}}", digits, *lower]) + ")"
 
 
 def is_decimal_literal(text: Column) -> Column:
@@ -40,8 +55,8 @@ def _significant_digits(literal: Column) -> Column:
 def scale(literal: Column) -> Column:
     """The number of digits after the point minus the exponent; may be negative."""
     places = F.length(F.regexp_extract(literal, r"\.([0-9]*)", 1))
-    exponent = F.nullif(F.regexp_extract(literal, r"[eE](.+)", 1), F.lit(""))
-    return places - F.coalesce(exponent.try_cast("int"), F.lit(0))
+    exponent = F.regexp_extract(F.concat(literal, F.lit("e0")), "[eE]([+-]?[0-9]+)", 1)
+    return places - exponent.try_cast("int")
 
 
 def is_short_decimal(text: Column, max_precision: int, max_scale: int) -> Column:

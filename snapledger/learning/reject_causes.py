@@ -85,13 +85,18 @@ def _layout_symptoms(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
 
 def _value_symptoms(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     text = F.col("field")
-    cells = catalog.cells(lines, checked_field).drop("line").withColumn("shape", shape(text))
-    passes = catalog.passes(F.col("col_type"), text)
+    fails = ~catalog.passes(F.col("col_type"), text)
+    # One pass counts the passing fields by shape and keeps each failing field as a row of its own.
+    tally = materialize(
+        catalog.cells(lines, checked_field)
+        .withColumn("failure", F.when(fails, F.struct("line_id", "col_type", "field")))
+        .groupBy("feed", "col_name", shape(text).alias("shape"), "failure")
+        .count()
+    )
+    failures = tally.where("failure IS NOT NULL").select("feed", "col_name", "shape", "failure.*")
     # A type accepts only a few dozen shapes, so these lists are short whatever the data.
     usual = (
-        cells.where(passes)
-        .groupBy("feed", "col_name", "shape")
-        .count()
+        tally.where("failure IS NULL")
         .groupBy("feed", "col_name")
         .agg(F.collect_list(F.struct("shape", "count")).alias("usual"))
     )
@@ -109,7 +114,7 @@ def _value_symptoms(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
         .otherwise(_edit(F.col("nearest"), F.col("shape")))
     )
     return (
-        lookup(materialize(cells.where(~passes)), usual, ["feed", "col_name"])
+        lookup(failures, usual, ["feed", "col_name"])
         .withColumn("nearest", nearest)
         .select(*_LINE, cause.alias("cause"), "col_name", text.alias("evidence"))
     )

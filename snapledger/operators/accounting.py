@@ -9,7 +9,7 @@ from snapledger.contract import Contract
 from snapledger.functions.columns import all_of, holds
 from snapledger.operators.calendar import DATE, Calendar
 from snapledger.operators.skew import lookup
-from snapledger.operators.validation import field_text, is_good, typed_columns
+from snapledger.operators.validation import field_text, is_good, with_typed_columns
 from snapledger.sources.scratch import materialize
 
 
@@ -22,13 +22,14 @@ def key_days(checked: DataFrame, contract: Contract, *kept: str) -> DataFrame:
     """
 
     def named(key: str) -> Column:
-        field = contract[key]
-        return F.when(field.type.accepts(field_text(field)), F.col(key)).alias(key)
+        kind, text = contract[key].type, field_text(contract[key])
+        return F.when(kind.accepts(text), kind.parse(text))
 
     first_valid = F.min_by(F.struct(*kept), F.when(is_good(), F.col("line_id")))
     return (
-        checked.select("*", *typed_columns(contract))
-        .groupBy(*map(named, contract.keys), DATE)
+        with_typed_columns(checked, contract)
+        .withColumns({key: named(key) for key in contract.keys})
+        .groupBy(*contract.keys, DATE)
         .agg(
             F.count_if(is_good()).alias("n_valid"),
             F.count("reasons").alias("n_invalid"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapledger.contract import FIELD_COUNT_REASON, REASON_SEPARATOR, Contract, Field
 from snapledger.field_types import FieldType
-from snapledger.functions.columns import constant, evaluated_once
+from snapledger.functions.columns import compiled_apart, constant, evaluated_once
 from snapledger.operators.validation import with_fields
 from snapledger.sources.small import fetch_small
 
@@ -96,12 +96,12 @@ class FeedCatalog:
         chosen = F.when(F.lit(False), None)
         for declared, field_type in types.items():
             chosen = chosen.when(col_type == declared, build(field_type))
-        return chosen
+        return compiled_apart(chosen)
 
-    def passes(self, col_type: Column, text: Column) -> Column:
-        """Whether the text passes the type that `col_type` names."""
-        verdict = self.by_type(col_type, lambda kind: kind.accepts(text), checked_field)
-        return verdict.otherwise(True)
+    def passes(self, col_type: Column, text: Column, wanted: FieldFilter = checked_field) -> Column:
+        """Whether the text passes the type that `col_type` names, given that it is a wanted one."""
+        verdict = self.by_type(col_type, lambda kind: kind.accepts(text), wanted)
+        return F.coalesce(verdict, F.lit(True))
 
     def check(self, lines: DataFrame) -> DataFrame:
         """The declared feeds' lines with `fields`, the array `errors`, and those as `reasons`."""

@@ -22,10 +22,9 @@ def declared_as(*types: str) -> FieldFilter:
 
 def failure_counts(lines: DataFrame, catalog: FeedCatalog, wanted: FieldFilter) -> DataFrame:
     """For each feed, extract and wanted column: how many fields it has and how many fail."""
-    passes = catalog.by_type(F.col("col_type"), lambda kind: kind.accepts(F.col("field")), wanted)
     return (
         catalog.cells(lines, wanted)
-        .withColumn("failed", ~passes.otherwise(True))
+        .withColumn("failed", ~catalog.passes(F.col("col_type"), F.col("field"), wanted))
         .groupBy("feed", "extract_date", "col_name")
         .agg(
             F.count("*").alias("n_fields"),
@@ -38,16 +37,13 @@ def failure_counts(lines: DataFrame, catalog: FeedCatalog, wanted: FieldFilter)
 def integer_verdicts(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     """Each int and long field as `ok`, `not_integer` or `out_of_range`, with its value if ok."""
     text, wanted = F.col("field"), declared_as("int", "long")
-    parsed = catalog.by_type(
-        F.col("col_type"), lambda kind: numbers.parse_integer(text, kind.spark_type), wanted
-    )
-    verdict = (
-        F.when(F.col("parsed").isNotNull(), "ok")
-        .when(numbers.is_integer(text), "out_of_range")
-        .otherwise("not_integer")
+    ok = catalog.passes(F.col("col_type"), text, wanted)
+    verdict = F.when(ok, "ok").when(numbers.is_integer(text), "out_of_range")
+    return (
+        catalog.cells(lines, wanted)
+        .withColumn("verdict", verdict.otherwise("not_integer"))
+        .withColumn("parsed", F.when(F.col("verdict") == "ok", text.try_cast("bigint")))
     )
-    cells = catalog.cells(lines, wanted).withColumn("parsed", parsed.cast("bigint"))
-    return cells.withColumn("verdict", verdict)
 
 
 def number_verdicts(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
@@ -55,12 +51,12 @@ def number_verdicts(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
 
     `n_digits` and `n_places` are the precision and scale that decide it.
     """
-    text = F.col("field")
-    cells = catalog.cells(lines, declared_as("decimal", "float", "double"))
+    text, wanted = F.col("field"), declared_as("decimal", "float", "double")
+    cells = catalog.cells(lines, wanted)
     literal = F.col("is_literal")
     verdict = (
         F.when(~literal, "not_number")
-        .when(catalog.passes(F.col("col_type"), text), "ok")
+        .when(catalog.passes(F.col("col_type"), text, wanted), "ok")
         .otherwise("too_precise")
     )
     return cells.withColumn("is_literal", numbers.is_decimal_literal(text)).select(

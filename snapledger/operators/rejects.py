@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.contract import FIELD_COUNT_REASON, Contract
-from snapledger.functions.columns import evaluated_once
+from snapledger.functions.columns import compiled_apart, evaluated_once
 from snapledger.functions.fields import split_plain
 from snapledger.operators.validation import (
     field_text,
@@ -73,7 +73,7 @@ def mend_rejects(checked: DataFrame, contract: Contract) -> DataFrame:
     rechecked = (
         checked.where(~is_good())
         .withColumn("fields", evaluated_once(split_plain(separated)))
-        .withColumn("fields", evaluated_once(fields))
+        .withColumn("fields", evaluated_once(compiled_apart(fields)))
         .withColumn("reasons", line_reasons(contract, for_typing=True))
     )
     return with_typed_columns(rechecked, contract)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from snapledger.functions.columns import all_of, evaluated_once
+from snapledger.functions.columns import all_of, constant, evaluated_once
 from snapledger.session import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.snapledger.minHotRows"
@@ -107,13 +107,14 @@ class Cuts:
         It is the number of points up to that place, found by binary search; 0 for other keys.
         """
         named = [F.col(column).alias(part) for column, part in zip(place, self.order)]
-        target, found = F.struct(*self.keys, *named), F.col(name)
-        searching = rows.withColumns({"_hot": self.hot.matches, name: F.lit(0)})
-        for power in reversed(range(self.n_points.bit_length())):
-            further = found + (1 << power)
-            is_reached = F.col("_hot") & (self.start_of(further) <= target)
-            searching = searching.withColumn(name, F.when(is_reached, further).otherwise(found))
-        return searching.withColumn(name, evaluated_once(found)).drop("_hot")
+        strides = [1 << power for power in reversed(range(self.n_points.bit_length()))]
+
+        def advance(found: Column, stride: Column) -> Column:
+            is_reached = F.struct(*self.keys, *named) >= self.start_of(found + stride)
+            return F.when(is_reached, found + stride).otherwise(found)
+
+        search = F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+        return rows.withColumn(name, evaluated_once(F.when(self.hot.matches, search).otherwise(0)))
 
     def start_of(self, slice_no: Column) -> Column:
         """The point at which a slice begins and the slice before it ends."""

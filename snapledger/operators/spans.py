@@ -60,7 +60,7 @@ def _cut_into_slices(versions: DataFrame, keys: Sequence[str], hot: HotKeys) ->
     )
     passing = (
         placed.where("first + 1 < last")
-        .groupBy(*keys, (F.col("first") + 1).alias("since"), F.col("last").alias("until"))
+        .groupBy((F.col("first") + 1).alias("since"), F.col("last").alias("until"), *keys)
         .agg(F.max("version").alias("version"))
     )
     whole_pieces = (
@@ -70,7 +70,7 @@ def _cut_into_slices(versions: DataFrame, keys: Sequence[str], hot: HotKeys) ->
     )
     return (
         end_pieces.unionByName(whole_pieces)
-        .groupBy(*keys, "slice", "since", "until")
+        .groupBy("since", "until", "slice", *keys)
         .agg(F.max("version").alias("version"))
     )
 
@@ -82,9 +82,10 @@ def _slice_bounds(cuts: Cuts) -> tuple[Column, Column]:
 def _resolve(versions: DataFrame, group: Sequence[str]) -> DataFrame:
     """Disjoint spans within each group, whose `since` must not fall as `version` rises."""
     since, until = F.col("since"), F.col("until")
-    by_precedence = Window.partitionBy(*group).orderBy("version")
+    by_precedence = Window.partitionBy(*group).orderBy(*VERSION_ORDER)
     older = by_precedence.rowsBetween(Window.unboundedPreceding, -1)
-    placed = versions.withColumns(
+    ranked = versions.withColumns({name: F.col("version")[name] for name in VERSION_ORDER})
+    placed = ranked.withColumns(
         {
             "next_since": F.lead(since).over(by_precedence),
             "outlives_next": holds(until > F.lead(until).over(by_precedence)),
@@ -92,13 +93,14 @@ def _resolve(versions: DataFrame, group: Sequence[str]) -> DataFrame:
         }
     )
     own_spans = placed.withColumn("until", F.least(until, "next_since")).select(*versions.columns)
-    involved = placed.select(
-        *versions.columns,
-        "outlives_next",
-        F.least(F.greatest(until, "older_until"), "next_since").alias("hole_until"),
-        (~holds(F.col("older_until") > until)).alias("outlives_older"),
-    ).where(F.col("outlives_next") | (until < F.col("hole_until")))
-    resurfaced = _resurfaced(involved.sortWithinPartitions(*group, "version"), versions.columns)
+    involved = (
+        placed.withColumn("hole_until", F.least(F.greatest(until, "older_until"), "next_since"))
+        .where(F.col("outlives_next") | (until < F.col("hole_until")))
+        .sortWithinPartitions(*group, *VERSION_ORDER)
+        .withColumn("outlives_older", ~holds(F.col("older_until") > until))
+        .select(*versions.columns, "hole_until", "outlives_older")
+    )
+    resurfaced = _resurfaced(involved, versions.columns)
     return own_spans.where(since < until).unionByName(resurfaced)
 
 

@@ -157,7 +157,7 @@ class Timeline:
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """One row for each slice of a hot key, so no more rows than cuts and hot keys together."""
         place = F.struct(*self._order)
-        slices = self._rows.where(self._hot.matches).groupBy(*self._keys, _SLICE)
+        slices = self._rows.where(self._hot.matches).groupBy(_SLICE, *self._keys)
         summaries = slices.agg(*(m.summary(place).alias(name) for name, m in measures.items()))
         window = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = [

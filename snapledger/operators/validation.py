@@ -19,9 +19,12 @@ from snapledger.contract import (
     Contract,
     Field,
 )
-from snapledger.functions.columns import evaluated_once
+from snapledger.functions.columns import compiled_apart, evaluated_once
 from snapledger.functions.fields import quote, split_plain, split_quoted
 
+# Up to this many typed fields are checked or parsed in one generated method with the scan.
+_MAX_FUSED_FIELDS = 2
+
 
 def with_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Add `fields`, the array into which the column `line` splits."""
@@ -38,6 +41,15 @@ def _joined(reasons: Iterable[Column]) -> Column:
     return F.nullif(F.concat_ws(REASON_SEPARATOR, *reasons), F.lit(""))
 
 
+def _sized_for(contract: Contract, value: Column) -> Column:
+    n_typed = sum(not field.type.is_text for field in contract.fields)
+    return value if n_typed <= _MAX_FUSED_FIELDS else compiled_apart(value)
+
+
+def _parsed_fields(contract: Contract) -> dict[str, Column]:
+    return {f.name: _sized_for(contract, f.type.parse(field_text(f))) for f in contract.fields}
+
+
 def type_reasons(contract: Contract, for_typing: bool = False) -> Column:
     """The failures among the leading `fields`. With `for_typing`, overflow is a failure too."""
 
@@ -47,7 +59,8 @@ def type_reasons(contract: Contract, for_typing: bool = False) -> Column:
             passes &= field.type.fits(field_text(field))
         return F.when(~passes, field.reason())
 
-    return _joined(failure(field) for field in contract.fields if not field.type.is_text)
+    failures = (failure(field) for field in contract.fields if not field.type.is_text)
+    return _sized_for(contract, _joined(failures))
 
 
 def line_reasons(contract: Contract, for_typing: bool = False) -> Column:
@@ -104,12 +117,12 @@ def rejects(checked: DataFrame, line: Column | str = "line") -> DataFrame:
 
 def typed_columns(contract: Contract) -> list[Column]:
     """The `fields` of a good line as named, typed columns."""
-    return [field.type.parse(field_text(field)).alias(field.name) for field in contract.fields]
+    return [value.alias(name) for name, value in _parsed_fields(contract).items()]
 
 
 def with_typed_columns(checked: DataFrame, contract: Contract) -> DataFrame:
     """Add the contract's columns to checked lines; all are null on a rejected one."""
-    values = {field.name: field.type.parse(field_text(field)) for field in contract.fields}
+    values = _parsed_fields(contract)
     return checked.withColumns({name: F.when(is_good(), value) for name, value in values.items()})
 
 

@@ -43,7 +43,8 @@ class Folder:
 
     @cached_property
     def _file_system(self) -> JavaObject:
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._location.getFileSystem(settings)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
