@@ -4,12 +4,30 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember a large expression, which takes hundreds of calls into the JVM to put together."""
+
+    @lru_cache(maxsize=256)
+    def remembered(_: SparkContext, *arguments: object, **options: object) -> T:
+        return build(*arguments, **options)
+
+    @wraps(build)
+    def for_this_context(*arguments: object, **options: object) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments, **options)
+
+    return for_this_context
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True when every condition holds, and when there is none."""

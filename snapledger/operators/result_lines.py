@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
-from snapledger.functions.columns import holds
+from snapledger.functions.columns import built_once, holds
 from snapledger.functions.fields import leading_fields
 from snapledger.functions.patterns import TimePattern
 from snapledger.functions.times import OPEN_END, audit_text, open_end
@@ -28,13 +28,18 @@ def with_audit_columns(lines: DataFrame, contract: Contract, quoted: bool = Fals
     `whole` is true when a line has all its fields and the last three are well formed, and `live`
     when it is also open and no deletion.
     """
+    return with_fields(lines, quoted).withColumns(_audit_columns(contract.width))
+
+
+@built_once
+def _audit_columns(width: int) -> dict[str, Column]:
     start, end, op = (F.try_element_at("fields", F.lit(place)) for place in (-3, -2, -1))
     audit = {
         "valid_from": _AUDIT_TIME.parse(start),
         "valid_to": F.when(end == OPEN_END, open_end()).otherwise(_AUDIT_TIME.parse(end)),
         "op": op,
     }
-    is_complete = (F.size("fields") >= contract.width + len(audit)) & _AUDIT_TIME.matches(start)
+    is_complete = (F.size("fields") >= width + len(audit)) & _AUDIT_TIME.matches(start)
     has_end = (end == OPEN_END) | _AUDIT_TIME.matches(end)
     marks = {
         "whole": holds(op.isin(*OPS) & is_complete & has_end),
@@ -42,7 +47,7 @@ def with_audit_columns(lines: DataFrame, contract: Contract, quoted: bool = Fals
         "live": F.col("line").contains(OPEN_END)
         & holds(op.isin(INSERT, UPDATE) & (end == OPEN_END) & is_complete),
     }
-    return with_fields(lines, quoted).withColumns(audit | marks)
+    return audit | marks
 
 
 def payload(contract: Contract) -> Column:

@@ -47,6 +47,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     spark = rows.sparkSession
     fraction = min(1.0, _SAMPLES_PER_SLICE / min_hot_rows(spark))
+    # Two independent hashes, 96 bits in all, stand for a key of any width and type.
     wide, narrow = F.xxhash64(*keys), F.hash(*keys)
     sample = rows.sample(fraction, _SEED).select(F.struct(wide, narrow).alias("digest"))
     counts = sample.rollup("digest").agg((F.count("*") / fraction).alias("n_rows"))
@@ -64,25 +65,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(matches, int(sum(key.n_rows for key in hot)))
 
 
-def lookup(
-    many: DataFrame,
-    one: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
+def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be skewed with a table that has at most one row per key.
 
     Rows of hot keys stay where they are and meet their partners by broadcast, which holds at most
     `MAX_HOT_KEYS` rows. All other rows take an ordinary join.
 
     Args:
+        keys: they must have the same types on both sides, since hot keys are known by their hash.
         how: `inner`, `left`, `full`, `left_semi` or `left_anti`.
-        skewed_like: a cheaper table with similar keys, to sample in place of `many`. A full join
-            does not use it, since it relies on every hot key being in `many`.
     """
     keys = list(keys)
-    hot = find_hot_keys(many if skewed_like is None or how == "full" else skewed_like, keys)
+    if differing := [key for key in keys if many.schema[key].dataType != one.schema[key].dataType]:
+        raise ValueError(f"key columns {differing} have different types on the two sides")
+    hot = find_hot_keys(many, keys)
     if hot is None:
         return many.join(one, keys, how)
     is_partner = hot.matches & all_of(F.col(key).isNotNull() for key in keys)

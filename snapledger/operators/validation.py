@@ -19,7 +19,7 @@ from snapledger.contract import (
     Contract,
     Field,
 )
-from snapledger.functions.columns import compiled_apart, evaluated_once
+from snapledger.functions.columns import built_once, compiled_apart, evaluated_once
 from snapledger.functions.fields import quote, split_plain, split_quoted
 
 # Up to this many typed fields are checked or parsed in one generated method with the scan.
@@ -46,10 +46,12 @@ def _sized_for(contract: Contract, value: Column) -> Column:
     return value if n_typed <= _MAX_FUSED_FIELDS else compiled_apart(value)
 
 
+@built_once
 def _parsed_fields(contract: Contract) -> dict[str, Column]:
     return {f.name: _sized_for(contract, f.type.parse(field_text(f))) for f in contract.fields}
 
 
+@built_once
 def type_reasons(contract: Contract, for_typing: bool = False) -> Column:
     """The failures among the leading `fields`. With `for_typing`, overflow is a failure too."""
 

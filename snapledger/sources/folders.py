@@ -6,6 +6,7 @@ stopped job left behind is kept under a hidden name, where no reader looks.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -77,7 +80,9 @@ class Folder:
         """Free the folder's name, keeping any content beside it under a hidden name."""
         if self.exists():
             parent = Folder(self.spark, self._location.getParent().toString() or ".")
-            self.move_to(parent / f".{self.name}.unfinished-{uuid4().hex}")
+            hidden = parent / f".{self.name}.unfinished-{uuid4().hex}"
+            _log.warning("%s was left unfinished and is kept as %s", self.path, hidden.name)
+            self.move_to(hidden)
 
     def write_once(self, write: Callable[[Folder], None]) -> None:
         """Fill the folder and mark it finished, unless an earlier attempt already did."""

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from snapledger.contract import Contract
 from snapledger.operators.skew import lookup
-from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
 from snapledger.sources.scratch import scratch_scope
@@ -28,6 +27,15 @@ def arriving_files(inbox: Folder, schema: str, files_per_batch: int | None = Non
     return reader.parquet(inbox.path)
 
 
+def arriving_lines(inbox: Folder) -> DataFrame:
+    """The headerless text files that land under a folder, as (file_name, arrived_at, line)."""
+    reader = inbox.spark.readStream.option("recursiveFileLookup", True)
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return reader.text(inbox.path).select(
+        "_metadata.file_name", landed.alias("arrived_at"), F.col("value").alias("line")
+    )
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints under `site` and resumes from them."""
 
@@ -124,33 +132,3 @@ class GroupRevision:
             rows = stored.select(*batch.columns, state.alias(AS_STORED)).unionByName(rows)
         revised = self.rebuild(rows).where(~state.eqNullSafe(F.col(AS_STORED)))
         self.table.merge(revised.drop(AS_STORED), label)
-
-
-class OnceLog:
-    """An append-only log, one folder per batch, that holds each id once however often it is sent.
-
-    Redeliveries are recognized in the log itself, so there is no state that grows without end.
-    Only the batch's range of ids is read from it, which Parquet statistics make cheap when ids
-    are handed out in order.
-    """
-
-    def __init__(self, folder: Folder, row_id: str) -> None:
-        self.folder = folder
-        self._row_id = row_id
-
-    def append(self, batch: DataFrame, label: str) -> DataFrame:
-        """Log the rows that no earlier batch had, and return them."""
-        fresh = batch.dropDuplicates([self._row_id])
-        if earlier := [(self.folder / name).path for name in self._names() if name < label]:
-            low, high = batch.agg(F.min(self._row_id), F.max(self._row_id)).first()
-            logged = self.folder.spark.read.schema(batch.schema).parquet(*earlier)
-            nearby = logged.where(F.col(self._row_id).between(F.lit(low), F.lit(high)))
-            fresh = fresh.join(nearby, self._row_id, "left_anti").select(*batch.columns)
-        return publish_table(fresh, self.folder / label)
-
-    def read(self) -> DataFrame:
-        batches = (self.folder / name for name in self._names())
-        return self.folder.spark.read.parquet(*(b.path for b in batches if b.is_finished()))
-
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if not name.startswith(".")]

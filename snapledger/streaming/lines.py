@@ -1,4 +1,4 @@
-"""Jobs on a stream of extract lines, each with a `line_id`, an extract date and an arrival time."""
+"""Jobs on a stream of extract lines, each with the columns `line` and `arrived_at`."""
 
 from __future__ import annotations
 
@@ -61,8 +61,9 @@ class RejectRates(StreamJob):
 class ChangeCapture(StreamJob):
     """Finds inserts and real updates without waiting for a day's extract to be complete.
 
-    The table keeps a key's first valid line of every date, with a null `op` where nothing
-    changed, because a late file can make such a sighting a change after all.
+    The lines also need an `extract_date`, and a `line_id` that orders them. The table keeps a
+    key's first valid line of every date, with a null `op` where nothing changed, because a late
+    file can make such a sighting a change after all.
     """
 
     def __init__(self, site: Folder, contract: Contract) -> None:

@@ -14,7 +14,8 @@ from snapledger.operators.skew import lookup
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.streaming.job import OnceLog, StreamJob, each_batch
+from snapledger.streaming.job import StreamJob, each_batch
+from snapledger.streaming.once_log import OnceLog
 
 
 class DailySales(StreamJob):

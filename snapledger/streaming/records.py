@@ -15,7 +15,8 @@ from snapledger.operators.dedup import last_per_key
 from snapledger.operators.history import is_deleted
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
-from snapledger.streaming.job import GroupRevision, OnceLog, StreamJob, each_batch, upserting
+from snapledger.streaming.job import GroupRevision, StreamJob, each_batch, upserting
+from snapledger.streaming.once_log import OnceLog
 
 
 class _RecordJob(StreamJob):

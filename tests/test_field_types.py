@@ -84,6 +84,15 @@ def test_every_pattern_of_a_type_must_fit(spark):
     assert evaluate(spark, twofold.accepts, ["2024-03-25"]) == [False]
 
 
+@pytest.mark.parametrize(("declared", "bits"), [("int", 32), ("long", 64)])
+def test_integer_ranges_are_exact_at_every_digit(spark, declared, bits):
+    limit = 2 ** (bits - 1)
+    steps = [times * 10**power for power in range(20) for times in range(-9, 10)]
+    values = [sign * limit + step for sign in (1, -1) for step in steps]
+    verdicts = evaluate(spark, field_type(declared).accepts, list(map(str, values)))
+    assert verdicts == [-limit <= value < limit for value in values]
+
+
 def random_literals(count):
     random = Random(3)
 

@@ -49,6 +49,11 @@ def test_lookup_equals_a_plain_join(strained_spark, how):
     assert_same_rows(lookup(many, one, ["k", "n"], how).collect(), expected.collect())
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(ValueError, match="different types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_timeline_measures_equal_a_walk_through_each_key(either_spark):
     random = Random(5)
     keys = random.choices(["hot", None, "a", "b", "c"], [30, 20, 1, 1, 1], k=400)

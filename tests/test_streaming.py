@@ -16,7 +16,7 @@ from snapledger.queries.streams import replays
 from snapledger.session import run_together
 from snapledger.streaming import job as job_module
 from snapledger.streaming import lines, orders, records
-from snapledger.streaming.job import arriving_files
+from snapledger.streaming.job import arriving_files, arriving_lines
 from snapledger.streaming.replay import replay
 from tests.compare import assert_matches_sql, sql_rows
 from tests.tables import frame
@@ -86,3 +86,17 @@ def test_a_silence_must_be_longer_than_the_limit(spark, site):
     job = lines.StaleKeys(site, PRODUCT_LINE, limit)
     silences = replay(job, frame(spark, "arrived_at timestamp_ntz, line string", arrivals), waves=2)
     assert silences.collect() == [(2, start, None)]
+
+
+def test_text_files_are_validated_as_they_land(site):
+    inbox, job = site / "inbox", lines.Validation(site, PRODUCT_LINE)
+    inbox.create()
+    # The faulty line is made up for the test.
+    for name, text in [("a.csv", "1,A,x,1.50\n1x,A,x,2"), ("b.csv", "2,B,y,3")]:
+        Path(inbox.path, name).write_text(text)
+        job.catch_up(arriving_lines(inbox))
+    assert sorted(job.appended("staging").select("file_name", "id", "price").collect()) == [
+        ("a.csv", 1, 1.5),
+        ("b.csv", 2, 3),
+    ]
+    assert [row.reasons for row in job.appended("rejects").collect()] == ["id-int DataTypeError"]
