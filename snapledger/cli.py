@@ -14,8 +14,12 @@ from snapledger.sources.files import CSV, FORMATS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.command(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.command(options)
+    except ValueError as refusal:
+        parser.error(str(refusal))
 
 
 def _parser() -> ArgumentParser:
@@ -89,5 +93,4 @@ def _query(options: Namespace) -> None:
 
 
 def _list(_: Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:28}{query.__doc__}")
+    print("\n".join(f"{name:28}{query.__doc__}" for name, query in all_queries().items()))
