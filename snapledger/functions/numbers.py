@@ -1,7 +1,7 @@
 """Numbers, and above all their spelling.
 
-A cast is not a check: Spark's casts trim spaces, read `3d` and `NaN` as doubles, and round
-surplus decimals away. These expressions judge the text itself.
+A cast is not a check: Spark's casts trim spaces, read `3d` and `NaN` as doubles, and drop
+surplus decimals. These expressions look at the text itself.
 """
 
 from __future__ import annotations

@@ -39,7 +39,8 @@ class TimePattern:
     """A Java-style date or time pattern such as `dd.MM.yyyy` or `yyyy-MM-dd'T'HH:mm:ss.SSSXXX`.
 
     Patterns made of `yyyy MM dd HH mm ss SSS XXX` and literal text are matched at exact widths,
-    which Spark's own parser does not do. Any other pattern (`d MMM yy`) is left to that parser.
+    which Spark's own parser does not do; a lone letter in one, such as `T`, is literal text too.
+    Any other pattern (`d MMM yy`, `yyyy-MM-dd hh:mm a`) is left to that parser.
     """
 
     pattern: str
@@ -108,6 +109,8 @@ class TimePattern:
 
     def render(self, at: Column) -> Column:
         """The time in this pattern, so that `parse` gives it back."""
+        if _OFFSET in self._parts and "mm" not in self._parts:
+            raise ValueError(f"a time in UTC cannot be written as {self.pattern} without loss")
         at = at.cast("timestamp_ntz")
         if not self.is_fixed_width:
             options = {"timestampNTZFormat": self.pattern}

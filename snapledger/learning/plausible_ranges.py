@@ -58,7 +58,7 @@ class PlausibleRanges:
         )
         return self
 
-    def judge(self, snapshot: DataFrame) -> DataFrame:
+    def assess(self, snapshot: DataFrame) -> DataFrame:
         """Add `low`, `high` and `suspect`. If nothing could be learned, nothing is suspect."""
         of_all, key_reach = self._read("overall").first()
         by_key = self._read("by_key").select(*self.keys, "centre")

@@ -106,10 +106,11 @@ def _value_symptoms(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
         return F.struct(cost.alias("cost"), known["shape"].alias("shape"))
 
     nearest = F.coalesce(F.array_min(F.transform("usual", explanation))["shape"], F.lit(""))
+    looks_usual = F.array_contains("usual.shape", F.col("shape"))
     cause = (
         F.when(text == F.col("col_name"), _HEADER)
         .when(text == "", "empty field")
-        .when(F.col("shape") == F.col("nearest"), _impossible_value(F.col("col_type")))
+        .when(looks_usual, _impossible_value(F.col("col_type")))
         .when(F.col("nearest").contains("9") & ~F.col("shape").contains("9"), "placeholder text")
         .otherwise(_edit(F.col("nearest"), F.col("shape")))
     )

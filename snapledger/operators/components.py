@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
 The graph shrinks by a constant factor per pass whatever its shape, so chains of any length take

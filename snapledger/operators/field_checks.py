@@ -68,7 +68,7 @@ def number_verdicts(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
 
 
 def boolean_spellings(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
-    """Each spelling found in a boolean column, judged by the normal and the true-only rule."""
+    """Each spelling found in a boolean column, under the normal and the true-only rule."""
     text = F.col("field")
     return (
         catalog.cells(lines, declared_as("boolean"))

@@ -48,7 +48,7 @@ class Gate:
     max_delete_percent: int = 20
 
     def run(self, lines: DataFrame, contract: Contract, site: Folder) -> DataFrame:
-        """Judge the extracts in date order and return the decisions.
+        """Decide on the extracts in date order and return the decisions.
 
         Under `site`, `published` gets the snapshots of accepted extracts, `held` the lines of the
         others as delivered, and `decisions` the returned table.
@@ -57,7 +57,7 @@ class Gate:
         days = materialize(key_days(check_lines(lines, contract), contract, *contract.value_names))
         snapshots = days.where("n_valid > 0").select(DATE, *contract.keys, "kept.*")
         extracts = _extract_sizes(days)
-        verdicts = self._judge(extracts, _presence_patterns(snapshots, contract, extracts))
+        verdicts = self._verdicts(extracts, _presence_patterns(snapshots, contract, extracts))
         accepted = F.col(DATE).isin([v[DATE] for v in verdicts if v["decision"] == ACCEPTED])
         decisions = spark.tvf.inline(constant(verdicts, _VERDICTS))
         run_together(
@@ -76,7 +76,7 @@ class Gate:
             return HELD_DELETES
         return ACCEPTED
 
-    def _judge(self, extracts: list[_Extract], patterns: DataFrame) -> list[dict]:
+    def _verdicts(self, extracts: list[_Extract], patterns: DataFrame) -> list[dict]:
         """Decide date by date, since each baseline depends on the decisions before it."""
         verdicts, baseline, deletes = [], _NO_BASELINE, None
         for extract in extracts:
@@ -107,13 +107,13 @@ class Gate:
 
         So one job serves for all dates, and another is needed only after such a hold.
         """
-        judged_against: list[list[int]] = [[] for _ in range(remaining[-1].place + 1)]
+        compared_with: list[list[int]] = [[] for _ in range(remaining[-1].place + 1)]
         for extract in remaining:
             if baseline is not _NO_BASELINE:
-                judged_against[baseline.place].append(extract.place)
+                compared_with[baseline.place].append(extract.place)
             if self._decision(extract, baseline, n_deleted=0) == ACCEPTED:
                 baseline = extract
-        followers = constant(judged_against, "array<array<int>>")
+        followers = constant(compared_with, "array<array<int>>")
         expected = F.flatten(F.transform("places", lambda place: followers[place]))
         missed = patterns.withColumn("place", F.explode(F.array_except(expected, "places")))
         return Counter(dict(fetch_small(missed.groupBy("place").sum("count"), "extracts")))

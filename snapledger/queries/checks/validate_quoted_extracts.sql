@@ -7,7 +7,7 @@ WITH syntax AS (
                 regexp_extract(line, (FROM syntax), 3), regexp_extract(line, (FROM syntax), 4)],
                lambda raw: if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw)) AS f
     FROM product_lines
-), judged AS (
+), checked AS (
     SELECT *, split_part(lower(f[4]), 'e', 1) AS mantissa,
            CASE WHEN NOT well_formed THEN 'malformed'
                 WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS INTEGER) IS NULL THEN 'bad_id'
@@ -21,4 +21,4 @@ WITH syntax AS (
 )
 SELECT line_id, verdict, TRY_CAST(f[1] AS INTEGER) AS id, f[2] AS prod, f[3] AS descr,
        TRY_CAST(f[4] AS DOUBLE) AS price
-FROM (SELECT line_id, verdict, CASE WHEN verdict = 'ok' THEN f END AS f FROM judged)
+FROM (SELECT line_id, verdict, CASE WHEN verdict = 'ok' THEN f END AS f FROM checked)

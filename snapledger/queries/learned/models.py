@@ -27,9 +27,9 @@ def learn_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     site = scratch_folder(spark, "price-bounds")
     past, latest = past_and_latest_products(spark, data_dir)
     model = PlausibleRanges(site / "model", ["id"], "prod", "price").fit(past)
-    judged = model.judge(latest.drop("descr"))
-    publish_table(judged.where("suspect"), site / "review")
-    return judged.drop("prod")
+    assessed = model.assess(latest.drop("descr"))
+    publish_table(assessed.where("suspect"), site / "review")
+    return assessed.drop("prod")
 
 
 def predict_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

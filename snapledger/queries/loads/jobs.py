@@ -6,14 +6,13 @@ and returns what the job wrote.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import constant
-from snapledger.functions.times import audit_text, midnight
+from snapledger.functions.times import audit_text
 from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import AUDIT_COLUMNS
 from snapledger.operators.result_lines import as_written, with_audit_columns
@@ -29,6 +28,7 @@ from snapledger.queries.inputs import (
 )
 from snapledger.queries.sites import (
     daily_paths,
+    deliver_first_and_last,
     deliver_first_extract,
     earliest_extract,
     job_in,
@@ -41,7 +41,6 @@ from snapledger.sources.folders import Folder
 from snapledger.sources.landing import land_lines, land_rows
 from snapledger.sources.runs import finished_runs, newest_run
 from snapledger.sources.scratch import scratch_folder
-from snapledger.sources.small import fetch_small
 
 
 def _deliver_to_running_site(site: Folder, data_dir: str) -> tuple[str, datetime]:
@@ -121,30 +120,19 @@ def configured_feed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed that declares a key, load its latest extract against its earliest."""
     site = scratch_folder(spark, "feed-loads")
     lines, catalog = declared_feeds(spark, data_dir)
-    keyed = lines.where(catalog.with_keys().is_declared())
-    feeds = fetch_small(keyed.groupBy("feed").agg(F.min(DATE), F.max(DATE)), "feeds")
-    deliveries = {feed: {"number": n, "days": days} for n, (feed, *days) in enumerate(feeds)}
-    delivery = constant(deliveries, "map<string, struct<number:int, days:array<date>>>")[keyed.feed]
-    wanted = keyed.where(F.array_contains(delivery["days"], F.col(DATE)))
-    numbered = wanted.withColumn("feed_no", delivery["number"])
-    inbox = land_lines(numbered, "line_id", site / "inbox", by=["feed_no", DATE])
-
-    def load(number: int, feed: str, earliest: date, latest: date) -> DataFrame:
-        # A feed with a single extract still makes two runs, which need two names.
-        first_time = min(midnight(earliest), midnight(latest) - timedelta(seconds=1))
-        days = {first_time: earliest, midnight(latest): latest}
-        folder = inbox.partition("feed_no", number)
-        paths = {run_time: folder.partition(DATE, day).path for run_time, day in days.items()}
+    extracts = deliver_first_and_last(site, lines.where(catalog.with_keys().is_declared()))
+
+    def load(feed: str) -> DataFrame:
         job = job_in(site.partition("feed", feed), catalog.contracts[feed])
-        second_run = backfill(spark, job, paths)[-1]
+        _, second_run = backfill(spark, job, extracts[feed])
         return _written_lines(spark, second_run).select(F.lit(feed).alias("feed"), "*")
 
-    results = run_together(spark, [partial(load, n, *feed) for n, feed in enumerate(feeds)])
+    results = run_together(spark, [partial(load, feed) for feed in extracts])
     no_rows = _written_lines(spark).select(F.lit("").alias("feed"), "*")
     return reduce(DataFrame.unionByName, results, no_rows)
 
 
-def newest_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _newest_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines of the newest finished run. Only that run's part of the table is read."""
     runs = finished_runs(read_table(spark, data_dir, "run_folders"))
     newest = runs.agg(F.max("folder")).first()[0]
@@ -153,7 +141,7 @@ def newest_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's lines as product text and audit columns; damaged ones are set aside."""
-    lines = with_audit_columns(newest_run_lines(spark, data_dir), PRODUCT_LINE)
+    lines = with_audit_columns(_newest_run_lines(spark, data_dir), PRODUCT_LINE)
     publish_text(lines.where("NOT whole"), scratch_folder(spark, "latest-run") / "damaged")
     product = [field_text(field).alias(field.name) for field in PRODUCT_LINE.fields]
     whole = lines.where("whole").select("line_id", "folder", *product, *AUDIT_COLUMNS, "live")

@@ -7,7 +7,7 @@ WITH separated AS (
     SELECT *, trim(f[1], ' "' || chr(9)) AS id_text, trim(f[4], ' "' || chr(9)) AS price_text,
            split_part(lower(price_text), 'e', 1) AS mantissa
     FROM separated
-), judged AS (
+), checked AS (
     SELECT *,
            len(f) = 4 AND regexp_full_match(id_text, '[+-]?[0-9]+') AND TRY_CAST(id_text AS INTEGER) IS NOT NULL
                AND regexp_full_match(price_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,9})?') AS repaired,
@@ -24,4 +24,4 @@ SELECT line_id, extract_date, repaired,
             WHEN NOT too_precise THEN TRY_CAST(price_text AS DOUBLE)
             WHEN abs(TRY_CAST(price_text AS DOUBLE)) < 0.001 THEN 0
             ELSE TRY_CAST(price_text AS DECIMAL(38, 2))::VARCHAR::DOUBLE END AS price
-FROM judged
+FROM checked

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
+from snapledger.functions.columns import constant
 from snapledger.functions.times import midnight
 from snapledger.operators.calendar import DATE, Calendar
 from snapledger.plans.backfill import backfill
@@ -17,6 +18,7 @@ from snapledger.sources.files import PARQUET
 from snapledger.sources.folders import Folder
 from snapledger.sources.landing import land_lines, land_rows, land_runs
 from snapledger.sources.scratch import scratch_folder
+from snapledger.sources.small import fetch_small
 
 
 def job_in(site: Folder, contract: Contract, **options: str | bool) -> LoadJob:
@@ -37,6 +39,26 @@ def deliver_first_extract(site: Folder, data_dir: str) -> tuple[str, datetime]:
     return land_lines(lines, "line_id", site / "inbox").path, run_time
 
 
+def deliver_first_and_last(site: Folder, lines: DataFrame) -> dict[str, dict[datetime, str]]:
+    """Restore each feed's earliest and latest extract; give their run times and paths by feed."""
+    ranges = fetch_small(lines.groupBy("feed").agg(F.min(DATE), F.max(DATE)), "feeds")
+    days = {feed: (earliest, latest) for feed, earliest, latest in ranges}
+    feed_days = constant(days, "map<string, array<date>>")[lines.feed]
+    feed_no = F.array_position(constant(list(days), "array<string>"), lines.feed)
+    wanted = lines.where(F.array_contains(feed_days, F.col(DATE))).withColumn("feed_no", feed_no)
+    inbox = land_lines(wanted, "line_id", site / "inbox", by=["feed_no", DATE])
+    extracts = {}
+    for number, (feed, (earliest, latest)) in enumerate(days.items(), start=1):
+        folder = inbox.partition("feed_no", number)
+        # A feed with a single extract still makes two runs, which need two names.
+        first_time = min(midnight(earliest), midnight(latest) - timedelta(seconds=1))
+        extracts[feed] = {
+            first_time: folder.partition(DATE, earliest).path,
+            midnight(latest): folder.partition(DATE, latest).path,
+        }
+    return extracts
+
+
 def restore_results(site: Folder, data_dir: str) -> Folder:
     """Restore the result root of the earlier runs, with its stray and unfinished folders."""
     listing = read_table(site.spark, data_dir, "run_folders")

@@ -67,6 +67,7 @@ def test_rules_change_verdicts(spark, declared, rules, text, accepted):
         ("date<dd.MM.yyyy>", "29.02.2024", date(2024, 2, 29)),
         ("date<d MMM yyyy>", "5 Mar 2024", date(2024, 3, 5)),
         ("date<yyyy-MM-dd><yyyy-dd-MM>", "2024-03-05", date(2024, 3, 5)),
+        ("timestamp<XXX yyyyMMddTHHmm>", "+01:00 20240302T0000", datetime(2024, 3, 1, 23)),
         ("date<yyyy-MM-dd HH 'o''clock'>", "2024-03-10 02 o'clock", datetime(2024, 3, 10, 2)),
         ("timestamp<M/d/yyyy hh:mm a>", "3/10/2024 02:30 AM", datetime(2024, 3, 10, 2, 30)),
         (ISO_WITH_OFFSET, "2024-03-10T02:00:00.250-00:30", datetime(2024, 3, 10, 2, 30, 0, 250000)),
@@ -79,6 +80,13 @@ def test_values_survive_rendering(strained_spark, declared, text, value):
     assert evaluate(strained_spark, kind.accepts, [text, rendered]) == [True, True]
 
 
+def test_a_day_with_an_offset_is_read_but_not_written_back(spark):
+    kind = field_type("timestamp<XXX ddTMM.yyyy>")
+    assert evaluate(spark, kind.parse, ["+01:00 02T03.2024"]) == [datetime(2024, 3, 1, 23)]
+    with pytest.raises(ValueError, match="without loss"):
+        kind.render(F.col("at"))
+
+
 def test_every_pattern_of_a_type_must_fit(spark):
     twofold = field_type("date<yyyy-MM-dd><yyyy-dd-MM>")
     assert evaluate(spark, twofold.accepts, ["2024-03-25"]) == [False]

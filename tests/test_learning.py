@@ -1,4 +1,4 @@
-"""The learned checks, judged on rows that they did not learn from."""
+"""The learned checks, tried on rows that they did not learn from."""
 
 from __future__ import annotations
 
