@@ -91,7 +91,10 @@ class KeyedTable:
             self._commit(self.read(), "full", label)
 
     def superseded(self) -> list[Folder]:
-        """Folders older than the newest full copy, which a retention policy may clear away."""
+        """Folders older than the newest full copy, which a retention policy may clear away.
+
+        Their labels are forgotten with them, so keep those whose jobs might be started again.
+        """
         oldest_needed = min((commit.folder.name for commit in self._needed_commits()), default="")
         names = filter(_COMMIT_NAME.fullmatch, self.folder.names())
         return [self.folder / name for name in names if name < oldest_needed]
