@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import evaluated_once
 from snapledger.functions.text import distinct_words
 from snapledger.operators.changelog import DELETE, INSERT, UPDATE
 from snapledger.operators.components import connected_components
-from snapledger.operators.skew import lookup
+from snapledger.operators.similarity import similar_pairs
 from snapledger.operators.snapshots import Snapshots
-from snapledger.sources.scratch import materialize
-
-_OPS = {"old": DELETE, "new": INSERT}
-# Keeps the error of floating-point products on the side of comparing too much.
-_SLACK = 1e-9
 
 
 def _arrivals_and_departures(snapshots: Snapshots) -> DataFrame:
@@ -56,56 +51,10 @@ def similar_rekeys(
     """
     (key,) = snapshots.keys
     block = [snapshots.calendar.column, group]
-    words = evaluated_once(F.sort_array(distinct_words(F.col(text))))
-    rows = materialize(
-        _arrivals_and_departures(snapshots)
-        .select(*block, "op", key, words.alias("words"))
-        .where(F.size("words") >= min_words)
-    )
-    # Rows with the same words are compared once, under their lowest key.
-    word_sets = rows.groupBy(*block, "op", "words").agg(F.min(key).alias("set_id"))
-    matches = _similar_word_sets(word_sets, block, threshold)
-    for side in _OPS:
-        matches = matches.join(_side(rows, side, block, "words", key), [*block, f"{side}_words"])
-    return matches.select(snapshots.calendar.column, f"old_{key}", f"new_{key}", "similarity")
-
-
-def _similar_word_sets(word_sets: DataFrame, block: list[str], threshold: float) -> DataFrame:
-    """Match sets through their rarest words only (Chaudhuri, Ganti and Kaushik, ICDE 2006).
-
-    A set of n words shares at least threshold * n of them with any match. With all words in one
-    order, two matching sets therefore share one of their first n - ceil(threshold * n) + 1.
-    """
-    word_key = [*block, "word"]
-    uses = word_sets.select(*block, "op", "set_id", F.explode("words").alias("word"))
-    n_old, n_new = (F.count_if(F.col("op") == op) for op in (DELETE, INSERT))
-    costs = uses.groupBy(*word_key).agg((n_old.cast("double") * n_new).alias("n_pairs"))
-    own_words = Window.partitionBy(*block, "set_id")
-    n_probes = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + 1
-    probes = materialize(
-        lookup(uses, costs, word_key)
-        .withColumn("size", F.count("*").over(own_words))
-        .withColumn("rarity", F.row_number().over(own_words.orderBy("n_pairs", "word")))
-        .where((F.col("rarity") <= n_probes) & (F.col("n_pairs") > 0))
-    )
-    sizes = ("old_size", "new_size")
-    candidates = (
-        _side(probes, "old", word_key, "set_id", "size")
-        .join(_side(probes, "new", word_key, "set_id", "size"), word_key)
-        .where(F.least(*sizes) >= F.greatest(*sizes) * threshold - _SLACK)
-        .select(*block, "old_set_id", "new_set_id")
-        .distinct()
+    rows = _arrivals_and_departures(snapshots).select(
+        *block,
+        key,
+        F.when(F.col("op") == DELETE, "old").otherwise("new").alias("side"),
+        evaluated_once(distinct_words(F.col(text))).alias("words"),
     )
-    for side in _OPS:
-        words = _side(word_sets, side, block, "set_id", "words")
-        candidates = candidates.join(words, [*block, f"{side}_set_id"])
-    both = ("old_words", "new_words")
-    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
-    compared = candidates.select(*block, *both, similarity.alias("similarity"))
-    return compared.where(F.col("similarity") >= threshold)
-
-
-def _side(rows: DataFrame, side: str, shared: Sequence[str], *own: str) -> DataFrame:
-    """The `old` (deleted) or `new` (inserted) rows, with their own columns named for the side."""
-    renamed = [F.col(name).alias(f"{side}_{name}") for name in own]
-    return rows.where(F.col("op") == _OPS[side]).select(*shared, *renamed)
+    return similar_pairs(rows, block, key, threshold, min_words).drop(group)
