@@ -13,8 +13,10 @@ from snapledger.functions.numbers import is_finite
 from snapledger.operators.changelog import DELETE
 from snapledger.operators.history import VERSION_ORDER, is_deleted
 from snapledger.operators.point_in_time import join_as_of, span_series, version_in_force
+from snapledger.operators.skew import lookup
 
 _KEYS = ["id"]
+_ORDER_COLUMNS = ("order_id", "id", "quantity", "ordered_at")
 
 
 def price_spans(history: DataFrame) -> DataFrame:
@@ -27,13 +29,16 @@ def is_sale() -> Column:
     return F.col("ordered_at").isNotNull() & (F.col("quantity") > 0)
 
 
+def _each_once(orders: DataFrame) -> DataFrame:
+    return orders.select(*_ORDER_COLUMNS).distinct()
+
+
 def _at_order_time(
     orders: DataFrame, series: Sequence[DataFrame], made_from: Sequence[DataFrame]
 ) -> DataFrame:
-    """Each order once, with the series' values; `made_from` are the tables behind the series."""
-    once = orders.select("order_id", "id", "quantity", "ordered_at").distinct()
-    all_ids = reduce(DataFrame.union, (rows.select(*_KEYS) for rows in (orders, *made_from)))
-    return join_as_of(once, _KEYS, "ordered_at", "order_id", series, skewed_like=all_ids)
+    """Distinct orders with the series' values; `made_from` are the plain tables behind both."""
+    all_ids = reduce(DataFrame.union, (rows.select(*_KEYS) for rows in made_from))
+    return join_as_of(orders, _KEYS, "ordered_at", "order_id", series, skewed_like=all_ids)
 
 
 def _listed_product() -> Column:
@@ -52,7 +57,8 @@ def priced_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
         .when(product.isNull(), "deleted")
         .otherwise("matched")
     )
-    return _at_order_time(orders, [price_spans(history), known], [history]).select(
+    series = [price_spans(history), known]
+    return _at_order_time(_each_once(orders), series, [orders, history]).select(
         "order_id",
         "id",
         status.alias("status"),
@@ -68,7 +74,7 @@ def revenue_by_old_and_new_code(orders: DataFrame, history: DataFrame) -> DataFr
     sales = orders.where(is_sale() & F.col("id").isNotNull())
     product = _listed_product()
     return (
-        _at_order_time(sales, [price_spans(history), latest], [history])
+        _at_order_time(_each_once(sales), [price_spans(history), latest], [sales, history])
         .where(is_finite(product["price"]))
         .groupBy(
             F.trunc(F.col("ordered_at").cast("date"), "month").alias("month_start"),
@@ -83,12 +89,16 @@ def revenue_by_old_and_new_code(orders: DataFrame, history: DataFrame) -> DataFr
 
 
 def daily_sales(sales: DataFrame, spans: DataFrame) -> DataFrame:
-    """Orders, priced orders and revenue per day and product code, given stored `price_spans`."""
+    """Orders, priced orders and revenue per day and product code, for sales without repeats.
+
+    `spans` are stored `price_spans`; only those of the products that were sold are sorted.
+    """
+    relevant = lookup(spans, sales.select(*_KEYS).distinct(), _KEYS, "left_semi")
     product = _listed_product()
     amount = F.when(is_finite(product["price"]), F.col("quantity") * product["price"])
     order_date = F.col("ordered_at").cast("date").alias("order_date")
     return (
-        _at_order_time(sales, [spans], [spans])
+        _at_order_time(sales.select(*_ORDER_COLUMNS), [relevant], [sales, spans])
         .groupBy(order_date, product["prod"].alias("prod"))
         .agg(
             F.count("*").alias("n_orders"),
@@ -113,8 +123,9 @@ def restated_orders(orders: DataFrame, history: DataFrame, records: DataFrame) -
     starts = history.select(*_KEYS, F.col("valid_from").alias("since")).distinct()
     series = [price_spans(history), corrections, starts.withColumn("last_start", F.col("since"))]
     applies = F.col("correction").isNotNull() & ~holds(F.expr("last_start > correction.since"))
+    complete = orders.dropna(subset=["id", "ordered_at"])
     return (
-        _at_order_time(orders.dropna(subset=["id", "ordered_at"]), series, [history, records])
+        _at_order_time(_each_once(complete), series, [complete, history, records])
         .where(applies)
         .select(
             "order_id",

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapledger.contract import Contract
 from snapledger.operators.pricing import daily_sales, is_sale, price_spans
-from snapledger.operators.skew import lookup
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.keyed_table import KeyedTable
@@ -40,9 +39,7 @@ class DailySales(StreamJob):
     def _add(self, batch: DataFrame, label: str) -> None:
         if self._totals.has_applied(label):
             return
-        sales, keys = self._counted.append(batch, label), self.contract.keys
-        spans = lookup(self._spans, sales.select(*keys).distinct(), keys, "left_semi")
-        totals = daily_sales(sales, spans)
+        totals = daily_sales(self._counted.append(batch, label), self._spans)
         if self._totals.is_started():
             sums = [F.sum(name).alias(name) for name in ("n_orders", "n_priced", "revenue")]
             totals = totals.unionByName(self._totals.read()).groupBy(*self._totals.keys).agg(*sums)
