@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ FIELD_COUNT_REASON = "NO_COLUMN-column count doesnt match"
 TYPE_REASON = "{name}-{label} DataTypeError"
 UNWRITABLE_REASON = "{name}-{label} DelimiterError"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -61,6 +64,8 @@ class Contract:
             name, _, declared = map(str.strip, line.partition("="))
             if not name or not declared:
                 raise ValueError(f"expected name=type, found {line!r}")
+            if declared != "string" and field_type(declared).is_text:
+                _log.warning("%s has the unknown type %s and will not be checked", name, declared)
             columns.append((name, declared))
         return cls(tuple(columns), tuple(keys))
 

@@ -13,6 +13,7 @@ steps that did not complete.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 from datetime import datetime
@@ -34,7 +35,11 @@ from snapledger.sources.runs import newest_run, run_name
 
 CHANGE_TYPES = ("scdtype2",)
 
-_RESERVED_NAMES = {"line", "fields", "reasons", "whole", "old", "new", *changelog.AUDIT_COLUMNS}
+# The load's own columns, which stand beside a contract's typed ones.
+_WORKING_COLUMNS = ("line", "fields", "reasons", "old", "new", staging.BLOCK)
+_RESERVED_NAMES = {*_WORKING_COLUMNS, *changelog.AUDIT_COLUMNS}
+
+_log = logging.getLogger(__name__)
 
 
 class Search(Enum):
@@ -57,8 +62,8 @@ class LoadJob:
         previous_format: the format of the previous output, if it is not `result_format`.
         live_only: compare with the previous output's open, undeleted rows. Turned off, closed
             rows and deletions count too, and the result doubles with every run.
-        always_typed: match keys by value, so that 07 is 7, even if every format is `csv`. In
-            that case lines otherwise stay exactly as delivered, and keys match as text.
+        always_typed: match keys by value, so that 07 is 7, even if every format is `csv`.
+            Without it, such a job keeps lines exactly as delivered and matches keys as text.
         single_file: write the result as one file, through one task.
     """
 
@@ -243,6 +248,8 @@ class LoadRun:
         if previous is not NEWEST_RUN:
             return previous
         newest = newest_run(Folder(self.spark, self.job.result_root), other_than=self.name)
+        if newest and newest.name > self.name:
+            _log.warning("run %s is compared with the later run %s", self.name, newest.name)
         return newest.path if newest else None
 
     def _write(self, versions: DataFrame) -> None:

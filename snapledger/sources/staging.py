@@ -18,8 +18,8 @@ from snapledger.sources.files import write_parquet, write_text
 from snapledger.sources.folders import Folder
 
 INPUT_ORDER = "_input_order"
+BLOCK = "input_block"
 
-_BLOCK = "input_block"
 _POSITION = "_position"
 
 
@@ -32,22 +32,22 @@ def with_origin(scan: DataFrame) -> DataFrame:
     offset = F.lpad(F.hex("_metadata.file_block_start"), 12, "0")
     # The exclamation mark sorts before every character of an encoded path.
     block = F.concat(file, F.lit("!"), offset)
-    return scan.withColumns({_BLOCK: block, _POSITION: F.monotonically_increasing_id()})
+    return scan.withColumns({BLOCK: block, _POSITION: F.monotonically_increasing_id()})
 
 
 def _in_input_order(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    ordered = rows.select(*columns, _BLOCK, _POSITION).sortWithinPartitions(_BLOCK, _POSITION)
+    ordered = rows.select(*columns, BLOCK, _POSITION).sortWithinPartitions(BLOCK, _POSITION)
     return ordered.drop(_POSITION)
 
 
 def stage_lines(rows: DataFrame, line: Column, folder: Folder) -> None:
     """Stage rows that went through `with_origin` as lines of text."""
-    write_text(_in_input_order(rows, [line.alias("line")]), folder, by=[_BLOCK])
+    write_text(_in_input_order(rows, [line.alias("line")]), folder, by=[BLOCK])
 
 
 def stage_parquet(rows: DataFrame, columns: Sequence[Column | str], folder: Folder) -> None:
     """Stage rows that went through `with_origin` as Parquet."""
-    write_parquet(_in_input_order(rows, columns), folder, by=[_BLOCK])
+    write_parquet(_in_input_order(rows, columns), folder, by=[BLOCK])
 
 
 def read_staged(folder: Folder, file_format: str, schema: str) -> DataFrame:

@@ -151,11 +151,12 @@ def test_quoting_is_undone_by_splitting(spark):
     assert evaluate(spark, lambda text: split_quoted(quote(text)), texts) == [[t] for t in texts]
 
 
-def test_contract_from_text():
+def test_contract_from_text(caplog):
     contract = Contract.from_text("# stock\n\nid = long\r\non=date<dd.MM.yyyy>\nnote=Text", ["id"])
     assert contract.schema == "`id` bigint, `on` date, `note` string"
     assert contract.value_names == ["on", "note"]
     assert contract["on"].reason() == "on-date DataTypeError"
+    assert caplog.messages == ["note has the unknown type Text and will not be checked"]
 
 
 @pytest.mark.parametrize(

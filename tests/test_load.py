@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -183,6 +184,20 @@ def test_stopped_run_resumes_from_staging(spark, job, deliver, tmp_path):
     assert files_under(tmp_path) == finished
 
 
+def test_a_backdated_run_warns_that_it_meets_a_later_one(spark, job, deliver, caplog):
+    extract = deliver("1.csv", FIRST_EXTRACT)
+    job.run(spark, extract, TUESDAY)
+    job.run(spark, extract, MONDAY, NEWEST_RUN)
+    assert "is compared with the later run 2025_06_03_08_30_00" in caplog.text
+
+
+def test_compressed_files_with_windows_line_ends_and_a_byte_order_mark(spark, job, tmp_path):
+    extract = tmp_path / "1.csv.gz"
+    extract.write_bytes(gzip.compress("1,T,x,2\r\n1,T,x,3\r\n".encode("utf-8-sig")))
+    run = job.run(spark, str(extract), MONDAY, NEWEST_RUN)
+    assert run.read_result().select("id", "price").collect() == [(1, 2)]
+
+
 def test_restarted_backfill_leaves_finished_runs_alone(spark, job, deliver, tmp_path):
     extracts = {MONDAY: deliver("1.csv", FIRST_EXTRACT), TUESDAY: deliver("2.csv", SECOND_EXTRACT)}
     backfill(spark, job, extracts)
