@@ -6,44 +6,43 @@ bytes, and a logistic curve over the numbers of flagged and of all windows gives
 The saving required and the curve are calibrated on all examples, each judged by dictionaries that
 were trained without it.
 
-A toxic text is mostly ordinary words. Dictionaries of each class's most frequent fragments, as
-zstandard's own trainer makes them, therefore differ mainly by chance, which drowns the signal. Here
-both get the same stock of frequent fragments, and each the fragments significantly more frequent in
-its own class.
+A toxic text is mostly ordinary words, so chance differences easily drown the signal. Two things
+keep them out. As in word-based compression, each word is first respelled as a code for itself and
+one for its stem, so a short word is worth a match and a shared syllable is not. And both
+dictionaries get the same stock of frequent words, differing only in those that are significantly
+more frequent in their own class.
 
 A text without words has no windows, and gets the score of a short text in which none is flagged.
-Without toxic examples nothing is toxic. A score right at 0.5 is toxic.
+Without toxic examples nothing is toxic. A score right at the threshold is toxic.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import as_bytes, per_text, utf8, with_fields
 from snapledger.llm.labels import bounded_sample, sigmoid
-from snapledger.llm.words import AS_WRITTEN, LETTERS_AND_DIGITS, Words, offsets, run_starts
+from snapledger.llm.words import LETTERS_AND_DIGITS, Words, hashed, offsets, ranges
 from snapledger.session import run_together
 
-# Fragments are as long as the shortest match that the compressor looks for.
-_FRAGMENT = 6
-_WINDOW_STRIDE = 96
+_WINDOW_WORDS = 16
+_STEM_BYTES = 5
+_CODE = np.dtype("<u8")
 # zstandard stores a block as it is unless it shrinks. This tail makes every window shrink.
 _TAIL = bytes(32)
-_GAP = b"\x01"
 
-_STOCK_FRAGMENTS = 256
-_MIN_LIFT = 6.0
-_MIN_EVIDENCE = 8.0
+_STOCK_CODES = 256
+_MIN_LIFT = 10.0
+_MIN_EVIDENCE = 7.0
 _PASSAGE_WORDS = 5
 
 _FOLDS = 5
@@ -59,12 +58,10 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def flag_windows(self, texts: Sequence[bytes], savings: np.ndarray) -> tuple[np.ndarray, ...]:
+    def flag_windows(self, texts: pa.Array, savings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each text its number of windows, and how many reach each of the savings."""
-        windows = [_windows(_normalised(text)) for text in texts]
-        n_windows = np.fromiter(map(len, windows), np.int64, len(windows))
-        flat = [window for of_text in windows for window in of_text]
-        saved = _compressed_sizes(flat, self.ordinary) - _compressed_sizes(flat, self.toxic)
+        windows, n_windows = _windows(_words(texts))
+        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
         bounds = offsets(n_windows)
         return n_windows, np.stack([np.diff(offsets(saved >= s)[bounds]) for s in savings], axis=1)
 
@@ -81,7 +78,7 @@ class ToxicityModel:
 def train_toxicity(
     examples: DataFrame,
     max_examples: int = 10_000,
-    max_sample_bytes: int = 3_000_000,
+    max_sample_bytes: int = 4_000_000,
     dictionary_bytes: int = 65_536,
 ) -> ToxicityModel:
     """Learn from rows with a `text` and a `label` that is 1 for toxic and 0 for ordinary.
@@ -91,17 +88,17 @@ def train_toxicity(
             made from. Calibration reads every example.
         dictionary_bytes: bounds what each dictionary holds of its own class.
     """
-    examples = examples.select("text", "label")
-    examples = examples.withColumn("fold", F.pmod(F.xxhash64(utf8()), _FOLDS))
+    fold = F.pmod(F.xxhash64(utf8()), _FOLDS).alias("fold")
 
     def sample_of(label: int) -> pa.Table:
         of_class = examples.where(F.col("label") == label)
         sample, _ = bounded_sample(of_class, max_examples, max_sample_bytes)
-        return sample.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)).toArrow()
+        return sample.select("draw", "text", fold).toArrow().sort_by("draw")
 
     samples = run_together(examples.sparkSession, [lambda: sample_of(1), lambda: sample_of(0)])
-    trainer = _Trainer(*(_Sample(sample.sort_by("draw")) for sample in samples), dictionary_bytes)
-    min_saving, curve = _calibrate(examples, [trainer.without(fold) for fold in range(_FOLDS)])
+    trainer = _Trainer(*samples, dictionary_bytes // _CODE.itemsize)
+    by_fold = [trainer.without(number) for number in range(_FOLDS)]
+    min_saving, curve = _calibrate(examples.select("text", "label", fold), by_fold)
     return ToxicityModel(trainer.without(None), min_saving, curve)
 
 
@@ -109,12 +106,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `n_windows`, `n_flagged` and the probability of being toxic as `score`."""
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        savings = np.array([model.min_saving])
-        n_windows, flagged = model.dictionaries.flag_windows(as_bytes(texts), savings)
+        n_windows, flagged = model.dictionaries.flag_windows(texts, np.array([model.min_saving]))
         terms = _curve_terms(np.log1p(flagged[:, 0]), np.log1p(np.maximum(n_windows, 1)))
         return [n_windows, flagged[:, 0], sigmoid((terms * model.curve).sum(axis=1))]
 
-    return with_fields(docs, per_text(score, "n_windows long, n_flagged long, score double")("text"))
+    fields = "n_windows long, n_flagged long, score double"
+    return with_fields(docs, per_text(score, fields)("text"))
 
 
 def filter_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -123,26 +120,39 @@ def filter_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     return scored.where(F.col("score") < threshold).select("doc.*")
 
 
-def _normalised(text: bytes) -> bytes:
-    """Lower-case words with one space around each, so that case and punctuation hide nothing."""
-    words = text.decode(errors="replace").lower().encode().translate(LETTERS_AND_DIGITS).split()
-    return b" ".join([b"", *words, b""]) if words else b""
+def _words(texts: pa.Array) -> Words:
+    lowered = [text.decode(errors="replace").lower().encode() for text in as_bytes(texts)]
+    return Words.of(pa.array(lowered, pa.large_binary()), LETTERS_AND_DIGITS)
 
 
-def _windows(text: bytes) -> list[bytes]:
-    """Windows that overlap just enough for every fragment to lie whole in one of them."""
-    width = _WINDOW_STRIDE + _FRAGMENT - 1
-    return [text[start : start + width] + _TAIL for start in range(0, len(text), _WINDOW_STRIDE)]
+def _respelled(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words in turn, and how many each has: two if it is longer than a stem."""
+    stems = pc.binary_slice(words.vocabulary, 0, _STEM_BYTES).dictionary_encode()
+    stem_codes = hashed(stems.dictionary, seed=1)[stems.indices.to_numpy()]
+    codes = np.stack([hashed(words.vocabulary), stem_codes], axis=1).astype(_CODE).ravel()
+    n_codes = (1 + (pc.binary_length(words.vocabulary).to_numpy() > _STEM_BYTES))[words.ids]
+    return codes[ranges(2 * words.ids, n_codes)], n_codes
+
+
+def _windows(words: Words) -> tuple[list[bytes], np.ndarray]:
+    """The respelled windows of all texts in turn, and how many each text has."""
+    codes, n_codes = _respelled(words)
+    n_windows = -(-words.counts // _WINDOW_WORDS)
+    steps = _WINDOW_WORDS * ranges(np.zeros_like(n_windows), n_windows)
+    first_words = np.repeat(offsets(words.counts)[:-1], n_windows) + steps
+    bounds = _CODE.itemsize * offsets(n_codes)[np.append(first_words, len(n_codes))]
+    text = codes.tobytes()
+    return [text[start:end] + _TAIL for start, end in pairwise(bounds.tolist())], n_windows
 
 
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
-        min_match=_FRAGMENT,
+        min_match=6,
         window_log=14,
         hash_log=15,
         chain_log=15,
-        search_log=4,
+        search_log=3,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -150,90 +160,66 @@ def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-class _Sample:
-    """The sampled texts of one class as one string, with the fragment that starts at each byte.
-
-    A passage is kept only where it first occurs. Otherwise a text with many near copies would make
-    all of its words look typical of its class.
-    """
-
-    def __init__(self, rows: pa.Table) -> None:
-        normalised = pa.array(map(_normalised, rows["text"].to_pylist()), pa.binary())
-        words = Words.of(normalised, AS_WRITTEN)
-        firsts, passages = words.ngrams(words.hashes(), _PASSAGE_WORDS)
-        is_new = ~words.covered(firsts[pd.Index(passages).duplicated()], _PASSAGE_WORDS)
-        kept = words.vocabulary.to_numpy(zero_copy_only=False)[words.ids[is_new]]
-        bounds = pairwise(offsets(words.count_by_text(is_new)))
-        texts = [b" ".join([b"", *kept[first:end], _GAP * _FRAGMENT]) for first, end in bounds]
-        self.text = b"".join(texts)
-        self.starts = offsets([len(text) for text in texts])
-        self.folds = rows["fold"].to_pylist()
-        eights = np.ndarray(len(self.text), "<i8", self.text + bytes(8), strides=1)
-        self.fragments = eights & ((1 << 8 * _FRAGMENT) - 1)
-
-    def texts_holding(self, fragments: pd.Index) -> np.ndarray:
-        """For each fold and fragment, in how many texts it occurs."""
-        places = fragments.get_indexer(self.fragments)
-        counts = np.zeros((_FOLDS, len(fragments)), np.int32)
-        for fold, (start, end) in zip(self.folds, pairwise(self.starts)):
-            counts[fold, places[start : max(start, end - 2 * _FRAGMENT + 1)]] += 1
-        return counts
-
-    def cover(self, fragments: pd.Index, max_bytes: int) -> bytes:
-        """Stretches of the text that consist of these fragments only, the most frequent first."""
-        is_chosen = fragments.get_indexer(self.fragments) >= 0
-        edges = np.flatnonzero(np.diff(is_chosen, prepend=False, append=False)).reshape(-1, 2)
-        stretches = Counter(self.text[first : end + _FRAGMENT - 1] for first, end in edges.tolist())
-        content, held = bytearray(), set()
-        for stretch, _ in stretches.most_common():
-            inside = {stretch[at : at + _FRAGMENT] for at in range(len(stretch) - _FRAGMENT + 1)}
-            if not inside <= held and len(content) + len(stretch) < max_bytes:
-                content += stretch + _GAP
-                held |= inside
-        return bytes(content)
-
-
 class _Trainer:
-    """Counts fragments once, and makes dictionaries from any selection of the folds."""
+    """Counts each code's texts and uses, and makes dictionaries from a choice of the folds."""
 
-    def __init__(self, toxic: _Sample, ordinary: _Sample, max_bytes: int) -> None:
-        self.samples, self.max_bytes = (toxic, ordinary), max_bytes
-        seen = np.concatenate([toxic.fragments, ordinary.fragments])
-        seen.sort()
-        self.fragments = pd.Index(seen[run_starts(seen)])
-        self.counts = [sample.texts_holding(self.fragments) for sample in self.samples]
+    def __init__(self, toxic: pa.Table, ordinary: pa.Table, max_codes: int) -> None:
+        seen = [_codes_by_text(sample) for sample in (toxic, ordinary)]
+        self.codes, self.max_codes = np.unique(np.concatenate([s["code"] for s in seen])), max_codes
+        self.counts = np.zeros((2, 2, _FOLDS, len(self.codes)), np.int32)
+        for (n_texts, n_uses), sample in zip(self.counts, seen):
+            places = sample["fold"], np.searchsorted(self.codes, sample["code"])
+            np.add.at(n_texts, places, sample["is_first"])
+            np.add.at(n_uses, places, 1)
 
     def without(self, fold: int | None) -> Dictionaries:
-        toxic, ordinary = (counts[np.arange(_FOLDS) != fold].sum(axis=0) for counts in self.counts)
-        typical = _is_typical(toxic, ordinary), _is_typical(ordinary, toxic)
-        shared = np.where(typical[0] | typical[1], 0, np.minimum(toxic, ordinary))
-        frequent = np.argsort(-shared, kind="stable")[: min(_STOCK_FRAGMENTS, (shared > 0).sum())]
-        stock = self.samples[1].cover(self.fragments[frequent], self.max_bytes) + _GAP * 8
-        own = (s.cover(self.fragments[t], self.max_bytes) for s, t in zip(self.samples, typical))
-        return Dictionaries(*(_GAP + content + stock for content in own))
+        toxic, ordinary = self.counts[:, :, np.arange(_FOLDS) != fold].sum(axis=2)
+        typical = _evidence(toxic, ordinary), _evidence(ordinary, toxic)
+        shared = np.where(sum(typical) > 0, 0, np.minimum(toxic[0], ordinary[0]))
+        stock = self._best(shared, _STOCK_CODES)
+        return Dictionaries(*(self._best(own, self.max_codes) + stock + _TAIL for own in typical))
+
+    def _best(self, merit: np.ndarray, n_codes: int) -> bytes:
+        """The codes of most merit, the best last, where a match is cheapest."""
+        best = np.argsort(merit, kind="stable")[-n_codes:]
+        return self.codes[best[merit[best] > 0]].astype(_CODE).tobytes()
 
 
-def _is_typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which fragments are far more frequent in one class, by more than chance (a G-test)."""
+def _codes_by_text(sample: pa.Table) -> pd.DataFrame:
+    """For each use of a `code`: its text's `fold`, and whether it `is_first` in that text.
+
+    A passage counts only where it first occurs. Otherwise a text with many near copies would make
+    all of its words look typical of its class.
+    """
+    words = _words(sample["text"].combine_chunks())
+    firsts, passages = words.ngrams(words.hashes(), _PASSAGE_WORDS)
+    is_new = ~words.covered(firsts[pd.Index(passages).duplicated()], _PASSAGE_WORDS)
+    codes, n_codes = _respelled(words)
+    rows = pd.DataFrame({"code": codes, "text": np.repeat(words.owners, n_codes)})
+    rows = rows[np.repeat(is_new, n_codes)]
+    return rows.assign(is_first=~rows.duplicated(), fold=sample["fold"].to_numpy()[rows["text"]])
+
+
+def _evidence(of_own: np.ndarray, of_other: np.ndarray) -> np.ndarray:
+    """For codes that one class uses far more, and in too many texts for chance, the log odds."""
+    (own, own_uses), (other, other_uses) = of_own, of_other
     share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
-    is_typical = (own > 2) & (own * (1 - share) >= _MIN_LIFT * other * share)
-    own, other = own[is_typical], other[is_typical]
-    evidence = own * np.log(own / (share * (own + other)))
-    evidence += other * np.log(np.maximum(other, 1) / ((1 - share) * (own + other)))
-    is_typical[is_typical] = evidence >= _MIN_EVIDENCE
-    return is_typical
+    both = np.maximum(own + other, 1)
+    evidence = own * np.log(np.maximum(own, 1) / (share * both))
+    evidence += other * np.log(np.maximum(other, 1) / ((1 - share) * both))
+    is_lifted = (own > 2) & (own_uses * (1 - share) >= _MIN_LIFT * other_uses * share)
+    return np.where(is_lifted & (evidence >= _MIN_EVIDENCE), evidence, 0)
 
 
 def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> tuple[int, tuple[float, ...]]:
-    """The saving, and the curve for it, that explain the labels best."""
+    """The saving, and the curve for it, that explain the labels best. Copies count once."""
 
     def flag(texts: pa.Array, folds: pa.Array) -> list:
         n_windows = np.zeros(len(texts), np.int64)
         flagged = np.zeros((len(texts), len(_SAVINGS)), np.int64)
         for fold, dictionaries in enumerate(by_fold):
             rows = np.flatnonzero(folds.to_numpy() == fold)
-            found = dictionaries.flag_windows(as_bytes(texts.take(rows)), _SAVINGS)
-            n_windows[rows], flagged[rows] = found
+            n_windows[rows], flagged[rows] = dictionaries.flag_windows(texts.take(rows), _SAVINGS)
         return [np.maximum(n_windows, 1), flagged.tolist()]
 
     flags = per_text(flag, "n_windows long, flagged array<long>")("text", "fold")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -65,9 +66,8 @@ class Words:
         return cls(encoded.dictionary, ids, owners, starts - origins, ends - origins, counts)
 
     def hashes(self) -> np.ndarray:
-        """For each word a 64-bit hash that is the same in every process."""
-        distinct = map(xxh3_64_intdigest, as_bytes(self.vocabulary))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.ids]
+        """For each word its hash."""
+        return hashed(self.vocabulary)[self.ids]
 
     def ngrams(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of `n` words within one text: the place of its first word, and its hash."""
@@ -95,6 +95,12 @@ class Words:
         return (np.diff(self.ids, prepend=-1) == 0) & (np.diff(self.owners, prepend=-1) == 0)
 
 
+def hashed(values: pa.Array, seed: int = 0) -> np.ndarray:
+    """For each binary value a 64-bit hash that is the same in every process."""
+    hashes = map(xxh3_64_intdigest, as_bytes(values), repeat(seed))
+    return np.fromiter(hashes, np.uint64, len(values))
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
