@@ -21,20 +21,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import as_bytes, per_text, pieces, spare_name, utf8, with_fields
 from snapledger.llm.components import followers, stars
 from snapledger.llm.joins import attach
-from snapledger.llm.partenum import ShingleSets, signatures, similar_sets
+from snapledger.llm.partenum import ShingleSets, signatures, similar_sets, spare_signatures
 from snapledger.llm.words import run_starts, scrambled
 from snapledger.session import shuffle_partitions
 from snapledger.sources.scratch import materialize
@@ -48,7 +48,8 @@ _SIGNATURES_PER_PARCELLING = 1 << 19
 _BUCKETS_PER_PARTITION = 4
 _SHINGLES_PER_SET = 512
 
-_PARCEL = "bucket long, has_pivots boolean, keys array<long>, ids array<long>"
+# What the 32-bit keys in a bucket are. Keys that collide only add candidates.
+_SIGNATURE, _PIVOT, _SPARE = _KINDS = range(3)
 
 
 @dataclass(frozen=True)
@@ -107,15 +108,18 @@ class JaccardJoin:
 
     def _followers(self, docs: DataFrame) -> DataFrame:
         copies, members, sets = self._candidates(docs)
-        sizes = members.groupBy("pivot").agg(self._n_tiles(F.lit(True)).alias("n_tiles"))
-        large = materialize(sizes.where("n_tiles > 1"))
-        links = copies.union(self._check(_ring_of_tiles(members, large), sets))
+        n_tiles = F.when(F.count("*") > 1, self._n_tiles(F.lit(True))).alias("n_tiles")
+        sizes = materialize(members.groupBy("pivot").agg(n_tiles).dropna())
+        links = copies.union(self._check(_ring_of_tiles(members, sizes), sets))
         found = followers(materialize(links.drop("similarity")))
+        large = sizes.where("n_tiles > 1")
         if large.isEmpty():
             return found
         unfinished = attach(members, large.select("pivot"), F.col("pivot"), "left_semi")
-        tiles = self._all_tile_pairs(_mark_largest_components(unfinished, found))
-        return followers(materialize(found.union(self._check(tiles, sets).drop("similarity"))))
+        marked = _mark_largest_components(unfinished, found)
+        needed = attach(sets, marked.select("doc_id").distinct(), F.col("doc_id"), "left_semi")
+        more = self._check(self._all_tile_pairs(marked), needed)
+        return followers(materialize(found.union(more.drop("similarity"))))
 
     def _candidates(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The links among equal sets, the groups of the distinct sets, and those sets."""
@@ -176,17 +180,18 @@ class JaccardJoin:
                 yield pa.record_batch(links, ["doc_id", "other_id", "similarity"])
 
         filled = tiles.join(sets, ["doc_id", "digest"]).repartition("block")
-        blocks = filled.sortWithinPartitions("block", "digest").select("block", "doc_id", "shingles")
+        in_order = filled.sortWithinPartitions("block", "digest")
+        blocks = in_order.select("block", "doc_id", "shingles")
         links = blocks.mapInArrow(check_blocks, "doc_id long, other_id long, similarity double")
         return links.where("doc_id != other_id")
 
 
-def _ring_of_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+def _ring_of_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """A `block` per tile. Some members also visit the next tile, so that components can meet."""
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    n_tiles = F.col("n_tiles")
     own = F.pmod(F.xxhash64("digest"), n_tiles)
     visited = F.when(F.pmod(F.hash("digest"), 8) == 0, (own + 1) % n_tiles).otherwise(own)
-    tiled = attach(members, large, F.col("pivot"))
+    tiled = attach(members, sizes, F.col("pivot"), "inner")
     tiled = tiled.withColumn("tile", F.explode(F.array_distinct(F.array(own, visited))))
     return tiled.select("doc_id", "digest", F.concat_ws(":", "pivot", "tile").alias("block"))
 
@@ -202,11 +207,11 @@ def _mark_largest_components(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _signature_groups(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    """`pivot` and `doc_id`, such that any two documents that share a signature share a pivot.
+    """`pivot` and `doc_id`, such that any two similar documents share a pivot.
 
     Rare signatures are shuffled, many to a row, and get their smallest holder as the pivot. One of
-    common shingles only might overfill a task. It is not shuffled, and takes the pivot that the
-    sample gave its rarest shingle.
+    common shingles only might overfill a task, and takes instead the pivot that the sample gave its
+    rarest shingle. Each document then spends its spare signatures on leaving its weakest groups.
     """
     texts = docs.select("doc_id", utf8().alias("text"))
     common, n_shingles = _common_shingles(texts, n_words)
@@ -217,20 +222,29 @@ def _signature_groups(docs: DataFrame, n_words: int, threshold: Fraction) -> Dat
 
     def sign(batch: pa.RecordBatch) -> list[np.ndarray]:
         shingles, pivots = common.value
-        sets = ShingleSets.of(batch["text"], n_words)
+        sets, ids = ShingleSets.of(batch["text"], n_words), batch["doc_id"].to_numpy()
         commonness = shingles.get_indexer(sets.members.view(np.int64)) + 1
         owners, hashes, rarest = signatures(sets, commonness, len(shingles) + 1, threshold)
-        keys = np.where(rarest > 0, pivots[rarest], hashes.view(np.int64))
-        return [rarest > 0, keys, batch["doc_id"].to_numpy()[owners]]
+        is_rare, by_document = rarest == 0, scrambled(ids)
+        kinds = np.append(np.where(is_rare, _SIGNATURE, _PIVOT), np.full(len(ids), _SPARE))
+        draws = np.append(np.where(is_rare, hashes, by_document[owners]), by_document)
+        buckets = (draws >> np.uint64(32)).astype(np.int64) % n_buckets * len(_KINDS) + kinds
+        keys = np.where(is_rare, hashes.view(np.int64), pivots[rarest])
+        keys = np.append(keys, spare_signatures(sets.sizes, threshold)).astype(np.int32)
+        return [buckets, keys, np.append(ids[owners], ids)]
 
     def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = (sign(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
-        for has_pivot, keys, ids in _gathered(signed, _SIGNATURES_PER_PARCELLING):
-            yield _parcels(keys[~has_pivot], ids[~has_pivot], False, n_buckets)
-            yield _parcels(*_distinct_pairs(keys[has_pivot], ids[has_pivot]), True, n_buckets)
+        return starmap(_parcels, _gathered(signed, _SIGNATURES_PER_PARCELLING))
 
-    buckets = texts.mapInArrow(sign_all, _PARCEL).groupBy("bucket", "has_pivots")
-    return buckets.applyInArrow(_groups_in_bucket, "pivot long, doc_id long").distinct()
+    parcels = texts.mapInArrow(sign_all, "bucket long, keys array<int>, ids array<long>")
+    tallies = parcels.groupBy("bucket").applyInArrow(_tally, "pivot long, doc_id long, n long")
+    ties = tallies.groupBy("doc_id", "pivot").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+    own = Window.partitionBy("doc_id")
+    spare = F.min(F.when(F.isnull("pivot"), F.col("least"))).over(own)
+    spent = F.sum(F.when(~F.isnull("pivot"), F.col("n"))).over(own.orderBy("n", "pivot"))
+    stays = ties.withColumn("stays", spent > spare).where("stays AND pivot IS NOT NULL")
+    return stays.select("pivot", "doc_id")
 
 
 def _common_shingles(texts: DataFrame, n_words: int) -> tuple[Broadcast, int]:
@@ -256,33 +270,30 @@ def _common_shingles(texts: DataFrame, n_words: int) -> tuple[Broadcast, int]:
     return texts.sparkSession.sparkContext.broadcast(table), (n_bytes or 0) // 6
 
 
-def _parcels(keys: np.ndarray, ids: np.ndarray, has_pivots: bool, n_buckets: int) -> pa.RecordBatch:
-    """A row per bucket. Pairs that already have their pivot are spread evenly, by document."""
-    buckets = scrambled(ids if has_pivots else keys) % np.uint64(n_buckets)
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    buckets = buckets[order].astype(np.int64)
-    firsts = np.flatnonzero(run_starts(buckets))
+def _parcels(buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """A row per bucket, with the lists of its keys and of their documents."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    firsts = np.flatnonzero(run_starts(buckets[order]))
     bounds = pa.array(np.append(firsts, len(order)), pa.int32())
     lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in (keys, ids)]
-    columns = [buckets[firsts], np.full(len(firsts), has_pivots), *lists]
-    return pa.record_batch(columns, ["bucket", "has_pivots", "keys", "ids"])
+    return pa.record_batch([buckets[order[firsts]], *lists], ["bucket", "keys", "ids"])
 
 
-def _groups_in_bucket(parcels: pa.Table) -> pa.Table:
+def _tally(parcels: pa.Table) -> pa.Table:
+    """How many signatures tie each document to each pivot; without a pivot, how many are spare."""
     keys, ids = (parcels[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids"))
-    if not parcels["has_pivots"][0].as_py():
+    kind, names = parcels["bucket"][0].as_py() % len(_KINDS), ["pivot", "doc_id", "n"]
+    if kind == _SPARE:
+        return pa.table([pa.nulls(len(ids), pa.int64()), ids, keys.astype(np.int64)], names)
+    if kind == _SIGNATURE:
         order = np.argsort(keys)
         ids, is_first = ids[order], run_starts(keys[order])
-        pivots = np.minimum.reduceat(ids, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
-        follows = ids != pivots
-        keys, ids = np.tile(pivots[follows], 2), np.concatenate([ids[follows], pivots[follows]])
-    return pa.table(list(_distinct_pairs(keys, ids)), ["pivot", "doc_id"])
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort([right, left])
-    chosen = order[run_starts(left[order]) | run_starts(right[order])]
-    return left[chosen], right[chosen]
+        firsts, runs = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        smallest, largest = np.minimum.reduceat(ids, firsts), np.maximum.reduceat(ids, firsts)
+        is_shared = (smallest < largest)[runs]
+        keys, ids = smallest[runs[is_shared]], ids[is_shared]
+    ties = pa.table([keys.astype(np.int64), ids], names[:2]).group_by(names[:2], use_threads=False)
+    return ties.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
 
 
 def _gathered(parts: Iterator[list[np.ndarray]], n_rows: int) -> Iterator[list[np.ndarray]]:

@@ -10,7 +10,8 @@ pair is found in the band of its larger set.
 Signatures that are empty, or hold only boilerplate, would bring unrelated sets together. Each band
 therefore has more partitions than it needs, and a set puts its signatures in order, rarest content
 first, and keeps only as many as its allowed differences could not all spoil. The order is the same
-for all sets, so both sets of a similar pair keep the first signature that they share.
+for all sets, so both sets of a similar pair keep the first signature that they share. Each keeps
+a margin beyond that, and so the next ones too, which tells the pair from sets that meet by chance.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from snapledger.llm.words import LOWER_CASE, Words, offsets, ranges, run_starts,
 _CELLS = 3
 _SUBSETS = tuple(combinations(range(_CELLS), _CELLS - 1))
 
-# With this surplus, a set of which two fifths are its own needs no boilerplate signature.
+# With this surplus, a set of which half is its own needs no boilerplate signature.
 _SURPLUS_FACTOR = 1.75
 _SURPLUS_PARTITIONS = 16
+_TELLING_SHINGLES = 3
+_MARGIN = 0.2
 
 _MATRIX_CELLS = 1 << 21
 
@@ -76,38 +79,54 @@ def signatures(
     """For each signature kept: the number of its set, its hash, and how common it is.
 
     Args:
-        commonness: a number for each member that depends on nothing but the shingle. A signature
-            is as common as its rarest shingle. Any such numbers give complete candidates.
+        commonness: for each member a number that depends on nothing but the shingle, and is 0 if it
+            is rare. A signature is as common as its rarest shingle. Any such numbers lose no pair.
         of_nothing: the commonness of an empty signature, above all others.
     """
     owners, bands, differences = _banded(sets.sizes, threshold)
-    per_member = _SURPLUS_FACTOR * float((1 - threshold) / (1 + threshold))
-    n_cells = _CELLS * ((per_member * 2.0**bands).astype(np.int64) + _SURPLUS_PARTITIONS)
+    needed = _SURPLUS_FACTOR * _differences_per_member(threshold) / 2 * 2.0**bands
+    n_cells = _CELLS * (needed.astype(np.int64) + _SURPLUS_PARTITIONS)
     bounds, sizes = offsets(n_cells), sets.sizes[owners]
 
     chosen = ranges(offsets(sets.sizes)[owners], sizes)
-    members = sets.members[chosen]
+    members, commonness = sets.members[chosen], commonness[chosen]
     cells = (members % np.repeat(n_cells, sizes).astype(np.uint64)).astype(np.int64)
     cells += np.repeat(bounds[:-1], sizes)
     contents, rarest = np.zeros(bounds[-1], np.uint64), np.full(bounds[-1], of_nothing)
     np.add.at(contents, cells, members)
-    np.minimum.at(rarest, cells, commonness[chosen])
+    np.minimum.at(rarest, cells, commonness)
     contents, rarest = _over_subsets(np.add, contents), _over_subsets(np.minimum, rarest)
+    n_rare = _over_subsets(np.add, np.bincount(cells[commonness == 0], minlength=bounds[-1]))
+    ranks = rarest + np.maximum(_TELLING_SHINGLES - n_rare, 0)
 
     # Spoiling the first of a partition's signatures takes one difference, and the last another.
-    cost, partitions = np.zeros(rarest.shape, np.int64), np.arange(len(rarest))
-    cost[partitions, rarest.argmin(axis=1)] = 1
-    cost[partitions, _CELLS - 1 - rarest[:, ::-1].argmax(axis=1)] = 1
+    cost, partitions = np.zeros(ranks.shape, np.int64), np.arange(len(ranks))
+    cost[partitions, ranks.argmin(axis=1)] = 1
+    cost[partitions, _CELLS - 1 - ranks[:, ::-1].argmax(axis=1)] = 1
     signing = np.repeat(np.arange(len(owners)), n_cells)
-    order = np.argsort(signing * (of_nothing + 1) + rarest.ravel(), kind="stable")
+    order = np.argsort(signing * (ranks.max(initial=0) + 1) + ranks.ravel(), kind="stable")
     spent = offsets(cost.ravel()[order])
-    kept = order[spent[:-1] <= np.repeat(spent[bounds[:-1]] + differences, n_cells)]
+    limits = spent[bounds[:-1]] + differences + _margin(sizes, threshold)
+    kept = order[spent[:-1] <= np.repeat(limits, n_cells)]
 
     signing = signing[kept]
     places = (bands[signing] << 48) + kept - bounds[signing]
     return owners[signing], contents.ravel()[kept] + scrambled(places), rarest.ravel()[kept]
 
 
+def spare_signatures(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many of its kept signatures each set may ignore, and still meet every similar set."""
+    return _margin(sizes * threshold.numerator // threshold.denominator, threshold) // 2
+
+
+def _margin(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return (_MARGIN * _differences_per_member(threshold) * sizes).astype(np.int64)
+
+
+def _differences_per_member(threshold: Fraction) -> float:
+    return float(2 * (1 - threshold) / (1 + threshold))
+
+
 def _banded(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each set with each band up to that of its largest partner, and the differences allowed.
 
@@ -137,7 +156,7 @@ def similar_sets(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, ..
     is_first = run_starts(members)
     is_shared = ~(is_first & np.append(is_first[1:], True))
     n_shared = np.bincount(owners[is_shared], minlength=len(sets.sizes))
-    is_hopeful = n_shared * below >= sets.sizes * above
+    is_hopeful = n_shared * below >= np.maximum(sets.sizes, 1) * above
     is_needed = is_shared & is_hopeful[owners]
     hopeful = np.flatnonzero(is_hopeful)
     rows = (np.cumsum(is_hopeful) - 1)[owners[is_needed]]
