@@ -156,18 +156,24 @@ def _slack_needed(rungs: Mapping[str, int]) -> Column:
 
 
 def _propose(examples: DataFrame, measures: list[str]) -> dict[str, int]:
-    """For each measure the middle of the rungs that err least, if they beat rejecting nothing."""
+    """For each measure the middle of the rungs that gain most, if they beat rejecting nothing.
+
+    The gain is the share of junk that is rejected, less twice the share of good documents.
+    """
     placed = F.posexplode(F.array(*map(_rung, measures))).alias("rule", "rung")
-    gain = F.sum(1 - 2 * F.col("label")).alias("gain")
-    histogram = examples.select("label", placed).groupBy("rule", "rung").agg(gain).collect()
+    cells = examples.select("label", placed).groupBy("rule", "label", "rung").count().collect()
+    n_rungs = max((cell.rung for cell in cells), default=0) - _LOWEST_RUNG + 1
+    histogram = np.zeros((len(measures), 2, n_rungs), np.int64)
+    for rule, label, rung, count in cells:
+        histogram[rule, label, rung - _LOWEST_RUNG] = count
+    totals = histogram.sum(axis=2, keepdims=True)
+    rejected = (totals - histogram.cumsum(axis=2)) / np.maximum(totals, 1)
     rungs = {}
-    for number, measure in enumerate(measures):
-        gains = {row.rung: row.gain for row in histogram if row.rule == number}
-        ladder = np.arange(_LOWEST_RUNG, max(gains, default=_LOWEST_RUNG) + 1)
-        above = np.array([sum(g for rung, g in gains.items() if rung > cut) for cut in ladder])
-        if above.max() > 0:
-            best = ladder[above == above.max()]
-            rungs[measure] = int(best[len(best) // 2])
+    for measure, (of_junk, of_good) in zip(measures, rejected):
+        gains = of_junk - 2 * of_good
+        if gains.max() > 0:
+            best = np.flatnonzero(gains == gains.max())
+            rungs[measure] = _LOWEST_RUNG + int(best[len(best) // 2])
     return rungs
 
 
