@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import as_bytes, per_text, spare_name, unpacked, utf8
@@ -26,7 +26,7 @@ from snapledger.sources.scratch import materialize
 
 _FINDINGS = (
     "n_words long, n_hit long, longest_match long, spans array<array<long>>, "
-    "item_ids array<string>, remainder string"
+    "item_ids array<string>, remainder string, rejoined boolean"
 )
 _UNKNOWN = -1
 
@@ -41,13 +41,13 @@ class Limits:
         match_words: a match of this many words is contamination.
         item_coverage: so is a shorter one that covers this share of its item.
         document_coverage: a document goes altogether when more than this share of it is hit.
-        block_bytes: the item text in one automaton, which takes about 60 times that in memory.
+        block_bytes: the item text in one automaton, which takes about 100 times that in memory.
     """
 
     match_words: int = 10
     item_coverage: float = 1.0
     document_coverage: float = 0.5
-    block_bytes: int = 2_000_000
+    block_bytes: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.match_words < 1 or not 0 < self.item_coverage <= 1:
@@ -59,12 +59,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limit
 
     - `n_words`, and `n_hit` of them in matches that reach a limit;
     - `longest_match`: the words in the longest of those matches, or 0;
-    - `spans`: the runs of hit words, each as the numbers of its first word and of the next after it;
+    - `spans`: the runs of hit words, each as a half-open range of word numbers;
     - `item_ids`: the items matched, as sorted strings;
-    - `remainder`: the text with a line break for each span, or null if nothing was hit.
+    - `remainder`: the text with a line break for each span, or null if nothing was hit;
+    - `rejoined`: whether that brings together words which make a new match.
     """
     name = spare_name(docs, "findings")
-    return unpacked(_scanned(docs, F.col("text"), name, items, limits), name)
+    return unpacked(_with_findings(docs, name, items, limits), name)
 
 
 def decontaminate(
@@ -75,36 +76,40 @@ def decontaminate(
     A document is dropped if it is hit beyond `document_coverage`, or if cutting brings together
     words that match again. Where a text is cut, any `length_column` is set to its new length.
     """
-    first, second = spare_name(docs, "findings"), spare_name(docs, "second_findings")
-    found = F.col(first)
-    cut = _scanned(docs, F.col("text"), first, items, limits)
-    cut = cut.where(found["n_hit"] <= limits.document_coverage * found["n_words"])
-    clean = _scanned(cut, found["remainder"], second, items, limits).where(f"{second}.n_hit = 0")
+    name = spare_name(docs, "findings")
+    found = F.col(name)
+    is_mostly_clean = found["n_hit"] <= limits.document_coverage * found["n_words"]
+    kept = _with_findings(docs, name, items, limits).where(is_mostly_clean & ~found["rejoined"])
     changes = {"text": F.coalesce(found["remainder"], "text")}
     if length_column:
         changes[length_column] = F.coalesce(F.length(found["remainder"]), length_column)
-    return clean.withColumns(changes).drop(first, second)
+    return kept.withColumns(changes).drop(name)
 
 
-def _scanned(
-    rows: DataFrame, text: Column, name: str, items: DataFrame, limits: Limits
-) -> DataFrame:
-    """The rows with their findings in a struct, to which each block of items adds its own."""
-    rows = rows.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for number, block in enumerate(_blocks(items, limits.block_bytes)):
-        scan = per_text(_Benchmark(block, limits).scan, _FINDINGS)
-        rows = (materialize(rows) if number else rows).withColumn(name, scan(text, F.col(name)))
+def _with_findings(docs: DataFrame, name: str, items: DataFrame, limits: Limits) -> DataFrame:
+    """The documents with their findings in a struct, to which each block of items adds its own.
+
+    Several blocks are gone through twice, so that each of them also sees the final remainder.
+    """
+    items = items.select(F.col("item_id").cast("string"), utf8().alias("text"))
+    n_parts = (items.select(F.sum(F.length("text"))).first()[0] or 0) // limits.block_bytes + 1
+    rounds = (_blocks(items.repartition(n_parts), limits) for _ in range(min(n_parts, 2)))
+    rows, found = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>")), F.col(name)
+    for round_no, blocks in enumerate(rounds):
+        rows = rows.withColumn(name, found.withField("rejoined", F.lit(False)))
+        for block_no, block in enumerate(blocks):
+            scan = per_text(_Benchmark(block, limits).scan, _FINDINGS)
+            rows = materialize(rows) if round_no or block_no else rows
+            rows = rows.withColumn(name, scan("text", found))
     return rows
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Item]]:
+def _blocks(items: DataFrame, limits: Limits) -> Iterator[list[Item]]:
     """The items in one or more lists, each within the bound unless a single item exceeds it."""
     block: list[Item] = []
     n_bytes = 0
-    rows = items.select(F.col("item_id").cast("string"), utf8().alias("text"))
-    total = rows.select(F.sum(F.length("text"))).first()[0] or 0
-    for item_id, text in rows.repartition(total // block_bytes + 1).toLocalIterator():
-        if block and n_bytes + len(text) > block_bytes:
+    for item_id, text in items.toLocalIterator():
+        if block and n_bytes + len(text) > limits.block_bytes:
             yield block
             block, n_bytes = [], 0
         block.append((item_id, bytes(text)))
@@ -119,6 +124,12 @@ class _Hits:
     longest_match: int = 0
     spans: list[list[int]] = field(default_factory=list)
     item_ids: set[str] = field(default_factory=set)
+    rejoined: bool = False
+    remainder: str | None = None
+
+    @classmethod
+    def resumed(cls, row: dict) -> _Hits:
+        return cls(row["longest_match"], row["spans"], set(row["item_ids"]), row["rejoined"])
 
     def merge_spans(self) -> None:
         merged: list[list[int]] = []
@@ -165,29 +176,33 @@ class _Benchmark:
         """The findings for some texts, including those of earlier blocks."""
         words = Words.of(texts, LETTERS_AND_DIGITS)
         firsts = offsets(words.counts)
-        hits = [
-            _Hits(row["longest_match"], row["spans"], set(row["item_ids"])) if row else _Hits()
-            for row in earlier.to_pylist()
-        ]
+        hits = [_Hits.resumed(row) if row else _Hits() for row in earlier.to_pylist()]
         for start, tokens in self._known_runs(words):
             owner = words.owners[start]
             self._stream(tokens, int(start - firsts[owner]), hits[owner])
-        remainders: list[str | None] = [None] * len(texts)
         for owner, found in enumerate(hits):
             if found.spans:
                 found.merge_spans()
                 starts, ends = words.starts[firsts[owner] :], words.ends[firsts[owner] :]
                 cuts = [(starts[first], ends[end - 1]) for first, end in found.spans]
-                remainders[owner] = _without(texts[owner].as_py(), cuts)
+                remainder = _without(texts[owner].as_py(), cuts)
+                found.rejoined |= self._has_match(remainder)
+                found.remainder = remainder.decode(errors="replace")
         return [
             words.counts,
             [sum(end - first for first, end in found.spans) for found in hits],
             [found.longest_match for found in hits],
             [found.spans for found in hits],
             [sorted(found.item_ids - {None}) for found in hits],
-            remainders,
+            [found.remainder for found in hits],
+            [found.rejoined for found in hits],
         ]
 
+    def _has_match(self, text: bytes) -> bool:
+        words, hits = text.translate(LETTERS_AND_DIGITS).split(), _Hits()
+        self._stream([self.tokens.get(word, _UNKNOWN) for word in words], 0, hits)
+        return bool(hits.spans)
+
     def _known_runs(self, words: Words) -> Iterator[tuple[int, list[int]]]:
         """The stretches worth streaming: a word that no item has ends every match."""
         known = [self.tokens.get(word, _UNKNOWN) for word in as_bytes(words.vocabulary)]
@@ -210,7 +225,7 @@ class _Benchmark:
                 marked = self.nearest[self.automaton.links[marked]]
 
 
-def _without(text: bytes, cuts: list[tuple[int, int]]) -> str:
+def _without(text: bytes, cuts: list[tuple[int, int]]) -> bytes:
     starts, ends = zip(*cuts)
     kept = (text[first:end] for first, end in zip([0, *ends], [*starts, len(text)]))
-    return b"\n".join(kept).decode(errors="replace")
+    return b"\n".join(kept)
