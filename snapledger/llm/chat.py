@@ -115,12 +115,13 @@ def format_conversations(
     - `attachments`: the `type`, `ref`, `n_tokens` and `start` of each placeholder, in order;
     - `n_tokens`: those of the roles and texts, of the expanded attachments, and one for each mark.
     """
+    parts = F.array_compact(F.coalesce("parts", F.array()))
     flat = turns.select(
         "conv_id",
         F.expr(f"turn DIV {int(turns_per_segment)}").alias("segment"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        F.transform(F.array_compact(F.coalesce("parts", F.array())), flattener.visit).alias("parts"),
+        F.transform(parts, flattener.visit).alias("parts"),
     )
     texts = F.filter("parts", lambda part: part["type"].isNull())["written"]
     counted = flat.withColumn("n_tokens", count_tokens(F.concat_ws("\n", "role", texts)))
@@ -171,12 +172,13 @@ def _placed(turns: DataFrame) -> DataFrame:
 def _assembled(turns: DataFrame, trained_role: str) -> DataFrame:
     def located(part: Column, place: Column) -> Column:
         before = F.concat_ws("\n", F.slice("parts.written", 1, place), F.lit(""))
-        start = F.col("start") + F.length(before)
-        return F.when(part["type"].isNotNull(), part.withField("start", start).dropFields("written"))
+        started = part.withField("start", F.col("start") + F.length(before))
+        return F.when(part["type"].isNotNull(), started.dropFields("written"))
 
     attachments = F.array_compact(F.transform("parts", located)).alias("attachments")
     span = F.when(F.col("role") == trained_role, F.struct("start", "end")).alias("span")
-    expanded = F.aggregate("parts.n_tokens", F.col("n_tokens") + _MARKS_PER_TURN, lambda a, b: a + b)
+    of_text = F.col("n_tokens") + _MARKS_PER_TURN
+    expanded = F.aggregate("parts.n_tokens", of_text, lambda total, more: total + more)
     segments = turns.groupBy("conv_id", "segment").agg(
         F.sort_array(F.collect_list(F.struct("start", "text", span, attachments))).alias("turns"),
         F.sum(expanded).alias("n_tokens"),

@@ -40,8 +40,9 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     segments = formatted.select("conv_id", "segment", "text", "loss_spans", "n_tokens")
-    order = ["conv_id", F.asc_nulls_last("segment")]
-    return segments.repartition("conv_id").sortWithinPartitions(order).mapInArrow(digest_all, schema)
+    together = segments.repartition("conv_id")
+    in_order = together.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    return in_order.mapInArrow(digest_all, schema)
 
 
 def _digest(conv_id: object, segments: Iterable[dict]) -> dict:

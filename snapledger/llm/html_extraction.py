@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -78,8 +79,8 @@ def learn_weights(
         chance = (content[zone, kind] + prior) / (seen[zone, kind] + _PRIOR_TOKENS)
         return chance if kind in (_WORD, _LINKED_WORD) else -tag_cost * (1 - chance)
 
-    zones = (_INSIDE, _OUTSIDE, _UNMARKED)
-    return ExtractionWeights({(zone, kind): score(zone, kind) for zone in zones for kind in _PRIORS})
+    places = product((_INSIDE, _OUTSIDE, _UNMARKED), _PRIORS)
+    return ExtractionWeights({place: score(*place) for place in places})
 
 
 def extract_main_text(pages: DataFrame, weights: ExtractionWeights) -> DataFrame:

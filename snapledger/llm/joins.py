@@ -34,5 +34,5 @@ def attach(rows: DataFrame, facts: DataFrame, key: Column, how: str = "left") ->
 
 
 def group_key(column: str) -> Column:
-    """A fixed-width stand-in for a source or stratum, under which null is a group like any other."""
+    """A fixed-width stand-in for a source or stratum, under which null is a group too."""
     return F.xxhash64(F.col(column).cast("string"))

@@ -142,7 +142,7 @@ def _expected_uses(words: DataFrame, model: PieceModel) -> np.ndarray:
 
 
 def _sum_frequent_words(terms: DataFrame, n_frequent: int) -> Column:
-    """A text's `n_words`, the sums of the terms of its frequent words, and the `rare` ones' keys."""
+    """A text's `n_words`, the summed terms of its frequent words, and the `rare` ones' keys."""
     top = terms.orderBy(F.desc("n_all"), "key").limit(n_frequent).toArrow()
     # The added zero is what a word that is not found, at place -1, contributes.
     values = [np.append(top[name].to_numpy(), 0) for name in _TERMS]

@@ -19,7 +19,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, by weights learned from the pages that mark their article."""
     pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     extracted = extract_main_text(pages, learn_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def audit_text_conversations(turns: DataFrame, ranks_file: str | Path | None = None) -> DataFrame:

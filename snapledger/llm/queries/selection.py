@@ -24,8 +24,8 @@ from snapledger.sources.scratch import materialize
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of symbols and repeats, and whether the quality rules keep it."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", QUALITY_STRATUM, "text"))
-    measured = materialize(measure_quality(docs).drop("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", QUALITY_STRATUM, "text")
+    measured = materialize(measure_quality(spread(docs)).drop("text"))
     examples = labelled(measured, read_table(spark, data_dir, "labels"), "quality")
     judged = judge_quality(measured, calibrate_cutoffs(examples, QUALITY_STRATUM))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -80,7 +80,7 @@ class Words:
         return firsts, scrambled(combined[firsts] + np.uint64(n))
 
     def covered(self, firsts: np.ndarray, n: int) -> np.ndarray:
-        """For each word, whether it lies in one of the runs of `n` that begin at distinct places."""
+        """For each word, whether it lies in a run of `n` from one of some distinct places."""
         steps = np.zeros(len(self.ids) + 1, np.int32)
         steps[firsts] += 1
         steps[firsts + n] -= 1
