@@ -11,7 +11,6 @@ read whole, other columns are carried along, and no documents give an empty mix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapledger.llm.batches import spread
 from snapledger.llm.decontamination import decontaminate
