@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.batches import as_bytes, per_text, pieces, spare_name, utf8, with_fields
 from snapledger.llm.components import followers, stars
-from snapledger.llm.joins import attach
+from snapledger.llm.joins import attach, most_frequent
 from snapledger.llm.partenum import ShingleSets, signatures, similar_sets, spare_signatures
 from snapledger.llm.words import run_starts, scrambled
 from snapledger.session import shuffle_partitions
@@ -264,8 +264,9 @@ def _common_shingles(texts: DataFrame, n_words: int) -> tuple[Broadcast, int]:
     share = min(1.0, max(_SAMPLE_SHARE, _MIN_SAMPLE_DOCS / max(n_docs, 1)))
     sampled = texts.sample(share, 0).mapInArrow(list_shingles, "shingle long, doc_id long")
     counts = sampled.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_MAX_COMMON_SHINGLES)
-    shingles, pivots = (column.to_numpy()[::-1] for column in top.drop("n").toArrow().columns)
+    top = most_frequent(materialize(counts.where("n > 1")), "n", _MAX_COMMON_SHINGLES).toArrow()
+    ascending = top.sort_by([("n", "ascending"), ("shingle", "ascending")])
+    shingles, pivots = ascending["shingle"].to_numpy(), ascending["pivot"].to_numpy()
     table = pd.Index(shingles), np.concatenate([[0], pivots, [0]])
     return texts.sparkSession.sparkContext.broadcast(table), (n_bytes or 0) // 6
 

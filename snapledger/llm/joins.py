@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from snapledger.operators.skew import lookup
 MAX_SMALL_ROWS_SETTING = "spark.snapledger.llm.maxSmallRows"
 
 _DEFAULT_MAX_SMALL_ROWS = 1_000_000
+_LEVELS_PER_DOUBLING = 16
 
 
 def is_small(facts: DataFrame) -> bool:
@@ -33,6 +36,18 @@ def attach(rows: DataFrame, facts: DataFrame, key: Column, how: str = "left") ->
     return lookup(keyed, facts, [name], how).drop(name)
 
 
+def most_frequent(counts: DataFrame, count: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows of a stored table: all those above some value of `count`.
+
+    The value is read off a small histogram. A top list would send all tasks' rows to one.
+    """
+    level = F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    so_far = accumulate(n_rows for _, n_rows in histogram)
+    too_low = next((at for (at, _), n_rows in zip(histogram, so_far) if n_rows > max_rows), -1)
+    return counts.where(level > too_low)
+
+
 def group_key(column: str) -> Column:
     """A fixed-width stand-in for a source or stratum, under which null is a group too."""
     return F.xxhash64(F.col(column).cast("string"))
