@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,14 @@ FIELD_COUNT_REASON = "NO_COLUMN-column count doesnt match"
 TYPE_REASON = "{name}-{label} DataTypeError"
 UNWRITABLE_REASON = "{name}-{label} DelimiterError"
 
+# The columns that operators read or return beside a contract's typed ones. Those that they only
+# work with begin with an underscore.
+RESERVED_NAMES = frozenset(
+    "line line_id fields reasons extract_date old new op valid_from valid_to version_id version_no "
+    "change_id effective_at origin origin_id mended reopened n_versions since until n_dates "
+    "changed correction".split()
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -48,14 +57,18 @@ class Contract:
             raise ValueError(f"column names repeat in {self.names}")
         if unknown := [key for key in self.keys if key not in self.names]:
             raise ValueError(f"key columns {unknown} are not among {self.names}")
+        for _, declared in self.columns:
+            field_type(declared, self.rules)
 
     @classmethod
-    def of(cls, columns: Mapping[str, str], keys: Iterable[str] = ()) -> Contract:
+    def of(
+        cls, columns: Mapping[str, str], keys: Iterable[str] = (), rules: Rules = Rules()
+    ) -> Contract:
         """A contract from an ordered mapping of column name to declared type."""
-        return cls(tuple(columns.items()), tuple(keys))
+        return cls(tuple(columns.items()), tuple(keys), rules)
 
     @classmethod
-    def from_text(cls, text: str, keys: Iterable[str] = ()) -> Contract:
+    def from_text(cls, text: str, keys: Iterable[str] = (), rules: Rules = Rules()) -> Contract:
         """A contract from `name=type` lines; blank lines and `#` comments are skipped."""
         columns = []
         for line in map(str.strip, text.splitlines()):
@@ -64,15 +77,21 @@ class Contract:
             name, _, declared = map(str.strip, line.partition("="))
             if not name or not declared:
                 raise ValueError(f"expected name=type, found {line!r}")
-            if declared != "string" and field_type(declared).is_text:
+            if declared != "string" and field_type(declared, rules).is_text:
                 _log.warning("%s has the unknown type %s and will not be checked", name, declared)
             columns.append((name, declared))
-        return cls(tuple(columns), tuple(keys))
+        return cls(tuple(columns), tuple(keys), rules)
 
     def with_rules(self, **changes: int | bool) -> Contract:
         """The same columns with some of the `Rules` changed."""
         return replace(self, rules=replace(self.rules, **changes))
 
+    def require_free_names(self) -> None:
+        """Raise `ValueError` if a column, once typed, would clash with one of the library's."""
+        for name in self.names:
+            if name.lower() in RESERVED_NAMES or not re.fullmatch(r"[^\W_]\w*", name):
+                raise ValueError(f"{name!r} cannot name a typed column")
+
     @property
     def fields(self) -> list[Field]:
         return [

@@ -25,6 +25,8 @@ class Rules:
         limit_digits: turn this off to accept numbers with any number of digits.
         true_only: accept only `true`, and not `false`, as a boolean.
         finite_only: when text is typed, reject floats and doubles that overflow to infinity.
+        java_patterns: read date patterns as Java does, so that `Z`, `X`, `H` or `MMM` are parts of
+            the date rather than plain text.
     """
 
     max_precision: int = 2
@@ -32,6 +34,7 @@ class Rules:
     limit_digits: bool = True
     true_only: bool = False
     finite_only: bool = False
+    java_patterns: bool = False
 
 
 @dataclass(frozen=True)
@@ -144,7 +147,8 @@ class _Time(FieldType):
 def field_type(declared: str, rules: Rules = Rules()) -> FieldType:
     """The type of a declared name. Names are case-sensitive, and unknown ones mean free text."""
     if re.fullmatch(r"(date|timestamp)<.+>", declared):
-        patterns = tuple(map(TimePattern, re.findall("<([^>]*)>", declared)))
+        written = re.findall("<([^>]*)>", declared)
+        patterns = tuple(TimePattern(pattern, rules.java_patterns) for pattern in written)
         day_only = declared.startswith("date") and not patterns[0].has_time
         return _Time("date", "date" if day_only else "timestamp_ntz", patterns)
     match declared:

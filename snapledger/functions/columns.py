@@ -9,7 +9,7 @@ from functools import lru_cache, reduce, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -44,6 +44,12 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def refuse_overwriting(rows: DataFrame, name: str) -> None:
+    """Raise `ValueError` if the rows already have a column that is about to be added."""
+    if name in map(str.lower, rows.columns):
+        raise ValueError(f"{name!r} cannot name a column here, because the result has its own")
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested constant of the given type, handed to Spark in one call however long it is."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})

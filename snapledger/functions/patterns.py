@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -18,7 +19,7 @@ class _Part(NamedTuple):
     position: int
 
 
-# The fixed-width parts of a pattern: what each accepts, and where it stands in _ISO_LAYOUT.
+# The fixed-width parts of a pattern: what each accepts, and where it stands in ISO time text.
 _PARTS = {
     "yyyy": _Part("(?!0000)[0-9]{4}", 1),
     "MM": _Part("0[1-9]|1[0-2]", 6),
@@ -28,51 +29,66 @@ _PARTS = {
     "ss": _Part("[0-5][0-9]", 18),
     "SSS": _Part("[0-9]{3}", 21),
 }
-_ISO_LAYOUT = "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}.{SSS}"
 _OFFSET = "XXX"
 _OFFSET_REGEX = "Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
-_TOKEN = re.compile(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", re.DOTALL)
+_QUOTED = "'(?:[^']|'')*'"
+_TOKEN = re.compile("|".join([_QUOTED, *_PARTS, _OFFSET, "."]), re.DOTALL)
+_JAVA_TOKEN = re.compile(rf"{_QUOTED}|([A-Za-z])\1*|.", re.DOTALL)
+# The letters of Java's patterns that Spark can parse, at the widths that it takes, and plain text.
+_JAVA_PARSABLE = re.compile(
+    "[GMLz]{1,4}|y{1,6}|D{1,3}|[dhKkHms]{1,2}|a|S{1,9}|VV|O|OOOO|[XxZ]{1,5}"
+    f"|{_QUOTED}|[^A-Za-z'#{{}}]"
+)
 
 
 @dataclass(frozen=True)
 class TimePattern:
-    """A Java-style date or time pattern such as `dd.MM.yyyy` or `yyyy-MM-dd'T'HH:mm:ss.SSSXXX`.
+    """A date or time pattern such as `dd.MM.yyyy` or `yyyy-MM-dd'T'HH:mm:ss.SSSXXX`.
 
-    Patterns made of `yyyy MM dd HH mm ss SSS XXX` and literal text are matched at exact widths,
-    which Spark's own parser does not do; a lone letter in one, such as `T`, is literal text too.
-    Any other pattern (`d MMM yy`, `yyyy-MM-dd hh:mm a`) is left to that parser.
+    The parts `yyyy MM dd HH mm ss SSS XXX` are matched at exact widths, and everything else stands
+    for itself. With `java`, every letter has its meaning in Java instead (`d MMM yy`, `H:mm Z`),
+    and Spark's parser, which is lenient about widths, reads the text.
+
+    Raises:
+        ValueError: if no date can be read with the pattern.
     """
 
     pattern: str
+    java: bool = False
+
+    def __post_init__(self) -> None:
+        if self.java:
+            depths = accumulate((token == "[") - (token == "]") for token in self._tokens)
+            if not all(map(_JAVA_PARSABLE.fullmatch, self._tokens)) or min(depths, default=-1) < 0:
+                raise ValueError(f"{self.pattern!r} is not a Java pattern that Spark can use")
+        elif any(self._parts.count(part) != 1 for part in ("yyyy", "MM", "dd")):
+            raise ValueError(
+                f"{self.pattern!r} needs each of yyyy, MM and dd once, or the rule java_patterns"
+            )
 
     @cached_property
     def _tokens(self) -> list[str]:
-        return [match.group() for match in _TOKEN.finditer(self.pattern)]
+        grammar = _JAVA_TOKEN if self.java else _TOKEN
+        return [match.group() for match in grammar.finditer(self.pattern)]
 
     @cached_property
     def _parts(self) -> list[str]:
         return [token for token in self._tokens if token in _PARTS or token == _OFFSET]
 
-    @property
-    def is_fixed_width(self) -> bool:
-        """Whether the pattern has a full numeric date and no part of another kind."""
-        words = {token for token in self._tokens if token.isalpha() and len(token) > 1}
-        return {"yyyy", "MM", "dd"} <= words == set(self._parts)
-
     @property
     def has_time(self) -> bool:
         """Whether the pattern says more than the day."""
-        return any(token[0] in "HhKkmsSX" for token in self._tokens)
+        return any(part[0] in "HhKkmsSX" for part in (self._tokens if self.java else self._parts))
 
     def matches(self, text: Column) -> Column:
         """Whether the whole text fits the pattern and names a real day and time."""
-        if not self.is_fixed_width:
+        if self.java:
             return self._parse_with_spark(text).isNotNull()
         return self._fits(text) & self._joined(text, "-", "yyyy MM dd").try_cast("date").isNotNull()
 
     def parse(self, text: Column) -> Column:
         """The time, moved to UTC if it has an offset; null unless the text `matches`."""
-        if not self.is_fixed_width:
+        if self.java:
             return self._parse_with_spark(text)
         clock = F.concat_ws(".", self._joined(text, ":", "HH mm ss"), self._part(text, "SSS"))
         iso = F.concat_ws(" ", self._joined(text, "-", "yyyy MM dd"), clock)
@@ -112,9 +128,10 @@ class TimePattern:
         if _OFFSET in self._parts and "mm" not in self._parts:
             raise ValueError(f"a time in UTC cannot be written as {self.pattern} without loss")
         at = at.cast("timestamp_ntz")
-        if not self.is_fixed_width:
-            options = {"timestampNTZFormat": self.pattern}
-            return F.get_json_object(F.to_json(F.array(at), options), "$[0]")
+        if self.java:
+            in_utc = F.timestamp_seconds((at - moment("1970-01-01")).cast("decimal(20,6)"))
+            options = {"timestampFormat": self.pattern, "timeZone": "UTC"}
+            return F.get_json_object(F.to_json(F.array(in_utc), options), "$[0]")
         iso = millisecond_text(at)
         return F.concat(*(_token_text(token, iso) for token in self._tokens))
 

@@ -23,14 +23,14 @@ _CORRELATION_LIMITS = (0.001, 0.999)
 def change_chances(past: Snapshots, group: str, measure: str) -> DataFrame:
     """For each key of the last snapshot: its `measure`, and the `chance` that it differs next."""
     date = past.calendar.column
-    is_trial = F.col("missed_before") == 0
+    is_trial = F.col("_missed_before") == 0
     per_key = materialize(
         replace(past, values=[measure])
         .appearances()
         .groupBy(*past.keys)
         .agg(
             F.count_if(is_trial).alias("trials"),
-            F.count_if(is_trial & F.col("differs")).alias("changes"),
+            F.count_if(is_trial & F.col("_differs")).alias("changes"),
             F.max_by(group, date).alias(group),
             F.max_by(measure, date).alias(measure),
             F.bool_or(past.calendar.is_latest()).alias("listed"),

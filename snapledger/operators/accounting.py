@@ -41,15 +41,16 @@ def key_days(checked: DataFrame, contract: Contract, *kept: str) -> DataFrame:
 
 def _with_adjacent_days(days: DataFrame, contract: Contract, calendar: Calendar) -> DataFrame:
     """Add `day_before` and `day_after`: the key's rows in the adjacent extracts, or null."""
-    life = Window.partitionBy(*contract.keys).orderBy("place")
+    life = Window.partitionBy(*contract.keys).orderBy("_place")
     day = F.struct(*(name for name in days.columns if name not in contract.keys))
     adjacent = {
         name: F.when(
-            F.lead("place", step).over(life) == F.col("place") + step, F.lead(day, step).over(life)
+            F.lead("_place", step).over(life) == F.col("_place") + step,
+            F.lead(day, step).over(life),
         )
         for name, step in (("day_before", -1), ("day_after", 1))
     }
-    return days.withColumn("place", calendar.place()).withColumns(adjacent)
+    return days.withColumn("_place", calendar.place()).withColumns(adjacent)
 
 
 def control_totals(checked: DataFrame, contract: Contract, calendar: Calendar) -> DataFrame:
@@ -69,10 +70,10 @@ def control_totals(checked: DataFrame, contract: Contract, calendar: Calendar) -
     # The keys that leave after one date are the deletes of the next, so each row serves both.
     return (
         _with_adjacent_days(days, contract, calendar)
-        .groupBy("place")
+        .groupBy("_place")
         .agg(own_counts.alias("counts"), n_leaving.alias("n_leaving"))
         .withColumn("days_on", F.explode(F.lit([0, 1])))
-        .groupBy(calendar.date_at(F.col("place") + F.col("days_on")).alias(DATE))
+        .groupBy(calendar.date_at(F.col("_place") + F.col("days_on")).alias(DATE))
         .agg(
             F.min_by("counts", "days_on").alias("counts"),
             F.sum(F.col("n_leaving") * F.col("days_on")).alias("n_deleted"),
@@ -90,7 +91,7 @@ def delete_causes(checked: DataFrame, contract: Contract, calendar: Calendar) ->
         _with_adjacent_days(days, contract, calendar)
         .where(vanishes)
         .select(
-            calendar.date_at(F.col("place") + 1).alias(DATE),
+            calendar.date_at(F.col("_place") + 1).alias(DATE),
             *contract.keys,
             "kept.sender",
             "day_after.reject_line_id",

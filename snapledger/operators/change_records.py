@@ -25,6 +25,7 @@ ORIGIN = ("origin", "origin_id")
 
 def is_usable(contract: Contract) -> Column:
     """Whether a record has a key, a time and exactly one of the three ops; never null."""
+    contract.require_free_names()
     filled = all_of(F.col(name).isNotNull() for name in (*contract.keys, "effective_at"))
     return filled & holds(F.col("op").isin(*OPS))
 
@@ -47,9 +48,9 @@ def current_state(history: DataFrame, contract: Contract) -> DataFrame:
 def newer_than(state: DataFrame, records: DataFrame, contract: Contract) -> DataFrame:
     """Each key's last record, where it takes precedence over the key's row in `state`."""
     keys, rank = list(contract.keys), F.struct(*CHANGE_ORDER)
-    held = state.select(*keys, rank.alias("held"))
+    held = state.select(*keys, rank.alias("_held"))
     latest = last_per_key(records, keys, CHANGE_ORDER)
-    return latest.join(held, keys, "left").where(~holds(F.col("held") >= rank)).drop("held")
+    return latest.join(held, keys, "left").where(~holds(F.col("_held") >= rank)).drop("_held")
 
 
 def with_origin(history: DataFrame) -> DataFrame:
@@ -80,13 +81,13 @@ def with_version_ends(records: DataFrame, contract: Contract) -> DataFrame:
     deciding = last_per_key(records, [*contract.keys, "effective_at"], ["change_id"])
     age = (open_end() - F.col("effective_at")).cast("decimal(20,6)")
     content = F.struct(F.when(~is_deleted(), F.struct(*contract.value_names)).alias("listed_as"))
-    starts_version = ~content.eqNullSafe(F.col("older_content"))
+    starts_version = ~content.eqNullSafe(F.col("_older_content"))
     # Going from new to old, the next version's start is behind us, so one sort serves both steps.
-    newest_first = Timeline.of(deciding.withColumn("age", age), contract.keys, ["age"], records)
+    newest_first = Timeline.of(deciding.withColumn("_age", age), contract.keys, ["_age"], records)
     rows = (
-        newest_first.add(older_content=following(content))
-        .add(successor=greatest_before(F.when(starts_version, F.struct("age", "effective_at"))))
+        newest_first.add(_older_content=following(content))
+        .add(_successor=greatest_before(F.when(starts_version, F.struct("_age", "effective_at"))))
         .rows
     )
-    end = F.when(starts_version, F.coalesce("successor.effective_at", open_end()))
+    end = F.when(starts_version, F.coalesce("_successor.effective_at", open_end()))
     return rows.select(*records.columns, end.alias("valid_to"))

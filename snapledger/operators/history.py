@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
-from snapledger.functions.columns import holds
+from snapledger.functions.columns import holds, refuse_overwriting
 from snapledger.functions.times import is_open, moment, open_end
 from snapledger.operators.changelog import DELETE, INSERT, UPDATE
 from snapledger.operators.dedup import last_per_key
@@ -47,12 +47,12 @@ def faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     start, end = F.col("valid_from"), F.col("valid_to")
     intervals = history.select(*keys, *VERSION_ORDER, "valid_to")
     timeline = Timeline.of(intervals.where(start < end), keys, VERSION_ORDER).add(
-        covered_until=greatest_before(end), next_start=following(start)
+        _covered_until=greatest_before(end), _next_start=following(start)
     )
-    covered_until = F.col("covered_until")
+    covered_until = F.col("_covered_until")
     found = F.array(
         F.when(start < covered_until, "overlap").when(start > covered_until, "gap"),
-        F.when(is_open() & F.col("next_start").isNotNull(), "extra_open"),
+        F.when(is_open() & F.col("_next_start").isNotNull(), "extra_open"),
     )
     misplaced = timeline.rows.select("version_id", F.explode(found).alias("fault"), *keys)
     kind = F.when(start == end, "empty").otherwise("reversed").alias("fault")
@@ -67,12 +67,13 @@ def chained(
 
     No two versions of a key may start together.
     """
+    refuse_overwriting(versions, "mended")
     timeline = Timeline.of(versions, keys, ["valid_from"], skewed_like)
-    end = F.coalesce("next_start", open_end())
+    end = F.coalesce("_next_start", open_end())
     return (
-        timeline.add(next_start=following(F.col("valid_from")))
+        timeline.add(_next_start=following(F.col("valid_from")))
         .rows.withColumns({"valid_to": end, "mended": ~end.eqNullSafe(F.col("valid_to"))})
-        .drop("next_start")
+        .drop("_next_start")
     )
 
 
@@ -84,16 +85,17 @@ def repaired(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def compacted(history: DataFrame, contract: Contract) -> DataFrame:
     """Drop empty intervals and merge seamless versions that changed nothing, counting them."""
-    content = F.struct(is_deleted().alias("deleted"), *contract.value_names).alias("content")
+    contract.require_free_names()
+    content = F.struct(is_deleted().alias("_deleted"), *contract.value_names).alias("content")
     lasting = history.where("valid_from < valid_to")
-    continues = holds(F.col("before") == F.struct(F.col("valid_from").alias("valid_to"), content))
+    continues = holds(F.col("_before") == F.struct(F.col("valid_from").alias("valid_to"), content))
     timeline = (
         Timeline.of(lasting, contract.keys, VERSION_ORDER)
-        .add(before=preceding(F.struct("valid_to", content)))
-        .add(head=last_known(F.when(~continues, F.struct(*VERSION_ORDER, "op"))))
+        .add(_before=preceding(F.struct("valid_to", content)))
+        .add(_head=last_known(F.when(~continues, F.struct(*VERSION_ORDER, "op"))))
     )
     return (
-        timeline.rows.select(*contract.names, "head.*", "valid_to")
+        timeline.rows.select(*contract.names, "_head.*", "valid_to")
         .groupBy(*contract.names, *VERSION_ORDER, "op")
         .agg(F.max("valid_to").alias("valid_to"), F.count("*").alias("n_versions"))
         .select("version_id", *contract.names, "valid_from", "valid_to", "op", "n_versions")
@@ -102,6 +104,7 @@ def compacted(history: DataFrame, contract: Contract) -> DataFrame:
 
 def rolled_back(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The history as it stood at the cutoff, with `reopened` marks, and the versions removed."""
+    refuse_overwriting(history, "reopened")
     ends_later = F.col("valid_to") > moment(cutoff)
     starts_later = F.col("valid_from") > moment(cutoff)
     restored = {
@@ -122,6 +125,7 @@ def versions_for_extract(
     history: DataFrame, incoming: DataFrame, contract: Contract, at: datetime
 ) -> DataFrame:
     """The open versions that a full extract, with one row per key, adds; they have no ids yet."""
+    contract.require_free_names()
     keys, values = list(contract.keys), F.struct(*contract.value_names)
     listed = current_versions(history, keys).where(~is_deleted())
     old, new = F.col("old"), F.col("new")
@@ -130,8 +134,8 @@ def versions_for_extract(
         listed.select(*keys, values.alias("old"))
         .join(incoming.select(*keys, values.alias("new")), keys, "full")
         .where(~old.eqNullSafe(new))
-        .select(*keys, F.coalesce(new, old).alias("values"), op.alias("op"))
-        .select(*keys, "values.*", "op")
+        .select(*keys, F.coalesce(new, old).alias("_values"), op.alias("op"))
+        .select(*keys, "_values.*", "op")
         .withColumns({"valid_from": moment(at), "valid_to": open_end()})
     )
 
@@ -149,15 +153,15 @@ def placeholders(history: DataFrame, facts: DataFrame, keys: Sequence[str], at:
 
     `n_facts` counts those facts; equal rows count once.
     """
-    first_starts = history.groupBy(*keys).agg(F.min("valid_from").alias("known_from"))
+    first_starts = history.groupBy(*keys).agg(F.min("valid_from").alias("_known_from"))
     return (
         lookup(facts.dropna(subset=[*keys, at]), first_starts, keys)
-        .where(~holds(F.col(at) >= F.col("known_from")))
+        .where(~holds(F.col(at) >= F.col("_known_from")))
         .distinct()
         .groupBy(*keys)
         .agg(
             F.min(at).alias("valid_from"),
-            F.coalesce(F.min("known_from"), open_end()).alias("valid_to"),
+            F.coalesce(F.min("_known_from"), open_end()).alias("valid_to"),
             F.count("*").alias("n_facts"),
         )
     )

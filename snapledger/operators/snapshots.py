@@ -35,6 +35,7 @@ class Snapshots:
         cls, valid: DataFrame, contract: Contract, calendar: Calendar, order: str = "line_id"
     ) -> Snapshots:
         """The snapshots of valid, typed rows: the first row in `order` for each date and key."""
+        contract.require_free_names()
         needed = valid.select(calendar.column, *contract.names, order)
         kept = first_per_key(needed, [*contract.keys, calendar.column], [order]).drop(order)
         return cls(kept, contract.keys, contract.value_names, calendar)
@@ -49,23 +50,23 @@ class Snapshots:
         """The rows, each with what surrounds it in its key's life.
 
         Added columns:
-            place: the place of its date in the calendar.
+            _place: the place of its date in the calendar.
             old: the values at the key's previous appearance; null at its first.
-            differs: whether there are such values and they differ from this row's.
-            missed_before: how many snapshots lacked the key since then; null at its first.
-            missed_after: how many lack it before it appears again or the calendar ends.
+            _differs: whether there are such values and they differ from this row's.
+            _missed_before: how many snapshots lacked the key since then; null at its first.
+            _missed_after: how many lack it before it appears again or the calendar ends.
         """
-        life = Window.partitionBy(*self.keys).orderBy("place")
-        place, values = F.col("place"), F.struct(*self.values)
+        life = Window.partitionBy(*self.keys).orderBy("_place")
+        place, values = F.col("_place"), F.struct(*self.values)
         surroundings = {
             "old": F.lag(values).over(life),
-            "missed_before": place - F.lag(place).over(life) - 1,
-            "missed_after": F.lead(place, default=len(self.calendar)).over(life) - place - 1,
+            "_missed_before": place - F.lag(place).over(life) - 1,
+            "_missed_after": F.lead(place, default=len(self.calendar)).over(life) - place - 1,
         }
         return (
-            self.rows.withColumn("place", self.calendar.place())
+            self.rows.withColumn("_place", self.calendar.place())
             .withColumns(surroundings)
-            .withColumn("differs", holds(F.col("old") != values))
+            .withColumn("_differs", holds(F.col("old") != values))
         )
 
     def changes(self, grace: int = 0) -> DataFrame:
@@ -75,13 +76,13 @@ class Snapshots:
         carries the key's last values.
         """
         date = self.calendar.column
-        is_known = holds(F.col("missed_before") <= grace)
+        is_known = holds(F.col("_missed_before") <= grace)
         arrival = F.struct(
-            F.col(date), F.when(~is_known, INSERT).when(F.col("differs"), UPDATE).alias("op")
+            F.col(date), F.when(~is_known, INSERT).when(F.col("_differs"), UPDATE).alias("op")
         )
         departure = F.struct(
-            self.calendar.date_at(F.col("place") + grace + 1).alias(date),
-            F.when(F.col("missed_after") > grace, DELETE).alias("op"),
+            self.calendar.date_at(F.col("_place") + grace + 1).alias(date),
+            F.when(F.col("_missed_after") > grace, DELETE).alias("op"),
         )
         return (
             self.appearances()
@@ -120,19 +121,19 @@ def stable_periods(snapshots: Snapshots) -> DataFrame:
     `since` is the run's first date, `until` the date after its last (null if there is none), and
     `n_dates` its length.
     """
-    life = Window.partitionBy(*snapshots.keys).orderBy("place")
-    starts_anew = F.col("differs") | ~holds(F.col("missed_before") == 0)
-    first_place = F.max(F.when(starts_anew, F.col("place"))).over(life)
+    life = Window.partitionBy(*snapshots.keys).orderBy("_place")
+    starts_anew = F.col("_differs") | ~holds(F.col("_missed_before") == 0)
+    first_place = F.max(F.when(starts_anew, F.col("_place"))).over(life)
     return (
         snapshots.appearances()
-        .withColumn("first_place", first_place)
-        .groupBy(*snapshots.keys, "first_place", *snapshots.values)
+        .withColumn("_first_place", first_place)
+        .groupBy(*snapshots.keys, "_first_place", *snapshots.values)
         .agg(
-            snapshots.calendar.date_at(F.col("first_place")).alias("since"),
-            snapshots.calendar.date_at(F.max("place") + 1).alias("until"),
+            snapshots.calendar.date_at(F.col("_first_place")).alias("since"),
+            snapshots.calendar.date_at(F.max("_place") + 1).alias("until"),
             F.count("*").alias("n_dates"),
         )
-        .drop("first_place")
+        .drop("_first_place")
     )
 
 
@@ -146,8 +147,8 @@ def lifecycles(snapshots: Snapshots) -> DataFrame:
             F.min(calendar.column).alias("first_date"),
             F.max(calendar.column).alias("last_date"),
             F.count("*").alias("n_dates"),
-            F.count_if(F.col("missed_before") > 0).alias("n_returns"),
-            F.count_if("differs").alias("n_changes"),
+            F.count_if(F.col("_missed_before") > 0).alias("n_returns"),
+            F.count_if("_differs").alias("n_changes"),
             F.bool_or(calendar.is_latest()).alias("listed"),
         )
     )
@@ -155,14 +156,14 @@ def lifecycles(snapshots: Snapshots) -> DataFrame:
 
 def reverted_updates(snapshots: Snapshots) -> DataFrame:
     """Updates that the next snapshot undid, with the `old` values and the `changed` columns."""
-    life = Window.partitionBy(*snapshots.keys).orderBy("place")
+    life = Window.partitionBy(*snapshots.keys).orderBy("_place")
     changed = [
         F.when(~F.col(name).eqNullSafe(F.col("old")[name]), name) for name in snapshots.values
     ]
     return (
         snapshots.appearances()
-        .withColumn("next", F.lead(F.struct(*snapshots.values)).over(life))
-        .where("differs AND missed_before = 0 AND missed_after = 0 AND old = next")
+        .withColumn("_next", F.lead(F.struct(*snapshots.values)).over(life))
+        .where("_differs AND _missed_before = 0 AND _missed_after = 0 AND old = _next")
         .select(*snapshots.rows.columns, "old", F.array_compact(F.array(*changed)).alias("changed"))
     )
 
@@ -175,7 +176,8 @@ def largest_moves(snapshots: Snapshots, column: str, per_date: int) -> DataFrame
     moves = (
         replace(snapshots, values=[column])
         .appearances()
-        .where((F.col("missed_before") == 0) & F.col("differs") & (smaller > 0) & is_finite(larger))
+        .where((F.col("_missed_before") == 0) & F.col("_differs"))
+        .where((smaller > 0) & is_finite(larger))
         .select(
             date,
             *snapshots.keys,
@@ -196,24 +198,24 @@ def corrections(
     """The change rows to `retract` or `add` once the `late` rows are taken into account."""
     values = F.struct(*contract.value_names)
     kept = valid.groupBy(*contract.keys, calendar.column).agg(
-        F.min_by(values, F.when(~late, F.col(order))).alias("retract"),
-        F.min_by(values, order).alias("add"),
+        F.min_by(values, F.when(~late, F.col(order))).alias("_retract"),
+        F.min_by(values, order).alias("_add"),
     )
     both_views = (
-        kept.unpivot([*contract.keys, calendar.column], ["retract", "add"], "correction", "kept")
-        .where(F.col("kept").isNotNull())
-        .select(calendar.column, *contract.keys, "correction", "kept.*")
+        kept.unpivot([*contract.keys, calendar.column], ["_retract", "_add"], "correction", "_kept")
+        .where(F.col("_kept").isNotNull())
+        .select(calendar.column, *contract.keys, "correction", "_kept.*")
     )
     series = Snapshots(both_views, [*contract.keys, "correction"], contract.value_names, calendar)
     return (
         series.changes()
         .groupBy(calendar.column, *contract.keys, "op", *contract.value_names)
-        .agg(F.sum(F.when(F.col("correction") == "add", 1).otherwise(-1)).alias("balance"))
-        .where("balance != 0")
+        .agg(F.sum(F.when(F.col("correction") == "_add", 1).otherwise(-1)).alias("_balance"))
+        .where("_balance != 0")
         .select(
             calendar.column,
             *contract.keys,
-            F.when(F.col("balance") > 0, "add").otherwise("retract").alias("correction"),
+            F.when(F.col("_balance") > 0, "add").otherwise("retract").alias("correction"),
             "op",
             *contract.value_names,
         )

@@ -48,6 +48,7 @@ def _sized_for(contract: Contract, value: Column) -> Column:
 
 @built_once
 def _parsed_fields(contract: Contract) -> dict[str, Column]:
+    contract.require_free_names()
     return {f.name: _sized_for(contract, f.type.parse(field_text(f))) for f in contract.fields}
 
 
@@ -80,6 +81,7 @@ def check_lines(
 
 def check_rows(rows: DataFrame, contract: Contract) -> DataFrame:
     """Add `reasons` to typed rows, in which every field is required and numbers must be finite."""
+    contract.require_free_names()
     failures = (
         F.when(~field.type.is_usable(F.col(field.name)), field.reason())
         for field in contract.fields

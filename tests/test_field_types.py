@@ -11,12 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger import Contract, Rules
-from snapledger.field_types import field_type
+from snapledger.field_types import Rules, field_type
 from snapledger.functions import numbers
 from snapledger.functions.columns import constant
 from snapledger.functions.fields import quote, split_plain, split_quoted
 from tests.tables import SPELLINGS, TEXTS
 
+JAVA_PATTERNS = (
+    "date<d MMM yyyy>",
+    "timestamp<M/d/yyyy hh:mm a>",
+    "timestamp<yyyy-MM-dd'T'H:mm:ssZ>",
+)
 ISO_WITH_OFFSET = "timestamp<yyyy-MM-dd'T'HH:mm:ss.SSSXXX>"
 
 
@@ -65,16 +70,19 @@ def test_rules_change_verdicts(spark, declared, rules, text, accepted):
         ("decimal", "1e-999999999", Decimal(0)),
         ("decimal", "1200.50", Decimal("1200.5")),
         ("date<dd.MM.yyyy>", "29.02.2024", date(2024, 2, 29)),
-        ("date<d MMM yyyy>", "5 Mar 2024", date(2024, 3, 5)),
+        (JAVA_PATTERNS[0], "5 Mar 2024", date(2024, 3, 5)),
         ("date<yyyy-MM-dd><yyyy-dd-MM>", "2024-03-05", date(2024, 3, 5)),
         ("timestamp<XXX yyyyMMddTHHmm>", "+01:00 20240302T0000", datetime(2024, 3, 1, 23)),
         ("date<yyyy-MM-dd HH 'o''clock'>", "2024-03-10 02 o'clock", datetime(2024, 3, 10, 2)),
-        ("timestamp<M/d/yyyy hh:mm a>", "3/10/2024 02:30 AM", datetime(2024, 3, 10, 2, 30)),
+        (JAVA_PATTERNS[1], "3/10/2024 02:30 AM", datetime(2024, 3, 10, 2, 30)),
+        (JAVA_PATTERNS[2], "2024-01-02T3:04:05+0100", datetime(2024, 1, 2, 2, 4, 5)),
+        ("date<yyyy-MM-dd noon>", "2024-01-02 noon", date(2024, 1, 2)),
+        ("date<yyyyMMddday>", "20240102day", date(2024, 1, 2)),
         (ISO_WITH_OFFSET, "2024-03-10T02:00:00.250-00:30", datetime(2024, 3, 10, 2, 30, 0, 250000)),
     ],
 )
 def test_values_survive_rendering(strained_spark, declared, text, value):
-    kind = field_type(declared)
+    kind = field_type(declared, Rules(java_patterns=declared in JAVA_PATTERNS))
     (rendered,) = evaluate(strained_spark, lambda t: kind.render(kind.parse(t)), [text])
     assert evaluate(strained_spark, kind.parse, [text, rendered]) == [value, value]
     assert evaluate(strained_spark, kind.accepts, [text, rendered]) == [True, True]
@@ -87,6 +95,21 @@ def test_a_day_with_an_offset_is_read_but_not_written_back(spark):
         kind.render(F.col("at"))
 
 
+def test_other_letters_stand_for_themselves_and_widths_stay_exact(spark):
+    kind = field_type("timestamp<yyyy-MM-dd hh:mm:ss.SSS>")
+    texts = ["2024-01-02 03:30:00.100", "2024-01-02 hh:30:00.1", "2024-01-02 hh:30:00.100"]
+    assert evaluate(spark, kind.accepts, texts) == [False, False, True]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "java"),
+    [("YYYY-MM-dd", False), ("d MMM yyyy", False), ("YYYY-MM-dd", True), ("yyyy 'open", True)],
+)
+def test_a_bad_pattern_is_refused_with_the_contract(pattern, java):
+    with pytest.raises(ValueError, match=pattern):
+        Contract.of({"on": f"date<{pattern}>"}, rules=Rules(java_patterns=java))
+
+
 def test_every_pattern_of_a_type_must_fit(spark):
     twofold = field_type("date<yyyy-MM-dd><yyyy-dd-MM>")
     assert evaluate(spark, twofold.accepts, ["2024-03-25"]) == [False]
