@@ -21,6 +21,13 @@ def first_per_key(
     return _one_per_key(rows, keys, order, F.min_by, totals)
 
 
+def first_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row without the `order` columns, of which a single copy is shuffled."""
+    values = F.struct(*(name for name in rows.columns if name not in (*keys, *order)))
+    winners = rows.groupBy(*keys).agg(F.min_by(values, F.struct(*order)).alias("_winner"))
+    return winners.select(*keys, "_winner.*")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
     """Each key's last row in ascending `order`, with any `totals` aggregated over all its rows."""
     return _one_per_key(rows, keys, order, F.max_by, totals)

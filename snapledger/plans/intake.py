@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
 from snapledger.operators.calendar import DATE
@@ -38,6 +39,18 @@ def validate_inbox(inbox: Folder, contract: Contract, site: Folder) -> None:
         stage_unchanged(check_lines(read_lines(inbox.spark, inbox.path), contract), site, [DATE])
 
 
+def confirm_written(verdicts: DataFrame, site: Folder) -> None:
+    """Raise `RuntimeError` unless each date has as many lines staged and rejected as are `good`."""
+    tallies = verdicts.select(DATE, "good", F.lit(1).alias("balance"))
+    for name, good in (("staging", True), ("rejects", False)):
+        if (site / name).matching(f"{DATE}=*"):
+            dates = read_lines(site.spark, (site / name).path).select(F.col(DATE).cast("date"))
+            tallies = tallies.union(dates.select(DATE, F.lit(good), F.lit(-1)))
+    balances = tallies.groupBy(DATE, "good").agg(F.sum("balance").alias("unwritten"))
+    if mismatch := balances.where("unwritten != 0").orderBy(DATE).first():
+        raise RuntimeError(f"the folders under {site.path} disagree with the verdicts: {mismatch}")
+
+
 def stage_typed(
     checked: DataFrame,
     columns: Sequence[Column | str],

@@ -14,7 +14,6 @@ steps that did not complete.
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -25,20 +24,17 @@ from pyspark.sql import functions as F
 from snapledger.contract import Contract
 from snapledger.functions.fields import json_record
 from snapledger.operators import changelog, result_lines, validation
-from snapledger.operators.dedup import first_per_key
+from snapledger.operators.dedup import first_values
 from snapledger.plans.results import PreviousSide, ResultFiles
 from snapledger.session import run_together
 from snapledger.sources import files, staging
+from snapledger.sources.declared import read_declared_parquet
 from snapledger.sources.files import CSV, FORMATS, PARQUET, QUOTED_CSV
 from snapledger.sources.folders import Folder
 from snapledger.sources.runs import newest_run, run_name
 
 CHANGE_TYPES = ("scdtype2",)
 
-# The load's own columns, which stand beside a contract's typed ones.
-_WORKING_COLUMNS = ("line", "fields", "reasons", "old", "new", staging.BLOCK)
-_RESERVED_NAMES = {*_WORKING_COLUMNS, *changelog.AUDIT_COLUMNS}
-
 _log = logging.getLogger(__name__)
 
 
@@ -90,9 +86,8 @@ class LoadJob:
         roots = (self.staging_root, self.reject_root, self.result_root)
         if len({root.rstrip("/") for root in roots}) < len(roots):
             raise ValueError("staging, rejects and results each need a root of their own")
-        for name in self.contract.names if self.is_typed else ():
-            if name.lower() in _RESERVED_NAMES or not re.fullmatch(r"[^\W_]\w*", name):
-                raise ValueError(f"{name!r} cannot name a typed column")
+        if self.is_typed:
+            self.contract.require_free_names()
 
     @property
     def _formats(self) -> set[str]:
@@ -174,7 +169,7 @@ class LoadRun:
         self.result.set_aside()
         staged = self.read_staging()
         if previous is None:
-            self._write(changelog.first_load(staged.drop(staging.INPUT_ORDER), self.run_time))
+            self._write(changelog.first_load(staged.drop(*staging.INPUT_ORDER), self.run_time))
         else:
             self._compare(staged, previous)
 
@@ -182,16 +177,16 @@ class LoadRun:
         """The staged rows, typed or as keyed lines, with `staging.INPUT_ORDER`."""
         job = self.job
         if job.staging_format == PARQUET:
-            return staging.read_staged(self.staging, "parquet", job.contract.schema)
-        lines = staging.read_staged(self.staging, "text", "line string")
+            return staging.read_staged_parquet(self.staging, job.contract.schema)
+        lines = staging.read_staged_lines(self.staging)
         if job.staging_format == QUOTED_CSV:
             split = validation.with_fields(lines, quoted=True)
         else:
             # A rendered row may end in empty text, so trailing empty fields stay.
             split = lines.withColumn("fields", F.split("line", ","))
         if job.is_typed:
-            return split.select(*validation.typed_columns(job.contract), staging.INPUT_ORDER)
-        return result_lines.keyed_lines(split, job.contract, F.col("line"), staging.INPUT_ORDER)
+            return split.select(*validation.typed_columns(job.contract), *staging.INPUT_ORDER)
+        return result_lines.keyed_lines(split, job.contract, F.col("line"), *staging.INPUT_ORDER)
 
     def read_result(self) -> DataFrame:
         """The result as the contract's typed columns and the audit columns."""
@@ -209,13 +204,13 @@ class LoadRun:
 
     def _check_parquet(self, input_path: str) -> DataFrame:
         contract = self.job.contract
-        rows = files.read_declared_parquet(self.spark, input_path, contract.schema)
-        checked = validation.check_rows(staging.with_origin(rows), contract)
+        rows = read_declared_parquet(self.spark, input_path, contract.schema)
+        checked = validation.check_rows(staging.with_origin(rows, input_path), contract)
         return checked.withColumn("line", json_record(*contract.names))
 
     def _check_text(self, input_path: str) -> DataFrame:
         job = self.job
-        lines = staging.with_origin(files.read_lines(self.spark, input_path))
+        lines = staging.with_origin(files.read_lines(self.spark, input_path), input_path)
         checked = validation.check_lines(
             lines, job.contract, quoted=job.input_format == QUOTED_CSV, for_typing=job.is_typed
         )
@@ -225,16 +220,17 @@ class LoadRun:
         job = self.job
         if job.staging_format == PARQUET:
             staging.stage_parquet(good, job.contract.names, self.staging)
-        elif job.staging_format == job.input_format:
-            staging.stage_lines(good, F.col("line"), self.staging)
-        else:
+            return
+        line = F.col("line")
+        if job.staging_format != job.input_format:
             line = validation.rendered_line(job.contract, job.staging_format == QUOTED_CSV)
-            staging.stage_lines(good, line, self.staging)
+        is_lone_text = [field.type.is_text for field in job.contract.fields] == [True]
+        staging.stage_lines(good, line, self.staging, may_be_empty=is_lone_text)
 
     def _compare(self, staged: DataFrame, previous: str | Search) -> None:
         job = self.job
         keys = job.contract.keys if job.is_typed else result_lines.text_keys(job.contract)
-        incoming = first_per_key(staged, keys, [staging.INPUT_ORDER]).drop(staging.INPUT_ORDER)
+        incoming = first_values(staged, keys, staging.INPUT_ORDER)
         if path := self._locate(previous):
             earlier, unreadable = job.previous_files.read_previous(self.spark, path, job.live_only)
         else:

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
+from snapledger.functions.columns import any_of
+from snapledger.functions.fields import json_record
 from snapledger.operators import result_lines, validation
 from snapledger.operators.changelog import AUDIT_COLUMNS, AUDIT_SCHEMA, is_live, without_audit
 from snapledger.sources import files
+from snapledger.sources.declared import read_declared_parquet
 from snapledger.sources.files import PARQUET, QUOTED_CSV
 from snapledger.sources.folders import Folder
 
@@ -50,9 +53,7 @@ class ResultFiles:
     def read_previous(self, spark: SparkSession, path: str, live_only: bool) -> PreviousSide:
         """The live rows, or all rows, without their audit columns."""
         if self.file_format == PARQUET:
-            rows = self.read(spark, path)
-            files.require_columns(spark, path, rows.columns)
-            return PreviousSide(without_audit(rows.where(is_live()) if live_only else rows))
+            return self._read_previous_parquet(spark, path, live_only)
 
         lines, contract = self._split_lines(spark, path), self.contract
         complete = F.col("whole") if live_only else F.size("fields") >= contract.width
@@ -64,6 +65,16 @@ class ResultFiles:
         rows = wanted.where(well_typed).select(*validation.typed_columns(contract))
         return PreviousSide(rows, lines.where(~(complete & well_typed)))
 
+    def _read_previous_parquet(
+        self, spark: SparkSession, path: str, live_only: bool
+    ) -> PreviousSide:
+        rows = read_declared_parquet(spark, path, f"{self.contract.schema}, {AUDIT_SCHEMA}")
+        if not live_only:
+            return PreviousSide(without_audit(rows))
+        is_damaged = any_of(F.isnull(name) for name in AUDIT_COLUMNS)
+        damaged = rows.where(is_damaged).select(json_record(*rows.columns).alias("line"))
+        return PreviousSide(without_audit(rows.where(is_live() & ~is_damaged)), damaged)
+
     def _split_lines(self, spark: SparkSession, *paths: str) -> DataFrame:
         lines = files.read_lines(spark, *paths)
         return result_lines.with_audit_columns(lines, self.contract, self.file_format == QUOTED_CSV)

@@ -11,7 +11,7 @@ from snapledger.operators import validation
 from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import pair_rows
 from snapledger.operators.dedup import first_per_key, first_with_conflicts, nulls_last
-from snapledger.plans.intake import stage_typed, validate_inbox
+from snapledger.plans.intake import confirm_written, stage_typed, validate_inbox
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     PRODUCT_ROW,
@@ -21,7 +21,7 @@ from snapledger.queries.inputs import (
     read_table,
     valid_product_lines,
 )
-from snapledger.sources.files import publish_text
+from snapledger.sources.landing import land_unordered
 from snapledger.sources.scratch import scratch_folder
 
 PREVIEW_ROWS = 20
@@ -30,13 +30,14 @@ PREVIEW_ROWS = 20
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage or reject every delivered product line, and show the text that was written for it."""
     site, lines = scratch_folder(spark, "extracts"), read_table(spark, data_dir, "product_lines")
-    publish_text(lines, site / "inbox", by=[DATE])
-    validate_inbox(site / "inbox", PRODUCT_LINE, site)
+    validate_inbox(land_unordered(lines, site / "inbox", by=[DATE]), PRODUCT_LINE, site)
     # Files hold no line ids, so the report applies the same check to the archive, without a join.
     checked = validation.check_lines(lines, PRODUCT_LINE)
     good = validation.is_good()
     written = F.when(good, F.col("line")).otherwise(validation.reject_line())
-    return checked.select("line_id", DATE, good.alias("good"), written.alias("written"))
+    report = checked.select("line_id", DATE, good.alias("good"), written.alias("written"))
+    confirm_written(report, site)
+    return report
 
 
 def validate_parquet_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from snapledger.operators.calendar import Calendar
 from snapledger.operators.feeds import FeedCatalog
 from snapledger.operators.snapshots import Snapshots, latest_snapshot
 from snapledger.operators.validation import check_lines, valid_rows
-from snapledger.sources.files import read_declared_parquet
+from snapledger.sources.declared import read_declared_parquet
 
 PRODUCT_LINE = Contract.of(
     {"id": "int", "prod": "string", "descr": "string", "price": "double"}, keys=["id"]
@@ -84,9 +84,12 @@ def product_snapshots(spark: SparkSession, data_dir: str) -> Snapshots:
     return Snapshots.of(valid, PRODUCT_LINE, calendar)
 
 
-def past_and_latest_products(spark: SparkSession, data_dir: str) -> tuple[Snapshots, DataFrame]:
+def past_and_latest_products(
+    spark: SparkSession, data_dir: str, calendar: Calendar | None = None
+) -> tuple[Snapshots, DataFrame]:
     """The snapshots before the latest product extract, and the snapshot of that extract."""
-    valid, calendar = valid_product_lines(spark, data_dir), product_calendar(spark, data_dir)
+    valid = valid_product_lines(spark, data_dir)
+    calendar = calendar or product_calendar(spark, data_dir)
     past = Snapshots.of(valid, PRODUCT_LINE, calendar).only(slice(-1))
     return past, latest_snapshot(valid, PRODUCT_LINE, calendar)
 

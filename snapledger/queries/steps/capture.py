@@ -1,7 +1,7 @@
 """The load's change capture, step by step, on the Parquet extracts.
 
-The previous side is every valid row before the latest date, with its repeats, as a first load
-leaves it. The incoming side is the latest date's first valid row per id.
+The previous side is every valid row of the extract before the latest, with its repeats, as a first
+load leaves it. The incoming side is the latest date's first valid row per id.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from snapledger.operators.calendar import Calendar
 from snapledger.operators.snapshots import latest_snapshot
 from snapledger.operators.validation import check_rows, is_good
 from snapledger.queries.inputs import PRODUCT_ROW, latest_run_time, read_table, times_as_text
-from snapledger.queries.sites import load_parquet_extracts
+from snapledger.queries.sites import earliest_extract, load_parquet_extracts
 from snapledger.sources.files import PARQUET, QUOTED_CSV
 
 
@@ -29,15 +29,11 @@ class _Comparison(NamedTuple):
     run_time: datetime
 
 
-def _valid_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
-    rows = read_table(spark, data_dir, "product_rows")
-    return check_rows(rows, PRODUCT_ROW).where(is_good()), Calendar.of(rows)
-
-
 def _comparison(spark: SparkSession, data_dir: str) -> _Comparison:
-    valid, calendar = _valid_rows(spark, data_dir)
+    rows = read_table(spark, data_dir, "product_rows")
+    valid, calendar = check_rows(rows, PRODUCT_ROW).where(is_good()), Calendar.of(rows)
     return _Comparison(
-        valid.where(calendar.is_before_latest()).select(*PRODUCT_ROW.names),
+        valid.where(calendar.is_among(slice(-2, -1))).select(*PRODUCT_ROW.names),
         latest_snapshot(valid, PRODUCT_ROW, calendar, order="row_id"),
         PRODUCT_ROW.keys,
         latest_run_time(calendar),
@@ -61,10 +57,10 @@ def snapshot_full_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first load of every valid row: all become open inserts, repeats included."""
-    valid, calendar = _valid_rows(spark, data_dir)
-    versions = changelog.first_load(valid.select(*PRODUCT_ROW.names), latest_run_time(calendar))
-    return times_as_text(versions)
+    """A first load: the earliest extract's valid rows all become open inserts, repeats included."""
+    rows, run_time = earliest_extract(read_table(spark, data_dir, "product_rows"))
+    valid = check_rows(rows, PRODUCT_ROW).where(is_good())
+    return times_as_text(changelog.first_load(valid.select(*PRODUCT_ROW.names), run_time))
 
 
 def scd2_inserts(spark: SparkSession, data_dir: str) -> DataFrame:

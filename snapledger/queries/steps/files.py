@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import first_load
-from snapledger.operators.result_lines import result_line
-from snapledger.operators.validation import is_good
-from snapledger.plans.intake import quarantine
+from snapledger.operators.validation import check_lines, is_good
 from snapledger.plans.load import LoadRun
+from snapledger.plans.results import ResultFiles
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
-    checked_product_lines,
+    PRODUCT_ROW,
     declared_product_rows,
-    latest_run_time,
-    product_calendar,
     read_table,
     times_as_text,
-    valid_product_lines,
 )
-from snapledger.queries.sites import job_in, restore_results
+from snapledger.queries.sites import earliest_extract, job_in, restore_results
 from snapledger.queries.steps.capture import product_row_changelog
 from snapledger.sources import files
 from snapledger.sources.folders import Folder
@@ -30,6 +27,7 @@ from snapledger.sources.runs import newest_run
 from snapledger.sources.scratch import scratch_folder
 
 _ANY_RUN_GLOB = "[0-9]" * 4 + "_[0-9][0-9]" * 5
+_TEXT_RESULTS = ResultFiles(PRODUCT_LINE, files.CSV, typed=False)
 
 
 def _deliver_all_extracts(spark: SparkSession, data_dir: str, site: Folder) -> Folder:
@@ -47,19 +45,26 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared_product_rows(spark, data_dir)
 
 
-def scan_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows that a run finds in its staging folder after validating all deliveries."""
+def _staged(spark: SparkSession, data_dir: str, staging_format: str) -> LoadRun:
+    """A run of the load that has validated and staged all deliveries."""
     site = scratch_folder(spark, "staged")
-    job = job_in(site, PRODUCT_LINE, staging_format=files.PARQUET)
-    run = LoadRun(spark, job, latest_run_time(product_calendar(spark, data_dir)))
+    run = LoadRun(spark, job_in(site, PRODUCT_LINE, staging_format=staging_format), datetime.now())
     run.stage(_deliver_all_extracts(spark, data_dir, site).path)
-    return run.read_staging().select(*PRODUCT_LINE.names)
+    return run
+
+
+def scan_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows that a run finds in its staging folder after validating all deliveries."""
+    return _staged(spark, data_dir, files.QUOTED_CSV).read_staging().select(*PRODUCT_LINE.names)
 
 
 def scan_existing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier output read by glob, unvalidated: all folders named like a run, finished or not."""
+    """Earlier output as a load reads it, by glob and unvalidated: cut to the product's fields."""
     root = restore_results(scratch_folder(spark, "existing"), data_dir)
-    return files.read_lines(spark, *(folder.path for folder in root.matching(_ANY_RUN_GLOB)))
+    if not root.matching(_ANY_RUN_GLOB):
+        return files.read_lines(spark)
+    previous = _TEXT_RESULTS.read_previous(spark, (root / _ANY_RUN_GLOB).path, live_only=False)
+    return previous.rows.select("line")
 
 
 def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,36 +75,32 @@ def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good product lines, staged unchanged as text."""
-    staging = scratch_folder(spark, "staging") / "lines"
-    files.publish_text(checked_product_lines(spark, data_dir).where(is_good()), staging)
-    return files.read_lines(spark, staging.path)
+    """The good product lines, as a load stages them: unchanged, in CSV files."""
+    return files.read_lines(spark, _staged(spark, data_dir, files.CSV).staging.path)
 
 
 def sink_staging_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good product lines, staged as typed Parquet in a folder per extract."""
-    typed = valid_product_lines(spark, data_dir).select(DATE, "line_id", *PRODUCT_LINE.names)
-    return files.publish_table(typed, scratch_folder(spark, "staging") / "rows", by=[DATE])
+    """The good product lines, as a load stages them in typed Parquet."""
+    return _staged(spark, data_dir, files.PARQUET).read_staging().select(*PRODUCT_LINE.names)
 
 
 def sink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bad product lines with their reasons, written as text."""
-    site = scratch_folder(spark, "rejects")
-    quarantine(checked_product_lines(spark, data_dir), site, by=[])
-    return files.read_lines(spark, (site / "rejects").path)
+    """The bad product lines with their reasons, as a load writes them."""
+    return files.read_lines(spark, _staged(spark, data_dir, files.CSV).rejects.path)
 
 
 def sink_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good product lines, stamped as inserts and written as headerless CSV."""
-    run_time = latest_run_time(product_calendar(spark, data_dir))
-    versions = first_load(checked_product_lines(spark, data_dir).where(is_good()), run_time)
+    """The earliest extract's good lines, stamped as inserts and written as headerless CSV."""
+    lines, run_time = earliest_extract(read_table(spark, data_dir, "product_lines"))
+    versions = first_load(check_lines(lines, PRODUCT_LINE).where(is_good()), run_time)
     result = scratch_folder(spark, "result") / "csv"
-    lines = versions.select(result_line(F.col("line")).alias("line"))
-    result.write_once(lambda folder: files.write_csv(lines, folder))
+    result.write_once(lambda folder: _TEXT_RESULTS.write(versions, folder))
     return files.read_lines(spark, result.path)
 
 
 def sink_result_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the Parquet extracts, written as Parquet with its audit columns."""
     result = scratch_folder(spark, "result") / "parquet"
-    return times_as_text(files.publish_table(product_row_changelog(spark, data_dir), result))
+    typed = ResultFiles(PRODUCT_ROW, files.PARQUET, typed=True)
+    result.write_once(lambda folder: typed.write(product_row_changelog(spark, data_dir), folder))
+    return times_as_text(typed.read(spark, result.path))

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from snapledger.functions.columns import any_of
 from snapledger.sources.folders import Folder
 
 CSV, QUOTED_CSV, PARQUET = FORMATS = ("csv", "quoted_csv", "parquet")
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Lines hold no carriage return, so with it in every special role the CSV writer alters nothing.
 _VERBATIM_CSV = {
     "sep": "\r",
@@ -33,31 +33,27 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema("line string").text(list(paths))
 
 
-def read_declared_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared columns from Parquet files, by name.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty files at a path or glob: `file` as a URI, `length` and, if used, `content`."""
+    files = spark.read.format("binaryFile").option("ignoreInvalidPartitionPaths", True).load(path)
+    return files.select(F.col("_metadata.file_path").alias("file"), "length", "content")
 
-    Spark reads a column that a file lacks as nulls, which would reject the whole file and make
-    its keys look deleted. Files in which a column is null throughout are therefore looked at.
 
-    Raises:
-        ValueError: if a file lacks a declared column.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    names = StructType.fromDDL(schema).names
-    has_blank_column = any_of(F.count(name) == 0 for name in names)
-    files = rows.groupBy(F.col("_metadata.file_path").alias("_file"))
-    suspects = files.agg(has_blank_column.alias("suspect")).where("suspect")
-    as_path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    for (file,) in suspects.select(as_path).toLocalIterator():
-        require_columns(spark, file, names)
-    return rows.select(*names)
+def starts_like_a_mark() -> Column:
+    """Whether `line` begins with the character that readers take for a byte order mark."""
+    return F.col("line").startswith(_BYTE_ORDER_MARK)
+
 
+def guarded(lines: DataFrame, starts_file: Column) -> DataFrame:
+    """Put a real byte order mark before such a line where it starts a file, for readers to drop."""
+    is_at_risk = F.col("_starts_file") & starts_like_a_mark()
+    line = F.when(is_at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    flagged = lines.withColumn("_starts_file", starts_file)
+    return flagged.withColumn("line", line).drop("_starts_file")
 
-def require_columns(spark: SparkSession, path: str, names: Sequence[str]) -> None:
-    """Raise `ValueError` unless the Parquet data at the path has these columns."""
-    present = {name.lower() for name in spark.read.parquet(path).columns}
-    if missing := [name for name in names if name.lower() not in present]:
-        raise ValueError(f"{path} lacks the columns {missing}")
+
+def is_first_of_task() -> Column:
+    return F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
 
 
 def _writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
@@ -66,18 +62,23 @@ def _writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
 
 
 def write_text(lines: DataFrame, folder: Folder, by: Sequence[str] = ()) -> None:
-    """Write the column `line` byte for byte as `.txt` files, in a subfolder per value of `by`."""
-    _writer(lines.select("line", *by), by).text(folder.path)
+    """Write the column `line` byte for byte as `.txt` files, in a subfolder per value of `by`.
+
+    Without subfolders the lines are `guarded`; with them, only the caller knows which start a file.
+    """
+    lines = lines.select("line", *by)
+    _writer(lines if by else guarded(lines, is_first_of_task()), by).text(folder.path)
 
 
 def write_csv(lines: DataFrame, folder: Folder) -> None:
-    """Write the non-empty, already joined column `line` unchanged as headerless `.csv` files."""
-    _writer(lines.select("line"), ()).options(**_VERBATIM_CSV).csv(folder.path)
+    """Write the non-empty, already joined column `line`, `guarded`, as headerless `.csv` files."""
+    lines = guarded(lines.select("line"), is_first_of_task())
+    _writer(lines, ()).options(**_VERBATIM_CSV).csv(folder.path)
 
 
-def write_parquet(rows: DataFrame, folder: Folder, by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, folder: Folder, by: Sequence[str] = (), **options: str) -> None:
     """Write Parquet files, in a subfolder per value of `by`."""
-    _writer(rows, by).parquet(folder.path)
+    _writer(rows, by).options(**options).parquet(folder.path)
 
 
 def publish_text(lines: DataFrame, folder: Folder, by: Sequence[str] = ()) -> None:

@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import constant
+from snapledger.functions.columns import constant, holds
+from snapledger.operators.dedup import first_per_key
 from snapledger.session import shuffle_partitions
-from snapledger.sources.files import write_parquet, write_text
+from snapledger.sources.files import (
+    guarded,
+    is_first_of_task,
+    starts_like_a_mark,
+    write_parquet,
+    write_text,
+)
 from snapledger.sources.folders import Folder
 from snapledger.sources.small import fetch_small
 
@@ -25,8 +32,28 @@ def _sorted(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def land_lines(lines: DataFrame, order: str, folder: Folder, by: Sequence[str] = ()) -> Folder:
-    """Write the column `line` as text files that, read in name order, follow `order`."""
-    write_text(_sorted(lines, *by, order), folder, by)
+    """Write the column `line` as text files that, read in name order, follow a unique `order`."""
+    lines = lines.select("line", order, *by)
+    if not by:
+        write_text(_sorted(lines, order), folder)
+        return folder
+    firsts = first_per_key(lines, by, [order]).where(starts_like_a_mark())
+    at_risk = [row[order] for row in fetch_small(firsts.select(order), "folders")]
+    starts_file = is_first_of_task() | F.col(order).isin(at_risk)
+    marked = guarded(_sorted(lines, *by, order), starts_file)
+    write_text(marked.sortWithinPartitions(*by, order), folder, by)
+    return folder
+
+
+def land_unordered(lines: DataFrame, folder: Folder, by: Sequence[str]) -> Folder:
+    """Write the column `line` in a subfolder per value of `by`, leaving most rows where they are.
+
+    The few lines that start like a byte order mark are gathered into files of their own.
+    """
+    lines = lines.select("line", *by)
+    is_first = F.row_number().over(Window.partitionBy(*by).orderBy("line")) == 1
+    gathered = guarded(lines.where(starts_like_a_mark()), is_first)
+    write_text(lines.where(~holds(starts_like_a_mark())).union(gathered), folder, by)
     return folder
 
 
@@ -41,7 +68,7 @@ def land_runs(listing: DataFrame, lines: DataFrame, root: Folder) -> Folder:
     folders = fetch_small(listing.where(~F.col("folder").isin("", ".", "..")), "run folders")
     names = constant([entry.folder for entry in folders], "array<string>")
     numbered = lines.withColumn("entry", F.array_position(names, F.col("folder")))
-    write_text(numbered.where("entry > 0"), root, by=["entry"])
+    land_unordered(numbered.where("entry > 0"), root, by=["entry"])
     for number, entry in enumerate(folders, start=1):
         written, restored = root.partition("entry", number), root / quote(entry.folder, safe="")
         written.create()

@@ -1,62 +1,79 @@
 """Staging folders that remember the order of the input.
 
-Among repeated keys the first row of the extract wins, and that is decided after staging. Spark
-reads file blocks in no particular order, and a global sort would shuffle the whole extract. So
-each input block is staged in a subfolder named after its file and offset, with its rows in
-order. Sorting by subfolder and position restores the input order, and the lines stay unchanged.
+Among repeated keys the first row of the extract wins, and that is decided after staging, whereas
+Spark reads file blocks in no particular order. So each row gets two numbers: where its block would
+begin if all input files were joined in the order of their names, and its place in the task that
+read it. Parquet staging keeps them as columns. Lines must stay unchanged, so text staging instead
+deals the blocks to part files by that first number, and the files' own order stands for both.
+Either way a staging folder is flat.
 """
 
 from __future__ import annotations
 
-import os.path
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.sources.files import write_parquet, write_text
+from snapledger.session import shuffle_partitions
+from snapledger.sources.files import list_files, read_lines, write_csv, write_parquet, write_text
 from snapledger.sources.folders import Folder
 
-INPUT_ORDER = "_input_order"
-BLOCK = "input_block"
+INPUT_ORDER = _BLOCK, _POSITION = ("_input_block", "_input_position")
 
-_POSITION = "_position"
+_TOTAL = "_input_bytes"
+_BYTES_PER_PART = 1 << 40
 
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """Note, on a fresh file scan, the block that each row comes from and its place there."""
-    paths = [file.split("/") for file in scan.inputFiles()] or [[""]]
-    shared_folders = os.path.commonprefix([path[:-1] for path in paths])
-    depth = max(map(len, paths)) - len(shared_folders)
-    file = F.substring_index("_metadata.file_path", "/", -depth)
-    offset = F.lpad(F.hex("_metadata.file_block_start"), 12, "0")
-    # The exclamation mark sorts before every character of an encoded path.
-    block = F.concat(file, F.lit("!"), offset)
-    return scan.withColumns({BLOCK: block, _POSITION: F.monotonically_increasing_id()})
+def with_origin(scan: DataFrame, path: str) -> DataFrame:
+    """Add `INPUT_ORDER` to a fresh scan of the files at a path or glob.
 
+    The table of files has three numbers for each entry of the listing that Spark already holds to
+    plan the scan, so it is small enough to broadcast whenever the scan can be planned.
+    """
+    by_name = Window.partitionBy(F.col("length") >= 0).orderBy("file")
+    everything = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = list_files(scan.sparkSession, path).select(
+        F.xxhash64("file").alias("_file"),
+        (F.sum("length").over(by_name) - F.col("length")).alias("_file_start"),
+        F.sum("length").over(everything).alias(_TOTAL),
+    )
+    places = {
+        "_file": F.xxhash64("_metadata.file_path"),
+        _BLOCK: F.col("_metadata.file_block_start"),
+        _POSITION: F.monotonically_increasing_id(),
+    }
+    placed = scan.withColumns(places).join(F.broadcast(starts), "_file", "left")
+    start = F.coalesce("_file_start", F.raise_error("an input file changed while it was read"))
+    return placed.withColumn(_BLOCK, start + F.col(_BLOCK)).drop("_file", "_file_start")
 
-def _in_input_order(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    ordered = rows.select(*columns, BLOCK, _POSITION).sortWithinPartitions(BLOCK, _POSITION)
-    return ordered.drop(_POSITION)
 
+def stage_lines(rows: DataFrame, line: Column, folder: Folder, may_be_empty: bool) -> None:
+    """Stage rows that went through `with_origin` as `.csv` files, numbered in input order.
 
-def stage_lines(rows: DataFrame, line: Column, folder: Folder) -> None:
-    """Stage rows that went through `with_origin` as lines of text."""
-    write_text(_in_input_order(rows, [line.alias("line")]), folder, by=[BLOCK])
+    Spark's CSV writer cannot write an empty line, so if there can be one the files end in `.txt`.
+    """
+    write = write_text if may_be_empty else write_csv
+    n_parts = shuffle_partitions(rows.sparkSession)
+    part = F.least(F.floor(F.col(_BLOCK) / F.col(_TOTAL) * n_parts), F.lit(n_parts - 1))
+    placed = rows.select(line.alias("line"), *INPUT_ORDER, part.cast("int").alias("part"))
+    write(placed.repartitionById(n_parts, "part").sortWithinPartitions(*INPUT_ORDER), folder)
 
 
 def stage_parquet(rows: DataFrame, columns: Sequence[Column | str], folder: Folder) -> None:
-    """Stage rows that went through `with_origin` as Parquet."""
-    write_parquet(_in_input_order(rows, columns), folder, by=[BLOCK])
-
-
-def read_staged(folder: Folder, file_format: str, schema: str) -> DataFrame:
-    """Staged rows with the column `INPUT_ORDER`, which sorts as the input did."""
-    reader = folder.spark.read.schema(schema).option("recursiveFileLookup", True)
-    subfolder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    order = F.struct(
-        F.substring_index(subfolder, "=", -1).alias("block"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    return reader.format(file_format).load(folder.path).withColumn(INPUT_ORDER, order)
+    """Stage rows that went through `with_origin` as Parquet, without moving them."""
+    write_parquet(rows.select(*columns, *INPUT_ORDER), folder)
+
+
+def read_staged_lines(folder: Folder) -> DataFrame:
+    """The staged `line`s with an `INPUT_ORDER` that sorts as the input did."""
+    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("long")
+    block = part * _BYTES_PER_PART + F.col("_metadata.file_block_start")
+    order = {_BLOCK: block, _POSITION: F.monotonically_increasing_id()}
+    return read_lines(folder.spark, folder.path).withColumns(order)
+
+
+def read_staged_parquet(folder: Folder, schema: str) -> DataFrame:
+    """The staged columns with their `INPUT_ORDER`."""
+    reader = folder.spark.read.schema(f"{schema}, {_BLOCK} bigint, {_POSITION} bigint")
+    return reader.parquet(folder.path)
