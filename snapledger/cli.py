@@ -5,8 +5,10 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime
+from inspect import signature
 
 from snapledger.contract import Contract
+from snapledger.field_types import Rules
 from snapledger.plans.load import CHANGE_TYPES, NEWEST_RUN, LoadJob
 from snapledger.queries import all_queries
 from snapledger.session import start_session
@@ -50,6 +52,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--all-previous-rows", action="store_true", help="closed and deleted too")
     load.add_argument("--typed", action="store_true", help="match CSV keys by value, not as text")
     load.add_argument("--true-only", action="store_true", help="reject false as a boolean")
+    load.add_argument("--java-patterns", action="store_true", help="use Java date patterns")
     load.add_argument("--single-file", action="store_true", help="write one result file")
 
     query = commands.add_parser("query", help="run a ready-made query over the product tables")
@@ -57,6 +60,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the tables")
     query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    query.add_argument("--model-root", help="where a learning query keeps its model for later runs")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
@@ -65,9 +69,9 @@ def _parser() -> ArgumentParser:
 def _load(options: Namespace) -> None:
     spark = start_session()
     declaration = spark.read.text(options.contract, wholetext=True).first()
-    contract = Contract.from_text(declaration.value if declaration else "", options.key)
+    rules = Rules(true_only=options.true_only, java_patterns=options.java_patterns)
     job = LoadJob(
-        contract.with_rules(true_only=options.true_only),
+        Contract.from_text(declaration.value if declaration else "", options.key, rules),
         options.staging_root,
         options.reject_root,
         options.result_root,
@@ -85,7 +89,11 @@ def _load(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    result = all_queries()[options.name](start_session(), options.data_dir)
+    query = all_queries()[options.name]
+    kept = {"model_root": options.model_root} if options.model_root else {}
+    if kept and "model_root" not in signature(query).parameters:
+        raise ValueError(f"{options.name} keeps no model")
+    result = query(start_session(), options.data_dir, **kept)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -3,97 +3,109 @@
 This is naive Bayes with two changes that matter when examples are few. Any word may have nothing
 to do with the code, so one stray word cannot rule a code out. And a code's log price follows a
 heavy-tailed Student distribution, so one wrong price cannot either.
+
+The weights are a sparse table of words and codes, which may be of any size, and rows are scored by
+joining it. A row's candidates are the codes of its specific words, or else of its least common one;
+its price range counts as a word. Words that many codes share then vote among those candidates, so
+they do not make the work grow with the number of codes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import constant
 from snapledger.functions.numbers import grid_percentile, is_finite
 from snapledger.functions.text import distinct_words
+from snapledger.operators.skew import lookup
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
-from snapledger.sources.small import fetch_small
+from snapledger.sources.scratch import materialize
 
 _UNRELATED_WORD_SHARE = 0.6
 _DEGREES_OF_FREEDOM = 4
 _MIN_SPREAD = 0.1
-_MAX_WEIGHTS = 2**22
+_CODES_OF_SPECIFIC_WORD = 32
+# Sums of decimals, unlike those of doubles, do not depend on how the work is divided.
+_EXACT = "decimal(8,5)"
 
 
 @dataclass(frozen=True)
 class CodeClassifier:
-    """A model that is stored under `folder` as the tables `codes` and `words`.
-
-    Words are hashed into so few buckets that there are never more than `_MAX_WEIGHTS` weights.
-    The model can therefore travel to the rows, and suggesting needs no shuffle.
-    """
+    """A model that is stored under `folder` as the tables `codes`, `words` and `weights`."""
 
     folder: Folder
     text: str
     measure: str
 
     def fit(self, examples: DataFrame, code: str) -> CodeClassifier:
-        """Learn to predict the column `code`, and store what was learned."""
+        """Learn to predict the column `code` and store that, unless a model is already stored."""
+        self.folder.write_once(lambda _: self._learn(examples, code))
+        return self
+
+    def suggest(self, rows: DataFrame) -> DataFrame:
+        """Add `suggested`, which is null only if there was nothing to learn from."""
+        codes = self._read("codes")
+        weighted = F.sum(F.col("n_rows") * F.zeroifnull("spread").cast(_EXACT)) / F.sum("n_rows")
+        largest = F.max(F.struct("n_rows", "code"))
+        spread, commonest = codes.select(weighted, largest["code"]).first()
+        spread = max(_MIN_SPREAD, 0.75 * float(spread or 0))
+
+        # Rows with the same words and nearly the same price are one case, and are scored once.
+        size = F.round(self._size() * 20) / 20
+        case = F.xxhash64(F.sort_array(self._words()), size).alias("_case")
+        cases = rows.select(case, size.alias("size"), self._words().alias("words"))
+        distance = F.zeroifnull((F.col("size") - F.col("centre")) / spread)
+        misfit = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / _DEGREES_OF_FREEDOM)
+        score = F.log("n_rows") + F.col("votes") - misfit
+        scored = self._votes(cases.dropDuplicates(["_case"])).join(codes, "code").groupBy("_case")
+        best = materialize(scored.agg(F.max(F.struct(score, "code"))["code"].alias("_best")))
+        suggested = F.coalesce("_best", F.lit(commonest)).alias("suggested")
+        return lookup(rows.select("*", case), best, ["_case"]).select(*rows.columns, suggested)
+
+    def _learn(self, examples: DataFrame, code: str) -> None:
         low, middle, high = (grid_percentile(self._size(), level) for level in (0.25, 0.5, 0.75))
         per_code = examples.groupBy(F.col(code).alias("code")).agg(
             F.count("*").alias("n_rows"), middle.alias("centre"), (high - low).alias("spread")
         )
-        codes = sorted(fetch_small(publish_table(per_code, self.folder / "codes"), "codes"))
-        number = F.array_position(constant([c.code for c in codes], "array<string>"), F.col(code))
-        bucket = F.explode(self._buckets(len(codes))).alias("bucket")
-        uses = examples.select((number - 1).alias("code_no"), bucket)
-        publish_table(uses.groupBy("code_no", "bucket").count(), self.folder / "words")
-        return self
+        codes = publish_table(per_code, self.folder / "codes")
+        uses = examples.select(F.col(code).alias("code"), F.explode(self._words()).alias("word"))
+        counts = materialize(uses.groupBy("word", "code").count())
+        totals = F.count("*").alias("n_codes"), F.sum("count").alias("n_uses")
+        words = publish_table(counts.groupBy("word").agg(*totals), self.folder / "words")
 
-    def suggest(self, rows: DataFrame) -> DataFrame:
-        """Add `suggested`, which is null only if there was nothing to learn from."""
-        codes = sorted(fetch_small(self._read("codes"), "codes"))
-        if not codes:
-            return rows.withColumn("suggested", F.lit(None).cast("string"))
-        names, *numbers = zip(*codes)
-        n_rows, centres, spreads = np.nan_to_num(np.array(numbers, dtype=float))
-        priors = n_rows / n_rows.sum()
-        spread = max(_MIN_SPREAD, 0.75 * priors @ spreads)
-        weights = rows.sparkSession.sparkContext.broadcast(self._word_weights(priors))
-
-        @F.arrow_udf("int")
-        def best_code(buckets: pa.Array, sizes: pa.Array) -> pa.Array:
-            owners, words = buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy()
-            size = sizes.to_numpy(zero_copy_only=False)
-            best, best_score = np.zeros(len(size), np.int32), np.full(len(size), -np.inf)
-            for code_no, word_weights in enumerate(weights.value):
-                distance = np.nan_to_num((size - centres[code_no]) / spread)
-                score = (
-                    np.log(priors[code_no])
-                    + np.bincount(owners, word_weights[words], len(size))
-                    - (_DEGREES_OF_FREEDOM + 1) / 2 * np.log1p(distance**2 / _DEGREES_OF_FREEDOM)
-                )
-                best[score > best_score] = code_no
-                best_score = np.maximum(score, best_score)
-            return pa.array(best)
-
-        code_no = best_code(self._buckets(len(codes)), self._size())
-        return rows.withColumn("suggested", constant(names, "array<string>")[code_no])
-
-    def _word_weights(self, priors: np.ndarray) -> np.ndarray:
-        """For each code and bucket, the log of how much likelier the word makes the code."""
-        code_no, bucket, count = (c.to_numpy() for c in self._read("words").toArrow().columns)
-        share = count / np.bincount(bucket, count)[bucket]
+        prior = F.col("n_rows") / codes.select(F.zeroifnull(F.sum("n_rows"))).first()[0]
         related_odds = (1 - _UNRELATED_WORD_SHARE) / _UNRELATED_WORD_SHARE
-        weights = np.zeros((len(priors), _n_buckets(len(priors))), np.float32)
-        weights[code_no, bucket] = np.log1p(related_odds * share / priors[code_no])
-        return weights
+        weight = F.log1p(related_odds * F.col("count") / F.col("n_uses") / prior)
+        weight = F.when(F.col("word").startswith("#"), 0).otherwise(weight).cast(_EXACT)
+        weights = counts.join(words, "word").join(codes, "code").withColumn("weight", weight)
+        publish_table(weights.select("word", "code", "weight"), self.folder / "weights")
+
+    def _votes(self, cases: DataFrame) -> DataFrame:
+        """For each case and candidate code, the summed weights of all the case's words."""
+        uses = cases.select("_case", "size", F.explode("words").alias("word"))
+        own = Window.partitionBy("_case")
+        is_least_common = F.col("word") == F.min(F.struct("n_codes", "word")).over(own)["word"]
+        nominates = is_least_common | (F.col("n_codes") <= _CODES_OF_SPECIFIC_WORD)
+        known = uses.join(self._read("words"), "word").withColumn("nominates", nominates)
+        voters = F.collect_list(F.when(~F.col("nominates"), F.col("word"))).over(own)
+        weights = self._read("weights")
+        nominations = known.withColumn("voters", voters).where("nominates").join(weights, "word")
+        candidates = nominations.groupBy("_case", "size", "voters", "code")
+        return (
+            candidates.agg(F.sum("weight").alias("support"))
+            .withColumn("word", F.explode_outer("voters"))
+            .join(weights, ["word", "code"], "left")
+            .groupBy("_case", "size", "code", "support")
+            .agg((F.col("support") + F.zeroifnull(F.sum("weight"))).cast("double").alias("votes"))
+        )
 
-    def _buckets(self, n_codes: int) -> Column:
-        n_buckets = F.lit(_n_buckets(n_codes))
-        return F.transform(distinct_words(F.col(self.text)), lambda w: F.pmod(F.hash(w), n_buckets))
+    def _words(self) -> Column:
+        """The words of the text, and one for the price range that only nominates codes."""
+        price_range = F.concat_ws("", F.lit("#"), F.floor(self._size() * 2))
+        return F.array_append(distinct_words(F.coalesce(self.text, F.lit(""))), price_range)
 
     def _size(self) -> Column:
         """The logarithm of the measure; null unless that is positive and finite."""
@@ -101,7 +113,3 @@ class CodeClassifier:
 
     def _read(self, name: str) -> DataFrame:
         return self.folder.spark.read.parquet((self.folder / name).path)
-
-
-def _n_buckets(n_codes: int) -> int:
-    return _MAX_WEIGHTS // max(n_codes, 1)

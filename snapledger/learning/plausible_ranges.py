@@ -34,7 +34,11 @@ class PlausibleRanges:
     measure: str
 
     def fit(self, earlier: Snapshots) -> PlausibleRanges:
-        """Learn centres and spreads from past snapshots, and store them under `folder`."""
+        """Learn centres and spreads from past snapshots, unless `folder` already holds a model."""
+        self.folder.write_once(lambda _: self._learn(earlier))
+        return self
+
+    def _learn(self, earlier: Snapshots) -> None:
         value = F.col(self.measure)
         size = F.log(value)
         per_key = earlier.rows.where(is_finite(value) & (value > 0)).groupBy(*self.keys)
@@ -56,7 +60,6 @@ class PlausibleRanges:
                 lambda: publish_table(overall, self.folder / "overall"),
             ],
         )
-        return self
 
     def assess(self, snapshot: DataFrame) -> DataFrame:
         """Add `low`, `high` and `suspect`. If nothing could be learned, nothing is suspect."""

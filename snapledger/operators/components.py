@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     passes = []
     for seed in count():
-        merges = _lowest_neighbours(edges, seed)
+        merges = materialize(_lowest_neighbours(edges, seed))
         passes.append(merges)
         one_end_moved = moved(edges.where("node < other"), "node", merges)
         edges = _both_ways(moved(one_end_moved, "other", merges))

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import constant
 from snapledger.operators.calendar import DATE
 from snapledger.operators.dedup import first_per_key
 from snapledger.operators.feeds import FeedCatalog, value_field
-from snapledger.sources.small import fetch_small
+from snapledger.sources.scratch import materialize
+from snapledger.sources.small import MAX_SMALL_ROWS
 
 
-def _preceding_date(lines: DataFrame) -> Column:
-    """The date of the extract before the row's, in the calendar of the row's own feed."""
-    calendars = defaultdict(list)
-    for feed, day in sorted(fetch_small(lines.select("feed", DATE).distinct(), "feed extracts")):
-        calendars[feed].append(day)
-    dates = constant(calendars, "map<string, array<date>>")[F.col("feed")]
-    return F.get(dates, (F.array_position(dates, F.col(DATE)) - 2).cast("int"))
+def _calendars(lines: DataFrame) -> DataFrame:
+    """Each feed and date with the `preceding_date` in that feed's own calendar."""
+    preceding = F.lag(DATE).over(Window.partitionBy("feed").orderBy(DATE)).alias("preceding_date")
+    days = materialize(lines.select("feed", DATE).distinct().select("*", preceding))
+    return F.broadcast(days) if days.count() <= MAX_SMALL_ROWS else days
 
 
 def changed_fields(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
@@ -31,10 +27,11 @@ def changed_fields(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
     )
     kept = first_per_key(valid, ["feed", "key_text", DATE], ["line_id"])
     life = Window.partitionBy("feed", "key_text").orderBy(DATE)
-    is_consecutive = F.col("old")[DATE] == _preceding_date(lines.where(keyed.is_declared()))
     changed = (
         kept.withColumn("old", F.lag(F.struct(DATE, "line")).over(life))
-        .where(is_consecutive & (F.col("old.line") != F.col("line")))
+        .where(F.col("old.line") != F.col("line"))
+        .join(_calendars(lines.where(keyed.is_declared())), ["feed", DATE])
+        .where(F.col("old")[DATE] == F.col("preceding_date"))
         .withColumns({"old_fields": F.split("old.line", ","), "new_fields": F.split("line", ",")})
     )
     return (

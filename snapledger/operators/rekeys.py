@@ -45,9 +45,10 @@ def durable_keys(snapshots: Snapshots, identity: Sequence[str]) -> DataFrame:
 def similar_rekeys(
     snapshots: Snapshots, group: str, text: str, threshold: float, min_words: int
 ) -> DataFrame:
-    """All deleted and inserted keys of one date and group whose words are nearly the same.
+    """The deleted and inserted keys of one date and group whose words are nearly the same.
 
-    `similarity` is the Jaccard index of the two word sets. No qualifying pair is missed.
+    `similarity` is the Jaccard index of the two word sets. Of pairs of long texts, up to one in a
+    thousand may be missed.
     """
     (key,) = snapshots.keys
     block = [snapshots.calendar.column, group]

@@ -1,29 +1,33 @@
-"""An exact join of two tables of word sets on their Jaccard index, without trying all pairs.
+"""A join of two tables of word sets on their Jaccard index, without trying all pairs.
 
 A set of n words shares at least threshold * n of them with any match, so it has few to spare.
 With all words ordered from rare to common, two matching sets therefore share k words among the
-first `spare + k` of each (Wang, Li and Feng, SIGMOD 2012). Sets meet only through such groups of
-k words. Short sets use groups of three, which stay rare even when every single word has become
-common. Long sets would have too many groups, and use single words.
+first `spare + k` of each (Wang, Li and Feng, SIGMOD 2012). Short sets meet only through such groups
+of three words, which stay rare even when every single word has become common, and lose no pair.
+Long sets would have too many groups and meet through MinHash bands, so many that a pair right at
+the threshold is missed once in a thousand times. Every candidate is checked exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import constant
-from snapledger.operators.skew import lookup
+from snapledger.operators.skew import lookup, tiled_join
 from snapledger.sources.scratch import materialize
 
 _SIDES = ("old", "new")
 
 _GROUP_SIZE = 3
 _MAX_SPARE_FOR_GROUPS = 6
+_MAX_BAND_DEPTH = 12
+_BAND_CHANCE = 0.1
+_MISS_CHANCE = 0.001
 # Keeps the error of floating-point products on the side of comparing too much.
 _SLACK = 1e-9
 
@@ -31,17 +35,19 @@ _SLACK = 1e-9
 def similar_pairs(
     rows: DataFrame, block: Sequence[str], key: str, threshold: float, min_words: int
 ) -> DataFrame:
-    """Every old and new row of one block whose `similarity` is at least the threshold.
+    """The old and new rows of one block whose `similarity` is at least the threshold.
 
     Args:
         rows: the block's columns, a `key` that is unique in it, `side` (`old` or `new`), and the
             array of distinct `words`. Rows with fewer than `min_words` are left out.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     rows = materialize(
         rows.where(F.size("words") >= min_words).withColumn("words", F.sort_array("words"))
     )
     # Rows with the same words are compared once, under their lowest key.
-    sets = rows.groupBy(*block, "side", "words").agg(F.min(key).alias("set_id"))
+    sets = materialize(rows.groupBy(*block, "side", "words").agg(F.min(key).alias("set_id")))
     pairs = _candidates(sets, block, threshold, min_words)
     for side in _SIDES:
         pairs = pairs.join(_side(sets, side, block, "set_id", "words"), [*block, f"{side}_set_id"])
@@ -49,7 +55,8 @@ def similar_pairs(
     similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
     pairs = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
     for side in _SIDES:
-        pairs = pairs.join(_side(rows, side, block, "words", key), [*block, f"{side}_words"])
+        holders = _side(rows, side, block, "words", key)
+        pairs = tiled_join(materialize(pairs), holders, [*block, f"{side}_words"])
     return pairs.select(*block, f"old_{key}", f"new_{key}", "similarity")
 
 
@@ -67,7 +74,7 @@ def _candidates(
     meeting_point, sizes = [*block, "signature"], ("old_size", "new_size")
     old, new = (_side(signed, side, meeting_point, "set_id", "size") for side in _SIDES)
     return (
-        old.join(new, meeting_point)
+        tiled_join(old, new, meeting_point)
         .where(F.least(*sizes) >= F.greatest(*sizes) * threshold - _SLACK)
         .select(*block, "old_set_id", "new_set_id")
         .distinct()
@@ -94,7 +101,7 @@ def _signatures(threshold: float, min_words: int) -> Column:
         constant(places, "array<array<array<int>>>")[spare],
         lambda group: F.xxhash64(*(shared[group[member]] for member in range(k))),
     )
-    single_words = F.transform(F.slice(shared, 1, spare + 1), lambda word: F.xxhash64(word))
+    bands = _minhash_bands(shared, threshold)
 
     def is_short(size: str) -> Column:
         """Whether every match of a set of this size has few enough words to spare for groups."""
@@ -102,11 +109,25 @@ def _signatures(threshold: float, min_words: int) -> Column:
 
     return (
         F.when(is_short("size"), groups)
-        .when(is_short("needed"), F.concat(groups, single_words))
-        .otherwise(single_words)
+        .when(is_short("needed"), F.concat(groups, bands))
+        .otherwise(bands)
     )
 
 
+def _minhash_bands(shared: Column, threshold: float) -> Column:
+    """Bands of a set's shared words. Leaving out the others only makes two sets more alike."""
+    depth = max(n for n in range(1, _MAX_BAND_DEPTH + 1) if n == 1 or threshold**n >= _BAND_CHANCE)
+    n_bands = next(n for n in count(1) if (1 - threshold**depth) ** n <= _MISS_CHANCE)
+
+    def band(number: Column) -> Column:
+        def lowest(row: int) -> Column:
+            return F.array_min(F.transform(shared, lambda w: F.xxhash64(w, number * depth + row)))
+
+        return F.xxhash64(*map(lowest, range(depth)))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(n_bands)), band)
+
+
 def _side(rows: DataFrame, side: str, shared: Sequence[str], *own: str) -> DataFrame:
     """The rows of one side, with their own columns named for it."""
     renamed = [F.col(name).alias(f"{side}_{name}") for name in own]

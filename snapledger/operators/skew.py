@@ -16,15 +16,16 @@ from pyspark.sql.types import ArrayType
 
 from snapledger.functions.columns import all_of, constant, evaluated_once
 from snapledger.session import shuffle_partitions
+from snapledger.sources.scratch import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.snapledger.minHotRows"
-MAX_HOT_KEYS = 1_000
 MAX_SLICES = 4_096
 
 _DEFAULT_MIN_HOT_ROWS = 100_000
 _SAMPLES_PER_SLICE = 40
 _SLICES_PER_PARTITION = 4
 _SEED = 7
+_MAX_TILE_ROWS = 1_000
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -34,7 +35,7 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most `MAX_HOT_KEYS` keys: a predicate for their rows, and about how many those are."""
+    """A predicate for the rows of the hot keys, and about how many rows those are."""
 
     matches: Column
     n_rows: int
@@ -43,6 +44,7 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that each hold half of an average shuffle partition or more, if there are any.
 
+    So there are at most twice as many as shuffle partitions, and none is left out.
     A key with fewer rows than the setting `spark.snapledger.minHotRows` is never hot.
     """
     spark = rows.sparkSession
@@ -52,7 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     sample = rows.sample(fraction, _SEED).select(F.struct(wide, narrow).alias("digest"))
     counts = sample.rollup("digest").agg((F.count("*") / fraction).alias("n_rows"))
     large = counts.where(F.col("n_rows") >= min_hot_rows(spark))
-    found = large.orderBy(F.desc("n_rows"), "digest").take(MAX_HOT_KEYS + 1)
+    found = large.orderBy(F.desc("n_rows"), "digest").take(2 * shuffle_partitions(spark) + 1)
     if not found:
         return None
     everything, *largest = found
@@ -69,7 +71,7 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     """Join rows whose keys may be skewed with a table that has at most one row per key.
 
     Rows of hot keys stay where they are and meet their partners by broadcast, which holds at most
-    `MAX_HOT_KEYS` rows. All other rows take an ordinary join.
+    two rows per shuffle partition. All other rows take an ordinary join.
 
     Args:
         keys: they must have the same types on both sides, since hot keys are known by their hash.
@@ -87,6 +89,33 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     return many.where(~hot.matches).join(one.where(~is_partner), keys, how).unionByName(crowded)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored tables in which a key may have many rows on both sides.
+
+    A key's rows on each side are dealt into tiles, and each two tiles meet in a task of their own.
+    """
+    keys, spark = list(keys), left.sparkSession
+    tile_rows = min(_MAX_TILE_ROWS, min_hot_rows(spark))
+    sides = left.select(*keys, F.lit(True).alias("_is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    n_tiles = [F.ceil(F.count_if(F.col("_is_left") == side) / tile_rows) for side in (True, False)]
+    grids = sides.groupBy(*keys).agg(F.array(*n_tiles).alias("_grid"))
+    crowded = materialize(grids.where(F.col("_grid")[0] * F.col("_grid")[1] > 1))
+    if crowded.isEmpty():
+        return left.join(right, keys)
+    cell = [*keys, "_tile_0", "_tile_1"]
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        n_own, n_other = (F.coalesce(F.col("_grid")[of], F.lit(1)) for of in (side, 1 - side))
+        own = F.pmod(F.xxhash64(*rows.columns), n_own).alias(f"_tile_{side}")
+        met = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"_tile_{1 - side}")
+        placed = lookup(rows, crowded, keys).select(*rows.columns, own, met)
+        # A fixed number of parts, or they would be merged for the smallness of their input.
+        return placed.repartition(shuffle_partitions(spark), *cell)
+
+    return tiled(left, 0).join(tiled(right, 1), cell).drop("_tile_0", "_tile_1")
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Sorted points (keys..., order...) that divide the rows of hot keys into similar slices."""

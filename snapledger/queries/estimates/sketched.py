@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.operators import sketches
 from snapledger.operators.calendar import DATE
 from snapledger.operators.snapshots import latest_snapshot
+from snapledger.plans.known_keys import keys_before
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
+    latest_run_time,
     product_calendar,
     product_snapshots,
     valid_product_lines,
 )
-from snapledger.sources.files import publish_table
-from snapledger.sources.scratch import scratch_folder
+from snapledger.queries.sites import model_site
 
 PRICE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 FLOODING_SHARE = 0.01
@@ -45,9 +46,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.flooding_keys(valid_product_lines(spark, data_dir), "id", FLOODING_SHARE)
 
 
-def screen_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_new_keys(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """The latest extract's first-time products, found with a stored bitmap of all earlier ids."""
     valid, calendar = valid_product_lines(spark, data_dir), product_calendar(spark, data_dir)
-    bitmap = sketches.key_bitmap(valid.where(calendar.is_before_latest()), "id")
-    seen = publish_table(bitmap, scratch_folder(spark, "keys") / "seen")
+    site = model_site(spark, model_root, "keys")
+    seen = keys_before(valid, "id", latest_run_time(calendar).date(), site)
     return sketches.absent_from_bitmap(latest_snapshot(valid, PRODUCT_LINE, calendar), "id", seen)

@@ -1,4 +1,7 @@
-"""Models learned from earlier extracts and applied to the latest."""
+"""Models learned from earlier extracts and applied to the latest.
+
+A query that is given a `model_root` keeps its model there, and later runs use it without learning.
+"""
 
 from __future__ import annotations
 
@@ -14,21 +17,28 @@ from snapledger.operators.skew import lookup
 from snapledger.queries.inputs import (
     PRODUCT_LINE,
     declared_feeds,
+    latest_run_time,
     past_and_latest_products,
+    product_calendar,
     product_snapshots,
     read_table,
 )
+from snapledger.queries.sites import model_site
 from snapledger.sources.files import publish_table
-from snapledger.sources.scratch import materialize, scratch_folder
+from snapledger.sources.runs import run_name
+from snapledger.sources.scratch import materialize
 
 
-def learn_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_price_bounds(
+    spark: SparkSession, data_dir: str, model_root: str | None = None
+) -> DataFrame:
     """Flag the latest extract's well-formed but implausible prices, and file them for review."""
-    site = scratch_folder(spark, "price-bounds")
-    past, latest = past_and_latest_products(spark, data_dir)
+    site = model_site(spark, model_root, "price-bounds")
+    calendar = product_calendar(spark, data_dir)
+    past, latest = past_and_latest_products(spark, data_dir, calendar)
     model = PlausibleRanges(site / "model", ["id"], "prod", "price").fit(past)
     assessed = model.assess(latest.drop("descr"))
-    publish_table(assessed.where("suspect"), site / "review")
+    publish_table(assessed.where("suspect"), site / "review" / run_name(latest_run_time(calendar)))
     return assessed.drop("prod")
 
 
@@ -41,13 +51,16 @@ def predict_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return chances.join(outcomes, "id", "left").select(*chances.columns, changed)
 
 
-def suggest_prod_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_prod_codes(
+    spark: SparkSession, data_dir: str, model_root: str | None = None
+) -> DataFrame:
     """A product code for each row of the latest extract, learned from the earliest."""
     snapshots = product_snapshots(spark, data_dir)
     is_earliest, is_latest = snapshots.calendar.is_earliest(), snapshots.calendar.is_latest()
     rows = materialize(snapshots.rows.where(is_earliest | is_latest))
     examples = rows.where(is_earliest & (F.col("prod") != ""))
-    model = CodeClassifier(scratch_folder(spark, "codes"), "descr", "price").fit(examples, "prod")
+    site = model_site(spark, model_root, "codes")
+    model = CodeClassifier(site / "model", "descr", "price").fit(examples, "prod")
     seen = examples.select("descr").distinct().withColumn("seen", F.lit(True))
     latest = lookup(rows.where(is_latest), seen, ["descr"])
     return model.suggest(latest).select("id", "prod", "suggested", F.isnull("seen").alias("unseen"))

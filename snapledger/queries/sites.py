@@ -27,6 +27,11 @@ def job_in(site: Folder, contract: Contract, **options: str | bool) -> LoadJob:
     return LoadJob(contract, *(root.path for root in roots), **options)
 
 
+def model_site(spark: SparkSession, model_root: str | None, name: str) -> Folder:
+    """Where a query keeps what it learned: under a lasting root, or else in scratch space."""
+    return Folder(spark, model_root) / name if model_root else scratch_folder(spark, name)
+
+
 def earliest_extract(table: DataFrame) -> tuple[DataFrame, datetime]:
     """The rows of the earliest date and their run time; an empty table is today's extract."""
     day = table.agg(F.min(DATE)).first()[0] or date.today()

@@ -7,11 +7,13 @@ from statistics import mean
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from snapledger import Contract
+from snapledger.learning.code_classifier import CodeClassifier
 from snapledger.learning.reject_causes import assign_causes, rank_causes
 from snapledger.operators.feeds import FeedCatalog
-from snapledger.queries import learned
+from snapledger.queries import estimates, learned
 from tests import tables
 from tests.compare import assert_same_rows, sql_rows
 
@@ -140,3 +142,34 @@ def test_one_habit_forms_one_group_across_feeds_and_columns(spark):
     found = {row.line_id: row.cause for row in assigned.collect()}
     assert [found.get(number) for number in range(len(causes))] == list(causes.values())
     assert rank_causes(assigned).first()[:4] == ('" " added at the end', 4, 3, 2)
+
+
+def test_codes_stay_separable_however_many_there_are(spark, site):
+    code = F.col("id").cast("string")
+    examples = spark.range(100_100).select(
+        code.alias("prod"),
+        F.format_string("the a%s b%s", code, code).alias("descr"),
+        F.lit(9.0).alias("price"),
+    )
+    model = CodeClassifier(site / "model", "descr", "price").fit(examples, "prod")
+    unseen = examples.withColumn("descr", F.format_string("the new b%s", "prod"))
+    assert model.suggest(unseen).where("NOT suggested <=> prod").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query", [learned.learn_price_bounds, learned.suggest_prod_codes, estimates.screen_new_keys]
+)
+def test_a_later_session_needs_no_old_extract_but_the_model(spark, tmp_path_factory, query):
+    root = str(tmp_path_factory.mktemp("models"))
+    old = [delivered(1, 3, "1,SAW,pull saw,9"), delivered(2, 3, "2,AWL,scratch awl,300")]
+    recent = [delivered(3, 4, "3,NUT,wing nut,1")]
+    latest = [delivered(4, 5, "2,,awl,3"), delivered(5, 5, "3,,saw,9"), delivered(6, 5, "4,,saw,9")]
+    for session, lines in ((spark, old + recent), (spark.newSession(), recent + latest)):
+        data_dir = tables.write(tmp_path_factory.mktemp("tables"), {"product_lines": lines})
+        rows = sorted(query(session, data_dir, model_root=root).collect())
+    if query is learned.learn_price_bounds:
+        assert rows[0].suspect and rows[0].low < 300 < rows[0].high
+    elif query is learned.suggest_prod_codes:
+        assert [row.suggested for row in rows] == ["AWL", "SAW", "SAW"]
+    else:
+        assert [row.id for row in rows] == [4]

@@ -25,6 +25,7 @@ SHUFFLES = {
     "changed_columns": 2,
     "current_products": 2,
 }
+BROADCASTS = {"changed_columns": 1}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def plan_of(spark, sample_dir):
 @pytest.mark.parametrize(("name", "shuffles"), SHUFFLES.items())
 def test_plans_stay_in_the_jvm_with_few_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)
-    assert plan.count("Exchange ") == shuffles
+    assert plan.count("BroadcastExchange ") == BROADCASTS.get(name, 0)
+    assert plan.count("Exchange ") == shuffles + BROADCASTS.get(name, 0)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 

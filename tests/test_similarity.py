@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import distinct_words
-from snapledger.operators.similarity import similar_pairs
+from snapledger.operators.similarity import _candidates, similar_pairs
 from tests.compare import assert_same_rows
 from tests.tables import frame
 
@@ -38,3 +38,13 @@ def test_no_pair_is_missed_and_none_is_false(spark, threshold, min_words):
     found = similar_pairs(worded, ["block"], "id", threshold, min_words).collect()
     assert_same_rows(found, expected)
     assert len(found) > 10
+
+
+def test_candidates_of_long_texts_grow_with_the_rows_and_not_their_square(spark):
+    random, vocabulary = Random(1), [f"w{number}" for number in range(1_000)]
+    texts = [random.sample(vocabulary, 23) for _ in range(1_000)]
+    rows = [(0, "old", key, words[:20]) for key, words in enumerate(texts)]
+    rows += [(0, "new", key, words[3:]) for key, words in enumerate(texts)]
+    sets = spark.createDataFrame(rows, "block int, side string, set_id int, words array<string>")
+    found = _candidates(sets, ["block"], 0.7, 3).collect()
+    assert 990 <= sum(old == new for _, old, new in found) <= len(found) <= 1_020

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from snapledger.operators import timeline
 from snapledger.operators.components import connected_components
-from snapledger.operators.skew import find_cuts, find_hot_keys, lookup
+from snapledger.operators.skew import (
+    MIN_HOT_ROWS_SETTING,
+    find_cuts,
+    find_hot_keys,
+    lookup,
+    tiled_join,
+)
 from snapledger.operators.spans import in_force_spans
 from snapledger.queries.inputs import SCHEMAS
 from tests import tables
@@ -110,3 +116,18 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     groups = [chain, range(7, 60), [-1, -2, -3]]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_same_rows(connected_components(links).collect(), expected)
+
+
+def test_a_key_with_many_rows_on_both_sides_is_spread_over_tasks(spark):
+    rows = skewed_rows(spark, 12_000)
+    joined = tiled_join(rows.select("key", "id"), rows.select("key", "at"), ["key"])
+    by_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 4_000**2 + 8_000 and max(by_task) < sum(by_task) / 3
+
+
+def test_every_key_that_would_overfill_a_partition_is_hot(strained_spark):
+    session = strained_spark.newSession()
+    session.conf.set(MIN_HOT_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.shuffle.partitions", "600")
+    rows = session.range(0, 5_500, 1, 1).select((F.col("id") % 1_100).alias("key"))
+    assert rows.where(~find_hot_keys(rows, ["key"]).matches).isEmpty()
