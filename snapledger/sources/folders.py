@@ -92,18 +92,26 @@ class Folder:
             self.mark_finished()
 
 
-class TemporaryFolder:
-    """A new, uniquely named subfolder: the only kind of path that the library ever removes.
+class OwnFolder:
+    """A folder that its holder is about to make: the only kind that the library ever removes."""
 
-    It goes away when the application ends, or earlier if it is discarded.
-    """
+    def __init__(self, folder: Folder) -> None:
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        self.folder = folder
+
+    def discard(self) -> None:
+        self.folder._file_system.delete(self.folder._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A uniquely named subfolder that goes away when the application ends, or is discarded."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
-        self.folder = parent / f"{prefix}-{uuid4().hex}"
+        super().__init__(parent / f"{prefix}-{uuid4().hex}")
         self.folder.create()
         self.folder._file_system.deleteOnExit(self.folder._location)
 
     def discard(self) -> None:
-        file_system, location = self.folder._file_system, self.folder._location
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        super().discard()
+        self.folder._file_system.cancelDeleteOnExit(self.folder._location)

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.sources.files import write_parquet
 from snapledger.sources.folders import Folder
 
+FULL, EDITS = "full", "edits"
+
 _COMMIT_NAME = re.compile(r"(?P<number>[0-9]{10})\.(?P<kind>full|edits)\.(?P<label>.+)")
 _NUMBER, _REMOVED = "_commit", "_removed"
 
@@ -49,19 +51,23 @@ class KeyedTable:
         names = [match.string for match in matches if match["label"] == quote(label, safe="")]
         return any((self.folder / name).is_finished() for name in names)
 
-    def read(self) -> DataFrame:
-        """The table as of its newest commit. Later commits do not affect the DataFrame."""
+    def read(self, of_keys: Column | None = None) -> DataFrame:
+        """The table as of its newest commit, or its rows that pass a filter on the key columns.
+
+        Later commits do not affect the DataFrame.
+        """
+        of_keys = F.lit(True) if of_keys is None else of_keys
         commits = self._needed_commits()
         if not commits:
             raise FileNotFoundError(f"no finished commit under {self.folder.path}")
         full, *later = (commit.folder.path for commit in commits)
         spark = self.folder.spark
         self._schema = self._schema or spark.read.parquet(full).schema
-        rows = spark.read.schema(self._schema).parquet(full)
+        rows = spark.read.schema(self._schema).parquet(full).where(of_keys)
         if not later:
             return rows
         schema = StructType(list(self._schema)).add(_NUMBER, "long").add(_REMOVED, "boolean")
-        edits = spark.read.schema(schema).parquet(*later)
+        edits = spark.read.schema(schema).parquet(*later).where(of_keys)
         unedited = rows.join(edits.select(*self.keys), self.keys, "left_anti")
         if len(later) > 1:
             newest = F.max_by(F.struct(*rows.columns, _REMOVED), _NUMBER).alias("_newest")
@@ -71,7 +77,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make these rows the table's whole content."""
         if not self.has_applied(label):
-            self._commit(rows, "full", label)
+            self._commit(rows, FULL, label)
             self._schema = rows.schema
 
     def merge(self, rows: DataFrame, label: str, removed: DataFrame | None = None) -> None:
@@ -86,9 +92,9 @@ class KeyedTable:
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             edits = edits.unionByName(gone, allowMissingColumns=True)
-        self._commit(edits, "edits", label)
+        self._commit(edits, EDITS, label)
         if n_commits >= self._compact_after:
-            self._commit(self.read(), "full", label)
+            self._commit(self.read(), FULL, label)
 
     def superseded(self) -> list[Folder]:
         """Folders older than the newest full copy, which a retention policy may clear away.
@@ -101,10 +107,13 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         number = max((commit.number for commit in self._needed_commits()), default=0) + 1
-        if kind == "edits":
+        if kind == EDITS:
             rows = rows.withColumn(_NUMBER, F.lit(number).cast("long"))
         target = self.folder / f"{number:010d}.{kind}.{quote(label, safe='')}"
-        target.write_once(lambda folder: write_parquet(rows, folder))
+        target.write_once(lambda folder: self._write(rows, kind, folder))
+
+    def _write(self, rows: DataFrame, kind: str, target: Folder) -> None:
+        write_parquet(rows, target)
 
     def _needed_commits(self) -> list[_Commit]:
         """The newest finished full copy and the finished edits after it, oldest first."""
@@ -113,6 +122,6 @@ class KeyedTable:
             folder = self.folder / match.string
             if folder.is_finished():
                 commits.insert(0, _Commit(int(match["number"]), match["kind"], folder))
-                if match["kind"] == "full":
+                if match["kind"] == FULL:
                     break
         return commits

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +25,15 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="snapledger-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application.
 
-    Only a local session may do without that setting; it then gets a temporary folder.
+    Only a local session may do without that setting; it then uses the machine's temporary folder.
     """
-    made = TemporaryFolder(Folder(spark, _shared_root(spark)), purpose)
+    made = TemporaryFolder(Folder(spark, _shared_root(spark)), f"snapledger-{purpose}")
     _made_in_scope.get([]).append(made)
     return made.folder
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from snapledger.contract import Contract
 from snapledger.operators.skew import lookup
 from snapledger.sources.folders import Folder
-from snapledger.sources.keyed_table import KeyedTable
-from snapledger.sources.scratch import scratch_scope
+from snapledger.sources.scratch import materialize, scratch_scope
+from snapledger.streaming.table import StreamTable
 
 AS_STORED = "_as_stored"
 
@@ -88,7 +88,7 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> Data
     return rows.writeStream.foreachBatch(process)
 
 
-def upserting(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def upserting(aggregated: DataFrame, table: StreamTable) -> DataStreamWriter:
     """A sink that merges the groups that a streaming aggregation updates into a table."""
 
     def apply(updated: DataFrame, label: str) -> None:
@@ -107,7 +107,7 @@ class GroupRevision:
 
     The groups that a batch touches are rebuilt from their stored and fresh rows, and only rows
     that come out different are written. So a late row also corrects the rows around it, while the
-    rest of the table stays as it is.
+    rest of the table is not written, and for a small batch not read either.
 
     Attributes:
         rebuild: gives a group's rows, each with the column `AS_STORED` of the row it came from.
@@ -115,20 +115,24 @@ class GroupRevision:
         unbounded: whether a group can grow too large for one task.
     """
 
-    table: KeyedTable
+    table: StreamTable
     group: Sequence[str]
     rebuild: Callable[[DataFrame], DataFrame]
     derived: Sequence[str]
     unbounded: bool = False
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Revise the table for a batch, which is computed once."""
+        self.apply_stored(materialize(batch), label)
+
+    def apply_stored(self, batch: DataFrame, label: str) -> None:
         if self.table.has_applied(label):
             return
         rows, state = batch.withColumn(AS_STORED, F.lit(None)), F.struct(*self.derived)
         if self.table.is_started():
             join = lookup if self.unbounded else DataFrame.join
             touched = batch.select(*self.group).distinct()
-            stored = join(self.table.read(), touched, list(self.group), "left_semi")
+            stored = join(self.table.read_near(batch), touched, list(self.group), "left_semi")
             rows = stored.select(*batch.columns, state.alias(AS_STORED)).unionByName(rows)
         revised = self.rebuild(rows).where(~state.eqNullSafe(F.col(AS_STORED)))
         self.table.merge(revised.drop(AS_STORED), label)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snapledger.contract import Contract
-from snapledger.functions.times import open_end, seconds_between, start_of_hour
+from snapledger.functions.times import moment, open_end, seconds_between, start_of_hour
 from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import INSERT, UPDATE
 from snapledger.operators.dedup import first_per_key
 from snapledger.operators.validation import check_lines, is_good, valid_rows, with_typed_columns
 from snapledger.sources.folders import Folder
-from snapledger.sources.keyed_table import KeyedTable
+from snapledger.sources.scratch import materialize
 from snapledger.streaming.job import AS_STORED, GroupRevision, StreamJob, each_batch, upserting
+from snapledger.streaming.table import StreamTable
 
 
 def _invalid_lines(arrivals: DataFrame, contract: Contract) -> DataFrame:
@@ -43,7 +44,7 @@ class RejectRates(StreamJob):
     def __init__(self, site: Folder, contract: Contract, alert_percent: int = 10) -> None:
         super().__init__(site, contract)
         self._alert_percent = alert_percent
-        self._hours = KeyedTable(site / "hours", ["hour_start"])
+        self._hours = StreamTable(site / "hours", ["hour_start"])
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         counts = (
@@ -68,7 +69,7 @@ class ChangeCapture(StreamJob):
 
     def __init__(self, site: Folder, contract: Contract) -> None:
         super().__init__(site, contract)
-        self._sightings = KeyedTable(site / "sightings", [*contract.keys, DATE])
+        self._sightings = StreamTable(site / "sightings", [*contract.keys, DATE], contract.keys[0])
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         valid = valid_rows(arrivals, self.contract).select(*self.contract.names, DATE, "line_id")
@@ -99,13 +100,18 @@ class StaleKeys(StreamJob):
     Time is divided into periods of that length. No reportable silence fits inside one, so only a
     key's first and last arrival per period are kept, however often the key is sent. Invalid lines
     are kept under a key of nulls, because they too move the clock on.
+
+    The first batch after a start works out all silences. Later ones revise only those of their own
+    keys, and add those that the clock has just made long enough.
     """
 
     def __init__(self, site: Folder, contract: Contract, silence: timedelta) -> None:
         super().__init__(site, contract)
         self._seconds = int(silence.total_seconds())
-        self._activity = KeyedTable(site / "activity", ["key", "period"])
-        self._silences = KeyedTable(site / "silences", [*contract.keys, "last_seen_at"])
+        leading = contract.keys[0]
+        self._activity = StreamTable(site / "activity", ["key", "period"], f"key.{leading}")
+        self._silences = StreamTable(site / "silences", [*contract.keys, "last_seen_at"], leading)
+        self._clock: datetime | None = None
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         at = F.col("arrived_at")
@@ -118,30 +124,47 @@ class StaleKeys(StreamJob):
         return {"silences": each_batch(seen, self._merge)}
 
     def _merge(self, batch: DataFrame, label: str) -> None:
+        if self._silences.has_applied(label):
+            return
+        batch = materialize(self._by_period(batch))
         times = ["first_seen_at", "last_seen_at", "back_at"]
-        GroupRevision(self._activity, ["key"], self._linked, times).apply(batch, label)
-        activity = self._activity.read()
-        now = activity.agg(F.max("last_seen_at")).scalar()
-        silent_for = seconds_between(F.col("last_seen_at"), F.coalesce("back_at", now))
-        silences = (
-            activity.where(silent_for > self._seconds)
-            .select("key.*", "last_seen_at", "back_at")
-            .dropna(subset=self.contract.keys)
-        )
-        self._silences.replace(silences, label)
+        GroupRevision(self._activity, ["key"], self._linked, times).apply_stored(batch, label)
+        before, self._clock = self._clock, None
+        if before is None:
+            activity = self._activity.read()
+            now = activity.agg(F.max("last_seen_at")).first()[0]
+            self._silences.replace(self._silent(activity, now or datetime.min), label)
+        else:
+            now = max(before, batch.agg(F.max("last_seen_at")).first()[0] or before)
+            self._revise(batch.select("key").distinct(), before, now, label)
+        self._clock = now
+
+    def _revise(self, touched: DataFrame, before: datetime, now: datetime, label: str) -> None:
+        limits = (moment(clock - timedelta(seconds=self._seconds)) for clock in (before, now))
+        just_expired = F.isnull("back_at") & F.col("last_seen_at").between(*limits)
+        own = self._activity.read_near(touched).join(touched, "key", "left_semi")
+        concerned = own.unionByName(self._activity.read().where(just_expired)).distinct()
+        current = materialize(self._silent(concerned, now))
+        keys = touched.select("key.*")
+        stored = self._silences.read_near(keys).join(keys, keys.columns, "left_semi")
+        ended = stored.join(current, self._silences.keys, "left_anti")
+        self._silences.merge(current.subtract(stored), label, removed=ended)
+
+    def _silent(self, activity: DataFrame, now: datetime) -> DataFrame:
+        silent_for = seconds_between(F.col("last_seen_at"), F.coalesce("back_at", moment(now)))
+        gaps = activity.where(silent_for > self._seconds).select("key.*", "last_seen_at", "back_at")
+        return gaps.dropna(subset=self.contract.keys)
 
     @staticmethod
-    def _linked(seen: DataFrame) -> DataFrame:
+    def _by_period(seen: DataFrame, *others: Column) -> DataFrame:
+        first, last = F.min("first_seen_at"), F.max("last_seen_at")
+        periods = seen.groupBy("key", "period")
+        return periods.agg(first.alias("first_seen_at"), last.alias("last_seen_at"), *others)
+
+    def _linked(self, seen: DataFrame) -> DataFrame:
         life = Window.partitionBy("key").orderBy("period")
-        return (
-            seen.groupBy("key", "period")
-            .agg(
-                F.min("first_seen_at").alias("first_seen_at"),
-                F.max("last_seen_at").alias("last_seen_at"),
-                F.max(AS_STORED).alias(AS_STORED),
-            )
-            .withColumn("back_at", F.lead("first_seen_at").over(life))
-        )
+        periods = self._by_period(seen, F.max(AS_STORED).alias(AS_STORED))
+        return periods.withColumn("back_at", F.lead("first_seen_at").over(life))
 
     def result(self) -> DataFrame:
         return self._silences.read()

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
+from snapledger.sources.ordered import write_ordered
 
 _SEGMENT_NAME = re.compile(r"(?P<label>[^.]+)\.ids_(?P<low>-?[0-9]+)_(?P<high>-?[0-9]+)")
 
@@ -26,20 +26,24 @@ class OnceLog:
 
     Redeliveries are recognized in the log itself, so there is no state that grows without end, and
     copies within a batch are dropped before the shuffle. A batch reads only the folders whose
-    range meets its own, which are few when ids are handed out in order.
+    range meets its own, which are few when ids are handed out in order. The log has one writer, who
+    lists it once.
     """
 
     def __init__(self, folder: Folder, row_id: str) -> None:
         self.folder = folder
         self._row_id = row_id
+        self._known: set[_Segment] | None = None
 
     def append(self, batch: DataFrame, label: str) -> DataFrame:
         """Log the rows that no batch with a lower label had, and return them."""
         row_id = self._row_id
         low, high = batch.agg(F.zeroifnull(F.min(row_id)), F.zeroifnull(F.max(row_id))).first()
+        if self._known is None:
+            self._known = set(self._segments())
         nearby = [
             segment.folder.path
-            for segment in self._segments()
+            for segment in self._known
             if segment.label < label and segment.low <= high and low <= segment.high
         ]
         fresh = batch.dropDuplicates([row_id])
@@ -47,7 +51,10 @@ class OnceLog:
             logged = self.folder.spark.read.schema(batch.schema).parquet(*nearby)
             in_range = logged.where(F.col(row_id).between(low, high))
             fresh = fresh.join(in_range, row_id, "left_anti").select(*batch.columns)
-        return publish_table(fresh, self.folder / f"{label}.ids_{low}_{high}")
+        segment = _Segment(label, low, high, self.folder / f"{label}.ids_{low}_{high}")
+        segment.folder.write_once(lambda to: write_ordered(fresh, [row_id], to, globally=False))
+        self._known.add(segment)
+        return self.folder.spark.read.schema(batch.schema).parquet(segment.folder.path)
 
     def read(self) -> DataFrame:
         """All rows of the finished batches."""

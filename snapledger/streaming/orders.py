@@ -10,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapledger.contract import Contract
 from snapledger.operators.pricing import daily_sales, is_sale, price_spans
-from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
-from snapledger.sources.keyed_table import KeyedTable
+from snapledger.sources.ordered import near_values, write_ordered
+from snapledger.sources.scratch import materialize
 from snapledger.streaming.job import StreamJob, each_batch
 from snapledger.streaming.once_log import OnceLog
+from snapledger.streaming.table import StreamTable
+
+_SUMS = ("n_orders", "n_priced", "revenue")
 
 
 class DailySales(StreamJob):
@@ -27,11 +30,14 @@ class DailySales(StreamJob):
         super().__init__(site, contract)
         self._history = history
         self._counted = OnceLog(site / "orders", "order_id")
-        self._totals = KeyedTable(site / "totals", ["order_date", "prod"])
+        # The key is one struct, because orders for unknown products have a null code.
+        self._totals = StreamTable(site / "totals", ["key"], lookup_by="key.order_date")
 
     @cached_property
     def _spans(self) -> DataFrame:
-        return publish_table(price_spans(self._history), self.site / "spans")
+        stored, keys = self.site / "spans", self.contract.keys
+        stored.write_once(lambda to: write_ordered(price_spans(self._history), keys, to, True))
+        return stored.spark.read.parquet(stored.path)
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": each_batch(arrivals.where(is_sale()), self._add)}
@@ -39,11 +45,14 @@ class DailySales(StreamJob):
     def _add(self, batch: DataFrame, label: str) -> None:
         if self._totals.has_applied(label):
             return
-        totals = daily_sales(self._counted.append(batch, label), self._spans)
+        fresh = self._counted.append(batch, label)
+        sales = daily_sales(fresh, self._spans.where(near_values(fresh, self.contract.keys[0])))
+        totals = materialize(sales.select(F.struct("order_date", "prod").alias("key"), *_SUMS))
         if self._totals.is_started():
-            sums = [F.sum(name).alias(name) for name in ("n_orders", "n_priced", "revenue")]
-            totals = totals.unionByName(self._totals.read()).groupBy(*self._totals.keys).agg(*sums)
-        self._totals.replace(totals, label)
+            earlier = self._totals.read_near(totals).join(totals, "key", "left_semi")
+            sums = [F.sum(name).alias(name) for name in _SUMS]
+            totals = totals.unionByName(earlier).groupBy("key").agg(*sums)
+        self._totals.merge(totals, label)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read().select("key.*", *_SUMS)

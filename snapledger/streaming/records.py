@@ -14,9 +14,9 @@ from snapledger.operators.change_records import CHANGE_ORDER, is_usable, usable,
 from snapledger.operators.dedup import last_per_key
 from snapledger.operators.history import is_deleted
 from snapledger.sources.folders import Folder
-from snapledger.sources.keyed_table import KeyedTable
 from snapledger.streaming.job import GroupRevision, StreamJob, each_batch, upserting
 from snapledger.streaming.once_log import OnceLog
+from snapledger.streaming.table import StreamTable
 
 
 class _RecordJob(StreamJob):
@@ -57,7 +57,7 @@ class CurrentTable(_RecordJob):
 
     def __init__(self, site: Folder, contract: Contract) -> None:
         super().__init__(site, contract)
-        self._table = KeyedTable(site / "current", contract.keys)
+        self._table = StreamTable(site / "current", contract.keys)
 
     def _main_sink(self, arrivals: DataFrame) -> DataStreamWriter:
         winners = last_per_key(usable(arrivals, self.contract), self.contract.keys, CHANGE_ORDER)
@@ -76,7 +76,8 @@ class History(_RecordJob):
 
     def __init__(self, site: Folder, contract: Contract) -> None:
         super().__init__(site, contract)
-        self._table = KeyedTable(site / "history", [*contract.keys, "effective_at"])
+        keys = [*contract.keys, "effective_at"]
+        self._table = StreamTable(site / "history", keys, lookup_by=keys[0])
 
     def _main_sink(self, arrivals: DataFrame) -> DataStreamWriter:
         rebuild = partial(with_version_ends, contract=self.contract)

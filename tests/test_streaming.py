@@ -18,6 +18,7 @@ from snapledger.streaming import job as job_module
 from snapledger.streaming import lines, orders, records
 from snapledger.streaming.job import arriving_files, arriving_lines
 from snapledger.streaming.replay import replay
+from snapledger.streaming.table import StreamTable
 from tests.compare import assert_matches_sql, sql_rows
 from tests.tables import frame
 
@@ -100,3 +101,28 @@ def test_text_files_are_validated_as_they_land(site):
         ("b.csv", 2, 3),
     ]
     assert [row.reasons for row in job.appended("rejects").collect()] == ["id-int DataTypeError"]
+
+
+def rows_scanned(rows):
+    """Run a query that needs no exchange, and count the rows that its scans had to decode."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("n_stored", [30_000, 300_000])
+def test_a_small_batch_reads_a_page_per_key_whatever_is_stored(spark, site, n_stored):
+    table = StreamTable(site, ["key"], lookup_by="key")
+    table.merge(spark.range(n_stored).selectExpr(f"id * 7919 % {n_stored} AS key", "id"), "first")
+    near = table.read_near(frame(spark, "key bigint", [(5,), (12_345,), (29_000,), (None,)]))
+    assert near.count() == 3 and rows_scanned(near) <= 3_500
+
+
+def test_folders_do_not_pile_up_but_those_of_an_earlier_run_stay(spark, site):
+    StreamTable(site, ["id"]).merge(spark.range(1), "earlier")
+    table = StreamTable(site, ["id"], compact_after=2)
+    for number in range(1, 10):
+        table.merge(spark.range(number, number + 1), f"batch-{number}")
+        assert len(site.names()) <= 7
+    assert site.names()[0].endswith("earlier") and table.read().count() == 10
