@@ -36,7 +36,8 @@ def all_queries() -> dict[str, Query]:
 
 def specification(query: Query) -> str | None:
     """The query's result as one SQL statement over the tables, if it has a single right one."""
-    source = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    source = files(package or __name__) / f"{query.__name__}.sql"
     return with_shared_sql(source.read_text()) if source.is_file() else None
 
 
