@@ -8,7 +8,8 @@ texts back exactly.
 
 A null role or text is empty, null parts are skipped, and repeated rows are repeated turns. Turns
 with a null number come last, and ties are settled by role and then by content. Null is a
-conversation id like any other. Further columns are ignored.
+conversation id like any other. Long texts are written whole, no rows give no rows, and further
+columns are ignored whatever their names.
 """
 
 from __future__ import annotations

@@ -2,10 +2,13 @@
 
 Texts are compared as words of letters and digits, with A to Z lower-cased. The items' words go
 into a suffix automaton, through which each document is streamed where it lies; nothing is
-shuffled. A benchmark too large for one automaton is taken in blocks, a pass for each.
+shuffled. A benchmark too large for one automaton is taken in blocks, a pass at a time.
 
 An item without words matches nothing. Items that share an id count as one, and one with a null id
-is cut out but not listed.
+is cut out but not listed. A null or empty document has no words and is clean, a long one is read
+to its end, and repeated rows get equal findings. A match right at a limit counts. No documents give
+no rows, and no items no hits. Finding replaces columns that have the name of a result, and cutting
+leaves them as they are.
 """
 
 from __future__ import annotations

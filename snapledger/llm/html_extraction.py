@@ -8,7 +8,8 @@ The probabilities are counted on labelled pages. A token's kind includes whether
 landmark, such as `<article>`; pages without landmarks are scored by the same counts taken without
 regard to that. Where no pages are labelled by hand, those with landmarks label themselves.
 
-A null or empty page, or one without words to show, has an empty text.
+A null or empty page, or one without words to show, has an empty text. Long pages are read to their
+end, repeated rows get equal texts, and no rows give no rows. An old column `text` is replaced.
 """
 
 from __future__ import annotations

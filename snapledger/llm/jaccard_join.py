@@ -12,8 +12,10 @@
 A sample tells which shingles are common. It steers the work and has no say in the result.
 Shingles are compared by their 64-bit hashes.
 
-A text without words, or with a null id, is linked with nothing. Rows that share an id are one
+A null or blank text, or a null id, is linked with nothing. Rows that share an id are one
 document, which has the links of each of its texts. A similarity right at the threshold is a link.
+Long texts are shingled whole, and no rows give no rows. `components` replaces columns that have the
+name of a result, and `deduplicate` leaves them as they are.
 """
 
 from __future__ import annotations

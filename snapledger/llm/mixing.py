@@ -9,7 +9,9 @@ The thresholds for several budgets come from the same histograms, and are nested
 part of every larger one.
 
 Null is a source like any other. A source without weight or without tokens gives nothing. Rows
-equal in id and text draw the same hash and are taken equally often.
+equal in id and text, null or not, draw the same hash and are taken equally often. A null or empty
+text has size 0, a long one is taken whole or not at all, and one that lies exactly half within the
+target is taken. No rows give no rows. Other columns are carried along, except an old `epoch`.
 """
 
 from __future__ import annotations

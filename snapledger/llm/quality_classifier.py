@@ -9,7 +9,8 @@ Training follows McMahan and others (KDD 2013). Shards of the examples are learn
 and their states are averaged after each round. Shards and order come from hashes of the texts, so
 the model does not depend on partitioning, and copies of an example count once.
 
-A text without words is scored by the bias alone. Without examples every score is 0.5.
+A null or empty text is scored by the bias alone, a long one by all its words, and repeated rows tie
+exactly. Without examples every score is 0.5, and no rows give no rows. An old `score` is replaced.
 """
 
 from __future__ import annotations

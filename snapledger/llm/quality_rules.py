@@ -9,6 +9,9 @@ confidence; across strata the confidence is divided by Bonferroni's correction.
 Fixed base rules come first, and the guarantee is about the documents that pass those. A stratum
 with too few good examples to certify anything, or one never seen, gets the base rules only. Null
 is a stratum like any other. Copies of a text count once, and a value right at a cutoff passes.
+Null and empty texts fail the base rules, long ones are counted whole, repeated rows get equal
+verdicts, and no rows give no rows. Measuring replaces columns that have the name of a result, and
+filtering leaves them as they are.
 """
 
 from __future__ import annotations

@@ -2,8 +2,11 @@
 
 Texts are encoded where they lie and only counts per length are shuffled. A corpus of T tokens has
 at most sqrt(2T) + 1 different lengths, so the histogram stays small, and every answer read from it
-is exact. A null or empty text has length 0, each repeated row counts, and null is a group like any
-other.
+is exact.
+
+A null or empty text has length 0, a long one is encoded whole, each repeated row counts, and equal
+lengths share a row. Null is a group like any other, no rows give no rows, and other columns are
+ignored whatever their names.
 """
 
 from __future__ import annotations

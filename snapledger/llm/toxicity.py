@@ -12,8 +12,10 @@ one for its stem, so a short word is worth a match and a shared syllable is not.
 dictionaries get the same stock of frequent words, differing only in those that are significantly
 more frequent in their own class.
 
-A text without words has no windows, and gets the score of a short text in which none is flagged.
-Without toxic examples nothing is toxic. A score right at the threshold is toxic.
+A null or empty text has no windows, and gets the score of a short text in which none is flagged; a
+long one is read to its end. Repeated rows get equal scores and count once in training. Without
+toxic examples nothing is toxic, and no rows give no rows. A score right at the threshold is toxic.
+Scoring replaces columns that have the name of a result, and filtering leaves them as they are.
 """
 
 from __future__ import annotations
