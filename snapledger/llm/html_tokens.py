@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as `has-sidebar` say what stands beside an element, not what it is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|category|tag)[-_][\w-]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -140,7 +142,7 @@ def _scan(page: str) -> tuple[list[Token], list[_Element]]:
 def _opened(tag: str, attributes: str, in_article: bool, first: int) -> _Element:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = frozenset(part.lower() for part in _NAME_PART.findall(named))
+    names = frozenset(part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", named)))
     signs = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE_TAGS)
     if in_article or names & _CONTENT_NAMES - {"main"}:
         signs -= {"header"}  # An article's own header holds its headline.
