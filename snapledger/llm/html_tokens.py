@@ -13,13 +13,16 @@ from itertools import accumulate
 
 # Elements of HTML, by what they do to the text around them.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
+    "nobr q rp rt ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
 PROSE = frozenset(
     "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_ENDS_PARAGRAPH = (PROSE - {"br"}) | frozenset(
+    "address article aside details div fieldset footer form header main nav section table".split()
+)
 _NOT_SHOWN = "script|style|title|textarea|noscript|template|iframe"
 
 # Elements, and words in `class`, `id` or `role`, that mark what surrounds an article.
@@ -34,7 +37,7 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    | <(?P<unseen>{_NOT_SHOWN})(?=[\s/>]).*?(?:</(?P=unseen)\s*>|\Z)
+    | <(?P<unseen>{_NOT_SHOWN})(?=[\s/>])(?![^>]*/>).*?(?:</(?P=unseen)\s*>|\Z)
     | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?
     | <[!?/][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -123,7 +126,7 @@ def _scan(page: str) -> tuple[list[Token], list[_Element]]:
         if not found["tag"]:
             continue
         tag, attributes = found["tag"].lower(), found["attributes"]
-        if tag not in INLINE and tag not in _VOID and not found["slash"]:
+        if tag in _ENDS_PARAGRAPH and not found["slash"]:
             close("p")
         if found["slash"] or tag == "a" or (tag == "li" and opened and opened[-1].tag == "li"):
             close(tag)

@@ -23,12 +23,15 @@ LAYOUTS = {
     "semantic": f"{HEAD}<nav>{MENU}</nav><article>{ARTICLE}</article><footer>{ASIDE}</footer>",
     "cut short": f"{HEAD}<!-- <p>{ASIDE} --><div class=ad>{ASIDE}</div><ARTICLE>{ARTICLE}<a href='",
     "classes": f"<div id=siteHeader><h1>Site</h1></div><div class='cookie-bar'>{ASIDE}</div>"
-    f"<div class='post has-comments tag-social'>{ARTICLE}</div><div class=comments><p class=content>{ASIDE}</div>",
+    f"<div class='post has-comments tag-social'>{ARTICLE}</div>"
+    f"<div class=comments><p class=content>{ASIDE}</div>",
     "no hints": f"<div>{MENU}</div><div>Sign in</div><div>{ARTICLE}</div><div>{MENU}(c) us</div>",
     "table": f"<table><tr><td>{MENU}</td><td>{ARTICLE}</td></tr><tr><td>Imprint</td></tr></table>",
     "wrapped": f"<form><div class=with-sidebar><main>{ARTICLE}</main><aside>{ASIDE}</aside></div>",
     "comments": f"<main><article>{ARTICLE}<section id=comments><article>{ASIDE}</article></section>"
     f"</article><p>{ASIDE}</main>",
+    "icons": "<article>"
+    + ARTICLE.replace("Fish", "<iframe/>Fi<svg><path/></svg>sh<button>Go</button>"),
     "interrupted": "<article>"
     + ARTICLE.replace("</p>", f"</p><div class='ad slot'>{ASIDE}</div><p hidden>{ASIDE}</p>")
     .replace("<h1>Hi</h1>", "<header><h1>Hi</h1></header><form><label>Mail</label></form>"),
