@@ -161,7 +161,8 @@ def _slack_needed(rungs: Mapping[str, int]) -> Column:
 def _propose(examples: DataFrame, measures: list[str]) -> dict[str, int]:
     """For each measure the middle of the rungs that gain most, if they beat rejecting nothing.
 
-    The gain is the share of junk that is rejected, less twice the share of good documents.
+    The gain is the share of junk that is rejected, less twice the share of good documents. Gains
+    within a standard error count as equal, so that chance does not pull a cutoff up to the good.
     """
     placed = F.posexplode(F.array(*map(_rung, measures))).alias("rule", "rung")
     cells = examples.select("label", placed).groupBy("rule", "label", "rung").count().collect()
@@ -174,8 +175,9 @@ def _propose(examples: DataFrame, measures: list[str]) -> dict[str, int]:
     rungs = {}
     for measure, (of_junk, of_good) in zip(measures, rejected):
         gains = of_junk - 2 * of_good
-        if gains.max() > 0:
-            best = np.flatnonzero(gains == gains.max())
+        error = math.sqrt(gains.max() / max(totals[0, 0, 0], 1))
+        if gains.max() > error:
+            best = np.flatnonzero(gains >= gains.max() - error)
             rungs[measure] = _LOWEST_RUNG + int(best[len(best) // 2])
     return rungs
 
