@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ _BLANKS_AND_CONTINUATIONS = string.whitespace.encode() + bytes(range(0x80, 0xC0)
 # Cutoffs lie on a ladder with eight rungs to each doubling, from 2^-10 up.
 _RUNGS_PER_DOUBLING = 8
 _LOWEST_RUNG = -10 * _RUNGS_PER_DOUBLING
+_MIN_JUNK_CAUGHT = 2
 
 
 @dataclass(frozen=True)
@@ -158,11 +160,28 @@ def _slack_needed(rungs: Mapping[str, int]) -> Column:
     return F.array_max(F.array(F.lit(0).cast("long"), *excesses))
 
 
+class _Proposal(NamedTuple):
+    purity: float
+    margin: int
+    measure: str
+    rung: int
+
+
 def _propose(examples: DataFrame, measures: list[str]) -> dict[str, int]:
-    """For each measure the middle of the rungs that gain most, if they beat rejecting nothing.
+    """Take up rules, the safest first, as long as one catches junk that the others miss."""
+    rungs: dict[str, int] = {}
+    while unused := [measure for measure in measures if measure not in rungs]:
+        best = max(_best_rungs(examples.where(_slack_needed(rungs) == 0), unused), default=None)
+        if best is None:
+            break
+        rungs[best.measure] = best.rung
+    return rungs
 
-    The gain is the share of junk that is rejected, less twice the share of good documents. Gains
-    within a standard error count as equal, so that chance does not pull a cutoff up to the good.
+
+def _best_rungs(examples: DataFrame, measures: list[str]) -> Iterator[_Proposal]:
+    """For each measure the middle of the rungs that gain most, if they gain more than chance.
+
+    The gain is the share of junk that is rejected, less twice the share of good documents.
     """
     placed = F.posexplode(F.array(*map(_rung, measures))).alias("rule", "rung")
     cells = examples.select("label", placed).groupBy("rule", "label", "rung").count().collect()
@@ -170,16 +189,16 @@ def _propose(examples: DataFrame, measures: list[str]) -> dict[str, int]:
     histogram = np.zeros((len(measures), 2, n_rungs), np.int64)
     for rule, label, rung, count in cells:
         histogram[rule, label, rung - _LOWEST_RUNG] = count
-    totals = histogram.sum(axis=2, keepdims=True)
-    rejected = (totals - histogram.cumsum(axis=2)) / np.maximum(totals, 1)
-    rungs = {}
-    for measure, (of_junk, of_good) in zip(measures, rejected):
-        gains = of_junk - 2 * of_good
-        error = math.sqrt(gains.max() / max(totals[0, 0, 0], 1))
-        if gains.max() > error:
-            best = np.flatnonzero(gains >= gains.max() - error)
-            rungs[measure] = _LOWEST_RUNG + int(best[len(best) // 2])
-    return rungs
+    for measure, counts in zip(measures, histogram):
+        totals = counts.sum(axis=1, keepdims=True)
+        n_junk, n_good = rejected = totals - counts.cumsum(axis=1)
+        of_junk, of_good = rejected / np.maximum(totals, 1)
+        gains = np.where(n_junk >= n_good + _MIN_JUNK_CAUGHT, of_junk - 2 * of_good, 0)
+        if gains.max() > 0:
+            best = np.flatnonzero(gains == gains.max())
+            at = int(best[len(best) // 2])
+            purity = n_junk[at] / (n_junk[at] + n_good[at])
+            yield _Proposal(purity, len(best), measure, _LOWEST_RUNG + at)
 
 
 def _certify(needs: DataFrame, risk: float, doubt: float) -> DataFrame:
