@@ -152,13 +152,13 @@ class LoadRun:
         """Send every input row to exactly one of staging and rejects."""
         if self.staging.is_finished() and self.rejects.is_finished():
             return
-        checked = self._check(input_path)
-        good = checked.where(validation.is_good())
+        scan = self._scan(input_path)
+        good = self._check(staging.with_origin(scan, input_path)).where(validation.is_good())
         run_together(
             self.spark,
             [
                 lambda: self.staging.write_once(lambda _: self._write_staging(good)),
-                lambda: files.publish_text(validation.rejects(checked), self.rejects),
+                lambda: files.publish_text(validation.rejects(self._check(scan)), self.rejects),
             ],
         )
 
@@ -192,25 +192,28 @@ class LoadRun:
         """The result as the contract's typed columns and the audit columns."""
         return self.job.read_results(self.spark, self.result.path)
 
-    def _check(self, input_path: str) -> DataFrame:
+    def _scan(self, input_path: str) -> DataFrame:
+        if self.job.input_format == PARQUET:
+            return read_declared_parquet(self.spark, input_path, self.job.contract.schema)
+        return files.read_lines(self.spark, input_path)
+
+    def _check(self, scan: DataFrame) -> DataFrame:
         """The input with `reasons`, the `line` that rejects show and, if needed, typed columns."""
         job = self.job
         check = self._check_parquet if job.input_format == PARQUET else self._check_text
-        checked = check(input_path)
+        checked = check(scan)
         if rendered_as := {job.staging_format, job.result_format} - {PARQUET, job.input_format}:
             delimiters = ",\r\n" if CSV in rendered_as else "\r\n"
             checked = validation.check_writable(checked, job.contract, delimiters)
         return checked
 
-    def _check_parquet(self, input_path: str) -> DataFrame:
+    def _check_parquet(self, rows: DataFrame) -> DataFrame:
         contract = self.job.contract
-        rows = read_declared_parquet(self.spark, input_path, contract.schema)
-        checked = validation.check_rows(staging.with_origin(rows, input_path), contract)
+        checked = validation.check_rows(rows, contract)
         return checked.withColumn("line", json_record(*contract.names))
 
-    def _check_text(self, input_path: str) -> DataFrame:
+    def _check_text(self, lines: DataFrame) -> DataFrame:
         job = self.job
-        lines = staging.with_origin(files.read_lines(self.spark, input_path), input_path)
         checked = validation.check_lines(
             lines, job.contract, quoted=job.input_format == QUOTED_CSV, for_typing=job.is_typed
         )

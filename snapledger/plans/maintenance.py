@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.contract import Contract
-from snapledger.functions.times import moment
+from snapledger.functions.times import is_open, moment
 from snapledger.operators import change_records, history
 from snapledger.operators.changelog import INSERT
 from snapledger.operators.dedup import first_per_key
@@ -46,7 +46,8 @@ def merge_extract(
     checked = check_rows(extract, contract)
     stored, keys = table.read(), contract.keys
     incoming = first_per_key(checked.where(is_good()).select(*contract.names, order), keys, [order])
-    new_versions = history.versions_for_extract(stored, incoming, contract, at)
+    still_open = materialize(stored.where(is_open()))
+    new_versions = history.versions_for_extract(still_open, incoming, contract, at)
     opened, _ = run_together(
         extract.sparkSession,
         [
@@ -54,7 +55,7 @@ def merge_extract(
             lambda: publish_table(checked.where(~is_good()), quarantine / label),
         ],
     )
-    closed = history.closed_for(stored, opened, keys, at)
+    closed = history.closed_for(still_open, opened, keys, at)
     table.merge(closed.unionByName(opened, allowMissingColumns=True), label)
 
 

@@ -31,6 +31,7 @@ def with_origin(scan: DataFrame, path: str) -> DataFrame:
     The table of files has three numbers for each entry of the listing that Spark already holds to
     plan the scan, so it is small enough to broadcast whenever the scan can be planned.
     """
+    # All files form one group; naming it spares Spark's warning about unpartitioned windows.
     by_name = Window.partitionBy(F.col("length") >= 0).orderBy("file")
     everything = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = list_files(scan.sparkSession, path).select(
