@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 from snapledger.sources.files import write_parquet
 from snapledger.sources.folders import Folder
 
-FULL, EDITS = "full", "edits"
+FULL, FOLDED, EDITS = "full", "folded", "edits"
 
-_COMMIT_NAME = re.compile(r"(?P<number>[0-9]{10})\.(?P<kind>full|edits)\.(?P<label>.+)")
+_COMMIT_NAME = re.compile(r"(?P<number>[0-9]{10})\.(?P<kind>full|folded|edits)\.(?P<label>.+)")
 _NUMBER, _REMOVED = "_commit", "_removed"
+_EDITED_SHARE_WORTH_A_COPY = 0.1
 
 
 class _Commit(NamedTuple):
@@ -30,6 +31,7 @@ class KeyedTable:
     """A table stored as numbered, immutable folders: a full copy, then the edits made since.
 
     A merge writes only the rows it changes, and becomes visible when its folder is finished.
+    Many commits of edits are folded into one, or into a new full copy once they are a tenth of it.
     Every commit carries a label, such as a batch number or an extract's date, and a label is
     committed at most once, so a job that is started again does not apply its work twice.
     There must be one writer at a time, and key columns must not be null.
@@ -66,12 +68,10 @@ class KeyedTable:
         rows = spark.read.schema(self._schema).parquet(full).where(of_keys)
         if not later:
             return rows
-        schema = StructType(list(self._schema)).add(_NUMBER, "long").add(_REMOVED, "boolean")
-        edits = spark.read.schema(schema).parquet(*later).where(of_keys)
+        edits = self._read_edits(later).where(of_keys)
         unedited = rows.join(edits.select(*self.keys), self.keys, "left_anti")
         if len(later) > 1:
-            newest = F.max_by(F.struct(*rows.columns, _REMOVED), _NUMBER).alias("_newest")
-            edits = edits.groupBy(*self.keys).agg(newest).select("_newest.*")
+            edits = self._newest_per_key(edits)
         return edits.where(~F.col(_REMOVED)).select(*rows.columns).unionByName(unedited)
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -94,20 +94,37 @@ class KeyedTable:
             edits = edits.unionByName(gone, allowMissingColumns=True)
         self._commit(edits, EDITS, label)
         if n_commits >= self._compact_after:
-            self._commit(self.read(), FULL, label)
+            self._compact(label)
 
     def superseded(self) -> list[Folder]:
-        """Folders older than the newest full copy, which a retention policy may clear away.
+        """Folders that a newer one has taken in, which a retention policy may clear away.
 
         Their labels are forgotten with them, so keep those whose jobs might be started again.
         """
-        oldest_needed = min((commit.folder.name for commit in self._needed_commits()), default="")
-        names = filter(_COMMIT_NAME.fullmatch, self.folder.names())
-        return [self.folder / name for name in names if name < oldest_needed]
+        needed = {commit.folder.name for commit in self._needed_commits()}
+        names = set(filter(_COMMIT_NAME.fullmatch, self.folder.names())) - needed
+        return [self.folder / name for name in sorted(names) if name < max(needed, default="")]
+
+    def _compact(self, label: str) -> None:
+        whole = self.read()
+        full, *later = (commit.folder.path for commit in self._needed_commits())
+        edits, n_stored = self._read_edits(later), self.folder.spark.read.parquet(full).count()
+        if edits.count() < _EDITED_SHARE_WORTH_A_COPY * n_stored:
+            self._commit(self._newest_per_key(edits), FOLDED, label)
+        else:
+            self._commit(whole, FULL, label)
+
+    def _read_edits(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(_NUMBER, "long").add(_REMOVED, "boolean")
+        return self.folder.spark.read.schema(schema).parquet(*paths)
+
+    def _newest_per_key(self, edits: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._schema.names, _REMOVED), _NUMBER).alias("_newest")
+        return edits.groupBy(*self.keys).agg(newest).select("_newest.*")
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         number = max((commit.number for commit in self._needed_commits()), default=0) + 1
-        if kind == EDITS:
+        if kind != FULL:
             rows = rows.withColumn(_NUMBER, F.lit(number).cast("long"))
         target = self.folder / f"{number:010d}.{kind}.{quote(label, safe='')}"
         target.write_once(lambda folder: self._write(rows, kind, folder))
@@ -116,11 +133,12 @@ class KeyedTable:
         write_parquet(rows, target)
 
     def _needed_commits(self) -> list[_Commit]:
-        """The newest finished full copy and the finished edits after it, oldest first."""
+        """The newest finished full copy, then the newest fold and edits after it, oldest first."""
         commits: list[_Commit] = []
         for match in filter(None, map(_COMMIT_NAME.fullmatch, reversed(self.folder.names()))):
             folder = self.folder / match.string
-            if folder.is_finished():
+            is_folded_in = bool(commits) and commits[0].kind == FOLDED and match["kind"] != FULL
+            if not is_folded_in and folder.is_finished():
                 commits.insert(0, _Commit(int(match["number"]), match["kind"], folder))
                 if match["kind"] == FULL:
                     break

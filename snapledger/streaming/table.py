@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from snapledger.sources.folders import Folder, OwnFolder
-from snapledger.sources.keyed_table import FULL, KeyedTable
+from snapledger.sources.keyed_table import EDITS, FULL, KeyedTable
 from snapledger.sources.ordered import near_values, write_ordered
 
 
 class StreamTable(KeyedTable):
     """A keyed table from which a batch reads only its own keys, and whose folders do not pile up.
 
-    With each full copy it removes the commits before the previous one, but only those that it
-    wrote itself. What an earlier run left is for a retention policy; see `superseded`.
+    Whenever commits are superseded it removes those superseded the time before, but only if it
+    wrote them. What an earlier run left is for a retention policy; see `superseded`.
 
     Args:
         lookup_by: the leading key column or field, if batches look rows up. The table is then
@@ -31,7 +31,8 @@ class StreamTable(KeyedTable):
     ) -> None:
         super().__init__(folder, keys, compact_after)
         self._lookup_by = lookup_by
-        self._generations: list[list[OwnFolder]] = [[]]
+        self._written: dict[str, OwnFolder] = {}
+        self._retiring: set[str] = set()
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """At least the rows that have one of the batch's values in `lookup_by`."""
@@ -43,12 +44,11 @@ class StreamTable(KeyedTable):
             write_ordered(rows, self.keys, target, globally=kind == FULL)
         else:
             super()._write(rows, kind, target)
-        if kind == FULL:
-            self._generations.append([])
-        self._generations[-1].append(made)
+        self._written[target.name] = made
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         super()._commit(rows, kind, label)
-        while len(self._generations) > 2:
-            for made in self._generations.pop(0):
-                made.discard()
+        if kind != EDITS:
+            while self._retiring:
+                self._written.pop(self._retiring.pop()).discard()
+            self._retiring = self._written.keys() & {folder.name for folder in self.superseded()}

@@ -57,6 +57,17 @@ def test_edits_are_folded_into_a_full_copy(spark, site):
     ]
 
 
+def test_few_edits_are_folded_without_copying_a_large_table(spark, site):
+    table, expected = KeyedTable(site, ["key"], compact_after=2), {f"k{n}": 0 for n in range(200)}
+    table.replace(rows(spark, **expected), "start")
+    for number in range(1, 4):
+        table.merge(rows(spark, k0=number), str(number), removed=rows(spark, **{f"k{number}": 0}))
+        del expected[f"k{number}"]
+    assert dict(KeyedTable(site, ["key"]).read().collect()) == expected | {"k0": 3}
+    needed = sorted(set(site.names()) - {folder.name for folder in table.superseded()})
+    assert [name.split(".")[1:] for name in needed] == [["full", "start"], ["folded", "3"]]
+
+
 def test_values_from_data_cannot_leave_their_folder(site):
     assert Path(site.partition("feed", "../*").path).parent == Path(site.path)
 
