@@ -108,7 +108,7 @@ def _scan(page: str) -> tuple[list[Token], list[_Element]]:
 
     def add_text(written: str) -> None:
         if written:
-            text = html.unescape(_HUGE_REFERENCE.sub("�", written))
+            text = html.unescape(_HUGE_REFERENCE.sub("\ufffd", written))
             tokens.append(Token("", text, len(text.split()), depth["a"] > 0))
 
     def close(tag: str) -> None:
