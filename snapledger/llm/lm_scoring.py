@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import holds
 from snapledger.llm.batches import per_text, pieces, spare_name, utf8, with_fields
+from snapledger.llm.joins import most_frequent
 from snapledger.llm.lattice import PieceModel
 from snapledger.llm.words import LOWER_CASE, Words, hashed, offsets
 from snapledger.sources.scratch import materialize
@@ -143,7 +144,7 @@ def _expected_uses(words: DataFrame, model: PieceModel) -> np.ndarray:
 
 def _sum_frequent_words(terms: DataFrame, n_frequent: int) -> Column:
     """A text's `n_words`, the summed terms of its frequent words, and the `rare` ones' keys."""
-    top = terms.orderBy(F.desc("n_all"), "key").limit(n_frequent).toArrow()
+    top = most_frequent(terms, "n_all", n_frequent).toArrow()
     # The added zero is what a word that is not found, at place -1, contributes.
     values = [np.append(top[name].to_numpy(), 0) for name in _TERMS]
     shared = terms.sparkSession.sparkContext.broadcast((pd.Index(top["key"].to_numpy()), values))
