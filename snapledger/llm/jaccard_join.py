@@ -139,7 +139,10 @@ class JaccardJoin:
         sets = materialize(sets.where("size > 0"))
         smallest = sets.groupBy("digest", "size").agg(F.min("doc_id").alias("other_id"))
         distinct = materialize(smallest)
-        copies = sets.select("doc_id", "digest").join(distinct, "digest").where("doc_id > other_id")
+        key = F.xxhash64("digest")
+        firsts = distinct.select(key.alias("key"), F.col("digest").alias("theirs"), "other_id")
+        copies = attach(sets.select("doc_id", "digest"), firsts, key, "inner")
+        copies = copies.where("digest = theirs AND doc_id > other_id")
         members = groups.join(distinct.withColumnRenamed("other_id", "doc_id"), "doc_id")
         return copies.select("doc_id", "other_id", F.lit(1.0).alias("similarity")), members, sets
 
