@@ -47,11 +47,10 @@ _MAX_COMMON_SHINGLES = 500_000
 
 _SIGNATURES_PER_BUCKET = 1 << 20
 _SIGNATURES_PER_PARCELLING = 1 << 19
-_BUCKETS_PER_PARTITION = 4
 _SHINGLES_PER_SET = 512
 
 # What the 32-bit keys in a bucket are. Keys that collide only add candidates.
-_SIGNATURE, _PIVOT, _SPARE = _KINDS = range(3)
+_SIGNATURE, _PIVOT, _SPARE = range(3)
 
 
 @dataclass(frozen=True)
@@ -220,10 +219,8 @@ def _signature_groups(docs: DataFrame, n_words: int, threshold: Fraction) -> Dat
     """
     texts = docs.select("doc_id", utf8().alias("text"))
     common, n_shingles = _common_shingles(texts, n_words)
-    n_buckets = max(
-        _BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession),
-        n_shingles // _SIGNATURES_PER_BUCKET,
-    )
+    n_parts = shuffle_partitions(docs.sparkSession)
+    n_buckets = n_parts * (n_shingles // (n_parts * _SIGNATURES_PER_BUCKET) + 1)
 
     def sign(batch: pa.RecordBatch) -> list[np.ndarray]:
         shingles, pivots = common.value
@@ -233,17 +230,21 @@ def _signature_groups(docs: DataFrame, n_words: int, threshold: Fraction) -> Dat
         is_rare, by_document = rarest == 0, scrambled(ids)
         kinds = np.append(np.where(is_rare, _SIGNATURE, _PIVOT), np.full(len(ids), _SPARE))
         draws = np.append(np.where(is_rare, hashes, by_document[owners]), by_document)
-        buckets = (draws >> np.uint64(32)).astype(np.int64) % n_buckets * len(_KINDS) + kinds
+        buckets = kinds * n_buckets + (draws >> np.uint64(32)).astype(np.int64) % n_buckets
         keys = np.where(is_rare, hashes.view(np.int64), pivots[rarest])
         keys = np.append(keys, spare_signatures(sets.sizes, threshold)).astype(np.int32)
-        return [buckets, keys, np.append(ids[owners], ids)]
+        return [buckets.astype(np.int32), keys, np.append(ids[owners], ids)]
 
     def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = (sign(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
         return starmap(_parcels, _gathered(signed, _SIGNATURES_PER_PARCELLING))
 
-    parcels = texts.mapInArrow(sign_all, "bucket long, keys array<int>, ids array<long>")
-    tallies = parcels.groupBy("bucket").applyInArrow(_tally, "pivot long, doc_id long, n long")
+    def tally(parcels: pa.Table) -> pa.Table:
+        return _tally(parcels, kind=parcels["bucket"][0].as_py() // n_buckets)
+
+    parcels = texts.mapInArrow(sign_all, "bucket int, keys array<int>, ids array<long>")
+    buckets = parcels.repartitionById(n_parts, "bucket").groupBy("bucket")
+    tallies = buckets.applyInArrow(tally, "pivot long, doc_id long, n long")
     ties = tallies.groupBy("doc_id", "pivot").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
     own = Window.partitionBy("doc_id")
     spare = F.min(F.when(F.isnull("pivot"), F.col("least"))).over(own)
@@ -285,10 +286,10 @@ def _parcels(buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> pa.Recor
     return pa.record_batch([buckets[order[firsts]], *lists], ["bucket", "keys", "ids"])
 
 
-def _tally(parcels: pa.Table) -> pa.Table:
+def _tally(parcels: pa.Table, kind: int) -> pa.Table:
     """How many signatures tie each document to each pivot; without a pivot, how many are spare."""
     keys, ids = (parcels[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids"))
-    kind, names = parcels["bucket"][0].as_py() % len(_KINDS), ["pivot", "doc_id", "n"]
+    names = ["pivot", "doc_id", "n"]
     if kind == _SPARE:
         return pa.table([pa.nulls(len(ids), pa.int64()), ids, keys.astype(np.int64)], names)
     if kind == _SIGNATURE:
