@@ -30,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import as_bytes, per_text, pieces, spare_name, utf8, with_fields
@@ -51,6 +51,7 @@ _SHINGLES_PER_SET = 512
 
 # What the 32-bit keys in a bucket are. Keys that collide only add candidates.
 _SIGNATURE, _PIVOT, _SPARE = range(3)
+_PARCEL = "bucket int, keys array<int>, ids array<long>"
 
 
 @dataclass(frozen=True)
@@ -215,13 +216,18 @@ def _signature_groups(docs: DataFrame, n_words: int, threshold: Fraction) -> Dat
 
     Rare signatures are shuffled, many to a row, and get their smallest holder as the pivot. One of
     common shingles only might overfill a task, and takes instead the pivot that the sample gave its
-    rarest shingle. Each document then spends its spare signatures on leaving its weakest groups.
+    rarest shingle. The pivots go back to their documents in the same packed form, and each document
+    spends its spare signatures on leaving its weakest groups.
     """
     texts = docs.select("doc_id", utf8().alias("text"))
     common, n_shingles = _common_shingles(texts, n_words)
     n_parts = shuffle_partitions(docs.sparkSession)
     n_buckets = n_parts * (n_shingles // (n_parts * _SIGNATURES_PER_BUCKET) + 1)
 
+    def bucket_of(kinds: np.ndarray | int, draws: np.ndarray) -> np.ndarray:
+        places = (draws >> np.uint64(32)).astype(np.int64) % n_buckets
+        return (kinds * n_buckets + places).astype(np.int32)
+
     def sign(batch: pa.RecordBatch) -> list[np.ndarray]:
         shingles, pivots = common.value
         sets, ids = ShingleSets.of(batch["text"], n_words), batch["doc_id"].to_numpy()
@@ -230,27 +236,31 @@ def _signature_groups(docs: DataFrame, n_words: int, threshold: Fraction) -> Dat
         is_rare, by_document = rarest == 0, scrambled(ids)
         kinds = np.append(np.where(is_rare, _SIGNATURE, _PIVOT), np.full(len(ids), _SPARE))
         draws = np.append(np.where(is_rare, hashes, by_document[owners]), by_document)
-        buckets = kinds * n_buckets + (draws >> np.uint64(32)).astype(np.int64) % n_buckets
         keys = np.where(is_rare, hashes.view(np.int64), pivots[rarest])
         keys = np.append(keys, spare_signatures(sets.sizes, threshold)).astype(np.int32)
-        return [buckets.astype(np.int32), keys, np.append(ids[owners], ids)]
+        return [bucket_of(kinds, draws), keys, np.append(ids[owners], ids)]
 
     def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = (sign(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
         return starmap(_parcels, _gathered(signed, _SIGNATURES_PER_PARCELLING))
 
-    def tally(parcels: pa.Table) -> pa.Table:
-        return _tally(parcels, kind=parcels["bucket"][0].as_py() // n_buckets)
+    def give_pivots(parcels: pa.Table) -> pa.Table:
+        is_signed = parcels["bucket"].to_numpy() // n_buckets == _SIGNATURE
+        pivots, ids = _smallest_holders(*_unpacked(parcels.filter(is_signed)))
+        found = _parcels(bucket_of(_PIVOT, scrambled(ids)), pivots.astype(np.int32), ids)
+        return pa.concat_tables([parcels.filter(~is_signed), pa.table(found).cast(parcels.schema)])
+
+    def choose_groups(parcels: pa.Table) -> pa.Table:
+        kinds = parcels["bucket"].to_numpy() // n_buckets
+        return _firm_groups(*(parcels.filter(kinds == kind) for kind in (_PIVOT, _SPARE)))
 
-    parcels = texts.mapInArrow(sign_all, "bucket int, keys array<int>, ids array<long>")
-    buckets = parcels.repartitionById(n_parts, "bucket").groupBy("bucket")
-    tallies = buckets.applyInArrow(tally, "pivot long, doc_id long, n long")
-    ties = tallies.groupBy("doc_id", "pivot").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
-    own = Window.partitionBy("doc_id")
-    spare = F.min(F.when(F.isnull("pivot"), F.col("least"))).over(own)
-    spent = F.sum(F.when(~F.isnull("pivot"), F.col("n"))).over(own.orderBy("n", "pivot"))
-    stays = ties.withColumn("stays", spent > spare).where("stays AND pivot IS NOT NULL")
-    return stays.select("pivot", "doc_id")
+    def dealt(parcels: DataFrame) -> GroupedData:
+        placed = parcels.withColumn("place", F.col("bucket") % n_buckets)
+        return placed.repartitionById(n_parts, "place").groupBy("place")
+
+    by_signature = dealt(texts.mapInArrow(sign_all, _PARCEL))
+    with_pivots = by_signature.applyInArrow(lambda rows: give_pivots(rows.drop(["place"])), _PARCEL)
+    return dealt(with_pivots).applyInArrow(choose_groups, "pivot long, doc_id long")
 
 
 def _common_shingles(texts: DataFrame, n_words: int) -> tuple[Broadcast, int]:
@@ -279,28 +289,35 @@ def _common_shingles(texts: DataFrame, n_words: int) -> tuple[Broadcast, int]:
 
 def _parcels(buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """A row per bucket, with the lists of its keys and of their documents."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(run_starts(buckets[order]))
     bounds = pa.array(np.append(firsts, len(order)), pa.int32())
     lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in (keys, ids)]
     return pa.record_batch([buckets[order[firsts]], *lists], ["bucket", "keys", "ids"])
 
 
-def _tally(parcels: pa.Table, kind: int) -> pa.Table:
-    """How many signatures tie each document to each pivot; without a pivot, how many are spare."""
-    keys, ids = (parcels[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids"))
-    names = ["pivot", "doc_id", "n"]
-    if kind == _SPARE:
-        return pa.table([pa.nulls(len(ids), pa.int64()), ids, keys.astype(np.int64)], names)
-    if kind == _SIGNATURE:
-        order = np.argsort(keys)
-        ids, is_first = ids[order], run_starts(keys[order])
-        firsts, runs = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-        smallest, largest = np.minimum.reduceat(ids, firsts), np.maximum.reduceat(ids, firsts)
-        is_shared = (smallest < largest)[runs]
-        keys, ids = smallest[runs[is_shared]], ids[is_shared]
-    ties = pa.table([keys.astype(np.int64), ids], names[:2]).group_by(names[:2], use_threads=False)
-    return ties.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
+    return [parcels[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids")]
+
+
+def _smallest_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of a signature that several documents have: their smallest id, and its own."""
+    order = np.argsort(keys)
+    ids, is_first = ids[order], run_starts(keys[order])
+    firsts, runs = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    smallest, largest = np.minimum.reduceat(ids, firsts), np.maximum.reduceat(ids, firsts)
+    is_shared = (smallest < largest)[runs]
+    return smallest[runs[is_shared]], ids[is_shared]
+
+
+def _firm_groups(of_pivots: pa.Table, of_spares: pa.Table) -> pa.Table:
+    """Each document's pivots, without the least frequent ones that its spare signatures pay for."""
+    (pivots, ids), (spares, owners) = _unpacked(of_pivots), _unpacked(of_spares)
+    ties = pd.DataFrame({"pivot": pivots, "doc_id": ids}).value_counts(sort=False).reset_index()
+    ties = ties.sort_values(["count", "pivot"])
+    spare = pd.Series(spares).groupby(owners).min()
+    firm = ties[ties.groupby("doc_id")["count"].cumsum() > ties["doc_id"].map(spare)]
+    return pa.table({name: firm[name].to_numpy(np.int64) for name in ("pivot", "doc_id")})
 
 
 def _gathered(parts: Iterator[list[np.ndarray]], n_rows: int) -> Iterator[list[np.ndarray]]:
