@@ -161,13 +161,14 @@ def _placed(turns: DataFrame) -> DataFrame:
     """Add each turn's `text`, and the `start` and `end` of its content within the segment."""
     content, closing = F.array_join("parts.written", "\n"), "</turn>\n"
     opening = F.concat(F.lit("<turn><role>"), _escaped(F.col("role")), F.lit("</role>\n"))
-    written = turns.withColumn("text", F.concat(opening, content, F.lit(closing)))
+    text = F.concat(opening, content, F.lit(closing))
     in_order = Window.partitionBy("conv_id", "segment").orderBy(
         F.asc_nulls_last("turn"), "role", "parts"
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    ended = written.withColumn("end", F.sum(F.length("text")).over(so_far) - len(closing))
-    return ended.withColumn("start", F.col("end") - F.length(content))
+    ended = turns.withColumn("end", F.sum(F.length(text)).over(so_far) - len(closing))
+    # The text is added only now, so that the shuffle does not carry it beside its parts.
+    return ended.withColumns({"text": text, "start": F.col("end") - F.length(content)})
 
 
 def _assembled(turns: DataFrame, trained_role: str) -> DataFrame:

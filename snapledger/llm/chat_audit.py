@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snapledger.llm.batches import as_bytes, per_text
 from snapledger.llm.chat import read_turns, unescape
+from snapledger.llm.joins import attach, group_key
+from snapledger.sources.scratch import materialize
 
-_DIGESTS = (
+_DIGEST = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_tokens long"
 )
@@ -26,37 +29,73 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` digests each turn's role and content, each followed by a line break.
     `loss_sha256` digests all that lies under the loss mask, and `loss_chars` counts its code
-    points. Segments are digested as they stream by, so a conversation is never held whole.
+    points. A conversation within segment 0 is digested where it lies. Only the segments of a longer
+    one are brought together, and digested as they stream by, so it is never held whole.
     """
     id_type = formatted.schema["conv_id"].dataType.simpleString()
-    schema = StructType.fromDDL(f"conv_id {id_type}, {_DIGESTS}")
+    schema = StructType.fromDDL(f"conv_id {id_type}, {_DIGEST}")
     arrow_schema = to_arrow_schema(schema)
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
         segments = (segment for part in parts for segment in part.to_pylist())
-        digests = (_digest(*of_one) for of_one in groupby(segments, itemgetter("conv_id")))
+        digests = (_finish(*of_one) for of_one in groupby(segments, itemgetter("conv_id")))
         while rows := list(islice(digests, 4096)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    segments = formatted.select("conv_id", "segment", "text", "loss_spans", "n_tokens")
-    together = segments.repartition("conv_id")
+    together = _with_short_ones_digested(formatted).repartition("conv_id")
     in_order = together.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
-    return in_order.mapInArrow(digest_all, schema)
+    return in_order.mapInArrow(finish_all, schema)
 
 
-def _digest(conv_id: object, segments: Iterable[dict]) -> dict:
+def _with_short_ones_digested(formatted: DataFrame) -> DataFrame:
+    """Each segment with its `digest` if its conversation is short, or else with its `content`."""
+    key, is_short = group_key("conv_id"), F.isnull("is_long")
+    # This reads only ids and turn numbers, so nothing is formatted for it.
+    further = formatted.where(~F.col("segment").eqNullSafe(0)).select(key.alias("key"))
+    long_ones = materialize(further.distinct().withColumn("is_long", F.lit(True)))
+    content = F.struct("text", "loss_spans", "n_tokens").alias("content")
+    segments = attach(formatted.select("conv_id", "segment", content), long_ones, key)
+    short = F.when(is_short, F.col("content"))
+    digest = per_text(_digest_each, _DIGEST)(short["text"], short["loss_spans"], short["n_tokens"])
+    return segments.select(
+        "conv_id",
+        "segment",
+        F.when(is_short, digest).alias("digest"),
+        F.when(~is_short, F.col("content")).alias("content"),
+    )
+
+
+def _digest_each(texts: pa.Array, spans: pa.Array, n_tokens: pa.Array) -> list[tuple]:
+    rows = zip(as_bytes(texts), spans.to_pylist(), n_tokens.to_pylist())
+    digests = (_digest([(text.decode(), masked or [], n or 0)]) for text, masked, n in rows)
+    return list(zip(*(digest.values() for digest in digests)))
+
+
+def _finish(conv_id: object, segments: Iterator[dict]) -> dict:
+    first = next(segments)
+    contents = (tuple(segment["content"].values()) for segment in chain([first], segments))
+    return {"conv_id": conv_id, **(first["digest"] or _digest(contents))}
+
+
+def _digest(segments: Iterable[tuple[str, list[dict], int]]) -> dict:
     of_turns, of_loss = sha256(), sha256()
-    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "n_tokens": 0}
-    for segment in segments:
-        text = segment["text"]
-        row["formatted_chars"] += len(text)
-        row["n_tokens"] += segment["n_tokens"]
+    n_turns = loss_chars = formatted_chars = all_tokens = 0
+    for text, loss_spans, n_tokens in segments:
+        formatted_chars += len(text)
+        all_tokens += n_tokens
         for role, content in read_turns(text):
-            row["n_turns"] += 1
+            n_turns += 1
             of_turns.update(f"{role}\n{content}\n".encode())
-        for span in segment["loss_spans"]:
+        for span in loss_spans:
             trained = unescape(text[span["start"] : span["end"]])
-            row["loss_chars"] += len(trained)
+            loss_chars += len(trained)
             of_loss.update(trained.encode())
-    return {**row, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "n_tokens": all_tokens,
+    }

@@ -74,3 +74,16 @@ def test_ties_repeats_and_missing_numbers_have_a_fixed_order(spark):
     result = formatted(spark, [(1, None, "system", None), (1, 5, "user", []), *reversed(rows)])
     text = "".join(row.text for row in result.sort(F.asc_nulls_last("segment")).collect())
     assert read_turns(text) == [*(turn[1:] for turn in turns), ("user", ""), ("system", "")]
+
+
+def test_digests_do_not_depend_on_where_conversations_are_cut(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2, 3, 4], 3: [8, 9], 4: [None], 5: [-3, 0], None: [0, 0]}
+    rows = [
+        (conv_id, number, "assistant", [{"text": f"<turn> {conv_id} {number}"}])
+        for conv_id, of_one in numbers.items()
+        for number in of_one
+    ]
+    both = (formatted(spark, rows, turns_per_segment=size) for size in (1024, 2))
+    whole, cut = (digest_conversations(one).sort("conv_id").collect() for one in both)
+    assert whole == cut
+    assert {row.conv_id: row.n_turns for row in cut} == {n: len(t) for n, t in numbers.items()}
