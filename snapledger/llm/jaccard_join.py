@@ -77,7 +77,8 @@ class JaccardJoin:
         n_words, name = self.shingle_words, spare_name(docs, "leader")
         measure = per_text(lambda texts: [ShingleSets.of(texts, n_words).sizes], "n_shingles long")
         leaders = self._followers(docs).toDF("doc_id", name)
-        led = with_fields(attach(docs, leaders, F.col("doc_id")), measure("text"))
+        # Measured before the join, which then moves no text unless the caller keeps it.
+        led = attach(with_fields(docs, measure("text")), leaders, F.col("doc_id"))
         return led.withColumn("component_id", F.coalesce(name, "doc_id")).drop(name)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import holds
 from snapledger.llm.batches import utf8
-from snapledger.llm.joins import attach
+from snapledger.llm.joins import attach, is_small
+from snapledger.llm.sieve import Sieve
 from snapledger.sources.scratch import materialize
 
 
@@ -21,12 +23,27 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The documents to which `labels` gives a 0 or 1 in `column`, with it as `label`.
 
     Other labels are ignored, and so is a document that is given both. The result is stored, so
-    that training reads the corpus only once.
+    that training reads the corpus only once. Labels too many to broadcast are summed up in a sieve,
+    so that hardly any text without a label is shuffled.
     """
     label = F.col(column).cast("int")
     given = labels.where(label.isin(0, 1)).groupBy("doc_id")
     agreed = given.agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("label")).dropna()
-    return materialize(attach(docs.drop("label"), materialize(agreed), F.col("doc_id"), "inner"))
+    agreed = materialize(agreed)
+    if not is_small(agreed):
+        docs = docs.where(_may_be_among(agreed))
+    return materialize(attach(docs.drop("label"), agreed, F.col("doc_id"), "inner"))
+
+
+def _may_be_among(ids: DataFrame) -> Column:
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    sieve = Sieve.of(ids.select(key.alias("key")))
+
+    @F.arrow_udf("boolean")
+    def passes(keys: pa.Array) -> pa.Array:
+        return pa.array(sieve.passes(keys.to_numpy()))
+
+    return passes(key)
 
 
 def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[DataFrame, int]:
