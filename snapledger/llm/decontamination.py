@@ -2,7 +2,9 @@
 
 Texts are compared as words of letters and digits, with A to Z lower-cased. The items' words go
 into a suffix automaton, through which each document is streamed where it lies; nothing is
-shuffled. A benchmark too large for one automaton is taken in blocks, a pass at a time.
+shuffled. A benchmark too large for one automaton is dealt into blocks, whose automata are built on
+the executors, and a document is sent only to the blocks that it may match (see `benchmark_blocks`).
+That reads the corpus twice, however large the benchmark is, and gives the same findings.
 
 An item without words matches nothing. Items that share an id count as one, and one with a null id
 is cut out but not listed. A null or empty document has no words and is clean, a long one is read
@@ -14,15 +16,18 @@ leaves them as they are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from snapledger.llm.batches import as_bytes, per_text, spare_name, unpacked, utf8
+from snapledger.llm.batches import as_bytes, per_text, pieces, spare_name, unpacked, utf8
+from snapledger.llm.benchmark_blocks import BenchmarkBlocks
 from snapledger.llm.suffix_automaton import ROOT, SuffixAutomaton
 from snapledger.llm.words import LETTERS_AND_DIGITS, Words, offsets, run_starts
 from snapledger.sources.scratch import materialize
@@ -31,10 +36,9 @@ _FINDINGS = (
     "n_words long, n_hit long, longest_match long, spans array<array<long>>, "
     "item_ids array<string>, remainder string, rejoined boolean"
 )
+_HITS = "longest_match long, spans array<array<long>>, item_ids array<string>"
 _UNKNOWN = -1
 
-Item = tuple[str | None, bytes]
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -56,6 +60,10 @@ class Limits:
         if self.match_words < 1 or not 0 < self.item_coverage <= 1:
             raise ValueError("a match needs a word, and an item's coverage must be in (0, 1]")
 
+    def window_words(self, item_words: int) -> int:
+        """The fewest words of an item of this length that make a match."""
+        return min(self.match_words, max(math.ceil(round(self.item_coverage * item_words, 9)), 1))
+
 
 def find_contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add what each document shares with the `items`, which have an `item_id` and a `text`.
@@ -90,49 +98,82 @@ def decontaminate(
 
 
 def _with_findings(docs: DataFrame, name: str, items: DataFrame, limits: Limits) -> DataFrame:
-    """The documents with their findings in a struct, to which each block of items adds its own.
-
-    Several blocks are gone through twice, so that each of them also sees the final remainder.
-    """
+    """The documents with their findings in a struct of the given name."""
     items = items.select(F.col("item_id").cast("string"), utf8().alias("text"))
-    n_parts = (items.select(F.sum(F.length("text"))).first()[0] or 0) // limits.block_bytes + 1
-    rounds = (_blocks(items.repartition(n_parts), limits) for _ in range(min(n_parts, 2)))
-    rows, found = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>")), F.col(name)
-    for round_no, blocks in enumerate(rounds):
-        rows = rows.withColumn(name, found.withField("rejoined", F.lit(False)))
-        for block_no, block in enumerate(blocks):
-            scan = per_text(_Benchmark(block, limits).scan, _FINDINGS)
-            rows = materialize(rows) if round_no or block_no else rows
-            rows = rows.withColumn(name, scan("text", found))
-    return rows
-
-
-def _blocks(items: DataFrame, limits: Limits) -> Iterator[list[Item]]:
-    """The items in one or more lists, each within the bound unless a single item exceeds it."""
-    block: list[Item] = []
-    n_bytes = 0
-    for item_id, text in items.toLocalIterator():
-        if block and n_bytes + len(text) > limits.block_bytes:
-            yield block
-            block, n_bytes = [], 0
-        block.append((item_id, bytes(text)))
-        n_bytes += len(text)
-    yield block
+    items = items.where(F.length("text") > 0)
+    n_bytes = items.select(F.sum(F.length("text"))).first()[0] or 0
+    if n_bytes <= limits.block_bytes:
+        scan = per_text(_Benchmark(items.toArrow(), limits).scan, _FINDINGS)
+        return docs.withColumn(name, scan("text"))
+    blocks = BenchmarkBlocks.of(items, limits.window_words, n_bytes, limits.block_bytes)
+    sifted = docs.select(F.struct("*").alias("doc"), blocks.sift("text").alias("sifted"))
+    is_suspect = F.size("sifted.keys") > 0
+    no_hits = F.expr("struct(sifted.n_words, 0, 0, array(), array(), NULL, false)")
+    clean = sifted.where(~is_suspect).select("doc", no_hits.cast(f"struct<{_FINDINGS}>"))
+    examined = _examine(sifted.where(is_suspect).select("doc", "sifted.keys"), blocks, limits)
+    return examined.union(clean).select("doc.*", F.col("found").alias(name))
+
+
+def _examine(suspects: DataFrame, blocks: BenchmarkBlocks, limits: Limits) -> DataFrame:
+    """Each `doc` with what is `found` in it. What is left of a cut text visits the blocks again."""
+
+    def conclude(texts: pa.Array, hits: pa.StructArray) -> list:
+        gathered = [_Hits.from_row(row) if row else _Hits() for row in hits.to_pylist()]
+        words = Words.of(texts, LETTERS_AND_DIGITS)
+        _cut(texts, words, gathered)
+        return _findings(words, gathered)
+
+    suspects = materialize(suspects.withColumn("row", F.monotonically_increasing_id()))
+    hits = _hits_in_blocks(suspects.select("row", "doc.text", "keys"), blocks, limits)
+    found = per_text(conclude, _FINDINGS)("doc.text", "hits").alias("found")
+    cut = materialize(suspects.join(hits, "row", "left").select("row", "doc", found))
+    remainders = cut.select("row", F.col("found.remainder").alias("text")).dropna()
+    remainders = materialize(remainders.withColumn("keys", blocks.sift("text")["keys"]))
+    checked = cut.join(_hits_in_blocks(remainders, blocks, limits), "row", "left")
+    concluded = F.col("found").withField("rejoined", F.isnotnull("hits"))
+    return checked.select("doc", concluded.alias("found"))
+
+
+def _hits_in_blocks(texts: DataFrame, blocks: BenchmarkBlocks, limits: Limits) -> DataFrame:
+    """For each `row` that matches an item, the `hits` of all blocks together."""
+    schema = StructType.fromDDL(f"row long, {_HITS}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(items: pa.Table, visitors: pa.Table) -> pa.Table:
+        benchmark, visiting = _Benchmark(items, limits), visitors["text"].combine_chunks()
+        words = (Words.of(visiting[piece], LETTERS_AND_DIGITS) for piece in pieces(visiting))
+        hits = (found for of_piece in words for found in benchmark.search(of_piece))
+        numbered = zip(visitors["row"].to_pylist(), hits)
+        rows = [{"row": row, **found.as_row()} for row, found in numbered if found.spans]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
+    together = F.struct(
+        F.max("longest_match").alias("longest_match"),
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids")),
+    )
+    by_block = blocks.visited_by(texts).applyInArrow(search, schema)
+    return by_block.groupBy("row").agg(together.alias("hits"))
 
 
 @dataclass
 class _Hits:
-    """What has been found in one document so far."""
+    """What has been found in one document."""
 
     longest_match: int = 0
     spans: list[list[int]] = field(default_factory=list)
-    item_ids: set[str] = field(default_factory=set)
+    item_ids: set[str | None] = field(default_factory=set)
     rejoined: bool = False
     remainder: str | None = None
 
     @classmethod
-    def resumed(cls, row: dict) -> _Hits:
-        return cls(row["longest_match"], row["spans"], set(row["item_ids"]), row["rejoined"])
+    def from_row(cls, row: dict) -> _Hits:
+        hits = cls(row["longest_match"], row["spans"], set(row["item_ids"]))
+        hits.merge_spans()
+        return hits
+
+    def as_row(self) -> dict:
+        item_ids = list(self.item_ids)
+        return {"longest_match": self.longest_match, "spans": self.spans, "item_ids": item_ids}
 
     def merge_spans(self) -> None:
         merged: list[list[int]] = []
@@ -147,17 +188,16 @@ class _Hits:
 class _Benchmark:
     """The automaton of a block of items, with the states marked at which a limit is reached."""
 
-    def __init__(self, items: list[Item], limits: Limits) -> None:
+    def __init__(self, items: pa.Table, limits: Limits) -> None:
         self.tokens: dict[bytes, int] = {}
-        spelled = [text.translate(LETTERS_AND_DIGITS).split() for _, text in items]
+        spelled = [text.translate(LETTERS_AND_DIGITS).split() for text in items["text"].to_pylist()]
         coded = [[self.tokens.setdefault(w, len(self.tokens)) for w in words] for words in spelled]
         self.automaton = SuffixAutomaton(coded)
         self.marks: dict[int, dict[int, set[str | None]]] = {}
         self.shortest = limits.match_words
-        for (item_id, _), tokens in zip(items, coded):
+        for item_id, tokens in zip(items["item_id"].to_pylist(), coded):
             if tokens:
-                covering = max(math.ceil(round(limits.item_coverage * len(tokens), 9)), 1)
-                self._mark(item_id, tokens, min(limits.match_words, covering))
+                self._mark(item_id, tokens, limits.window_words(len(tokens)))
         # For each state the nearest marked one among itself and its suffixes.
         links, lengths = self.automaton.links, self.automaton.lengths
         self.nearest = [ROOT] * len(links)
@@ -175,31 +215,24 @@ class _Benchmark:
             if n_read >= width:
                 self.marks.setdefault(state, {}).setdefault(width, set()).add(item_id)
 
-    def scan(self, texts: pa.Array, earlier: pa.StructArray) -> list:
-        """The findings for some texts, including those of earlier blocks."""
+    def scan(self, texts: pa.Array) -> list:
+        """The findings for some texts, if this block is the whole benchmark."""
         words = Words.of(texts, LETTERS_AND_DIGITS)
-        firsts = offsets(words.counts)
-        hits = [_Hits.resumed(row) if row else _Hits() for row in earlier.to_pylist()]
+        hits = self.search(words)
+        _cut(texts, words, hits)
+        for found in hits:
+            found.rejoined = bool(found.spans) and self._has_match(found.remainder.encode())
+        return _findings(words, hits)
+
+    def search(self, words: Words) -> list[_Hits]:
+        """For each text its matches that reach a limit."""
+        firsts, hits = offsets(words.counts), [_Hits() for _ in words.counts]
         for start, tokens in self._known_runs(words):
             owner = words.owners[start]
             self._stream(tokens, int(start - firsts[owner]), hits[owner])
-        for owner, found in enumerate(hits):
-            if found.spans:
-                found.merge_spans()
-                starts, ends = words.starts[firsts[owner] :], words.ends[firsts[owner] :]
-                cuts = [(starts[first], ends[end - 1]) for first, end in found.spans]
-                remainder = _without(texts[owner].as_py(), cuts)
-                found.rejoined |= self._has_match(remainder)
-                found.remainder = remainder.decode(errors="replace")
-        return [
-            words.counts,
-            [sum(end - first for first, end in found.spans) for found in hits],
-            [found.longest_match for found in hits],
-            [found.spans for found in hits],
-            [sorted(found.item_ids - {None}) for found in hits],
-            [found.remainder for found in hits],
-            [found.rejoined for found in hits],
-        ]
+        for found in hits:
+            found.merge_spans()
+        return hits
 
     def _has_match(self, text: bytes) -> bool:
         words, hits = text.translate(LETTERS_AND_DIGITS).split(), _Hits()
@@ -228,6 +261,27 @@ class _Benchmark:
                 marked = self.nearest[self.automaton.links[marked]]
 
 
+def _cut(texts: pa.Array, words: Words, hits: Sequence[_Hits]) -> None:
+    """Give each text that is hit its `remainder`."""
+    for owner, (before, found) in enumerate(zip(offsets(words.counts), hits)):
+        if found.spans:
+            starts, ends = words.starts[before:], words.ends[before:]
+            cuts = [(starts[first], ends[end - 1]) for first, end in found.spans]
+            found.remainder = _without(texts[owner].as_py(), cuts).decode(errors="replace")
+
+
+def _findings(words: Words, hits: Sequence[_Hits]) -> list:
+    return [
+        words.counts,
+        [sum(end - first for first, end in found.spans) for found in hits],
+        [found.longest_match for found in hits],
+        [found.spans for found in hits],
+        [sorted(found.item_ids - {None}) for found in hits],
+        [found.remainder for found in hits],
+        [found.rejoined for found in hits],
+    ]
+
+
 def _without(text: bytes, cuts: list[tuple[int, int]]) -> bytes:
     starts, ends = zip(*cuts)
     kept = (text[first:end] for first, end in zip([0, *ends], [*starts, len(text)]))

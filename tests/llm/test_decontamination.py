@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from snapledger.llm.batches import with_fields
+from snapledger.llm.benchmark_blocks import BenchmarkBlocks
 from snapledger.llm.decontamination import Limits, decontaminate, find_contamination
 from snapledger.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, frame, words_of
+from snapledger.sources.scratch import materialize
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, frame, prose, words_of
 
 ITEMS = "item_id long, text string"
 
@@ -62,7 +66,8 @@ def test_a_match_may_count_for_covering_part_of_its_item(spark):
     assert [(row.longest_match, row.spans) for row in found] == [(0, []), (5, [[1, 6]])]
 
 
-def test_spans_are_cut_and_clean_documents_stay_as_they_are(spark):
+@pytest.mark.parametrize("block_bytes", [10_000, 10])
+def test_spans_are_cut_and_clean_documents_stay_as_they_are(spark, block_bytes):
     items = frame(spark, [(1, "alpha beta gamma delta"), (2, "w199997 w199998 w199999")], ITEMS)
     filler = "é p q r s t u v"
     texts = {
@@ -74,11 +79,33 @@ def test_spans_are_cut_and_clean_documents_stay_as_they_are(spark):
     }
     mostly_item, nested = "so alpha beta gamma", f"alpha beta alpha beta gamma gamma {filler}"
     docs = documents(spark, [*texts, mostly_item, nested]).withColumn("n_chars", F.lit(-1))
-    kept = decontaminate(docs.union(docs), items, Limits(3), "n_chars").sort("doc_id").collect()
+    limits = Limits(3, block_bytes=block_bytes)
+    kept = decontaminate(docs.union(docs), items, limits, "n_chars").sort("doc_id").collect()
     expected = [(new, -1 if new == old else len(new)) for old, new in texts.items() for _ in "12"]
     assert [(row.text, row.n_chars) for row in kept] == expected
 
 
+def test_only_matching_texts_visit_a_block_and_a_crowded_block_is_copied(as_if_large):
+    chance = random.Random(8)
+    items = [(str(number), prose(chance, 12).encode()) for number in range(100)]
+    quoting = [f"{prose(chance, 20)} {items[0][1].decode()}" for _ in range(600)]
+    texts = [*quoting, *(prose(chance, 30) for _ in range(600))]
+    stored = frame(as_if_large, items, "item_id string, text binary")
+    blocks = BenchmarkBlocks.of(stored, Limits().window_words, n_bytes=6_000, block_bytes=300)
+    docs = documents(as_if_large, texts).withColumnRenamed("doc_id", "row")
+    groups = blocks.visited_by(materialize(with_fields(docs, blocks.sift("text")))).applyInArrow(
+        lambda _, visitors: pa.table({"rows": [visitors["row"].to_pylist()]}), "rows array<long>"
+    )
+    shares = [group.rows for group in groups.collect()]
+    assert sorted(row for share in shares for row in share) == list(range(600))
+    assert max(map(len, shares)) < 100
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     docs = documents(spark, ["a b c", None])
     assert decontaminate(docs, frame(spark, [], ITEMS)).collect() == docs.collect()
+
+
+def test_blocks_of_items_without_words_hit_nothing(spark):
+    docs, items = documents(spark, ["a b c", None]), frame(spark, [(1, "?!"), (2, "...")], ITEMS)
+    assert decontaminate(docs, items, Limits(block_bytes=1)).collect() == docs.collect()
