@@ -19,23 +19,45 @@ from snapledger.sources.scratch import materialize
 from snapledger.streaming.job import AS_STORED, GroupRevision, StreamJob, each_batch, upserting
 from snapledger.streaming.table import StreamTable
 
+_OUTCOME = "outcome"
+
 
 def _invalid_lines(arrivals: DataFrame, contract: Contract) -> DataFrame:
     return check_lines(arrivals, contract, for_typing=True).where(~is_good()).drop("fields")
 
 
 class Validation(StreamJob):
-    """Sends each line exactly once to typed `staging` or, with its reasons, to `rejects`."""
+    """Sends each line exactly once to typed staging or, with its reasons, to the rejects.
+
+    These are the folders `outcome=staging` and `outcome=rejects` under `lines`. One query writes
+    both, so a file is read and checked once, and its good and bad lines become visible together.
+    """
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        outputs = {
-            "staging": valid_rows(arrivals, self.contract).drop("line"),
-            "rejects": _invalid_lines(arrivals, self.contract),
-        }
-        return {name: self._appending(rows, name) for name, rows in outputs.items()}
+        if _OUTCOME in map(str.lower, [*arrivals.columns, *self.contract.names]):
+            raise ValueError(f"the column name {_OUTCOME!r} is reserved for the folders")
+        checked = check_lines(arrivals, self.contract, for_typing=True)
+        sorted_out = with_typed_columns(checked, self.contract).withColumns(
+            {
+                "line": F.when(~is_good(), F.col("line")),
+                _OUTCOME: F.when(is_good(), "staging").otherwise("rejects"),
+            }
+        )
+        return {"lines": self._appending(sorted_out.drop("fields"), "lines").partitionBy(_OUTCOME)}
+
+    def staged(self) -> DataFrame:
+        """The good lines, as the contract's typed columns."""
+        return self._with_outcome("staging").drop("line", "reasons")
+
+    def rejected(self) -> DataFrame:
+        """The bad lines as they came, with their `reasons`."""
+        return self._with_outcome("rejects").drop(*self.contract.names)
 
     def result(self) -> DataFrame:
-        return self.appended("staging").unionByName(self.appended("rejects"), True)
+        return self.appended("lines").drop(_OUTCOME)
+
+    def _with_outcome(self, outcome: str) -> DataFrame:
+        return self.appended("lines").where(F.col(_OUTCOME) == outcome).drop(_OUTCOME)
 
 
 class RejectRates(StreamJob):

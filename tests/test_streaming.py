@@ -96,11 +96,13 @@ def test_text_files_are_validated_as_they_land(site):
     for name, text in [("a.csv", "1,A,x,1.50\n1x,A,x,2"), ("b.csv", "2,B,y,3")]:
         Path(inbox.path, name).write_text(text)
         job.catch_up(arriving_lines(inbox))
-    assert sorted(job.appended("staging").select("file_name", "id", "price").collect()) == [
+    assert sorted(job.staged().select("file_name", "id", "price").collect()) == [
         ("a.csv", 1, 1.5),
         ("b.csv", 2, 3),
     ]
-    assert [row.reasons for row in job.appended("rejects").collect()] == ["id-int DataTypeError"]
+    rejected = job.rejected().select("line", "reasons").collect()
+    assert rejected == [("1x,A,x,2", "id-int DataTypeError")]
+    assert (site / "lines").matching("outcome=*") and len((site / "checkpoints").names()) == 1
 
 
 def rows_scanned(rows):
