@@ -27,7 +27,7 @@ from snapledger.llm.queries.inputs import (
 from snapledger.llm.toxicity import filter_toxicity, train_toxicity
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
-from snapledger.sources.scratch import scratch_folder
+from snapledger.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +70,15 @@ def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> Dat
     """The training mix made from `documents`: filtered, deduplicated, decontaminated and weighted.
 
     Each stage is written as Parquet to a folder of its name under `output_root`, or else in scratch
-    space. Given the same root again, a stopped run goes on after its last finished stage.
+    space. Given the same root again, a stopped run goes on after its last finished stage. A stage's
+    working tables are given up as soon as it is written.
     """
     root = Folder(spark, output_root) if output_root else scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = root / name
         if not folder.is_finished():
-            publish_table(stage(spark, spread(docs), sf_dir), folder)
+            with scratch_scope():
+                publish_table(stage(spark, spread(docs), sf_dir), folder)
         docs = spark.read.parquet(folder.path)
     return docs

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from snapledger.sources.folders import Folder
 from tests.llm.corpus import ODD_TEXTS, junk, prose, with_insults, write_tables
 
 
@@ -29,7 +30,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         stored = stored.append_column(name, [[name] * len(stored)])
     pq.write_table(stored, tmp_path / "documents.parquet")
 
+    scratch = Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    in_scratch = scratch.names()
     mixed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).collect()
+    assert scratch.names() == in_scratch
 
     expected = set(texts)
     for (name, _), gone in zip(corpus_pipeline.STAGES, (poor, toxic, copies, {})):
