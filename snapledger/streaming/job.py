@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from snapledger.contract import Contract
 from snapledger.operators.skew import lookup
@@ -42,6 +43,7 @@ class StreamJob(ABC):
     def __init__(self, site: Folder, contract: Contract) -> None:
         self.site = site
         self.contract = contract
+        self._schemas: dict[str, StructType] = {}
 
     @abstractmethod
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -71,11 +73,13 @@ class StreamJob(ABC):
                 query.stop()
 
     def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        self._schemas[name] = rows.schema
         return rows.writeStream.format("parquet").option("path", (self.site / name).path)
 
     def appended(self, name: str) -> DataFrame:
         """The committed rows of one of the job's append-only folders, such as `quarantine`."""
-        return self.site.spark.read.parquet((self.site / name).path)
+        path = (self.site / name).path
+        return self.site.spark.read.load(path, "parquet", self._schemas.get(name))
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
