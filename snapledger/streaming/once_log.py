@@ -3,66 +3,126 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snapledger.sources.folders import Folder
+from snapledger.sources.folders import Folder, OwnFolder
 from snapledger.sources.ordered import write_ordered
 
-_SEGMENT_NAME = re.compile(r"(?P<label>[^.]+)\.ids_(?P<low>-?[0-9]+)_(?P<high>-?[0-9]+)")
+_SEGMENT_NAME = re.compile(
+    r"(?P<last>[^.]+)\.ids_(?P<low>-?[0-9]+)_(?P<high>-?[0-9]+)"
+    r"(?:\.(?P<n_batches>[0-9]+)_since_(?P<first>[^.]+))?"
+)
 
 
 class _Segment(NamedTuple):
-    label: str
+    """The rows of the batches from one label to another, and the range of their ids."""
+
+    first: str
+    last: str
+    n_batches: int
     low: int
     high: int
-    folder: Folder
+
+    @classmethod
+    def named(cls, name: re.Match) -> _Segment:
+        numbers = map(int, (name["n_batches"] or 1, name["low"], name["high"]))
+        return cls(name["first"] or name["last"], name["last"], *numbers)
+
+    @classmethod
+    def spanning(cls, parts: Sequence[_Segment]) -> _Segment:
+        firsts, lasts, n_batches, lows, highs = zip(*parts)
+        return cls(min(firsts), max(lasts), sum(n_batches), min(lows), max(highs))
+
+    @property
+    def name(self) -> str:
+        folded = f".{self.n_batches}_since_{self.first}" if self.n_batches > 1 else ""
+        return f"{self.last}.ids_{self.low}_{self.high}{folded}"
 
 
 class OnceLog:
-    """One folder per batch, named for the batch and for the range of its integer ids.
+    """Folders of rows, each named for its batches and for the range of its integer ids.
 
     Redeliveries are recognized in the log itself, so there is no state that grows without end, and
     copies within a batch are dropped before the shuffle. A batch reads only the folders whose
     range meets its own, which are few when ids are handed out in order. The log has one writer, who
     lists it once.
+
+    Every `fold_after` folders of equally many batches are folded into one, so both the number of
+    folders and the times a row is rewritten grow with the logarithm of the batches. A folded folder
+    is removed at the next fold if this run wrote it; one of an earlier run stays, unread.
     """
 
-    def __init__(self, folder: Folder, row_id: str) -> None:
+    def __init__(self, folder: Folder, row_id: str, fold_after: int = 16) -> None:
+        if fold_after < 2:
+            raise ValueError("a fold takes at least two folders")
         self.folder = folder
         self._row_id = row_id
-        self._known: set[_Segment] | None = None
+        self._fold_after = fold_after
+        self._known: list[_Segment] | None = None
+        self._written: dict[_Segment, OwnFolder] = {}
 
     def append(self, batch: DataFrame, label: str) -> DataFrame:
-        """Log the rows that no batch with a lower label had, and return them."""
+        """Log the rows that no batch with a lower label had, and return them.
+
+        Labels must rise, except that the latest batch may be given again.
+        """
         row_id = self._row_id
         low, high = batch.agg(F.zeroifnull(F.min(row_id)), F.zeroifnull(F.max(row_id))).first()
-        if self._known is None:
-            self._known = set(self._segments())
-        nearby = [
-            segment.folder.path
-            for segment in self._known
-            if segment.label < label and segment.low <= high and low <= segment.high
-        ]
+        # Forgotten until the batch is logged, so that after a failure the folders are listed anew.
+        known, self._known = self._known or self._segments(), None
+        earlier = self._folded([segment for segment in known if segment.last < label], batch.schema)
         fresh = batch.dropDuplicates([row_id])
-        if nearby:
-            logged = self.folder.spark.read.schema(batch.schema).parquet(*nearby)
-            in_range = logged.where(F.col(row_id).between(low, high))
+        if nearby := [one for one in earlier if one.low <= high and low <= one.high]:
+            in_range = self._rows(nearby, batch.schema).where(F.col(row_id).between(low, high))
             fresh = fresh.join(in_range, row_id, "left_anti").select(*batch.columns)
-        segment = _Segment(label, low, high, self.folder / f"{label}.ids_{low}_{high}")
-        segment.folder.write_once(lambda to: write_ordered(fresh, [row_id], to, globally=False))
-        self._known.add(segment)
-        return self.folder.spark.read.schema(batch.schema).parquet(segment.folder.path)
+        own = _Segment(label, label, 1, low, high)
+        self._write(fresh, own)
+        self._known = [*earlier, own]
+        return self._rows([own], batch.schema)
 
     def read(self) -> DataFrame:
         """All rows of the finished batches."""
-        folders = (segment.folder for segment in self._segments())
-        return self.folder.spark.read.parquet(*(f.path for f in folders if f.is_finished()))
+        return self.folder.spark.read.parquet(*self._paths(self._segments()))
+
+    def _folded(self, segments: list[_Segment], schema: StructType) -> list[_Segment]:
+        n = self._fold_after
+
+        def is_due() -> bool:
+            return len(segments) >= n and segments[-n].n_batches <= segments[-1].n_batches
+
+        if is_due():
+            for superseded in self._written.keys() - segments:
+                self._written.pop(superseded).discard()
+        while is_due():
+            whole = _Segment.spanning(segments[-n:])
+            self._write(self._rows(segments[-n:], schema), whole)
+            segments = [*segments[:-n], whole]
+        return segments
+
+    def _write(self, rows: DataFrame, segment: _Segment) -> None:
+        def fill(target: Folder) -> None:
+            self._written[segment] = OwnFolder(target)
+            write_ordered(rows, [self._row_id], target, globally=False)
+
+        (self.folder / segment.name).write_once(fill)
+
+    def _rows(self, segments: Sequence[_Segment], schema: StructType) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet(*self._paths(segments))
+
+    def _paths(self, segments: Sequence[_Segment]) -> list[str]:
+        return [(self.folder / segment.name).path for segment in segments]
 
     def _segments(self) -> list[_Segment]:
-        return [
-            _Segment(name["label"], int(name["low"]), int(name["high"]), self.folder / name.string)
-            for name in filter(None, map(_SEGMENT_NAME.fullmatch, self.folder.names()))
-        ]
+        """The finished segments that no finished fold has taken in, oldest first."""
+        named = map(_Segment.named, filter(None, map(_SEGMENT_NAME.fullmatch, self.folder.names())))
+        needed: list[_Segment] = []
+        for segment in sorted(named, key=lambda one: (one.last, one.n_batches), reverse=True):
+            is_folded_in = bool(needed) and segment.last >= needed[0].first
+            if not is_folded_in and (self.folder / segment.name).is_finished():
+                needed.insert(0, segment)
+        return needed

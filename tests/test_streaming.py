@@ -17,6 +17,7 @@ from snapledger.session import run_together
 from snapledger.streaming import job as job_module
 from snapledger.streaming import lines, orders, records
 from snapledger.streaming.job import arriving_files, arriving_lines
+from snapledger.streaming.once_log import OnceLog
 from snapledger.streaming.replay import replay
 from snapledger.streaming.table import StreamTable
 from tests.compare import assert_matches_sql, sql_rows
@@ -128,3 +129,25 @@ def test_folders_do_not_pile_up_but_those_of_an_earlier_run_stay(spark, site):
         table.merge(spark.range(number, number + 1), f"batch-{number}")
         assert len(site.names()) <= 7
     assert site.names()[0].endswith("earlier") and table.read().count() == 10
+
+
+def test_the_log_folds_its_folders_and_still_knows_every_id(spark, site):
+    OnceLog(site, "id").append(spark.range(1), "batch-00")
+    log = OnceLog(site, "id", fold_after=2)
+    for number in range(1, 12):
+        assert log.append(spark.range(number + 1), f"batch-{number:02}").collect() == [(number,)]
+    assert len(site.names()) <= 7 and site.names()[0] == "batch-00.ids_0_0"
+    restarted = OnceLog(site, "id", fold_after=2)
+    assert restarted.append(spark.range(12), "batch-11").collect() == [(11,)]
+    assert restarted.append(spark.range(13), "batch-12").collect() == [(12,)]
+    assert sorted(restarted.read().collect()) == spark.range(13).collect()
+
+
+def test_a_fold_that_was_stopped_hides_no_rows(spark, site):
+    log = OnceLog(site, "id", fold_after=2)
+    for number, label in enumerate("ab"):
+        log.append(spark.range(number, number + 1), label)
+    (site / "b.ids_0_1.2_since_a").create()
+    assert log.read().count() == 2
+    assert log.append(spark.range(3), "c").collect() == [(2,)]
+    assert (site / "b.ids_0_1.2_since_a").is_finished() and log.read().count() == 3
