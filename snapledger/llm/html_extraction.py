@@ -6,7 +6,8 @@ stretch with the highest sum. Of stretches that tie, the first is taken, at its
 
 The probabilities are counted on labelled pages. A token's kind includes whether it lies in a
 landmark, such as `<article>`; pages without landmarks are scored by the same counts taken without
-regard to that. Where no pages are labelled by hand, those with landmarks label themselves.
+regard to that, except that what lies apart from the headline's block counts as outside. Where no
+pages are labelled by hand, those with landmarks label themselves.
 
 A null or empty page, or one without words to show, has an empty text. Long pages are read to their
 end, repeated rows get equal texts, and no rows give no rows. An old column `text` is replaced.
@@ -107,9 +108,8 @@ def best_stretch(scores: Sequence[float]) -> slice:
 
 def _kinds(tokens: list[Token]) -> Iterator[tuple[str, str, int]]:
     """For each token its zone, its kind, and for how many words or tags it stands."""
-    elsewhere = _OUTSIDE if any(token.in_landmark for token in tokens) else _UNMARKED
     for token in tokens:
-        zone = _INSIDE if token.in_landmark else elsewhere
+        zone = _INSIDE if token.in_landmark else _OUTSIDE if token.is_apart else _UNMARKED
         if token.tag:
             yield zone, token.tag if token.tag in _PRIORS else _OTHER_TAG, 1
         else:

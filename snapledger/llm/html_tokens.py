@@ -8,7 +8,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 # Elements of HTML, by what they do to the text around them.
@@ -52,18 +52,25 @@ _HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 @dataclass
 class Token:
-    """A tag, with its name in `tag`, or else a run of decoded `text`."""
+    """A tag, with its name in `tag`, or else a run of decoded `text`.
+
+    It `is_apart` if it lies outside the landmarks or, where there are none, the headline's block.
+    """
 
     tag: str = ""
     text: str = ""
     n_words: int = 0
     in_link: bool = False
     in_landmark: bool = False
+    is_apart: bool = False
 
 
 @dataclass
 class _Element:
+    """`names` are the words in its class, id and role; `label` is its tag and those as written."""
+
     tag: str
+    label: str
     names: frozenset[str]
     is_furniture: bool
     first: int
@@ -84,8 +91,10 @@ def page_tokens(page: str) -> list[Token]:
     for token, gone in zip(tokens, is_gone):
         token.n_words *= not gone
     shown = [element for element in elements if not is_gone[element.first]]
-    for token, inside in zip(tokens, _within(_landmarks(tokens, shown), len(tokens))):
-        token.in_landmark = inside
+    landmarks = _landmarks(tokens, shown)
+    if blocks := landmarks or _headline_blocks(tokens, shown):
+        for token, inside in zip(tokens, _within(blocks, len(tokens))):
+            token.in_landmark, token.is_apart = inside and bool(landmarks), not inside
     return [token for token, gone in zip(tokens, is_gone) if not gone]
 
 
@@ -150,7 +159,8 @@ def _opened(tag: str, attributes: str, in_article: bool, first: int) -> _Element
     if in_article or names & _CONTENT_NAMES - {"main"}:
         signs -= {"header"}  # An article's own header holds its headline.
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return _Element(tag, names, tag not in ("html", "body") and (is_hidden or bool(signs)), first)
+    is_furniture = tag not in ("html", "body") and (is_hidden or bool(signs))
+    return _Element(tag, f"{tag} {named}", names, is_furniture, first)
 
 
 def _furniture(tokens: list[Token], elements: list[_Element]) -> list[_Element]:
@@ -174,10 +184,41 @@ def _landmarks(tokens: list[Token], elements: list[_Element]) -> list[_Element]:
         n_words = sum(_inside(words, element) for element in found)
         has_headline = rank > 1 and any(_inside(headlines, element) for element in found)
         if n_words and (has_headline or 3 * n_words >= words[-1]):
-            return found
+            return found if rank > 1 else found + _headline_above(found[0], tokens, elements)
     return []
 
 
+def _headline_above(body: _Element, tokens: list[Token], shown: list[_Element]) -> list[_Element]:
+    """The `<h1>` right before an element that has none, stretched to meet that element."""
+    last = body.first - 1
+    while last >= 0 and not (tokens[last].tag or tokens[last].n_words):
+        last -= 1
+    if any(token.tag == "h1" for token in tokens[body.first : body.end]):
+        return []
+    above = (element for element in shown if element.tag == "h1" and element.end == last)
+    return [replace(headline, end=body.first + 1) for headline in above]
+
+
+def _headline_blocks(tokens: list[Token], elements: list[_Element]) -> list[_Element]:
+    """The smallest block in which a text begins under a headline, and all blocks labelled alike.
+
+    Headlines aside, it must hold a tenth of the page's words, and together they must hold a third.
+    """
+    in_headline = _within([element for element in elements if element.tag == "h1"], len(tokens))
+    words = _words_before([Token() if skip else token for token, skip in zip(tokens, in_headline)])
+    headlines, in_all_alike = _tags_before(tokens, "h1"), Counter()
+    for element in elements:
+        in_all_alike[element.label] += _inside(words, element)
+
+    def begins_text(element: _Element) -> bool:
+        held = min(10 * _inside(words, element), 3 * in_all_alike[element.label])
+        is_headed = element.tag not in INLINE and _inside(headlines, element) > 0
+        return is_headed and held >= words[-1] > 0
+
+    smallest = min(filter(begins_text, elements), key=lambda one: one.end - one.first, default=None)
+    return [element for element in elements if smallest and element.label == smallest.label]
+
+
 def _words_before(tokens: list[Token]) -> list[int]:
     return [0, *accumulate(0 if token.in_link else token.n_words for token in tokens)]
 

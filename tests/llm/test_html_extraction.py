@@ -30,6 +30,13 @@ LAYOUTS = {
     "wrapped": f"<form><div class=with-sidebar><main>{ARTICLE}</main><aside>{ASIDE}</aside></div>",
     "comments": f"<main><article>{ARTICLE}<section id=comments><article>{ASIDE}</article></section>"
     f"</article><p>{ASIDE}</main>",
+    "generated names": f"<div class=x0><div class=x1><p>{ASIDE}</div><div class=x2>{ARTICLE}</div>"
+    f"<div class=x3><div class=x4><b>Reader</b><p>{ASIDE}</div></div></div>",
+    "in parts": "<div class=x1>"
+    + ARTICLE.replace("</p>", "</p></div><div class=x1>")
+    + f"</div><div class=x2><p>{ASIDE}</div>",
+    "headline above": ARTICLE.replace("</h1>", "</h1>\n<div class=entry-content>")
+    + f"</div><p>{ASIDE}",
     "icons": "<article>"
     + ARTICLE.replace("Fish", "<iframe/>Fi<svg><path/></svg>sh<button>Go</button>"),
     "interrupted": "<article>"
