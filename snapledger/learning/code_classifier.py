@@ -5,9 +5,10 @@ to do with the code, so one stray word cannot rule a code out. And a code's log
 heavy-tailed Student distribution, so one wrong price cannot either.
 
 The weights are a sparse table of words and codes, which may be of any size, and rows are scored by
-joining it. A row's candidates are the codes of its specific words, or else of its least common one;
-its price range counts as a word. Words that many codes share then vote among those candidates, so
-they do not make the work grow with the number of codes.
+joining it. The suggestion is the best of all codes ever seen with one of the row's words or in its
+price range, and of codes that tie the greatest. If there are none, prior and price decide alone.
+A few likely codes are scored first, then every other that an upper bound on its score does not rule
+out. So words that many codes share add work only for rows that their other words leave undecided.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from snapledger.sources.scratch import materialize
 _UNRELATED_WORD_SHARE = 0.6
 _DEGREES_OF_FREEDOM = 4
 _MIN_SPREAD = 0.1
-_CODES_OF_SPECIFIC_WORD = 32
 # Sums of decimals, unlike those of doubles, do not depend on how the work is divided.
 _EXACT = "decimal(8,5)"
+_EXACT_BASE = "decimal(18,12)"
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,7 @@ class CodeClassifier:
         """Add `suggested`, which is null only if there was nothing to learn from."""
         codes = self._read("codes")
         weighted = F.sum(F.col("n_rows") * F.zeroifnull("spread").cast(_EXACT)) / F.sum("n_rows")
-        largest = F.max(F.struct("n_rows", "code"))
-        spread, commonest = codes.select(weighted, largest["code"]).first()
-        spread = max(_MIN_SPREAD, 0.75 * float(spread or 0))
+        spread = max(_MIN_SPREAD, 0.75 * float(codes.select(weighted).first()[0] or 0))
 
         # Rows with the same words and nearly the same price are one case, and are scored once.
         size = F.round(self._size() * 20) / 20
@@ -59,10 +58,9 @@ class CodeClassifier:
         cases = rows.select(case, size.alias("size"), self._words().alias("words"))
         distance = F.zeroifnull((F.col("size") - F.col("centre")) / spread)
         misfit = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / _DEGREES_OF_FREEDOM)
-        score = F.log("n_rows") + F.col("votes") - misfit
-        scored = self._votes(cases.dropDuplicates(["_case"])).join(codes, "code").groupBy("_case")
-        best = materialize(scored.agg(F.max(F.struct(score, "code"))["code"].alias("_best")))
-        suggested = F.coalesce("_best", F.lit(commonest)).alias("suggested")
+        base = (F.log("n_rows") - misfit).cast(_EXACT_BASE)
+        best = materialize(self._search(materialize(cases.dropDuplicates(["_case"])), base))
+        suggested = F.col("_best").alias("suggested")
         return lookup(rows.select("*", case), best, ["_case"]).select(*rows.columns, suggested)
 
     def _learn(self, examples: DataFrame, code: str) -> None:
@@ -83,24 +81,58 @@ class CodeClassifier:
         weights = counts.join(words, "word").join(codes, "code").withColumn("weight", weight)
         publish_table(weights.select("word", "code", "weight"), self.folder / "weights")
 
-    def _votes(self, cases: DataFrame) -> DataFrame:
-        """For each case and candidate code, the summed weights of all the case's words."""
-        uses = cases.select("_case", "size", F.explode("words").alias("word"))
-        own = Window.partitionBy("_case")
-        is_least_common = F.col("word") == F.min(F.struct("n_codes", "word")).over(own)["word"]
-        nominates = is_least_common | (F.col("n_codes") <= _CODES_OF_SPECIFIC_WORD)
-        known = uses.join(self._read("words"), "word").withColumn("nominates", nominates)
-        voters = F.collect_list(F.when(~F.col("nominates"), F.col("word"))).over(own)
+    def _search(self, cases: DataFrame, base: Column) -> DataFrame:
+        """Each case's `_best` code, by its `base` score plus the weights of the case's words."""
         weights = self._read("weights")
-        nominations = known.withColumn("voters", voters).where("nominates").join(weights, "word")
-        candidates = nominations.groupBy("_case", "size", "voters", "code")
-        return (
-            candidates.agg(F.sum("weight").alias("support"))
-            .withColumn("word", F.explode_outer("voters"))
-            .join(weights, ["word", "code"], "left")
-            .groupBy("_case", "size", "code", "support")
-            .agg((F.col("support") + F.zeroifnull(F.sum("weight"))).cast("double").alias("votes"))
+        heaviest = weights.groupBy("word").agg(F.max(F.struct("weight", "code")).alias("heaviest"))
+        words = self._read("words").join(heaviest, "word")
+        cases = self._with_favourite(cases, base)
+        uses = cases.withColumn("word", F.explode("words")).join(words, "word")
+        case = ["_case", "size", "words"]
+        likely = cases.select(*case, "favourite.code").union(uses.select(*case, "heaviest.code"))
+        so_far = materialize(self._best_of(likely, base))
+
+        # A better code is found through the rarest word it has. That word's weight must make up
+        # what the favourite's base score and the heaviest weights of all commoner words still lack.
+        by_rarity = Window.partitionBy("_case").orderBy(F.desc("n_codes"), "word")
+        top, needed = F.col("heaviest.weight"), F.col("needed")
+        bound = F.col("favourite.score") + F.sum(top).over(by_rarity) - top
+        may_win_tie = (top == needed) & (F.col("favourite.code") > F.col("best.code"))
+        rivals = (
+            uses.join(so_far, "_case")
+            .withColumn("needed", F.col("best.score") - bound)
+            .where((top > needed) | may_win_tie)
+            .join(weights, "word")
+            .where((F.col("weight") >= needed) & (F.col("code") != F.col("best.code")))
         )
+        scored = so_far.union(self._best_of(rivals.select(*case, "code"), base))
+        winners = scored.groupBy("_case").agg(F.max("best").alias("best"))
+        found = cases.join(winners, "_case", "left")
+        return found.select("_case", F.coalesce("best.code", "favourite.code").alias("_best"))
+
+    def _with_favourite(self, cases: DataFrame, base: Column) -> DataFrame:
+        """Add the `favourite`: the score and code that win on prior and price alone.
+
+        Sizes and centres lie on grids, so their pairs do not grow with the rows or the codes.
+        """
+        largest = F.max(F.struct("n_rows", "code")).alias("largest")
+        codes = self._read("codes").dropna(subset="code").groupBy("centre").agg(largest)
+        pairs = cases.select("size").distinct().crossJoin(codes.select("centre", "largest.*"))
+        favourite = F.max(F.struct(base.alias("score"), "code")).alias("favourite")
+        by_size = materialize(pairs.groupBy(F.col("size").alias("at")).agg(favourite))
+        return cases.join(F.broadcast(by_size), F.col("size").eqNullSafe(F.col("at"))).drop("at")
+
+    def _best_of(self, candidates: DataFrame, base: Column) -> DataFrame:
+        """For each case, the `best` score and code among candidates that have one of its words."""
+        votes = (
+            candidates.distinct()
+            .withColumn("word", F.explode("words"))
+            .join(self._read("weights"), ["word", "code"])
+            .groupBy("_case", "size", "code")
+            .agg(F.sum("weight").alias("votes"))
+        )
+        best = F.max(F.struct((base + F.col("votes")).alias("score"), "code")).alias("best")
+        return votes.join(self._read("codes"), "code").groupBy("_case").agg(best)
 
     def _words(self) -> Column:
         """The words of the text, and one for the price range that only nominates codes."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from datetime import date, datetime
 from statistics import mean
 
@@ -156,6 +158,46 @@ def test_codes_stay_separable_however_many_there_are(spark, site):
     assert model.suggest(unseen).where("NOT suggested <=> prod").isEmpty()
 
 
+def test_telling_words_with_many_stray_uses_outweigh_a_rare_misleading_one(spark, site):
+    # The products are made up for the test.
+    rows = [("SAW", "steel pull saw", 9.0)] * 60 + [("C0", "x17", 9.0)]
+    for number in range(40):
+        rows += [(f"C{number}", descr, 9.0) for descr in ["steel pull saw", *[f"w{number}"] * 20]]
+    examples = tables.frame(spark, "prod string, descr string, price double", rows)
+    model = CodeClassifier(site / "model", "descr", "price").fit(examples, "prod")
+    unseen = tables.frame(spark, "descr string, price double", [("steel pull saw x17", 9.0)])
+    assert model.suggest(unseen).first().suggested == "SAW"
+
+
+def test_pruning_agrees_with_ranking_all_codes(spark, site):
+    chance, vocabulary = random.Random(1), [f"w{number}" for number in range(150)]
+
+    def descr(n_words: int) -> str:
+        return " ".join(chance.choices(vocabulary, [1 / n for n in range(1, 151)], k=n_words))
+
+    # Each code has a single price, which leaves the spread at its floor of 0.1.
+    rows = [(f"C{n}", descr(4), 2.0 + n % 9) for n in range(80) for _ in range(2 + 90 // (n + 1))]
+    examples = tables.frame(spark, "prod string, descr string, price double", rows)
+    model = CodeClassifier(site / "model", "descr", "price").fit(examples, "prod")
+    codes = spark.read.parquet((model.folder / "codes").path).collect()
+    stored = spark.read.parquet((model.folder / "weights").path).collect()
+    weights = {(word, code): weight for word, code, weight in stored}
+
+    def rank(row, code) -> tuple[bool, float, str]:
+        price_range = f"#{math.floor(math.log(row.price) * 2)}" if row.price else "#"
+        shared = weights.keys() & {(word, code.code) for word in [*row.descr.split(), price_range]}
+        votes = sum(weights[pair] for pair in shared)
+        distance = (math.log(row.price) - code.centre) / 0.1 if row.price else 0
+        score = math.log(code.n_rows) + float(votes) - 2.5 * math.log1p(distance**2 / 4)
+        return bool(shared), round(score, 9), code.code
+
+    prices = [None, 0.0, *(math.exp(step / 20) for step in range(1, 90, 6))]
+    unseen = [(descr(n % 6) + " new" * (n % 2), chance.choice(prices)) for n in range(600)]
+    found = model.suggest(tables.frame(spark, "descr string, price double", unseen)).collect()
+    expected = [max(rank(row, code) for code in codes)[-1] for row in found]
+    assert len(found) == len(unseen) and [row.suggested for row in found] == expected
+
+
 @pytest.mark.parametrize(
     "query", [learned.learn_price_bounds, learned.suggest_prod_codes, estimates.screen_new_keys]
 )
