@@ -40,6 +40,7 @@ _PRIORS = {
 }
 _ZONE_PRIORS = {_INSIDE: 0.999, _OUTSIDE: 0.001}
 _PRIOR_TOKENS = 5
+_MIN_DRAW, _MAX_DRAW = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -62,13 +63,13 @@ def learn_weights(
     Args:
         label: the column with each page's known main text, a line to a block. Where it is null or
             not given, the page's landmarks serve; a page that has none teaches nothing.
-        max_pages: bounds the sample, which is chosen by a hash of the pages.
+        max_pages: bounds the sample. Pages with a known text come first and pages with landmarks
+            fill it up; among either, a hash of the pages chooses.
         tag_cost: how many sure words it takes to make up for a tag that is surely not content.
     """
     known = F.col(label) if label else F.lit(None).cast("string")
     drawn = pages.select(F.xxhash64(utf8("html")).alias("draw"), utf8("html"), known)
-    last = drawn.select("draw").distinct().orderBy("draw").limit(max_pages).agg(F.max("draw"))
-    sample = drawn.where(F.col("draw") <= last.first()[0]).toDF("draw", "html", "known").distinct()
+    sample = _labelled_sample(drawn.toDF("draw", "html", "known"), max_pages)
     tallies = sample.mapInArrow(_tally, "zone string, kind string, is_content boolean, n long")
     seen, content = Counter(), Counter()
     for zone, kind, is_content, n in tallies.groupBy("zone", "kind", "is_content").sum().collect():
@@ -106,6 +107,40 @@ def best_stretch(scores: Sequence[float]) -> slice:
     return best
 
 
+def _labelled_sample(pages: DataFrame, max_pages: int) -> DataFrame:
+    """The pages with the lowest draws among those labelled by hand, then among those marked up."""
+    by_hand, others = pages.where("known IS NOT NULL"), pages.where("known IS NULL")
+    first = _lowest_draws(by_hand, max_pages)
+    rest = _lowest_draws_with_landmarks(others, max_pages - len(first))
+
+    def chosen(rows: DataFrame, draws: list[int]) -> DataFrame:
+        wanted = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
+        return rows.join(F.broadcast(wanted), "draw", "left_semi")
+
+    return chosen(by_hand, first).union(chosen(others, rest)).distinct()
+
+
+def _lowest_draws(pages: DataFrame, n: int) -> list[int]:
+    return [row.draw for row in pages.select("draw").distinct().orderBy("draw").take(n)]
+
+
+def _lowest_draws_with_landmarks(pages: DataFrame, n: int) -> list[int]:
+    """Only parsing finds a landmark, so ever wider ranges of draws are parsed until `n` turn up."""
+
+    def look(sources: pa.Array) -> list[list[bool]]:
+        parsed = (page_tokens(page.decode(errors="replace")) for page in as_bytes(sources))
+        return [[any(token.in_landmark for token in tokens) for tokens in parsed]]
+
+    has_landmark = per_text(look, "found boolean")("html")["found"]
+    draws: list[int] = []
+    low, width = _MIN_DRAW, (_MAX_DRAW - _MIN_DRAW) * 2 * n // max(pages.count(), 1)
+    while len(draws) < n and low <= _MAX_DRAW:
+        in_range = pages.where(F.col("draw").between(low, min(low + width, _MAX_DRAW)))
+        draws += _lowest_draws(in_range.where(has_landmark), n - len(draws))
+        low, width = low + width + 1, 4 * width
+    return draws
+
+
 def _kinds(tokens: list[Token]) -> Iterator[tuple[str, str, int]]:
     """For each token its zone, its kind, and for how many words or tags it stands."""
     for token in tokens:

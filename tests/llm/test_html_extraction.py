@@ -65,6 +65,20 @@ def test_hand_labels_teach_that_a_site_writes_paragraphs_as_cells(spark):
     assert learn_weights(pages, "known").main_text(unseen) == expected
 
 
+@pytest.mark.parametrize("max_pages", [3, 10, 50])
+def test_pages_that_teach_nothing_take_no_place_in_the_sample(spark, max_pages):
+    by_hand = [(f"{MENU}<td>{'cell ' * n}</td>", "cell " * n) for n in range(1, 6)]
+    marked = [(f"{MENU}<article>{'<p>word' * n}</article>", None) for n in range(1, 21)]
+    bare = [(f"<p>page {n}", None) for n in range(2_000)]
+
+    def learned(rows: list[tuple]):
+        return learn_weights(frame(spark, rows, "html string, known string"), "known", max_pages)
+
+    from_all = learned(bare + marked + by_hand)
+    assert from_all == learned(marked + by_hand)
+    assert (from_all == learned(by_hand)) == (max_pages <= len(by_hand))
+
+
 def test_odd_pages_have_a_text(spark, weights):
     pages = {None: "", "": "", "<p> </p>": "", "1 < 2": "1 < 2", f"<p>{LONG_TEXT}": LONG_TEXT}
     pages |= {"<div>" * 20_000 + "deep": "deep", "<!--" * 20_000: "", f"&#{'9' * 5000};": "�"}
