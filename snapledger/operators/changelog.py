@@ -40,9 +40,10 @@ def without_audit(versions: DataFrame) -> DataFrame:
     return versions.drop(*AUDIT_COLUMNS)
 
 
-def first_load(rows: DataFrame, run_time: datetime) -> DataFrame:
-    """Every row as an open insert, repeated keys included."""
-    audit = {"valid_from": moment(run_time), "valid_to": open_end(), "op": F.lit(INSERT)}
+def first_load(rows: DataFrame, run_time: datetime | Column) -> DataFrame:
+    """Every row as an open insert, repeated keys included. A column gives each its own run time."""
+    start = run_time if isinstance(run_time, Column) else moment(run_time)
+    audit = {"valid_from": start, "valid_to": open_end(), "op": F.lit(INSERT)}
     return rows.withColumns(audit)
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.operators.calendar import DATE
 from snapledger.operators.changelog import first_load
 from snapledger.operators.validation import check_lines, is_good
 from snapledger.plans.load import LoadRun
@@ -18,7 +19,7 @@ from snapledger.queries.inputs import (
     read_table,
     times_as_text,
 )
-from snapledger.queries.sites import earliest_extract, job_in, restore_results
+from snapledger.queries.sites import job_in, restore_results
 from snapledger.queries.steps.capture import product_row_changelog
 from snapledger.sources import files
 from snapledger.sources.folders import Folder
@@ -90,9 +91,9 @@ def sink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest extract's good lines, stamped as inserts and written as headerless CSV."""
-    lines, run_time = earliest_extract(read_table(spark, data_dir, "product_lines"))
-    versions = first_load(check_lines(lines, PRODUCT_LINE).where(is_good()), run_time)
+    """All good lines, stamped as inserts of their own extract's run, written as headerless CSV."""
+    lines = check_lines(read_table(spark, data_dir, "product_lines"), PRODUCT_LINE)
+    versions = first_load(lines.where(is_good()), F.col(DATE).cast("timestamp_ntz"))
     result = scratch_folder(spark, "result") / "csv"
     result.write_once(lambda folder: _TEXT_RESULTS.write(versions, folder))
     return files.read_lines(spark, result.path)

@@ -1,3 +1,3 @@
 -- uses: valid_lines
 SELECT line || ',' || extract_date || '_00:00:00,9999-12-31 23:59:59,I' AS line
-FROM valid_lines WHERE extract_date = (SELECT min(extract_date) FROM product_lines)
+FROM valid_lines
