@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from snapledger.llm.joins import is_small
 from snapledger.operators.components import connected_components
 from snapledger.sources.scratch import materialize
 
+_LINKS_AT_ONCE = 1_000_000
+
 
 def stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each linked node that can reach a smaller one, and the smallest that it can reach."""
@@ -29,15 +30,19 @@ def stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def followers(links: DataFrame) -> DataFrame:
     """For stored links: each `doc_id` that can reach a smaller one, and that `component_id`.
 
-    Links that are counted to be few are contracted in a single task, others in distributed passes.
+    Each task contracts its own links to stars, and distributed passes join the stars of all tasks.
     """
+    reduced = links.mapInArrow(_contract, "doc_id long, other_id long")
+    found = connected_components(reduced).where("node != smallest")
+    return materialize(found.select("node", "smallest").toDF("doc_id", "component_id"))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-            yield pa.record_batch(list(stars(*ends)), ["doc_id", "component_id"])
 
-    if is_small(links):
-        return materialize(links.coalesce(1).mapInArrow(contract, "doc_id long, component_id long"))
-    found = connected_components(links).where("node != smallest")
-    return materialize(found.select("node", "smallest").toDF("doc_id", "component_id"))
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stars that connect what the links do, made in portions that keep the memory small."""
+    for first in batches:
+        held, n_links = [first], first.num_rows
+        while n_links < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_links += batch.num_rows
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        yield pa.record_batch(list(stars(*ends)), ["doc_id", "other_id"])

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from snapledger.llm.components import stars
+from snapledger.llm.components import followers, stars
 from snapledger.llm.jaccard_join import JaccardJoin
 from snapledger.llm.partenum import ShingleSets, signatures, similar_sets, spare_signatures
 from snapledger.llm.words import scrambled
@@ -129,3 +130,16 @@ def test_stars_keep_the_components(links):
     nodes, smallest = stars(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = {node: low for node, low in enumerate(smallest_reachable(20, links)) if low != node}
     assert dict(zip(nodes, smallest)) == expected
+
+
+def test_even_few_links_are_contracted_by_several_tasks(spark):
+    tasks = spark.sparkContext.accumulator(0)
+
+    def note_task(batches):
+        tasks.add(1 << TaskContext.get().partitionId())
+        yield from batches
+
+    chains = spark.range(40, numPartitions=4).select("id", (F.col("id") + 2).alias("other"))
+    found = followers(chains.mapInArrow(note_task, chains.schema))
+    assert sorted(found.collect()) == [(node, node % 2) for node in range(2, 42)]
+    assert tasks.value == 0b1111
