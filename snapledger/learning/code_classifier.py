@@ -7,8 +7,9 @@ heavy-tailed Student distribution, so one wrong price cannot either.
 The weights are a sparse table of words and codes, which may be of any size, and rows are scored by
 joining it. The suggestion is the best of all codes ever seen with one of the row's words or in its
 price range, and of codes that tie the greatest. If there are none, prior and price decide alone.
-A few likely codes are scored first, then every other that an upper bound on its score does not rule
-out. So words that many codes share add work only for rows that their other words leave undecided.
+Codes are scored a block at a time: a few likely blocks first, then every other that an upper bound
+on its scores does not rule out. So words that many codes share add work only for rows that their
+other words leave undecided.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.numbers import grid_percentile, is_finite
 from snapledger.functions.text import distinct_words
-from snapledger.operators.skew import lookup
+from snapledger.learning.code_blocks import BaseScore, CodeBlocks
+from snapledger.operators.skew import lookup, tiled_join
 from snapledger.sources.files import publish_table
 from snapledger.sources.folders import Folder
 from snapledger.sources.scratch import materialize
@@ -52,13 +54,15 @@ class CodeClassifier:
         weighted = F.sum(F.col("n_rows") * F.zeroifnull("spread").cast(_EXACT)) / F.sum("n_rows")
         spread = max(_MIN_SPREAD, 0.75 * float(codes.select(weighted).first()[0] or 0))
 
+        def base(code: Column) -> Column:
+            distance = F.zeroifnull((F.col("size") - code["centre"]) / spread)
+            misfit = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / _DEGREES_OF_FREEDOM)
+            return (F.log(code["n_rows"]) - misfit).cast(_EXACT_BASE)
+
         # Rows with the same words and nearly the same price are one case, and are scored once.
         size = F.round(self._size() * 20) / 20
         case = F.xxhash64(F.sort_array(self._words()), size).alias("_case")
         cases = rows.select(case, size.alias("size"), self._words().alias("words"))
-        distance = F.zeroifnull((F.col("size") - F.col("centre")) / spread)
-        misfit = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / _DEGREES_OF_FREEDOM)
-        base = (F.log("n_rows") - misfit).cast(_EXACT_BASE)
         best = materialize(self._search(materialize(cases.dropDuplicates(["_case"])), base))
         suggested = F.col("_best").alias("suggested")
         return lookup(rows.select("*", case), best, ["_case"]).select(*rows.columns, suggested)
@@ -81,16 +85,33 @@ class CodeClassifier:
         weights = counts.join(words, "word").join(codes, "code").withColumn("weight", weight)
         publish_table(weights.select("word", "code", "weight"), self.folder / "weights")
 
-    def _search(self, cases: DataFrame, base: Column) -> DataFrame:
+    def _search(self, cases: DataFrame, base: BaseScore) -> DataFrame:
         """Each case's `_best` code, by its `base` score plus the weights of the case's words."""
-        weights = self._read("weights")
-        heaviest = weights.groupBy("word").agg(F.max(F.struct("weight", "code")).alias("heaviest"))
-        words = self._read("words").join(heaviest, "word")
+        blocks = CodeBlocks(self._read("codes"), self._read("weights"), base)
         cases = self._with_favourite(cases, base)
-        uses = cases.withColumn("word", F.explode("words")).join(words, "word")
-        case = ["_case", "size", "words"]
-        likely = cases.select(*case, "favourite.code").union(uses.select(*case, "heaviest.code"))
-        so_far = materialize(self._best_of(likely, base))
+        if blocks.n_blocks == 1:
+            winners = blocks.best_of(cases.select("*", blocks.of("favourite.code")))
+        else:
+            winners = self._best_across(blocks, cases)
+        found = cases.join(winners, "_case", "left")
+        return found.select("_case", F.coalesce("best.code", "favourite.code").alias("_best"))
+
+    def _best_across(self, blocks: CodeBlocks, cases: DataFrame) -> DataFrame:
+        """Each case's `best` score and code in any block, among codes with one of its words."""
+
+        def scored(visits: DataFrame) -> DataFrame:
+            return blocks.best_of(materialize(visits.join(cases.drop("favourite"), "_case")))
+
+        heaviest = F.max(F.struct("weight", "code")).alias("heaviest")
+        words = self._read("weights").groupBy("word").agg(heaviest)
+        words = materialize(self._read("words").join(words, "word"))
+        uses = cases.select("_case", "favourite", F.explode("words").alias("word"))
+        uses = lookup(uses, words, ["word"], "inner")
+        likely = cases.select("_case", blocks.of("favourite.code"))
+        likely = likely.union(uses.select("_case", blocks.of("heaviest.code")))
+        likely = materialize(likely.distinct())
+        best = F.max("best").alias("best")
+        so_far = materialize(scored(likely).groupBy("_case").agg(best))
 
         # A better code is found through the rarest word it has. That word's weight must make up
         # what the favourite's base score and the heaviest weights of all commoner words still lack.
@@ -98,42 +119,29 @@ class CodeClassifier:
         top, needed = F.col("heaviest.weight"), F.col("needed")
         bound = F.col("favourite.score") + F.sum(top).over(by_rarity) - top
         may_win_tie = (top == needed) & (F.col("favourite.code") > F.col("best.code"))
-        rivals = (
+        undecided = materialize(
             uses.join(so_far, "_case")
             .withColumn("needed", F.col("best.score") - bound)
             .where((top > needed) | may_win_tie)
-            .join(weights, "word")
-            .where((F.col("weight") >= needed) & (F.col("code") != F.col("best.code")))
+            .select("_case", "word", "needed")
         )
-        scored = so_far.union(self._best_of(rivals.select(*case, "code"), base))
-        winners = scored.groupBy("_case").agg(F.max("best").alias("best"))
-        found = cases.join(winners, "_case", "left")
-        return found.select("_case", F.coalesce("best.code", "favourite.code").alias("_best"))
+        rivals = tiled_join(undecided, blocks.top_weights(), ["word"])
+        rivals = rivals.where(F.col("weight") >= needed).select("_case", "block").subtract(likely)
+        return so_far.union(scored(rivals)).groupBy("_case").agg(best)
 
-    def _with_favourite(self, cases: DataFrame, base: Column) -> DataFrame:
+    def _with_favourite(self, cases: DataFrame, base: BaseScore) -> DataFrame:
         """Add the `favourite`: the score and code that win on prior and price alone.
 
         Sizes and centres lie on grids, so their pairs do not grow with the rows or the codes.
         """
-        largest = F.max(F.struct("n_rows", "code")).alias("largest")
+        largest = F.max(F.struct("n_rows", "code", "centre")).alias("largest")
         codes = self._read("codes").dropna(subset="code").groupBy("centre").agg(largest)
-        pairs = cases.select("size").distinct().crossJoin(codes.select("centre", "largest.*"))
-        favourite = F.max(F.struct(base.alias("score"), "code")).alias("favourite")
+        pairs = cases.select("size").distinct().crossJoin(codes.select("largest"))
+        score = base(F.col("largest")).alias("score")
+        favourite = F.max(F.struct(score, "largest.code")).alias("favourite")
         by_size = materialize(pairs.groupBy(F.col("size").alias("at")).agg(favourite))
         return cases.join(F.broadcast(by_size), F.col("size").eqNullSafe(F.col("at"))).drop("at")
 
-    def _best_of(self, candidates: DataFrame, base: Column) -> DataFrame:
-        """For each case, the `best` score and code among candidates that have one of its words."""
-        votes = (
-            candidates.distinct()
-            .withColumn("word", F.explode("words"))
-            .join(self._read("weights"), ["word", "code"])
-            .groupBy("_case", "size", "code")
-            .agg(F.sum("weight").alias("votes"))
-        )
-        best = F.max(F.struct((base + F.col("votes")).alias("score"), "code")).alias("best")
-        return votes.join(self._read("codes"), "code").groupBy("_case").agg(best)
-
     def _words(self) -> Column:
         """The words of the text, and one for the price range that only nominates codes."""
         price_range = F.concat_ws("", F.lit("#"), F.floor(self._size() * 2))

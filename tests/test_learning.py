@@ -16,6 +16,8 @@ from snapledger.learning.code_classifier import CodeClassifier
 from snapledger.learning.reject_causes import assign_causes, rank_causes
 from snapledger.operators.feeds import FeedCatalog
 from snapledger.queries import estimates, learned
+from snapledger.sources.files import publish_table
+from snapledger.sources.folders import Folder
 from tests import tables
 from tests.compare import assert_same_rows, sql_rows
 
@@ -198,6 +200,52 @@ def test_pruning_agrees_with_ranking_all_codes(spark, site):
     assert len(found) == len(unseen) and [row.suggested for row in found] == expected
 
 
+def test_many_blocks_and_tiles_agree_with_ranking_all_codes(strained_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("snapledger.learning.code_blocks._MAX_TILE_WORDS", 100)
+    test_pruning_agrees_with_ranking_all_codes(
+        strained_spark, Folder(strained_spark, str(tmp_path))
+    )
+
+
+def test_prior_and_price_decide_when_no_word_is_known(spark, site):
+    # The products are made up for the test.
+    rows = [("SAW", "pull saw", 9.0), ("AWL", "scratch awl", 300.0)]
+    examples = tables.frame(spark, "prod string, descr string, price double", rows)
+    model = CodeClassifier(site / "model", "descr", "price").fit(examples, "prod")
+    unseen = tables.frame(spark, "descr string, price double", [("nut", 1.0), (None, 9000.0)])
+    found = model.suggest(unseen).select("price", "suggested").collect()
+    assert sorted(found) == [(1.0, "SAW"), (9000.0, "AWL")]
+
+
+def most_rows(plan) -> int:
+    """The most rows that any operator of an executed plan gave out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows(plan.plan())
+    own, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(number)) for number in range(children.size())]
+    return max([own.get().value() if own.isDefined() else 0, *below])
+
+
+def test_words_that_all_codes_share_do_not_multiply_the_rows(spark, site, monkeypatch):
+    chance, vocabulary = random.Random(2), [f"w{number}" for number in range(30)]
+    rows = [(f"C{n % 100}", " ".join(chance.sample(vocabulary, 5)), 9.0) for n in range(2_000)]
+    examples = tables.frame(spark, "prod string, descr string, price double", rows)
+    model = CodeClassifier(site / "model", "descr", "price").fit(examples, "prod")
+    widest = []
+
+    def publish_measured(step, folder):
+        step.collect()
+        widest.append(most_rows(step._jdf.queryExecution().executedPlan()))
+        return publish_table(step, folder)
+
+    monkeypatch.setattr("snapledger.sources.scratch.publish_table", publish_measured)
+    assert model.suggest(examples).where("suggested IS NOT NULL").count() == len(rows)
+    assert len(rows) <= max(widest) <= 10 * len(rows)
+
+
 @pytest.mark.parametrize(
     "query", [learned.learn_price_bounds, learned.suggest_prod_codes, estimates.screen_new_keys]
 )
