candidate_keys: hold fewer column pairs in each task

Symptom: Profiling a large feed filled each task's memory and spilled to disk.
Evidence: On 442,902 lines, 9 tasks sized for 22 MB of records expanded them into 9.4M distinct pairs, with up to 271 MB in one task.
Fix: A value that only one record has makes all its pairs unique, so those are counted without being held; the rest are paired in tasks whose number follows the input splits and the feed's width.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 598 s, shuffle 1.90 -> 2.35 GB, spill 1.24 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 49 -> 11 s, peak JVM execution memory of a task 755 -> 168 MB; at 6 GB of input CPU 4057 -> 2370 s, shuffle 10.49 -> 13.63 GB, spill 7.89 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 150 -> 31 s, peak JVM execution memory of a task 1409 -> 277 MB; with hot keys, at 1 GB of input CPU 726 -> 579 s, shuffle 1.90 -> 2.35 GB, spill 1.24 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 755 -> 168 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.field_types import field_type
+from snapledger.functions.columns import holds
 from snapledger.functions.text import shape
 from snapledger.operators.calendar import DATE
 from snapledger.operators.feeds import FeedCatalog, checked_field, key_field
@@ -90,19 +91,56 @@ def infer_types(
     )
 
 
+def _shared_fields(records: DataFrame, n_parts: int) -> DataFrame:
+    """Each `record` as `fields`, with null for a value that is alone in its column and extract."""
+
+    def cell(field: Column, place: Column) -> Column:
+        return F.struct("feed", DATE, place.alias("place"), field.alias("field"))
+
+    def if_shared(field: Column, place: Column) -> Column:
+        return F.when(~holds(F.array_contains("lone_cells", cell(field, place))), field)
+
+    fields = F.split("record", ",")
+    # The digest only leads a cell back to its record. Cells match whole, so digests may collide.
+    dealt = records.withColumn("digest", F.hash(*records.columns)).repartition(n_parts, "digest")
+    lone = (
+        dealt.select("*", F.posexplode(fields).alias("place", "field"))
+        .groupBy("feed", DATE, "place", "field")
+        .agg(F.count("*").alias("n_records"), F.min("digest").alias("digest"))
+        .where("n_records = 1")
+        .repartition(n_parts, "digest")
+        .groupBy("digest")
+        .agg(F.collect_list(cell(F.col("field"), F.col("place"))).alias("lone_cells"))
+    )
+    shared = F.transform(fields, if_shared).alias("fields")
+    return dealt.join(lone, "digest", "left").select("feed", DATE, shared)
+
+
 def key_candidates(lines: DataFrame, catalog: FeedCatalog) -> DataFrame:
-    """How many of a feed's distinct records each column, and each two columns, tell apart."""
-    records = catalog.valid_lines(lines).select("feed", DATE, "fields").distinct()
+    """How many of a feed's distinct records each column, and each two columns, tell apart.
+
+    A value that only one record has tells it apart beside any other column too. Its pairs are
+    just counted, under a null key, and only pairs of shared values are held and compared.
+    """
+    # No field holds a comma, so fields that are joined by one stay apart.
+    record = F.array_join("fields", ",").alias("record")
+    key = F.concat("first_field", F.lit(","), "second_field").alias("key")
+    records = catalog.valid_lines(lines).select("feed", DATE, record).distinct()
+    # Spark sizes tasks by what they read, but each field is about to be paired with every column.
+    widest = max((contract.width for contract in catalog.contracts.values()), default=1)
+    n_parts = max(1, lines.rdd.getNumPartitions()) * widest
     rest_of_line = F.slice("fields", F.col("first") + 1, F.size("fields"))
+    n_told_apart = F.when(F.isnull("key"), F.col("count")).otherwise(1)
     candidate = ["feed", "first", "distance"]
     names = catalog.layout()["col_name"]
     return (
-        records.select("*", F.posexplode("fields").alias("first", "first_field"))
+        _shared_fields(records, n_parts)
+        .select("*", F.posexplode("fields").alias("first", "first_field"))
         .select("*", F.posexplode(rest_of_line).alias("distance", "second_field"))
-        .groupBy(*candidate, DATE, "first_field", "second_field")
+        .groupBy(*candidate, DATE, key)
         .count()
         .groupBy(*candidate)
-        .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_keys"))
+        .agg(F.sum("count").alias("n_records"), F.sum(n_told_apart).alias("n_keys"))
         .select(
             "feed",
             names[F.col("first")].alias("first_col"),
