late_file_corrections: compare only the dates around late lines

Symptom: Finding the corrections for a few late files shuffled about seven times the input.
Evidence: On 1.8M lines, three shuffles of 116, 198 and 68 MB built both whole change logs, of which 63,221 rows did not cancel.
Fix: A late line marks its key on its own date and the two next to it in the first aggregate, which now carries each line's values once; only marked rows are compared. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 316 s, shuffle 4.11 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 277 -> 268 MB; at 6 GB of input CPU 1783 -> 870 s, shuffle 26.14 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 466 -> 320 s, shuffle 4.11 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 277 -> 268 MB.

@@ -192,15 +192,48 @@ def largest_moves(snapshots: Snapshots, column: str, per_date: int) -> DataFrame
     return ranked.where(F.col("place") <= per_date)
 
 
-def corrections(
-    valid: DataFrame, contract: Contract, calendar: Calendar, late: Column, order: str = "line_id"
+def _views_near_late_rows(
+    valid: DataFrame, contract: Contract, calendar: Calendar, late: Column, order: str
 ) -> DataFrame:
-    """The change rows to `retract` or `add` once the `late` rows are taken into account."""
+    """A key's values without (`_retract`) and with (`_add`) its late rows, where those matter.
+
+    That is on a late row's date and on the dates before and after it, to which the row sends a
+    marker without values. Other dates are left out of both views alike.
+    """
+    is_late, is_own = F.col("_late"), F.col("_step") == 0
+    steps = F.explode(F.when(is_late, F.lit([-1, 0, 1])).otherwise(F.lit([0])))
+    neighbour = calendar.date_at(calendar.place() + F.col("_step"))
+    spread = valid.withColumn("_late", ~holds(~late)).withColumn("_step", steps)
+    marked = spread.select(
+        *contract.keys,
+        F.when(is_own, F.col(calendar.column)).otherwise(neighbour).alias(calendar.column),
+        F.when(is_own, F.col(order)).alias("_order"),
+        *(F.when(is_own, F.col(name)).alias(name) for name in contract.value_names),
+        "_late",
+    )
     values = F.struct(*contract.value_names)
-    kept = valid.groupBy(*contract.keys, calendar.column).agg(
-        F.min_by(values, F.when(~late, F.col(order))).alias("_retract"),
-        F.min_by(values, order).alias("_add"),
+    return (
+        marked.groupBy(*contract.keys, calendar.column)
+        .agg(
+            F.min_by(values, F.when(~is_late, F.col("_order"))).alias("_retract"),
+            # Null if the first row was on time, so that its values are not shuffled twice.
+            F.min_by(F.when(is_late, values), "_order").alias("_late_winner"),
+            F.bool_or(is_late).alias("_matters"),
+        )
+        .where("_matters")
+        .withColumn("_add", F.coalesce("_late_winner", "_retract"))
     )
+
+
+def corrections(
+    valid: DataFrame, contract: Contract, calendar: Calendar, late: Column, order: str = "line_id"
+) -> DataFrame:
+    """The change rows to `retract` or `add` once the `late` rows are taken into account.
+
+    A change depends only on its date and the one before. Where neither has a late row of the key,
+    both views give the same change and it cancels, even if one of those dates was left out.
+    """
+    kept = _views_near_late_rows(valid, contract, calendar, late, order)
     both_views = (
         kept.unpivot([*contract.keys, calendar.column], ["_retract", "_add"], "correction", "_kept")
         .where(F.col("_kept").isNotNull())
