@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapledger.sources.files import write_parquet
 from snapledger.sources.folders import Folder
+from snapledger.sources.scratch import materialize
 
 _ROWS_PER_PAGE = 1_000
 _MAX_PROBES = 128
@@ -20,18 +22,45 @@ def write_ordered(rows: DataFrame, keys: Sequence[str], folder: Folder, globally
     write_parquet(ordered, folder, **{"parquet.page.row.count.limit": str(_ROWS_PER_PAGE)})
 
 
-def near_values(batch: DataFrame, name: str) -> Column:
+class Extent(NamedTuple):
+    """A column's lowest and highest value as text, and about how many different ones it has."""
+
+    low: str | None
+    high: str | None
+    n_values: int
+
+
+def materialize_with_extent(batch: DataFrame, name: str) -> tuple[DataFrame, Extent]:
+    """Store a batch, and take the extent of one of its columns from the rows as they pass."""
+    seen = Observation()
+    watched = batch.observe(
+        seen,
+        F.min(name).cast("string").alias("low"),
+        F.max(name).cast("string").alias("high"),
+        F.approx_count_distinct(name).alias("n_values"),
+    )
+    return materialize(watched), Extent(**seen.get)
+
+
+def near_values(batch: DataFrame, name: str, extent: Extent | None = None) -> Column:
     """A filter that reaches the scan and passes at least the batch's values of a column.
 
     A few values are named one by one, so that only their pages are read; many, by their range.
+    If the column's `extent` already shows that they are many, the batch is not read.
     """
     column = F.col(name)
     values = batch.select(column.alias("value"))
     data_type = values.schema[0].dataType
+
+    def within(*ends: str | None) -> Column:
+        return column.isNull() | column.between(*(F.lit(end).cast(data_type) for end in ends))
+
+    if extent and extent.n_values > _MAX_PROBES:
+        return within(extent.low, extent.high)
     few = values.distinct().select(F.col("value").cast("string")).take(_MAX_PROBES + 1)
     if len(few) > _MAX_PROBES:
         ends = values.select(*(end("value").cast("string") for end in (F.min, F.max))).first()
-        return column.isNull() | column.between(*(F.lit(end).cast(data_type) for end in ends))
+        return within(*ends)
     probes = [column.eqNullSafe(F.lit(value).cast(data_type)) for (value,) in few] or [F.lit(False)]
     while len(probes) > 1:
         probes = [*probes[2:], probes[0] | probes[1]]

@@ -6,19 +6,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from snapledger.contract import Contract
+from snapledger.functions.columns import all_of
 from snapledger.operators.skew import lookup
+from snapledger.session import broadcast_limit
 from snapledger.sources.folders import Folder
-from snapledger.sources.scratch import materialize, scratch_scope
+from snapledger.sources.ordered import Extent
+from snapledger.sources.scratch import scratch_scope
 from snapledger.streaming.table import StreamTable
 
 AS_STORED = "_as_stored"
 
+# The least that a row of one column takes in Spark: a word of null flags and a word for the value.
+_MIN_KEY_BYTES = 16
+
 
 def arriving_files(inbox: Folder, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream."""
@@ -127,16 +133,42 @@ class GroupRevision:
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Revise the table for a batch, which is computed once."""
-        self.apply_stored(materialize(batch), label)
+        extent = None
+        # Only a lookup in the table, or a search for hot keys, needs the batch before the rebuild.
+        if self.unbounded or self.table.is_started():
+            batch, extent = self.table.prepare(batch)
+        self.apply_stored(batch, label, extent)
 
-    def apply_stored(self, batch: DataFrame, label: str) -> None:
+    def apply_stored(self, batch: DataFrame, label: str, extent: Extent | None = None) -> None:
         if self.table.has_applied(label):
             return
         rows, state = batch.withColumn(AS_STORED, F.lit(None)), F.struct(*self.derived)
         if self.table.is_started():
-            join = lookup if self.unbounded else DataFrame.join
-            touched = batch.select(*self.group).distinct()
-            stored = join(self.table.read_near(batch), touched, list(self.group), "left_semi")
-            rows = stored.select(*batch.columns, state.alias(AS_STORED)).unionByName(rows)
+            near = self.table.read_near(batch, extent)
+            columns = [*batch.columns, state.alias(AS_STORED)]
+            limit = broadcast_limit(batch.sparkSession)
+            if extent and extent.n_values * _MIN_KEY_BYTES > limit and not self.unbounded:
+                rows = self._touched_groups(near.select(*columns), rows)
+            else:
+                join = lookup if self.unbounded else DataFrame.join
+                touched = batch.select(*self.group).distinct()
+                stored = join(near, touched, list(self.group), "left_semi")
+                rows = stored.select(*columns).unionByName(rows)
         revised = self.rebuild(rows).where(~state.eqNullSafe(F.col(AS_STORED)))
         self.table.merge(revised.drop(AS_STORED), label)
+
+    def _touched_groups(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The fresh rows and the stored rows of their groups, for too many groups to broadcast.
+
+        A join would then read the batch again and take a shuffle of its own. A window in the
+        table's key order shares its shuffle and its sort with the rebuild.
+        """
+        whole_group = (
+            Window.partitionBy(*self.group)
+            .orderBy(*(key for key in self.table.keys if key not in self.group))
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
+        # As in a join, a null matches no stored group.
+        rows = stored.where(all_of(map(F.isnotnull, self.group))).unionByName(fresh)
+        is_touched = F.bool_or(F.isnull(AS_STORED)).over(whole_group)
+        return rows.withColumn("_touched", is_touched).where("_touched").drop("_touched")

@@ -95,17 +95,26 @@ class ChangeCapture(StreamJob):
 
     def _sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         valid = valid_rows(arrivals, self.contract).select(*self.contract.names, DATE, "line_id")
-        revision = GroupRevision(self._sightings, self.contract.keys, self._compared, ["old", "op"])
         return {
-            "sightings": each_batch(valid, revision.apply),
+            "sightings": each_batch(valid, self._merge),
             "quarantine": self._appending(_invalid_lines(arrivals, self.contract), "quarantine"),
         }
 
+    def _merge(self, batch: DataFrame, label: str) -> None:
+        revision = GroupRevision(self._sightings, self.contract.keys, self._compared, ["old", "op"])
+        # Reduced first, so that a key that floods the batch brings one row per date to its task.
+        revision.apply(self._first_lines(batch), label)
+
+    def _first_lines(self, lines: DataFrame) -> DataFrame:
+        return first_per_key(lines, self._sightings.keys, ["line_id"])
+
     def _compared(self, lines: DataFrame) -> DataFrame:
         life = Window.partitionBy(*self.contract.keys).orderBy(DATE)
         old, values = F.col("old"), F.struct(*self.contract.value_names)
+        # The table's first commit is written in key order, for which ranges save a shuffle.
+        dealt_by = lines.repartition if self._sightings.is_started() else lines.repartitionByRange
         return (
-            first_per_key(lines, self._sightings.keys, ["line_id"])
+            self._first_lines(dealt_by(*self.contract.keys))
             .withColumn("old", F.lag(values).over(life))
             .withColumn("op", F.when(old.isNull(), INSERT).when(old != values, UPDATE))
             .withColumn("old", F.when(old != values, old))

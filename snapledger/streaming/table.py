@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from snapledger.sources.folders import Folder, OwnFolder
 from snapledger.sources.keyed_table import EDITS, FULL, KeyedTable
-from snapledger.sources.ordered import near_values, write_ordered
+from snapledger.sources.ordered import Extent, materialize_with_extent, near_values, write_ordered
 
 
 class StreamTable(KeyedTable):
@@ -34,9 +34,13 @@ class StreamTable(KeyedTable):
         self._written: dict[str, OwnFolder] = {}
         self._retiring: set[str] = set()
 
-    def read_near(self, batch: DataFrame) -> DataFrame:
+    def prepare(self, batch: DataFrame) -> tuple[DataFrame, Extent]:
+        """Compute a batch once, into a scratch table, along with its extent in `lookup_by`."""
+        return materialize_with_extent(batch, self._lookup_by)
+
+    def read_near(self, batch: DataFrame, extent: Extent | None = None) -> DataFrame:
         """At least the rows that have one of the batch's values in `lookup_by`."""
-        return self.read(near_values(batch, self._lookup_by))
+        return self.read(near_values(batch, self._lookup_by, extent))
 
     def _write(self, rows: DataFrame, kind: str, target: Folder) -> None:
         made = OwnFolder(target)
